@@ -1,0 +1,20 @@
+"""Conditions built from Python values."""
+
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_one_of(column: str, values: Collection[date | int | None]) -> Column:
+    """The column holds one of the dates or integers, where None stands for null.
+
+    Unlike `isin` this matches null, and takes dates of every year.
+    """
+    literals = [
+        f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"
+        for value in sorted(value for value in values if value is not None)
+    ]
+    listed = f"{column} IN ({', '.join(literals)})" if literals else "false"
+    return F.expr(f"{listed} OR {column} IS NULL" if None in values else listed)
