@@ -1,14 +1,21 @@
 """Ranges of calendar dates, and the lookback window of a run."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.functions.columns import ColumnOrName, as_column, date_literal
 
 DEFAULT_LOOKBACK_DAYS = 2
 ONE_DAY = timedelta(days=1)
 
+# Business dates, among which None stands for the rows without a readable one.
+type Dates = Collection[date | None]
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -21,32 +28,40 @@ class DateRange:
         if self.first > self.last:
             raise ValueError(f"the range starts on {self.first}, after its end on {self.last}")
 
+    def __len__(self) -> int:
+        return (self.last - self.first).days + 1
+
+    def __str__(self) -> str:
+        return f"{self.first} to {self.last}"
+
     @classmethod
     def lookback(cls, run_date: date, days: int = DEFAULT_LOOKBACK_DAYS) -> Self:
         """The window of a run: its own date and the `days` dates before it."""
-        return cls(run_date - timedelta(days=days), run_date)
+        return cls(run_date, run_date).reaching_back(days)
 
     @classmethod
     def week(cls, monday: date) -> Self:
         """The seven days from `monday`, or as many as the calendar has left."""
         return cls(monday, monday + min(timedelta(days=6), date.max - monday))
 
-    def __len__(self) -> int:
-        return (self.last - self.first).days + 1
+    def reaching_back(self, days: int) -> Self:
+        """This range and the `days` dates before it."""
+        return replace(self, first=self.first - timedelta(days=days))
 
     def days(self) -> list[date]:
         """The dates of the range, oldest first."""
         return [self.first + timedelta(days=offset) for offset in range(len(self))]
 
-    def covers(self, day: str) -> str:
-        """SQL condition: the date expression `day` lies in the range."""
-        return f"({day} BETWEEN DATE '{self.first}' AND DATE '{self.last}')"
+    def covers(self, day: ColumnOrName) -> Column:
+        """Condition: the date lies in the range."""
+        return as_column(day).between(date_literal(self.first), date_literal(self.last))
 
     def calendar(self, spark: SparkSession, column: str) -> DataFrame:
         """One row per date, for reports that also list the days on which nothing happened."""
-        return spark.range(len(self), numPartitions=1).selectExpr(
-            f"date_add(DATE '{self.first}', int(id)) AS {column}"
-        )
+        day = F.date_add(date_literal(self.first), F.col("id").cast("int"))
+        return spark.range(len(self), numPartitions=1).select(day.alias(column))
 
 
-ALL_DATES = DateRange(date.min, date.max)
+def business_dates(rows: DataFrame) -> set[date | None]:
+    """The business dates that occur in the rows. The calendar bounds their number."""
+    return {row.business_date for row in rows.select("business_date").distinct().collect()}

@@ -1 +1 @@
-"""Column expressions. Arguments are SQL text, usually just a column name."""
+"""Column expressions. Like Spark's own functions, they take columns or the names of columns."""

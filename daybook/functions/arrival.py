@@ -1,34 +1,36 @@
-"""When, how late and through which channel a feed row arrived."""
+"""When, how late and through which channel a typed feed row arrived."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.columns import ColumnOrName, as_column
+
 
 def ingestion_date() -> Column:
     """The day on which the row arrived."""
-    return F.expr("date(ingested_at)")
+    return F.col("ingested_at").cast("date")
 
 
 def lag_days() -> Column:
     """Days from the business date to the arrival; negative for rows booked ahead."""
-    return F.expr("datediff(date(ingested_at), business_date)")
+    return F.datediff(ingestion_date(), "business_date")
 
 
-def channel(source_file: str = "source_file") -> Column:
+def channel() -> Column:
     """The sales channel: the batch label up to its first hyphen."""
-    return F.expr(f"substring_index({source_file}, '-', 1)")
+    return F.substring_index("source_file", "-", 1)
 
 
-def seconds_between(earlier: str, later: str) -> Column:
+def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Whole seconds from one zoneless time to another, whatever the session's time zone."""
-    return F.expr(f"CAST({later} - {earlier} AS BIGINT)")
+    return (as_column(later) - as_column(earlier)).cast("bigint")
 
 
-def slot_start(moment: str, minutes: int) -> Column:
+def slot_start(moment: ColumnOrName, minutes: int) -> Column:
     """The start of the slot that holds `moment`, when each day is cut into slots of `minutes`.
 
     `date_trunc` would pass through the session's zone and move times in a daylight-saving gap.
     """
-    midnight = f"CAST(date({moment}) AS TIMESTAMP_NTZ)"
-    slot = f"INTERVAL '{minutes}' MINUTE"
-    return F.expr(f"{midnight} + (({moment} - {midnight}) DIV {slot}) * {slot}")
+    midnight = as_column(moment).cast("date").cast("timestamp_ntz")
+    slots_passed = F.floor(seconds_between(midnight, moment) / (minutes * 60)).cast("int")
+    return midnight + F.make_dt_interval(mins=F.lit(minutes)) * slots_passed

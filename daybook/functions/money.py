@@ -8,44 +8,45 @@ resolve cents is added separately, as a double, so it neither overflows the sum
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT_BELOW = "1e14"
-_EXACT_TYPE = "DECIMAL(28, 12)"
+from daybook.functions.columns import ColumnOrName, as_column
 
+_EXACT_BELOW = 1e14
+_EXACT_TYPE = "decimal(28, 12)"
 
-def _sums(amount: str) -> tuple[str, str]:
-    fits = f"abs({amount}) < {_EXACT_BELOW}"
-    return (
-        f"sum(CAST(if({fits}, {amount}, NULL) AS {_EXACT_TYPE}))",
-        f"sum(if({fits}, NULL, {amount}))",
-    )
 
-
-def _together(exact: str, excess: str) -> Column:
-    return F.expr(f"coalesce(double({exact}) + {excess}, double({exact}), {excess})")
-
-
-def total(amount: str = "amount") -> Column:
+def total(amount: ColumnOrName = "amount") -> Column:
     """Aggregate: the non-null amounts summed and rounded half-up to cents; null without any."""
     exact, excess = _sums(amount)
-    return _together(f"round({exact}, 2)", excess)
+    return _together(F.round(exact, 2), excess)
 
 
-def unrounded_total(amount: str = "amount") -> Column:
+def unrounded_total(amount: ColumnOrName = "amount") -> Column:
     """Aggregate: the sum of the non-null amounts; null without any."""
     return _together(*_sums(amount))
 
 
-def subtotal(amount: str = "amount") -> Column:
+def subtotal(amount: ColumnOrName = "amount") -> Column:
     """Aggregate: a partial sum that `total_of` can add to others without rounding twice."""
     exact, excess = _sums(amount)
-    return F.expr(f"struct({exact} AS exact, {excess} AS excess)")
+    return F.struct(exact.alias("exact"), excess.alias("excess"))
 
 
 def total_of(subtotals: str) -> Column:
-    """Aggregate: the `total` of all the amounts behind some subtotals."""
-    return _together(f"round(sum({subtotals}.exact), 2)", f"sum({subtotals}.excess)")
+    """Aggregate: the `total` of all the amounts behind a column of subtotals."""
+    return _together(F.round(F.sum(f"{subtotals}.exact"), 2), F.sum(f"{subtotals}.excess"))
 
 
-def whole_cents(amount: str = "amount") -> Column:
+def whole_cents(amount: ColumnOrName = "amount") -> Column:
     """The amount rounded half-up and counted in cents, so that it compares and halves exactly."""
-    return F.expr(f"rint(round({amount}, 2) * 100)")
+    return F.rint(F.round(amount, 2) * 100)
+
+
+def _sums(amount: ColumnOrName) -> tuple[Column, Column]:
+    amount = as_column(amount)
+    fits = F.abs(amount) < _EXACT_BELOW
+    return F.sum(F.when(fits, amount).cast(_EXACT_TYPE)), F.sum(F.when(~fits, amount))
+
+
+def _together(exact: Column, excess: Column) -> Column:
+    exact = exact.cast("double")
+    return F.coalesce(exact + excess, exact, excess)

@@ -1,50 +1,50 @@
 """Strict readers for text: a value in exactly the agreed form, or null, and never an error.
 
 Spark's own casts are lenient ('2026-4-1' and '2026-04-01 junk' are dates to them), so each reader
-checks the form first and leaves only the calendar and range checks to the cast.
+checks the form first and leaves only the calendar and range checks to the cast. Spaces around a
+value are allowed.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from daybook.functions.columns import ColumnOrName, as_column
+
 # In Java patterns \d is an ASCII digit, and \z, unlike $, does not tolerate a final line break.
-_DATE = r"\d\d\d\d-\d\d-\d\d"
+_DATE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
 _TIME = r"\d\d:\d\d:\d\d"
 _INTEGER = r"-?\d+"
 _DECIMAL = rf"{_INTEGER}(\.\d+)?"
 _EXPONENT = r"([eE][+-]?\d+)?"
 
 
-def _read(text: str, form: str, sql_type: str, provided: str = "true") -> str:
-    trimmed = f"trim({text})"
-    well_formed = rf"{provided} AND {trimmed} RLIKE r'^{form}\z'"
-    return f"if({well_formed}, try_cast({trimmed} AS {sql_type}), NULL)"
-
-
-def _after_year_zero(text: str) -> str:
-    return f"trim({text}) >= '0001'"
+def strict_date(text: ColumnOrName) -> Column:
+    """A real date written as yyyy-MM-dd, in the years 0001 to 9999."""
+    return _read(text, _DATE, "date")
 
 
-def strict_date(text: str) -> Column:
-    """A real date written as yyyy-MM-dd, in the years 0001 to 9999, with spaces around it."""
-    return F.expr(_read(text, _DATE, "DATE", _after_year_zero(text)))
-
-
-def strict_timestamp(text: str) -> Column:
+def strict_timestamp(text: ColumnOrName) -> Column:
     """A real time written as yyyy-MM-dd HH:mm:ss. It has no zone, so no setting shifts it."""
-    return F.expr(_read(text, f"{_DATE} {_TIME}", "TIMESTAMP_NTZ", _after_year_zero(text)))
+    return _read(text, f"{_DATE} {_TIME}", "timestamp_ntz")
 
 
-def strict_integer(text: str) -> Column:
+def strict_integer(text: ColumnOrName) -> Column:
     """Digits with an optional minus that fit in 64 bits."""
-    return F.expr(_read(text, _INTEGER, "BIGINT"))
+    return _read(text, _INTEGER, "bigint")
 
 
-def strict_number(text: str, *, exponent: bool = False) -> Column:
+def strict_number(text: ColumnOrName, *, exponent: bool = False) -> Column:
     """A finite number with a decimal point or without, and on request with an exponent."""
-    return finite(_read(text, _DECIMAL + _EXPONENT if exponent else _DECIMAL, "DOUBLE"))
+    return finite(_read(text, _DECIMAL + _EXPONENT if exponent else _DECIMAL, "double"))
 
 
-def finite(number: str) -> Column:
+def finite(number: ColumnOrName) -> Column:
     """The number, or null in place of NaN and the infinities, which would poison every sum."""
-    return F.expr(f"if(abs({number}) < double('Infinity'), {number}, NULL)")
+    return F.when(F.abs(number) < math.inf, as_column(number))
+
+
+def _read(text: ColumnOrName, form: str, data_type: str) -> Column:
+    text = as_column(text)
+    return F.when(text.rlike(rf"^ *{form} *\z"), text.try_cast(data_type))

@@ -1,22 +1,26 @@
-"""The calendar periods that a date belongs to."""
+"""The calendar periods that a date belongs to. Weeks start on Monday."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PERIOD_START = {
-    "day": "{day}",
-    "week": "trunc({day}, 'week')",
-    "month": "trunc({day}, 'month')",
-    "all": "date(NULL)",
-}
+from daybook.functions.columns import ColumnOrName, as_column
 
+type Grain = Literal["day", "week", "month", "all"]
 
-def enclosing_periods(day: str, grains: Sequence[str]) -> Column:
-    """Generator: a row of `grain` and `period_start` for each grain. Weeks start on Monday."""
+
+def enclosing_periods(day: ColumnOrName, grains: Sequence[Grain]) -> Column:
+    """Generator: a row of `grain` and `period_start` for each grain. All time starts at null."""
     periods = (
-        f"struct('{grain}' AS grain, {_PERIOD_START[grain].format(day=day)} AS period_start)"
+        F.struct(F.lit(grain).alias("grain"), _period_start(day, grain).alias("period_start"))
         for grain in grains
     )
-    return F.inline(F.array(*map(F.expr, periods)))
+    return F.inline(F.array(*periods))
+
+
+def _period_start(day: ColumnOrName, grain: Grain) -> Column:
+    if grain == "all":
+        return F.lit(None).cast("date")
+    return as_column(day) if grain == "day" else F.trunc(day, grain)

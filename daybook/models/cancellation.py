@@ -4,11 +4,12 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.arrival import channel
-from daybook.operators.consolidate import newest_event, oldest_event, order_events
+from daybook.functions.arrival import channel, ingestion_date
+from daybook.functions.columns import date_literal
+from daybook.operators.consolidate import EVENT_ORDER, newest_event, oldest_event, order_events
 from daybook.operators.skew import Groups
 from daybook.storage import checkpoint
 
@@ -35,8 +36,7 @@ def cancellation_risk(feed: DataFrame, cutoff: date) -> DataFrame:
 
 def _pending_orders(feed: DataFrame, cutoff: date) -> DataFrame:
     """Orders that began as pending. `label` is their outcome as far as it was known at `cutoff`."""
-    is_past = f"date(ingested_at) < DATE '{cutoff}'"
-    outcome = "CASE {}.status WHEN 'cancelled' THEN true WHEN 'paid' THEN false END"
+    past_event = F.when(ingestion_date() < date_literal(cutoff), F.struct(*EVENT_ORDER, "status"))
     return (
         order_events(feed)
         .withColumn("channel", channel())
@@ -44,46 +44,56 @@ def _pending_orders(feed: DataFrame, cutoff: date) -> DataFrame:
         .agg(
             oldest_event("status", "customer_id", "amount", "channel").alias("first"),
             newest_event("status").alias("last"),
-            F.expr(f"max(struct(ingested_at, event_id, status)) FILTER (WHERE {is_past}) AS known"),
+            F.max(past_event).alias("known"),
         )
         .where("first.status = 'pending'")
-        .selectExpr(
+        .select(
             "order_id",
             "first.customer_id",
             "first.channel",
-            "ln(first.amount) AS log_amount",
-            "known IS NULL AS is_new",
-            f"{outcome.format('last')} AS cancelled",
-            f"double({outcome.format('known')}) AS label",
+            F.ln("first.amount").alias("log_amount"),
+            F.isnull("known").alias("is_new"),
+            _is_cancelled(F.col("last.status")).alias("cancelled"),
+            _is_cancelled(F.col("known.status")).cast("double").alias("label"),
         )
     )
 
 
+def _is_cancelled(status: Column) -> Column:
+    return F.when(status == "cancelled", True).when(status == "paid", False)
+
+
 def _with_features(orders: DataFrame) -> DataFrame:
     """Add `features`. Channels and customers are open sets, so they enter by their past rates."""
-    amounts = orders.where("label IS NOT NULL").approxQuantile("log_amount", [0.005, 0.5, 0.995], 1e-3)
-    low, usual, high = amounts or (0.0, 0.0, 0.0)
-    rated = (
-        Groups(orders, ["channel"])
-        .with_totals(orders, channel_orders=F.count("label"), channel_cancelled=F.sum("label"))
-        .selectExpr(
-            *orders.columns,
-            "(coalesce(channel_cancelled, 0) + 1) / (channel_orders + 2) AS channel_rate",
-        )
-        .selectExpr("*", "coalesce(label - channel_rate, 0) AS surprise")
-    )
     # A training order's own outcome is left out of its customer's record, as it is for new orders.
-    other_orders = "customer_orders - int(label IS NOT NULL)"
-    record = f"(customer_surprise - surprise) / ({other_orders} + {_CUSTOMER_PRIOR_ORDERS})"
+    other_orders = F.col("customer_orders") - F.isnotnull("label").cast("int")
+    others_surprise = F.col("customer_surprise") - F.col("surprise")
+    record = others_surprise / (other_orders + _CUSTOMER_PRIOR_ORDERS)
     features = F.array(
         F.expr("ln(channel_rate / (1 - channel_rate))"),
-        # Clipping keeps slipped decimal points from flattening the slope.
-        F.expr(f"least(greatest(coalesce(log_amount, {usual}D), {low}D), {high}D)"),
-        F.expr(f"if(customer_id IS NULL, 0, {record})"),
+        _clipped_log_amount(orders),
+        F.when(F.isnull("customer_id"), 0.0).otherwise(record),
     )
+    rated = _with_channel_rate(orders)
     return (
         Groups(orders, ["customer_id"])
         .with_totals(rated, customer_orders=F.count("label"), customer_surprise=F.sum("surprise"))
         .withColumn("features", array_to_vector(features))
         .select("order_id", "is_new", "cancelled", "label", "channel_rate", "features")
     )
+
+
+def _with_channel_rate(orders: DataFrame) -> DataFrame:
+    """Add the smoothed `channel_rate`, and the `surprise` of the order's label against it."""
+    rate = (F.count_if(F.col("label") == 1) + 1) / (F.count("label") + 2)
+    rates = orders.groupBy("channel").agg(rate.alias("channel_rate"))
+    rated = Groups(orders, ["channel"]).join(orders, rates)
+    return rated.withColumn("surprise", F.expr("coalesce(label - channel_rate, 0)"))
+
+
+def _clipped_log_amount(orders: DataFrame) -> Column:
+    """Clipping keeps slipped decimal points from flattening the slope. Nulls get the median."""
+    training = orders.where("label IS NOT NULL")
+    quantiles = training.approxQuantile("log_amount", [0.005, 0.5, 0.995], relativeError=1e-3)
+    low, usual, high = map(F.lit, quantiles or (0.0, 0.0, 0.0))
+    return F.least(F.greatest(F.coalesce("log_amount", usual), low), high)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from daybook.storage import checkpoint
 
-_AXES = ("ln(paid_rows)", "ln(avg_amount)")
 _MAX_STARTS = 5
+# A clustering is good enough once it leaves no more than this share of the spread unexplained.
+_GOOD_RESIDUE = 0.45
 
 
 def customer_segments(detail: DataFrame, segments: int = 4) -> DataFrame:
@@ -20,13 +21,13 @@ def customer_segments(detail: DataFrame, segments: int = 4) -> DataFrame:
     customers = checkpoint(
         detail.where("status = 'paid' AND customer_id IS NOT NULL AND amount > 0")
         .groupBy("customer_id")
-        .agg(F.expr("count(*) AS paid_rows"), F.expr("avg(amount) AS avg_amount"))
+        .agg(F.count("*").alias("paid_rows"), F.avg("amount").alias("avg_amount"))
     )
     if customers.isEmpty():
         return customers.withColumn("segment", F.lit(0))
     point, spread = _standardised(customers)
     points = customers.withColumn("features", point)
-    model = _cluster(points, segments, good_cost=0.45 * spread)
+    model = _cluster(points, segments, good_cost=_GOOD_RESIDUE * spread)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.array(*(F.lit(sorted(centres).index(centre)) for centre in centres))
     segment = numbers[F.col("prediction")].alias("segment")
@@ -35,12 +36,13 @@ def customer_segments(detail: DataFrame, segments: int = 4) -> DataFrame:
 
 def _standardised(customers: DataFrame) -> tuple[Column, int]:
     """Each customer's point, and the sum of all points' squared distances from their mean."""
-    moments = (f"struct(avg({axis}) AS mean, stddev_pop({axis}) AS deviation)" for axis in _AXES)
-    count, *scales = customers.selectExpr("count(*)", *moments).first()
-    varies = [scale.deviation > 1e-12 for scale in scales]
+    axes = [F.ln("paid_rows"), F.ln("avg_amount")]
+    moments = (F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
+    count, *scales = customers.agg(F.count("*"), *moments).first()
+    varies = [deviation > 1e-12 for _, deviation in scales]
     coordinates = (
-        (F.expr(axis) - scale.mean) / scale.deviation if varying else F.lit(0.0)
-        for axis, scale, varying in zip(_AXES, scales, varies, strict=True)
+        (axis - mean) / deviation if varying else F.lit(0.0)
+        for axis, (mean, deviation), varying in zip(axes, scales, varies, strict=True)
     )
     return array_to_vector(F.array(*coordinates)), count * sum(varies)
 

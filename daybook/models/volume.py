@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.dates import ONE_DAY, DateRange
 from daybook.functions.arrival import lag_days
-from daybook.operators.extract import ingested_before
+from daybook.functions.columns import date_literal
+from daybook.operators.extract import booked_in, ingested_before
 from daybook.operators.joins import on_every_day
-from daybook.operators.normalize import typed
 from daybook.schema import DETAIL_KEY, MAIN_STATUSES, SUMMARY_KEY
 
 
@@ -21,33 +21,36 @@ def nowcast(feed: DataFrame, history_start: date, today: date, settle_days: int
     each age. A recent date's count so far is divided by that `completeness`.
     """
     recent = DateRange.lookback(today, settle_days - 1)
-    settled = f"booked_on < DATE '{recent.first}'"
-    age = f"datediff(DATE '{today}', business_date)"
+    age = F.datediff(date_literal(today), "business_date")
+    is_settled = ~recent.covers("booked_on")
+
+    def orders_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("orders")))
+
     arrivals = (
-        typed(ingested_before(feed, today + ONE_DAY))
-        .where(f"order_id IS NOT NULL AND {DateRange(history_start, today).covers('business_date')}")
+        booked_in(ingested_before(feed, today + ONE_DAY), DateRange(history_start, today))
+        .where("order_id IS NOT NULL")
         .groupBy(*DETAIL_KEY)
         .agg(F.min(lag_days()).alias("delay"))
-        .groupBy(F.expr("business_date AS booked_on"), "delay")
-        .agg(F.expr("count(*) AS orders"))
+        .groupBy(F.col("business_date").alias("booked_on"), "delay")
+        .agg(F.count("*").alias("orders"))
     )
     daily = (
-        arrivals.selectExpr(
-            "*", f"explode(sequence(DATE '{recent.first}', DATE '{recent.last}')) AS business_date"
-        )
+        arrivals.withColumn("business_date", F.explode(F.array(*map(date_literal, recent.days()))))
         .groupBy("business_date")
         .agg(
-            F.expr("sum(orders) FILTER (WHERE booked_on = business_date) AS seen_orders"),
-            F.expr(f"sum(orders) FILTER (WHERE {settled} AND delay <= {age}) AS by_age"),
-            F.expr(f"sum(orders) FILTER (WHERE {settled} AND delay <= {settle_days}) AS in_all"),
+            orders_where(F.col("booked_on") == F.col("business_date")).alias("seen_orders"),
+            orders_where(is_settled & (F.col("delay") <= age)).alias("by_age"),
+            orders_where(is_settled & (F.col("delay") <= settle_days)).alias("in_all"),
         )
     )
-    return on_every_day(daily, "business_date", recent).selectExpr(
+    completeness = F.try_divide("by_age", "in_all")
+    return on_every_day(daily, "business_date", recent).select(
         "business_date",
-        f"{age} AS age_days",
+        age.alias("age_days"),
         "seen_orders",
-        "try_divide(by_age, in_all) AS completeness",
-        "try_divide(seen_orders, try_divide(by_age, in_all)) AS expected_orders",
+        completeness.alias("completeness"),
+        F.try_divide("seen_orders", completeness).alias("expected_orders"),
     )
 
 
@@ -65,36 +68,40 @@ def forecast(
     """
     if len(history) <= 7:
         raise ValueError("a trend and a weekday pattern need more than seven days of history")
-    counts = (
-        detail.where(history.covers("business_date"))
-        .groupBy(*SUMMARY_KEY)
-        .agg(F.expr("count(order_id) AS orders"))
-    )
-    # Days are numbered so that the last one of the history is 0.
-    series = (
-        history.calendar(detail.sparkSession, "business_date")
-        .withColumn("status", F.explode(F.array(*map(F.lit, statuses))))
-        .join(counts, list(SUMMARY_KEY), "left")
-        .selectExpr(
-            "status",
-            f"datediff(business_date, DATE '{history.last}') AS day",
-            "coalesce(orders, 0) AS orders",
+    weekdays = (
+        _daily_series(detail, history, statuses)
+        .groupBy("status", F.pmod("day", 7).alias("weekday"))
+        .agg(
+            F.avg("day").alias("mean_day"),
+            F.avg("orders").alias("mean_orders"),
+            F.regr_sxy("orders", "day").alias("products"),
+            F.regr_sxx("orders", "day").alias("squares"),
         )
     )
-    weekdays = series.groupBy("status", F.expr("pmod(day, 7) AS weekday")).agg(
-        F.expr("avg(day) AS mean_day"),
-        F.expr("avg(orders) AS mean_orders"),
-        F.expr("regr_sxy(orders, day) AS products"),
-        F.expr("regr_sxx(orders, day) AS squares"),
-    )
     status = Window.partitionBy("status")
     return (
         weekdays.withColumn("trend", F.sum("products").over(status) / F.sum("squares").over(status))
-        .selectExpr("*", f"explode(sequence(1, {days_ahead})) AS day")
+        .withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(days_ahead))))
         .where("pmod(day, 7) = weekday")
-        .selectExpr(
+        .select(
             "status",
-            f"DATE '{history.last}' + day AS forecast_date",
-            "mean_orders + trend * (day - mean_day) AS expected_orders",
+            F.date_add(date_literal(history.last), F.col("day")).alias("forecast_date"),
+            F.expr("mean_orders + trend * (day - mean_day)").alias("expected_orders"),
         )
     )
+
+
+def _daily_series(detail: DataFrame, history: DateRange, statuses: Sequence[str]) -> DataFrame:
+    """The `orders` of every `status` and `day`, where the last day of the history is day 0."""
+    counts = (
+        detail.where(history.covers("business_date"))
+        .groupBy(*SUMMARY_KEY)
+        .agg(F.count("order_id").alias("orders"))
+    )
+    return (
+        history.calendar(detail.sparkSession, "business_date")
+        .withColumn("status", F.explode(F.lit(list(statuses))))
+        .join(counts, list(SUMMARY_KEY), "left")
+        .fillna({"orders": 0})
+        .withColumn("day", F.datediff("business_date", date_literal(history.last)))
+    )

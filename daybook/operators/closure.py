@@ -2,25 +2,23 @@
 
 A window's own rows give only partial figures for a late date, and say nothing about the date that
 a corrected event has left. So the affected dates are found first, and then each is recomputed from
-every version of every event that was ever booked on it.
+every version of every event that was ever booked on it. Both steps filter the feed by event id
+before they shuffle it, which leaves years of untouched history behind.
 """
 
-from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.dates import DateRange
-from daybook.functions.predicates import is_one_of
+from daybook.dates import DateRange, Dates, business_dates
+from daybook.functions.columns import is_one_of, is_true
 from daybook.operators.consolidate import latest_events, order_states
-from daybook.operators.extract import extract_window, in_window, ingested_before
+from daybook.operators.extract import booked_on, in_window, ingested_before
+from daybook.operators.joins import prefilter
 from daybook.operators.normalize import typed
 from daybook.operators.skew import Groups
 
-# The id filter below broadcasts at most this many integers, whatever the size of the feed.
-_FILTER_SLOTS = 1 << 22
-
 
 def affected_dates(feed: DataFrame, window: DateRange) -> set[date | None]:
     """Business dates of the window's rows and of all rows that share an event id with them.
@@ -28,17 +26,19 @@ def affected_dates(feed: DataFrame, window: DateRange) -> set[date | None]:
     None stands for rows without a readable date. The result is empty if the window is. Its size,
     like that of each event's set of dates, is bounded by the calendar.
     """
-    flagged = typed(feed.withColumn("in_window", in_window(feed, window)))
-    dates = (
-        _near_events(flagged, extract_window(feed, window))
+    admitted = in_window(feed, window)
+    related = prefilter(feed, feed.where(admitted), "event_id").withColumn("in_window", admitted)
+    return business_dates(
+        typed(related)
         .where("event_id IS NOT NULL OR in_window")
         .groupBy("event_id")
-        .agg(F.expr("any(in_window) AS touched"), F.expr("collect_set(struct(business_date)) AS on"))
+        .agg(
+            F.bool_or("in_window").alias("touched"),
+            F.collect_set(F.struct("business_date")).alias("dates"),
+        )
         .where("touched")
-        .select(F.inline("on"))
-        .distinct()
+        .select(F.inline("dates"))
     )
-    return {row.business_date for row in dates.collect()}
 
 
 def displaced_anonymous_dates(feed: DataFrame, window: DateRange) -> set[date | None]:
@@ -47,35 +47,22 @@ def displaced_anonymous_dates(feed: DataFrame, window: DateRange) -> set[date |
     Those rows count as versions of a single event, so a newer one withdraws that row from its
     date although no id connects them.
     """
-    earlier = latest_events(ingested_before(feed.where("event_id IS NULL"), window.first))
-    return {row.business_date for row in earlier.select("business_date").collect()}
+    anonymous = feed.where("event_id IS NULL")
+    return business_dates(latest_events(ingested_before(anonymous, window.first)))
 
 
-def detail_of_dates(feed: DataFrame, dates: Collection[date | None]) -> DataFrame:
+def detail_of_dates(feed: DataFrame, dates: Dates) -> DataFrame:
     """The whole feed's latest orders on the given dates, without consolidating all of it."""
-    feed, on_dates = typed(feed), is_one_of("business_date", dates)
-    events = latest_events(_near_events(feed, feed.where(on_dates)))
-    return order_states(events.where(on_dates))
+    events = latest_events(prefilter(feed, booked_on(feed, dates), "event_id"))
+    return order_states(events.where(is_one_of("business_date", dates)))
 
 
-def rows_behind_dates(feed: DataFrame, dates: Collection[date | None]) -> DataFrame:
+def rows_behind_dates(feed: DataFrame, dates: Dates) -> DataFrame:
     """The rows on the given dates (`on_affected_date`) and the other versions of their events."""
-    on_dates = F.coalesce(is_one_of("business_date", dates), F.lit(False))
-    rows = typed(feed).withColumn("on_affected_date", on_dates)
+    rows = typed(feed).withColumn("on_affected_date", is_true(is_one_of("business_date", dates)))
     booked = rows.where("on_affected_date")
-    elsewhere = _near_events(rows.where("NOT on_affected_date AND event_id IS NOT NULL"), booked)
-    events = booked.select("event_id").distinct()
-    return booked.unionByName(Groups(feed, ["event_id"]).join(elsewhere, events, "left_semi"))
-
-
-def _near_events(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every row that shares its event id with a wanted row, and possibly others. No shuffle.
-
-    This keeps years of untouched history out of the shuffles that follow. The wanted ids can be
-    too many to broadcast, so they are reduced to blocks of neighbouring ids, wider the more there
-    are, and folded into a fixed number of slots. Ids rise with time, so few blocks are hit.
-    """
-    block_bits = (wanted.count() * 4 // _FILTER_SLOTS).bit_length()
-    slot = f"pmod(shiftright(coalesce(event_id, 0), {block_bits}), {_FILTER_SLOTS})"
-    slots = wanted.selectExpr(f"{slot} AS _slot").distinct()
-    return rows.join(F.broadcast(slots), F.expr(f"{slot} = _slot"), "left_semi")
+    others = rows.where("NOT on_affected_date AND event_id IS NOT NULL")
+    versions = Groups(feed, ["event_id"]).join(
+        prefilter(others, booked, "event_id"), booked.select("event_id").distinct(), "left_semi"
+    )
+    return booked.unionByName(versions)

@@ -1,37 +1,44 @@
 """The summary table's rules: a unique key and no nulls. Parquet enforces neither by itself."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.schema import SUMMARY, SUMMARY_KEY
 
-IS_COMPLETE = "(" + " AND ".join(f"{column} IS NOT NULL" for column in SUMMARY.names) + ")"
-NULL_VIOLATIONS = (
-    "array_compact(array("
-    + ", ".join(f"if({column} IS NULL, 'null_{column}', NULL)" for column in SUMMARY.names)
-    + "))"
-)
-
 
 class ConstraintError(ValueError):
-    """Rows offered to the summary table break its key or a not-null rule."""
+    """Rows offered to a table break its key or a not-null rule."""
+
+
+def is_complete() -> Column:
+    """Condition: the summary row satisfies the not-null rules."""
+    return reduce(operator.and_, map(F.isnotnull, SUMMARY.names))
+
+
+def null_violations() -> Column:
+    """The array of the not-null rules that the summary row breaks, such as 'null_status'."""
+    broken = (F.when(F.isnull(column), f"null_{column}") for column in SUMMARY.names)
+    return F.array_compact(F.array(*broken))
 
 
 def accepted(groups: DataFrame) -> DataFrame:
     """The summary rows that satisfy the not-null rules."""
-    return groups.where(IS_COMPLETE)
+    return groups.where(is_complete())
 
 
 def rejected(groups: DataFrame) -> DataFrame:
     """The other summary rows, with the rules they break in `violations`."""
-    return groups.where(f"NOT {IS_COMPLETE}").withColumn("violations", F.expr(NULL_VIOLATIONS))
+    return groups.where(~is_complete()).withColumn("violations", null_violations())
 
 
 def enforce(rows: DataFrame) -> None:
     """Raise `ConstraintError`, naming one offending key, unless all rows satisfy the rules."""
     offender = (
         rows.groupBy(*SUMMARY_KEY)
-        .agg(F.expr("count(*) AS copies"), F.expr(f"every({IS_COMPLETE}) AS complete"))
+        .agg(F.count("*").alias("copies"), F.bool_and(is_complete()).alias("complete"))
         .where("copies > 1 OR NOT complete")
         .first()
     )

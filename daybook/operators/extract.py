@@ -9,23 +9,20 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.dates import ONE_DAY, DateRange
-from daybook.functions.arrival import lag_days
+from daybook.dates import ONE_DAY, DateRange, Dates
+from daybook.functions.arrival import ingestion_date, lag_days
+from daybook.functions.columns import is_one_of, is_true
 from daybook.operators.normalize import is_text, typed, typed_value
 
 
-def _falls_in(feed: DataFrame, column: str, days: DateRange) -> Column:
-    """The column's date lies in the range, in a form that the source can skip data by."""
-    first, last = F.expr(f"DATE '{days.first}'"), F.expr(f"DATE '{days.last}'")
-    exact = typed_value(feed, column).cast("date").between(first, last)
-    if not is_text(feed, column):
-        return exact
-    # No source can evaluate the parser. But unpadded ISO text sorts like the time it names, and
-    # '!' sorts directly after the space that may follow the date.
-    plausible = F.expr(
-        f"{column} >= '{days.first}' AND {column} < '{days.last}!' OR startswith({column}, ' ')"
-    )
-    return plausible & exact
+def in_window(feed: DataFrame, window: DateRange) -> Column:
+    """Condition on `feed`: the row was booked in the window or arrived in it."""
+    return _falls_in(feed, "business_date", window) | _falls_in(feed, "ingested_at", window)
+
+
+def extract_window(feed: DataFrame, window: DateRange) -> DataFrame:
+    """The typed rows that were booked in the window or arrived in it, each once."""
+    return typed(feed.where(in_window(feed, window)))
 
 
 def booked_in(feed: DataFrame, window: DateRange) -> DataFrame:
@@ -33,6 +30,11 @@ def booked_in(feed: DataFrame, window: DateRange) -> DataFrame:
     return typed(feed.where(_falls_in(feed, "business_date", window)))
 
 
+def booked_on(feed: DataFrame, dates: Dates) -> DataFrame:
+    """The typed rows whose business date is one of the given ones."""
+    return typed(feed).where(is_one_of("business_date", dates))
+
+
 def ingested_in(feed: DataFrame, window: DateRange) -> DataFrame:
     """The typed rows that arrived on a day of the window."""
     return typed(feed.where(_falls_in(feed, "ingested_at", window)))
@@ -43,22 +45,13 @@ def ingested_before(feed: DataFrame, day: date) -> DataFrame:
     return feed.where(_falls_in(feed, "ingested_at", DateRange(date.min, day - ONE_DAY)))
 
 
-def in_window(feed: DataFrame, window: DateRange) -> Column:
-    """Condition on `feed`: the row was booked in the window or arrived in it."""
-    return _falls_in(feed, "business_date", window) | _falls_in(feed, "ingested_at", window)
-
-
-def extract_window(feed: DataFrame, window: DateRange) -> DataFrame:
-    """The typed rows that were booked in the window or arrived in it, each once."""
-    return typed(feed.where(in_window(feed, window)))
-
-
 def explain_extract(feed: DataFrame, window: DateRange) -> DataFrame:
     """The window's rows with a flag for each of the two conditions that can admit them."""
-    return extract_window(feed, window).selectExpr(
-        "*",
-        f"{window.covers('business_date')} IS TRUE AS by_business_date",
-        f"{window.covers('date(ingested_at)')} IS TRUE AS by_ingestion_date",
+    return extract_window(feed, window).withColumns(
+        {
+            "by_business_date": is_true(window.covers("business_date")),
+            "by_ingestion_date": is_true(window.covers(ingestion_date())),
+        }
     )
 
 
@@ -66,7 +59,7 @@ def late_rows(feed: DataFrame, window: DateRange) -> DataFrame:
     """The rows that only their arrival brings into the window, and how late they are."""
     return (
         ingested_in(feed, window)
-        .where(f"{window.covers('business_date')} IS NOT TRUE")
+        .where(~is_true(window.covers("business_date")))
         .withColumn("days_late", lag_days())
     )
 
@@ -76,14 +69,24 @@ def extract_runs(feed: DataFrame, run_dates: DateRange, lookback_days: int) -> D
 
     A row lists its own runs, so no join against the calendar is needed.
     """
-    reach = DateRange(DateRange.lookback(run_dates.first, lookback_days).first, run_dates.last)
-    candidates = ", ".join(
-        f"date_add({day}, {offset})"
-        for day in ("business_date", "date(ingested_at)")
+    runs = (
+        F.date_add(day, offset)
+        for day in (F.col("business_date"), ingestion_date())
         for offset in range(lookback_days + 1)
     )
     return (
-        extract_window(feed, reach)
-        .selectExpr(f"explode(array_distinct(array({candidates}))) AS run_date", "*")
+        extract_window(feed, run_dates.reaching_back(lookback_days))
+        .select(F.explode(F.array_distinct(F.array(*runs))).alias("run_date"), "*")
         .where(run_dates.covers("run_date"))
     )
+
+
+def _falls_in(feed: DataFrame, column: str, days: DateRange) -> Column:
+    """The column's date lies in the range, in a form that the source can skip data by."""
+    exact = days.covers(typed_value(feed, column).cast("date"))
+    if not is_text(feed, column):
+        return exact
+    # No source can evaluate the parser. But unpadded ISO text sorts like the time it names, and
+    # '!' sorts directly after the space that may follow the date.
+    text = F.col(column)
+    return (text.between(f"{days.first}", f"{days.last}!") | text.startswith(" ")) & exact

@@ -40,7 +40,7 @@ def _contract(edges: DataFrame) -> DataFrame:
         "lowest AS other",
         "moved OR other != lowest AS moved",
     )
-    return small_star.groupBy("node", "other").agg(F.expr("any(moved) AS moved"))
+    return small_star.groupBy("node", "other").agg(F.bool_or("moved").alias("moved"))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

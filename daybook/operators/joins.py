@@ -1,6 +1,8 @@
 """Join helpers: for keys that may be null, for sides that may be small, and for calendars."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 from daybook.dates import DateRange
 from daybook.storage import checkpoint
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 1 << 20
+
+_NARROWEST_BLOCK_BITS = 4
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -25,11 +29,30 @@ def join_null_safe(
 ) -> DataFrame:
     """An equi-join in which null matches null. The key's columns are taken from `left`."""
     renamed = {column: f"_right_{column}" for column in key}
-    condition = " AND ".join(f"{column} <=> {other}" for column, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    condition = reduce(operator.and_, (F.equal_null(*pair) for pair in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Every row whose id, null included, occurs in `wanted`, and possibly others.
+
+    Like a Bloom filter this thins `rows` out before they are shuffled. The wanted ids can be too
+    many to broadcast, so they are reduced to blocks of neighbouring ids, wider for larger inputs,
+    and the blocks are folded into `MAX_BROADCAST_ROWS` slots. Ids rise with time, so the ids of a
+    few days hit few slots.
+    """
+    bytes_per_slot = _estimated_bytes(rows) // MAX_BROADCAST_ROWS
+    block_bits = max(bytes_per_slot.bit_length(), _NARROWEST_BLOCK_BITS)
+    block = F.shiftright(F.coalesce(id_column, F.lit(0)), block_bits)
+    slot = F.pmod(block, MAX_BROADCAST_ROWS)
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
 
 
 def on_every_day(daily: DataFrame, column: str, period: DateRange) -> DataFrame:
     """Exactly one row per date of the period, with zeros where `daily` has no figures."""
     return period.calendar(daily.sparkSession, column).join(daily, column, "left").fillna(0)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

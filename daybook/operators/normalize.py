@@ -1,6 +1,7 @@
 """Typing of the feed."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from daybook.functions.parsing import finite, strict_date, strict_timestamp
@@ -15,7 +16,7 @@ def is_text(feed: DataFrame, column: str) -> bool:
 
 def typed_value(feed: DataFrame, column: str) -> Column:
     """The business date or ingestion time of a raw or typed feed, as a typed value."""
-    return TEXT_READERS[column](column) if is_text(feed, column) else feed[column]
+    return TEXT_READERS[column](column) if is_text(feed, column) else F.col(column)
 
 
 def typed(feed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.skew import Groups
@@ -22,34 +22,22 @@ def similar_sets(members: DataFrame, min_overlap: Fraction, min_shared: int = 1)
     members = checkpoint(
         Groups(members, ["item"]).with_totals(members.distinct(), frequency=F.count("*"))
     )
-    sets = checkpoint(_profile(members, min_overlap).where(f"size >= {min_shared} AND rare > 1"))
+    can_pair = (F.col("size") >= min_shared) & (F.col("rare") > 1)
+    sets = checkpoint(_profile(members, min_overlap).where(can_pair))
     contents = sets.groupBy("content", "size", "rare").agg(F.min("name").alias("name"))
     shareable = members.where("frequency > 1")
     items = checkpoint(Groups(shareable, ["name"]).join(shareable, contents).drop("name"))
 
+    shared = F.col("shared")
     different = _intersections(items, min_overlap).where(
-        f"shared >= {min_shared} AND {_at_least('shared', 'sizes - shared', min_overlap)}"
+        (shared >= min_shared) & _at_least(shared, F.col("sizes") - shared, min_overlap)
     )
     identical = contents.selectExpr("content AS content_a", "content AS content_b", "size AS shared")
-    # Every pair that these joins form is a pair of the result.
-    named = (
-        different.drop("sizes")
-        .unionByName(identical)
-        .join(sets.selectExpr("content AS content_a", "struct(name, size) AS a"), "content_a")
-        .join(sets.selectExpr("content AS content_b", "struct(name, size) AS b"), "content_b")
-        .where("content_a != content_b OR a < b")
-    )
-    return named.selectExpr(
-        "least(a, b).name AS name_a",
-        "greatest(a, b).name AS name_b",
-        "least(a, b).size AS size_a",
-        "greatest(a, b).size AS size_b",
-        "shared",
-    )
+    return _name_pairs(different.drop("sizes").unionByName(identical), sets)
 
 
-def _at_least(part: str, whole: str, share: Fraction) -> str:
-    return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
+def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator
 
 
 def _profile(members: DataFrame, min_overlap: Fraction) -> DataFrame:
@@ -58,35 +46,35 @@ def _profile(members: DataFrame, min_overlap: Fraction) -> DataFrame:
     Too few of a set's items are more frequent than `rare` to reach the overlap on their own. If
     `rare` is 1, the others occur nowhere else, and the set has no partner.
     """
+    halves = ("high", "low")
     histogram = members.groupBy("name", "frequency").agg(
-        F.expr("count(*) AS items"),
-        F.expr("bit_xor(xxhash64(1, item)) AS high"),
-        F.expr("bit_xor(xxhash64(2, item)) AS low"),
+        F.count("*").alias("items"),
+        *(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in halves),
     )
     whole_set = Window.partitionBy("name")
     running = {
         "size": F.sum("items").over(whole_set),
         "this_frequent": F.sum("items").over(whole_set.orderBy(F.desc("frequency"))),
     }
-    could_suffice = _at_least("this_frequent", "size", min_overlap)
+    could_suffice = _at_least(F.col("this_frequent"), F.col("size"), min_overlap)
     return (
         histogram.withColumns(running)
         .groupBy("name", "size")
         .agg(
-            F.expr("struct(bit_xor(high) AS high, bit_xor(low) AS low) AS content"),
-            F.expr(f"max(frequency) FILTER (WHERE {could_suffice}) AS rare"),
+            F.struct(*(F.bit_xor(half).alias(half) for half in halves)).alias("content"),
+            F.max(F.when(could_suffice, F.col("frequency"))).alias("rare"),
         )
     )
 
 
 def _intersections(items: DataFrame, min_overlap: Fraction) -> DataFrame:
     """The number of `shared` items for pairs of contents that have a rare item in common."""
-    rare = items.where("frequency <= rare")
-    a, b = (rare.selectExpr("item", f"content AS content_{x}", f"size AS size_{x}") for x in "ab")
-    sizes_fit = _at_least("least(size_a, size_b)", "greatest(size_a, size_b)", min_overlap)
+    rare = items.where("frequency <= rare").select("item", "content", "size")
+    sizes_fit = _at_least(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), min_overlap)
     candidates = (
-        a.join(b, "item")
-        .where(f"content_a < content_b AND {sizes_fit}")
+        rare.toDF("item", "content_a", "size_a")
+        .join(rare.toDF("item", "content_b", "size_b"), "item")
+        .where((F.col("content_a") < F.col("content_b")) & sizes_fit)
         .selectExpr("content_a AS content", "content_b", "size_a + size_b AS sizes")
         .distinct()
     )
@@ -95,6 +83,23 @@ def _intersections(items: DataFrame, min_overlap: Fraction) -> DataFrame:
         Groups(members, ["content"])
         .join(members, candidates)
         .join(members.toDF("content_b", "item"), ["content_b", "item"], "left_semi")
-        .groupBy(F.expr("content AS content_a"), "content_b", "sizes")
-        .agg(F.expr("count(*) AS shared"))
+        .groupBy(F.col("content").alias("content_a"), "content_b", "sizes")
+        .agg(F.count("*").alias("shared"))
+    )
+
+
+def _name_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turn pairs of contents into pairs of sets. Every pair formed is a pair of the result."""
+    named = sets.select("content", F.struct("name", "size"))
+    return (
+        pairs.join(named.toDF("content_a", "a"), "content_a")
+        .join(named.toDF("content_b", "b"), "content_b")
+        .where("content_a != content_b OR a < b")
+        .selectExpr(
+            "least(a, b).name AS name_a",
+            "greatest(a, b).name AS name_b",
+            "least(a, b).size AS size_a",
+            "greatest(a, b).size AS size_b",
+            "shared",
+        )
     )

@@ -8,14 +8,14 @@ for any cuts, and without heavy keys the plan is the plain window or join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import join_null_safe
 from daybook.storage import checkpoint
 
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+DEFAULT_MIN_SLICE_ROWS = 20_000
 
 # A key is heavy once it would fill a shuffle partition on its own.
 _SLICES_PER_PARTITION = 4
@@ -29,9 +29,9 @@ _WHOLE_TABLE = "_whole_table"
 class Groups:
     """The grouping of rows by `key`, sorted within each group by `order`.
 
-    `population` is sampled to find the heavy keys. It can be any frame that contains the rows
-    later passed to the methods, typically the cheap scan that they are derived from. Null keys
-    form a group and sort first; an empty `key` makes all rows one group.
+    `population` is counted and sampled at once, to find the heavy keys. It can be any frame that
+    contains the rows later passed to the methods, typically the cheap scan that they are derived
+    from. Null keys form a group and sort first; an empty `key` makes all rows one group.
     """
 
     def __init__(
@@ -56,35 +56,17 @@ class Groups:
             return _number(rows, self._key, self._order, carried).drop(_WHOLE_TABLE)
 
         rows = self._slice(rows)
-        slice_key, order = [*self._key, "_slice"], [*self._order, "_tie"]
-        slices = (
-            rows.where("_slice IS NOT NULL")
-            .groupBy(*slice_key)
-            .agg(
-                F.count("*").alias("_rows"),
-                F.min_by(carried, F.struct(*order)).alias("_first"),
-                F.max_by(carried, F.struct(*order)).alias("_last"),
-            )
-        )
-        group = Window.partitionBy(*self._key)
-        along = group.orderBy("_slice")
-        seam = F.struct(
-            F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("offset"),
-            F.sum("_rows").over(group).alias("group_rows"),
-            F.lag("_last").over(along).alias("previous"),
-            F.lead("_first").over(along).alias("following"),
-            F.max_by("_last", "_slice").over(group).alias("final"),
-        )
-        seams = F.broadcast(slices.select(*slice_key, seam.alias("_seam")))
+        slice_key = [*self._key, "_slice"]
+        numbered = _number(rows, slice_key, [*self._order, "_tie"], carried)
         stitched = {
-            "position": F.expr("position + coalesce(_seam.offset, 0)"),
+            "position": F.col("position") + F.coalesce("_seam.offset", F.lit(0)),
             "group_rows": F.coalesce("_seam.group_rows", "group_rows"),
             "final": F.coalesce("_seam.final", "final"),
             "previous": F.coalesce("previous", "_seam.previous"),
             "following": F.coalesce("following", "_seam.following"),
         }
         return (
-            join_null_safe(_number(rows, slice_key, order, carried), seams, slice_key, "left")
+            join_null_safe(numbered, F.broadcast(self._seams(rows, carried)), slice_key, "left")
             .withColumns(stitched)
             .drop("_seam", "_slice", "_tie", _WHOLE_TABLE)
         )
@@ -116,41 +98,33 @@ class Groups:
         """
         if self._cuts is None:
             return join_null_safe(rows, lookup, self._key, how)
-        salt = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_slices"))
+        salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_slices")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
         salted = self._with_slice_count(rows).withColumn("_salt", salt).drop("_slices")
-        replicated = self._with_slice_count(lookup).selectExpr(
-            *lookup.columns, "explode(sequence(0L, _slices - 1)) AS _salt"
-        )
+        replicated = self._with_slice_count(lookup).withColumn("_salt", every_salt).drop("_slices")
         return join_null_safe(salted, replicated, [*self._key, "_salt"], how).drop("_salt")
 
     def _find_cuts(self, population: DataFrame) -> tuple[DataFrame | None, int]:
         """Per heavy key the sorted array `_cuts`, and the length of the longest such array."""
-        spark = population.sparkSession
-        partitions = max(
-            int(spark.conf.get("spark.sql.shuffle.partitions")),
-            spark.sparkContext.defaultParallelism,
-        )
-        slice_rows = max(
-            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS))),
-            self.population_rows // min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES),
-        )
+        slice_rows = _slice_rows(population.sparkSession, self.population_rows)
         if self.population_rows <= _SLICES_PER_PARTITION * slice_rows:
             return None, 0
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        last_of_each_slice = F.filter("_sample", lambda _, index: index % stride == stride - 1)
         cuts = checkpoint(
             population.sample(stride / slice_rows, seed=1)
             .withColumn("_tie", F.rand(seed=2))
             .groupBy(*self._key)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order, "_tie"))).alias("_sample"))
-            .where(f"size(_sample) > {_SLICES_PER_PARTITION * stride}")
-            .selectExpr(*self._key, f"filter(_sample, (_, i) -> (i + 1) % {stride} = 0) AS _cuts")
+            .where(F.size("_sample") > _SLICES_PER_PARTITION * stride)
+            .select(*self._key, last_of_each_slice.alias("_cuts"))
         )
-        most_cuts = cuts.selectExpr("max(size(_cuts))").first()[0]
+        most_cuts = cuts.select(F.max(F.size("_cuts"))).first()[0]
         return (cuts, most_cuts) if most_cuts else (None, 0)
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
-        counts = self._cuts.selectExpr(*self._key, "size(_cuts) + 1 AS _slices")
+        counts = self._cuts.select(*self._key, (F.size("_cuts") + 1).alias("_slices"))
         return join_null_safe(rows, F.broadcast(counts), self._key, "left").fillna({"_slices": 1})
 
     def _slice(self, rows: DataFrame) -> DataFrame:
@@ -159,16 +133,47 @@ class Groups:
         A random `_tie` lets cuts fall between identical rows. The checkpoint fixes its values,
         so that a task repeated after a failure sees the same slices.
         """
-        rows = join_null_safe(rows, F.broadcast(self._cuts), self._key, "left").selectExpr(
-            "*", "rand(3) AS _tie", "if(_cuts IS NULL, NULL, 0) AS _slice"
+        rows = join_null_safe(rows, F.broadcast(self._cuts), self._key, "left").withColumns(
+            {"_tie": F.rand(seed=3), "_slice": F.when(F.isnotnull("_cuts"), 0)}
         )
-        place = f"struct({', '.join([*self._order, '_tie'])})"
+        place, passed = F.struct(*self._order, "_tie"), F.col("_slice")
         # A binary search, unrolled so that it stays inside generated code.
         for step in (1 << bit for bit in reversed(range(self._most_cuts.bit_length()))):
-            passed = f"get(_cuts, _slice + {step} - 1) <= {place}"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {step}, 0)"))
+            is_beyond = F.get("_cuts", passed + (step - 1)) <= place
+            rows = rows.withColumn("_slice", passed + F.when(is_beyond, step).otherwise(0))
         return checkpoint(rows.drop("_cuts"))
 
+    def _seams(self, sliced: DataFrame, carried: Column) -> DataFrame:
+        """Per slice of a heavy key, the `_seam`: what its rows cannot see of the other slices."""
+        place = F.struct(*self._order, "_tie")
+        slices = (
+            sliced.where("_slice IS NOT NULL")
+            .groupBy(*self._key, "_slice")
+            .agg(
+                F.count("*").alias("_rows"),
+                F.min_by(carried, place).alias("_first"),
+                F.max_by(carried, place).alias("_last"),
+            )
+        )
+        group = Window.partitionBy(*self._key)
+        along = group.orderBy("_slice")
+        seam = F.struct(
+            F.sum("_rows").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("offset"),
+            F.sum("_rows").over(group).alias("group_rows"),
+            F.lag("_last").over(along).alias("previous"),
+            F.lead("_first").over(along).alias("following"),
+            F.max_by("_last", "_slice").over(group).alias("final"),
+        )
+        return slices.select(*self._key, "_slice", seam.alias("_seam"))
+
+
+def _slice_rows(spark: SparkSession, population_rows: int) -> int:
+    """The number of rows that a slice should hold."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    fewest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    return max(fewest, population_rows // min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
+
 
 def _number(rows: DataFrame, key: list[str], order: list[str], carried: Column) -> DataFrame:
     along = Window.partitionBy(*key).orderBy(*order)

@@ -38,9 +38,12 @@ def differences(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def change_log(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from one summary to another."""
-    return differences(old, new).selectExpr(
-        *SUMMARY_KEY,
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
-        " AS merge_action",
-        *(f"{side}.{name} AS {side}_{name}" for name in SUMMARY_FIGURES for side in ("old", "new")),
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
+    figures = (
+        F.col(f"{side}.{name}").alias(f"{side}_{name}")
+        for name in SUMMARY_FIGURES
+        for side in ("old", "new")
+    )
+    return differences(old, new).select(
+        *SUMMARY_KEY, action.otherwise("updated").alias("merge_action"), *figures
     )

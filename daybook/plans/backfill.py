@@ -32,9 +32,9 @@ def load_by_week(groups: DataFrame, table: SummaryTable) -> DataFrame:
     """
     groups = checkpoint(groups.where("business_date IS NOT NULL"))
     verdicts = groups.groupBy(F.trunc("business_date", "week").alias("week_start")).agg(
-        F.expr("count(*) AS offered_rows"),
-        F.expr(f"count_if(NOT {constraints.IS_COMPLETE}) AS violating_rows"),
-        F.expr(f"every({constraints.IS_COMPLETE}) AS accepted"),
+        F.count("*").alias("offered_rows"),
+        F.count_if(~constraints.is_complete()).alias("violating_rows"),
+        F.bool_and(constraints.is_complete()).alias("accepted"),
     )
     mondays = [row.week_start for row in verdicts.where("accepted").collect()]
     table.replace(groups, [day for monday in mondays for day in DateRange.week(monday).days()])

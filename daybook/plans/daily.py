@@ -5,11 +5,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange
+from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange, Dates
 from daybook.operators.closure import affected_dates, detail_of_dates, displaced_anonymous_dates
 from daybook.operators.consolidate import latest_orders
 from daybook.operators.extract import extract_window
-from daybook.sinks.targets import Dates, Targets
+from daybook.sinks.targets import Targets
 from daybook.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -43,10 +43,10 @@ def run_window(
     window = DateRange.lookback(run_date, lookback_days)
     orders = checkpoint(latest_orders(extract_window(feed, window)))
     if orders.isEmpty() and not clear_if_empty:
-        log.warning("no rows from %s to %s; targets left as they are", window.first, window.last)
+        log.warning("no rows from %s; targets left as they are", window)
         return
     targets.upsert(orders, replacing=window.days())
-    log.info("loaded the window from %s to %s", window.first, window.last)
+    log.info("loaded the window from %s", window)
 
 
 def run_with_repair(
@@ -66,7 +66,7 @@ def run_with_repair(
     window = DateRange.lookback(run_date, lookback_days)
     dates = affected_dates(feed, window)
     if not dates:
-        log.warning("no rows from %s to %s; targets left as they are", window.first, window.last)
+        log.warning("no rows from %s; targets left as they are", window)
         return dates
     dates.update(window.days())
     if follow_anonymous:

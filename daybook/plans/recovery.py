@@ -56,7 +56,7 @@ def catch_up(
 
 def open_run_dates(run_log: DataFrame) -> list[date]:
     """The dates, from the log's first run to its last, on which no attempt succeeded."""
-    outcomes = run_log.groupBy("run_date").agg(F.expr("any(run_state = 'success')"))
+    outcomes = run_log.groupBy("run_date").agg(F.bool_or(F.col("run_state") == "success"))
     succeeded = dict(outcomes.collect())
     if not succeeded:
         return []

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.queries import (
     corrections,
     daily,
+    databases,
     deliveries,
     estimates,
     extraction,
@@ -28,6 +29,7 @@ _MODULES = (
     daily,
     recovery,
     deliveries,
+    databases,
     extraction,
     validation,
     quality,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DateRange
 from daybook.functions import money
-from daybook.functions.predicates import is_one_of
+from daybook.functions.columns import is_one_of
 from daybook.operators.extract import ingested_before
 from daybook.operators.summary import summarize
 from daybook.plans import backfill, daily
@@ -62,7 +62,7 @@ def late_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_REPAIR_RUN_SQL = f"""{sql.WITH_FEED},
     affected AS (FROM touched_dates WHERE business_date IS NOT NULL
-        UNION FROM calendar WHERE {WINDOW.covers("day")})
+        UNION FROM calendar WHERE {sql.within("day", WINDOW)})
     SELECT *, true AS refreshed FROM {sql.summary("feed")} WHERE business_date IN (FROM affected)
     UNION ALL
     SELECT *, false FROM {sql.summary(sql.before(WINDOW.first))}
@@ -82,10 +82,10 @@ def summary_replace_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SUMMARY_REPLACE_WINDOW_SQL = f"""{sql.WITH_FEED}
-    SELECT * FROM {sql.summary("feed")} WHERE {RESTATED_DATES.covers("business_date")}
+    SELECT * FROM {sql.summary("feed")} WHERE {sql.within("business_date", RESTATED_DATES)}
     UNION ALL
     SELECT * FROM {sql.summary(sql.before(WINDOW.first))}
-    WHERE NOT {RESTATED_DATES.covers("business_date")}"""
+    WHERE NOT {sql.within("business_date", RESTATED_DATES)}"""
 
 
 def detail_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +96,10 @@ def detail_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DETAIL_PARTITION_OVERWRITE_SQL = f"""{sql.WITH_FEED}
-    SELECT * FROM detail WHERE {RESTATED_DATES.covers("business_date")}
+    SELECT * FROM detail WHERE {sql.within("business_date", RESTATED_DATES)}
     UNION ALL
     SELECT * FROM {sql.latest(sql.before(WINDOW.first))}
-    WHERE business_date IS NULL OR NOT {RESTATED_DATES.covers("business_date")}"""
+    WHERE business_date IS NULL OR NOT {sql.within("business_date", RESTATED_DATES)}"""
 
 
 def backfill_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def backfill_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BACKFILL_RUN_SUMMARIES_SQL = f"""{sql.WITH_FEED}
-    SELECT * FROM {sql.summary(sql.RUN_EXTRACTS, within="run_date,")}"""
+    SELECT * FROM {sql.summary(sql.RUN_EXTRACTS, per="run_date,")}"""
 
 
 def summary_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +117,8 @@ def summary_load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame
     verdicts = backfill.load_by_week(summarize(dataset.detail(spark, data_dir)), summary)
     stored = (
         summary.read()
-        .groupBy(F.expr("trunc(business_date, 'week') AS week_start"))
-        .agg(F.expr("count(*) AS stored_rows"), money.total("total_amount").alias("stored_amount"))
+        .groupBy(F.trunc("business_date", "week").alias("week_start"))
+        .agg(F.count("*").alias("stored_rows"), money.total("total_amount").alias("stored_amount"))
     )
     return verdicts.join(stored, "week_start", "left").fillna(0)
 

@@ -4,10 +4,13 @@ from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from daybook.databases.sqlite import SqliteDatabase
 from daybook.dates import DateRange
 from daybook.operators.consolidate import latest_orders
 from daybook.sources import tables
+from daybook.storage import fresh_folder
 
 RUN_DATE = date(2026, 4, 11)
 WINDOW = DateRange.lookback(RUN_DATE)
@@ -46,8 +49,15 @@ def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_run_log(spark, f"{data_dir}/scheduler_runs.parquet")
 
 
+def new_database(spark: SparkSession, purpose: str) -> SqliteDatabase:
+    """An empty database in the shared folder, which must be on a mounted file system."""
+    return SqliteDatabase(spark, f"{fresh_folder(spark, purpose)}.db")
+
+
 def as_deliveries(rows: DataFrame, arrival: str) -> Iterator[DataFrame]:
     """A table in the order it arrived, in parts that together hold every row exactly once."""
-    cuts_passed = " + ".join(f"if({arrival} >= '{cut}', 1, 0)" for cut in DELIVERY_CUTS)
-    for part in range(len(DELIVERY_CUTS) + 1):
-        yield rows.where(f"{cuts_passed} = {part}")
+    for cut in DELIVERY_CUTS:
+        is_later = F.col(arrival) >= str(cut)
+        yield rows.where(~is_later | F.isnull(arrival))
+        rows = rows.where(is_later)
+    yield rows

@@ -1,4 +1,4 @@
-"""Taking in new data: merges, the archive, batch files, changing messages and a database source."""
+"""Taking in new data: merges, the archive, batch files and changing messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,15 +7,12 @@ from daybook.functions import money
 from daybook.operators.summary import change_log
 from daybook.plans.source_setup import load_batch_files
 from daybook.queries import dataset, sql
-from daybook.queries.dataset import WINDOW
 from daybook.schema import FEED_COLUMNS
 from daybook.sinks.append_only import FeedArchive
-from daybook.sinks.database import ROW_NUMBER_COLUMN, create_feed_table
 from daybook.sinks.event_store import EventStore
 from daybook.sinks.evolving import EvolvingFeedTable
 from daybook.sinks.targets import DetailTable, SummaryTable, Targets
 from daybook.sources.batch_files import line_errors
-from daybook.sources.database import Database, read_window
 from daybook.storage import checkpoint, fresh_folder
 
 HISTORY, INCOMING = "history", "incoming"
@@ -23,7 +20,7 @@ HISTORY, INCOMING = "history", "incoming"
 
 def _loaded_store(spark: SparkSession, data_dir: str, targets: Targets | None = None) -> EventStore:
     store = EventStore(spark, fresh_folder(spark, "events"), targets)
-    store.load(dataset.feed(spark, data_dir))
+    store.merge(dataset.feed(spark, data_dir), HISTORY)
     return store
 
 
@@ -86,9 +83,9 @@ def feed_archive_append(spark: SparkSession, data_dir: str) -> DataFrame:
         archive.read()
         .groupBy("ingestion_date")
         .agg(
-            F.expr(f"count_if(delivery = '{HISTORY}') AS history_rows"),
-            F.expr(f"count_if(delivery = '{INCOMING}') AS appended_rows"),
-            F.expr("count(DISTINCT source_file) AS source_files"),
+            F.count_if(F.col("delivery") == HISTORY).alias("history_rows"),
+            F.count_if(F.col("delivery") == INCOMING).alias("appended_rows"),
+            F.count_distinct("source_file").alias("source_files"),
             money.total().alias("total_amount"),
         )
     )
@@ -112,20 +109,10 @@ def evolving_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def database_window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the feed into an embedded database, and extract the run's window from there."""
-    database = Database.embedded(spark, fresh_folder(spark, "source"))
-    create_feed_table(database, "orders_raw", dataset.feed(spark, data_dir))
-    return read_window(database, "orders_raw", WINDOW, slice_by=ROW_NUMBER_COLUMN)
-
-
-DATABASE_WINDOW_EXTRACT_SQL = f"{sql.WITH_FEED} SELECT * FROM window_rows"
-
-
 def batch_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the source table from the batch files, setting malformed lines aside."""
-    root = fresh_folder(spark, "source")
-    return load_batch_files(dataset.batch_lines(spark, data_dir), f"{root}/feed", f"{root}/malformed")
+    lines, root = dataset.batch_lines(spark, data_dir), fresh_folder(spark, "source")
+    return load_batch_files(lines, f"{root}/feed", f"{root}/malformed")
 
 
 def batch_file_errors(spark: SparkSession, data_dir: str) -> DataFrame:

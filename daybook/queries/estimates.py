@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.queries import dataset
 from daybook.reports import estimates
-from daybook.sinks.partitioned import PartitionedTable
+from daybook.sinks.partitioned import PartitionedTable, one_file_each
 from daybook.storage import fresh_folder
 
 
@@ -20,7 +20,7 @@ def approx_period_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh_folder(spark, "digests"),
         estimates.CUSTOMER_DIGESTS,
         "business_date",
-        small_partitions=True,
+        layout=one_file_each,
     )
     digests.replace(estimates.customer_digests(dataset.detail(spark, data_dir)))
     return estimates.period_customers(digests.read())

@@ -25,8 +25,8 @@ def window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_EXTRACT_SQL = f"""{sql.WITH_FEED}
-    SELECT *, coalesce({WINDOW.covers("business_date")}, false) AS by_business_date,
-        coalesce({WINDOW.covers("ingested_at::DATE")}, false) AS by_ingestion_date
+    SELECT *, coalesce({sql.BOOKED_IN_WINDOW}, false) AS by_business_date,
+        coalesce({sql.ARRIVED_IN_WINDOW}, false) AS by_ingestion_date
     FROM window_rows"""
 
 
@@ -36,7 +36,7 @@ def window_business_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_BUSINESS_ONLY_SQL = f"""{sql.WITH_FEED}
-    SELECT * FROM feed WHERE {WINDOW.covers("business_date")}"""
+    SELECT * FROM feed WHERE {sql.BOOKED_IN_WINDOW}"""
 
 
 def window_ingested_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def window_ingested_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 WINDOW_INGESTED_ONLY_SQL = f"""{sql.WITH_FEED}
-    SELECT * FROM feed WHERE {WINDOW.covers("ingested_at::DATE")}"""
+    SELECT * FROM feed WHERE {sql.ARRIVED_IN_WINDOW}"""
 
 
 def late_rows_captured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def late_rows_captured(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_ROWS_CAPTURED_SQL = f"""{sql.WITH_FEED}
     SELECT *, (ingested_at::DATE - business_date)::INTEGER AS days_late FROM window_rows
-    WHERE business_date IS NULL OR NOT {WINDOW.covers("business_date")}"""
+    WHERE business_date IS NULL OR NOT {sql.BOOKED_IN_WINDOW}"""
 
 
 def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def window_vs_full_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 WINDOW_VS_FULL_DRIFT_SQL = f"""{sql.WITH_FEED},
     w AS {sql.summary("window_rows")},
     f AS (FROM {sql.summary("feed")}
-        WHERE {WINDOW.covers("business_date")} OR business_date IN (SELECT business_date FROM w))
+        WHERE {sql.BOOKED_IN_WINDOW} OR business_date IN (SELECT business_date FROM w))
     SELECT business_date, status, w.orders_count AS window_orders, f.orders_count AS full_orders,
         w.customers_count AS window_customers, f.customers_count AS full_customers,
         w.total_amount AS window_amount, f.total_amount AS full_amount
@@ -68,7 +68,7 @@ CONSTRAINT_VIOLATIONS_SQL = f"""{sql.WITH_FEED},
             if(business_date IS NULL, 'null_business_date', NULL),
             if(status IS NULL, 'null_status', NULL),
             if(amounts = 0, 'null_total_amount', NULL),
-            if(orders_count IS NOT NULL AND NOT {WINDOW.covers("business_date")},
+            if(orders_count IS NOT NULL AND NOT {sql.BOOKED_IN_WINDOW},
                 'duplicate_key', NULL)]) AS violation, detail_rows
         FROM candidates LEFT JOIN loaded USING (business_date, status))
     SELECT * FROM checked WHERE violation IS NOT NULL"""
@@ -84,7 +84,7 @@ REVENUE_RESTATEMENTS_SQL = f"""{sql.WITH_FEED},
     booked AS (SELECT DISTINCT business_date AS day, event_id AS id FROM feed),
     seen AS (SELECT day, age, feed.* FROM cells JOIN booked USING (day)
         JOIN feed ON event_id IS NOT DISTINCT FROM id AND ingested_at::DATE <= day + age),
-    paid AS (FROM {sql.latest("seen", within="day, age,")}
+    paid AS (FROM {sql.latest("seen", per="day, age,")}
         WHERE business_date = day AND status = 'paid')
     SELECT day AS business_date, age AS age_days, count(DISTINCT order_id) AS paid_orders,
         coalesce({sql.total()}, 0) AS paid_amount

@@ -6,14 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.dates import ONE_DAY
+from daybook.dates import ONE_DAY, Dates
 from daybook.operators.extract import ingested_before
 from daybook.plans import daily, recovery
 from daybook.queries import dataset, sql
 from daybook.queries.dataset import RUN_DATE, WINDOW
 from daybook.reports.validation import stored_by_date
 from daybook.sinks.ledger import Ledger
-from daybook.sinks.targets import Dates, SummaryTable, Targets
+from daybook.sinks.targets import SummaryTable, Targets
 from daybook.storage import checkpoint, fresh_folder
 
 

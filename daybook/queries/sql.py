@@ -5,6 +5,7 @@ The functions take and return something that can follow FROM: a name or a bracke
 
 from datetime import date
 
+from daybook.dates import DateRange
 from daybook.queries.dataset import PERIOD, WINDOW
 from daybook.schema import FEED_COLUMNS
 
@@ -44,6 +45,11 @@ def to_number(text: str, *, exponent: bool) -> str:
     return f"if(isfinite({number}), {number}, NULL)"
 
 
+def within(day: str, days: DateRange) -> str:
+    """The condition that a date lies in a range."""
+    return f"({day} BETWEEN DATE '{days.first}' AND DATE '{days.last}')"
+
+
 def total(amount: str = "amount") -> str:
     """The sum of amounts, rounded to cents."""
     return f"round(sum(CAST({amount} AS DECIMAL(38, 8))), 2)::DOUBLE"
@@ -61,26 +67,29 @@ def before(day: date) -> str:
     return f"(SELECT * FROM feed WHERE ingested_at < DATE '{day}')"
 
 
-def events(rows: str, within: str = "") -> str:
-    """The newest version of each event. `within` lists leading keys, each followed by a comma."""
+def events(rows: str, per: str = "") -> str:
+    """The newest version of each event. `per` lists leading keys, each followed by a comma."""
     return f"""(SELECT * FROM {rows} QUALIFY row_number() OVER (
-        PARTITION BY {within} event_id ORDER BY {NEWEST_VERSION_FIRST}) = 1)"""
+        PARTITION BY {per} event_id ORDER BY {NEWEST_VERSION_FIRST}) = 1)"""
 
 
-def latest(rows: str, within: str = "") -> str:
+def latest(rows: str, per: str = "") -> str:
     """The latest orders of typed rows."""
-    return f"""(SELECT * FROM {events(rows, within)} QUALIFY row_number() OVER (
-        PARTITION BY {within} order_id, business_date ORDER BY {NEWEST_EVENT_FIRST}) = 1)"""
+    return f"""(SELECT * FROM {events(rows, per)} QUALIFY row_number() OVER (
+        PARTITION BY {per} order_id, business_date ORDER BY {NEWEST_EVENT_FIRST}) = 1)"""
 
 
-def summary(rows: str, within: str = "") -> str:
+def summary(rows: str, per: str = "") -> str:
     """The accepted summary of typed rows."""
-    return f"""(SELECT {within} business_date, status, count(DISTINCT order_id) AS orders_count,
+    return f"""(SELECT {per} business_date, status, count(DISTINCT order_id) AS orders_count,
             count(DISTINCT customer_id) AS customers_count, {total()} AS total_amount
-        FROM {latest(rows, within)} WHERE business_date IS NOT NULL AND status IS NOT NULL
+        FROM {latest(rows, per)} WHERE business_date IS NOT NULL AND status IS NOT NULL
         GROUP BY ALL HAVING count(amount) > 0)"""
 
 
+BOOKED_IN_WINDOW = within("business_date", WINDOW)
+ARRIVED_IN_WINDOW = within("ingested_at::DATE", WINDOW)
+
 # The relations that most queries start from.
 WITH_FEED = f"""WITH RECURSIVE
     feed AS {typed("orders_raw")},
@@ -88,7 +97,7 @@ WITH_FEED = f"""WITH RECURSIVE
     timeline AS (SELECT * FROM deduplicated WHERE order_id IS NOT NULL AND ingested_at IS NOT NULL),
     detail AS {latest("feed")},
     window_rows AS (SELECT * FROM feed
-        WHERE {WINDOW.covers("business_date")} OR {WINDOW.covers("ingested_at::DATE")}),
+        WHERE {BOOKED_IN_WINDOW} OR {ARRIVED_IN_WINDOW}),
     touched_dates AS (SELECT business_date FROM window_rows UNION
         SELECT business_date FROM feed WHERE event_id IN (SELECT event_id FROM window_rows)),
     calendar AS (SELECT DATE '{PERIOD.first}' + range::INTEGER AS day FROM range({len(PERIOD)}))"""

@@ -14,12 +14,12 @@ from daybook.streaming.sessions import DeliverySessions
 
 def _replay(job_type: type[StreamJob], rows: DataFrame, arrival: str) -> DataFrame:
     """Deliver the rows to an inbox in parts. The job stops after each and resumes for the next."""
-    root = fresh_folder(rows.sparkSession, "stream")
-    job, inbox = job_type(rows.sparkSession, root), f"{root}/inbox"
+    spark = rows.sparkSession
+    root = fresh_folder(spark, "stream")
     for delivery in dataset.as_deliveries(rows, arrival):
-        delivery.write.mode("append").parquet(inbox)
-        job.drain(inbox)
-    return job.result()
+        delivery.write.mode("append").parquet(f"{root}/inbox")
+        job_type(spark, root).drain(f"{root}/inbox")
+    return job_type(spark, root).result()
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,33 +25,40 @@ def double_orders(feed: DataFrame, within_seconds: int = 600) -> DataFrame:
         .select("order_id", "first.*")
         .dropna(subset=_PURCHASE)
     )
-    purchases = Groups(typed(feed), _PURCHASE, ["ingested_at", "order_id"])
     return (
-        purchases.in_sequence(orders)
-        .withColumn("seconds_apart", seconds_between("previous.ingested_at", "ingested_at"))
-        .where(f"seconds_apart <= {within_seconds}")
-        .selectExpr("order_id", "previous.order_id AS previous_order_id", *_PURCHASE, "seconds_apart")
+        Groups(typed(feed), _PURCHASE, ["ingested_at", "order_id"])
+        .in_sequence(orders)
+        .select(
+            "order_id",
+            F.col("previous.order_id").alias("previous_order_id"),
+            *_PURCHASE,
+            seconds_between("previous.ingested_at", "ingested_at").alias("seconds_apart"),
+        )
+        .where(F.col("seconds_apart") <= within_seconds)
     )
 
 
 def amount_outliers(feed: DataFrame, factor: int = 10, min_orders: int = 5) -> DataFrame:
     """The latest orders whose amount is more than `factor` times their customer's exact median."""
-
-    def priced(rows: DataFrame) -> DataFrame:
-        return rows.where("customer_id IS NOT NULL AND amount >= 0.005").select(
-            *DETAIL_KEY, "customer_id", money.whole_cents().alias("cents")
-        )
-
-    customers = Groups(priced(typed(feed)), ["customer_id"], ["cents"])
-    ranked = (
-        customers.in_sequence(priced(latest_orders(feed)))
-        .where(f"group_rows >= {min_orders} AND position * 2 >= group_rows")
+    customers = Groups(_priced(typed(feed)), ["customer_id"], ["cents"])
+    # Both the middle amounts and the outliers lie in the upper half of a customer's orders.
+    upper_half = (
+        customers.in_sequence(_priced(latest_orders(feed)))
+        .where(F.col("group_rows") >= min_orders)
+        .where("position * 2 >= group_rows")
         .selectExpr(*DETAIL_KEY, "customer_id", "cents", "position * 2 <= group_rows + 2 AS middle")
     )
     return (
-        customers.with_totals(ranked, median=F.expr("avg(if(middle, cents, NULL))"))
-        .where(f"cents > median * {factor}")
+        customers.with_totals(upper_half, median=F.avg(F.when(F.col("middle"), F.col("cents"))))
+        .where(F.col("cents") > F.col("median") * factor)
         .selectExpr(
             *DETAIL_KEY, "customer_id", "cents / 100 AS amount", "median / 100 AS median_amount"
         )
     )
+
+
+def _priced(rows: DataFrame) -> DataFrame:
+    """The rows of known customers whose amount rounds to at least one of the `cents`."""
+    return rows.where("customer_id IS NOT NULL AND amount >= 0.005").select(
+        *DETAIL_KEY, "customer_id", money.whole_cents().alias("cents")
+    )

@@ -1,8 +1,10 @@
 """An audit of re-sends and corrections: what they changed, and what consolidation discarded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.arrival import seconds_between
+from daybook.functions.columns import differs
 from daybook.operators.consolidate import (
     EVENT_ORDER,
     VERSION_ORDER,
@@ -24,7 +26,7 @@ def events_with_deliveries(feed: DataFrame) -> DataFrame:
     return (
         typed(feed)
         .groupBy("event_id")
-        .agg(newest_version().alias("winner"), F.expr("count(*) AS deliveries"))
+        .agg(newest_version().alias("winner"), F.count("*").alias("deliveries"))
         .select("event_id", "winner.*", "deliveries")
         .select(*FEED_COLUMNS, "deliveries")
     )
@@ -38,15 +40,15 @@ def redated_events(feed: DataFrame) -> DataFrame:
     return (
         typed(feed.where("event_id IS NOT NULL"))
         .groupBy("event_id")
-        .agg(newest_version().alias("winner"), F.expr("collect_set(business_date) AS dates"))
-        .selectExpr(
+        .agg(newest_version().alias("winner"), F.collect_set("business_date").alias("dates"))
+        .select(
             "event_id",
-            "explode(dates) AS former_date",
-            "winner.business_date AS final_date",
+            F.explode("dates").alias("former_date"),
+            F.col("winner.business_date").alias("final_date"),
             "winner.order_id",
-            "winner.ingested_at AS corrected_at",
+            F.col("winner.ingested_at").alias("corrected_at"),
         )
-        .where("former_date IS DISTINCT FROM final_date")
+        .where(differs("former_date", "final_date"))
         .withColumn("days_moved", F.datediff("final_date", "former_date"))
     )
 
@@ -56,55 +58,64 @@ def resend_conflicts(feed: DataFrame) -> DataFrame:
     variants = (
         typed(feed.where("event_id IS NOT NULL"))
         .groupBy("event_id", *_CONTENT)
-        .agg(F.expr("count(*) AS deliveries"), F.expr("max(ingested_at) AS last_sent"))
-    )
-    changes = ", ".join(
-        f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
-        for name in _CONTENT
+        .agg(F.count("*").alias("deliveries"), F.max("ingested_at").alias("last_sent"))
     )
-    # Among the variants sent last, the greatest content is also the least only if it is alone.
-    content = f"struct({', '.join(_CONTENT)}) AS content"
-    age = "TIMESTAMP_NTZ '2000-01-01 00:00:00' - last_sent"
-    greatest = f"max(struct(last_sent, {content})).content"
-    least = f"min(struct(last_sent IS NULL, {age}, {content})).content"
+    changed_columns = F.concat_ws(",", *(F.when(_varies(name), name) for name in _CONTENT))
     return (
         variants.groupBy("event_id")
         .agg(
-            F.expr("sum(deliveries) AS deliveries"),
-            F.expr("count(*) AS variants"),
-            F.expr(f"concat_ws(',', {changes}) AS changed_columns"),
-            F.expr(f"{greatest} != {least} AS undecided"),
+            F.sum("deliveries").alias("deliveries"),
+            F.count("*").alias("variants"),
+            changed_columns.alias("changed_columns"),
+            _newest_variants_tie().alias("undecided"),
         )
         .where("variants > 1")
     )
 
 
+def _varies(column: str) -> Column:
+    """Aggregate: the column has more than one value, null being one."""
+    return (F.min(column) != F.max(column)) | F.count(column).between(1, F.count("*") - 1)
+
+
+def _newest_variants_tie() -> Column:
+    """Aggregate: of the variants sent last, the greatest content is not also the least."""
+    content = F.struct(*_CONTENT).alias("content")
+    age = seconds_between("last_sent", F.expr("TIMESTAMP_NTZ '2000-01-01 00:00:00'"))
+    greatest = F.max(F.struct("last_sent", content))
+    least = F.min(F.struct(F.isnull("last_sent"), age, content))
+    return greatest["content"] != least["content"]
+
+
 def superseded_rows(feed: DataFrame) -> DataFrame:
     """Every row that consolidation discards, with the `reason` and the row that beat it."""
     rows = typed(feed)
-    versions = Groups(rows, ["event_id"], VERSION_ORDER).in_sequence(rows, EVENT_ORDER)
+    versions = Groups(rows, ["event_id"], VERSION_ORDER).in_sequence(rows, carry=EVENT_ORDER)
     events = versions.where("following IS NULL").select(*FEED_COLUMNS)
-    states = Groups(rows, DETAIL_KEY, EVENT_ORDER).in_sequence(events, EVENT_ORDER)
-
-    def losers(ranked: DataFrame, reason: str) -> DataFrame:
-        return ranked.where("following IS NOT NULL").selectExpr(
-            *FEED_COLUMNS,
-            f"'{reason}' AS reason",
-            "final.event_id AS winner_event_id",
-            "final.ingested_at AS winner_ingested_at",
-        )
+    states = Groups(rows, DETAIL_KEY, EVENT_ORDER).in_sequence(events)
+    return _losers(versions, "resend").unionByName(_losers(states, "superseded"))
+
 
-    return losers(versions, "resend").unionByName(losers(states, "superseded"))
+def _losers(sequenced: DataFrame, reason: str) -> DataFrame:
+    return sequenced.where("following IS NOT NULL").select(
+        *FEED_COLUMNS,
+        F.lit(reason).alias("reason"),
+        F.col("final.event_id").alias("winner_event_id"),
+        F.col("final.ingested_at").alias("winner_ingested_at"),
+    )
 
 
 def out_of_order_states(feed: DataFrame) -> DataFrame:
     """The order states that won by arriving last although a later-numbered event disagrees."""
     return (
         latest_events(feed)
-        .where("order_id IS NOT NULL AND business_date IS NOT NULL")
+        .dropna(subset=DETAIL_KEY)
         .groupBy(*DETAIL_KEY)
-        .agg(newest_event("status").alias("kept"), F.expr("max(struct(event_id, status)) AS highest"))
-        .where("kept.event_id IS NOT NULL AND kept.status IS DISTINCT FROM highest.status")
+        .agg(
+            newest_event("status").alias("kept"),
+            F.max(F.struct("event_id", "status")).alias("highest"),
+        )
+        .where(F.isnotnull("kept.event_id") & differs("kept.status", "highest.status"))
         .selectExpr(
             *DETAIL_KEY,
             "kept.event_id AS kept_event_id",
@@ -124,12 +135,12 @@ def linked_order_groups(feed: DataFrame) -> DataFrame:
 
 def order_id_resolution(feed: DataFrame) -> DataFrame:
     """For each order that an event was rebooked from, the order that finally stands for it."""
-    rows = typed(_rebooked_rows(feed))
     redirects = (
         Groups(feed, ["event_id"])
-        .with_totals(rows, winner=newest_version())
+        .with_totals(typed(_rebooked_rows(feed)), winner=newest_version())
         .where("order_id != winner.order_id")
-        .selectExpr("order_id AS node", "winner.order_id AS target", "winner.ingested_at", "event_id")
+        .select("order_id", "winner.order_id", "winner.ingested_at", "event_id")
+        .toDF("node", "target", *EVENT_ORDER)
     )
     return follow_pointers(keep_greatest(redirects, ["node"], EVENT_ORDER)).selectExpr(
         "node AS order_id",
@@ -144,7 +155,7 @@ def _rebooked_rows(feed: DataFrame) -> DataFrame:
     rebooked = (
         feed.where("event_id IS NOT NULL")
         .groupBy("event_id")
-        .agg(F.expr("min(order_id) AS least_order_id"), F.expr("max(order_id) AS greatest"))
+        .agg(F.min("order_id").alias("least_order_id"), F.max("order_id").alias("greatest"))
         .where("least_order_id < greatest")
         .drop("greatest")
     )

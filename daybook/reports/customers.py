@@ -6,23 +6,22 @@ from pyspark.sql import functions as F
 from daybook.functions import money
 from daybook.operators.consolidate import EVENT_ORDER, keep_greatest, newest_event
 
-_PAID_BY_KNOWN_CUSTOMER = "status = 'paid' AND customer_id IS NOT NULL AND business_date IS NOT NULL"
-
 
 def order_summary(detail: DataFrame) -> DataFrame:
     """Each customer's orders, counting an order once, in the newest of its states."""
+    is_paid = F.col("status") == "paid"
     return (
         keep_greatest(detail.where("order_id IS NOT NULL"), ["order_id"], EVENT_ORDER)
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(
-            F.expr("count(*) AS orders_count"),
-            F.expr("count_if(status = 'paid') AS paid_orders"),
-            F.expr("count_if(status = 'cancelled') AS cancelled_orders"),
-            money.total("if(status = 'paid', amount, NULL)").alias("paid_amount"),
-            F.expr("min(business_date) AS first_date"),
-            F.expr("max(business_date) AS last_date"),
-            newest_event("status").status.alias("last_status"),
+            F.count("*").alias("orders_count"),
+            F.count_if(is_paid).alias("paid_orders"),
+            F.count_if(F.col("status") == "cancelled").alias("cancelled_orders"),
+            money.total(F.when(is_paid, F.col("amount"))).alias("paid_amount"),
+            F.min("business_date").alias("first_date"),
+            F.max("business_date").alias("last_date"),
+            newest_event("status")["status"].alias("last_status"),
         )
         .fillna({"paid_amount": 0})
     )
@@ -35,37 +34,41 @@ def top_customers_monthly(detail: DataFrame, count: int = 10) -> DataFrame:
     task's customers down to `count` before the ranking's shuffle.
     """
     revenue = (
-        detail.where(f"{_PAID_BY_KNOWN_CUSTOMER} AND amount IS NOT NULL")
-        .groupBy(F.expr("trunc(business_date, 'month') AS month_start"), "customer_id")
+        _payments(detail)
+        .where("amount IS NOT NULL")
+        .groupBy(F.trunc("business_date", "month").alias("month_start"), "customer_id")
         .agg(money.total().alias("paid_amount"))
     )
     months = revenue.groupBy("month_start").agg(money.total("paid_amount").alias("month_amount"))
     largest_first = Window.partitionBy("month_start").orderBy(F.desc("paid_amount"), "customer_id")
+    share = F.try_divide("paid_amount", "month_amount")
     return (
         revenue.withColumn("place", F.row_number().over(largest_first))
-        .where(f"place <= {count}")
+        .where(F.col("place") <= count)
         .join(months, "month_start")
-        .selectExpr(
-            "month_start",
-            "place",
-            "customer_id",
-            "paid_amount",
-            "try_divide(paid_amount, month_amount) AS revenue_share",
-        )
+        .select("month_start", "place", "customer_id", "paid_amount", share.alias("revenue_share"))
     )
 
 
 def cohort_retention(detail: DataFrame) -> DataFrame:
-    """For each week's first-time payers, how many of them paid again in each later week."""
-    active_weeks = (
-        detail.where(_PAID_BY_KNOWN_CUSTOMER)
-        .selectExpr("customer_id", "trunc(business_date, 'week') AS week")
-        .distinct()
-    )
+    """For each week's first-time payers, how many of them paid again in each later week.
+
+    Payments are reduced to one row per customer and week first, which bounds both windows by the
+    calendar. Every member is active in the first week, so that is a cohort's largest count.
+    """
+    weeks_later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    customer, cohort = Window.partitionBy("customer_id"), Window.partitionBy("cohort_week")
     return (
-        active_weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
-        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) DIV 7) AS weeks_later"))
-        .agg(F.expr("count(*) AS active_customers"))
-        .withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_week")))
-        .selectExpr("*", "active_customers / cohort_size AS retention")
+        _payments(detail)
+        .select("customer_id", F.trunc("business_date", "week").alias("week"))
+        .distinct()
+        .withColumn("cohort_week", F.min("week").over(customer))
+        .groupBy("cohort_week", weeks_later.alias("weeks_later"))
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
     )
+
+
+def _payments(detail: DataFrame) -> DataFrame:
+    return detail.where("status = 'paid' AND customer_id IS NOT NULL AND business_date IS NOT NULL")

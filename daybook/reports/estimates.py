@@ -34,7 +34,7 @@ def daily_customers(detail: DataFrame) -> DataFrame:
         detail.dropna(subset=SUMMARY_KEY)
         .groupBy(*SUMMARY_KEY)
         .agg(
-            F.expr("count(order_id) AS orders_count"),
+            F.count("order_id").alias("orders_count"),
             F.theta_sketch_estimate(_customer_digest()).alias("approx_customers"),
         )
     )
@@ -52,16 +52,17 @@ def customer_digests(detail: DataFrame) -> DataFrame:
 def period_customers(digests: DataFrame) -> DataFrame:
     """The distinct customers per day, week, month and all time, from the daily digests alone."""
     customers = F.theta_sketch_estimate(F.theta_union_agg("digest", _SKETCH_BITS))
+    periods = enclosing_periods("business_date", ["day", "week", "month", "all"])
     return (
-        digests.select("digest", enclosing_periods("business_date", ["day", "week", "month", "all"]))
+        digests.select("digest", periods)
         .groupBy("grain", "period_start")
-        .agg(F.expr("count(*) AS active_days"), customers.alias("approx_customers"))
+        .agg(F.count("*").alias("active_days"), customers.alias("approx_customers"))
     )
 
 
 def lag_quantiles(feed: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per channel, quantiles of the seconds from the start of the business date to the arrival."""
-    lag = seconds_between("CAST(business_date AS TIMESTAMP_NTZ)", "ingested_at")
+    lag = seconds_between(F.col("business_date").cast("timestamp_ntz"), "ingested_at")
     lags = typed(feed).select(channel().alias("channel"), lag.alias("lag_seconds"))
     return _quantiles(lags, "channel", "lag_seconds", percentiles)
 
@@ -75,15 +76,13 @@ def amount_quantiles(detail: DataFrame, percentiles: Sequence[int] = PERCENTILES
 
 def _quantiles(rows: DataFrame, key: str, value: str, percentiles: Sequence[int]) -> DataFrame:
     estimates = F.percentile_approx(value, [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
-    per_percentile = ", ".join(
-        f"struct({pct} AS pct, row_count, estimates[{index}] AS {value})"
-        for index, pct in enumerate(percentiles)
-    )
+    per_percentile = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
     return (
         rows.groupBy(key)
         .agg(F.count(value).alias("row_count"), estimates.alias("estimates"))
         .where("row_count > 0")
-        .selectExpr(key, f"inline(array({per_percentile}))")
+        .select(key, "row_count", per_percentile.alias("pct", value))
+        .select(key, "pct", "row_count", value)
     )
 
 
@@ -99,13 +98,13 @@ def heavy_keys(feed: DataFrame, share: float = 0.002) -> DataFrame:
     kept = round(8 / share)
     sketches = (f"approx_top_k({column}, {kept}, {kept * 4}) AS {column}" for column in _ID_COLUMNS)
     return (
-        feed.selectExpr(*_ID_COLUMNS, f"spark_partition_id() % {_MERGE_LANES} AS lane")
+        feed.select(*_ID_COLUMNS, (F.spark_partition_id() % _MERGE_LANES).alias("lane"))
         .groupBy("lane")
         .agg(*map(F.expr, sketches))
         .unpivot("lane", list(_ID_COLUMNS), "key_column", "frequent")
         .selectExpr("key_column", "inline(frequent) AS (key_value, estimate)")
         .groupBy("key_column", "key_value")
-        .agg(F.expr("sum(estimate) AS approx_rows"))
-        .where(f"key_value IS NOT NULL AND approx_rows >= {0.75 * share * total_rows}")
-        .selectExpr("*", f"{total_rows}L AS total_rows")
+        .agg(F.sum("estimate").alias("approx_rows"))
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= 0.75 * share * total_rows))
+        .withColumn("total_rows", F.lit(total_rows).cast("long"))
     )

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.dates import DateRange
+from daybook.dates import DateRange, business_dates
 from daybook.functions import money
 from daybook.functions.arrival import ingestion_date, lag_days
+from daybook.functions.columns import date_literal, is_true
 from daybook.operators import constraints
 from daybook.operators.closure import detail_of_dates
-from daybook.operators.consolidate import latest_events, latest_orders
+from daybook.operators.consolidate import EVENT_ORDER, latest_events, latest_orders
 from daybook.operators.extract import extract_window, ingested_before
 from daybook.operators.normalize import typed
 from daybook.operators.summary import differences, summarize
@@ -23,8 +24,8 @@ def lag_histogram(feed: DataFrame) -> DataFrame:
 
     The running total is taken over the distinct lags, whose number the calendar bounds.
     """
-    counts = typed(feed).groupBy(lag_days().alias("lag_days")).agg(F.expr("count(*) AS row_count"))
-    known = F.expr("sum(if(lag_days IS NULL, NULL, row_count))")
+    counts = typed(feed).groupBy(lag_days().alias("lag_days")).agg(F.count("*").alias("row_count"))
+    known = F.sum(F.when(F.isnotnull("lag_days"), F.col("row_count")))
     share = known.over(Window.orderBy("lag_days")) / known.over(Window.partitionBy())
     return counts.withColumn("cumulative_share", share)
 
@@ -35,26 +36,27 @@ def lookback_tradeoff(feed: DataFrame, run_dates: DateRange, longest: int = 14)
     Rows with the same two dates behave alike, so the feed is reduced to a count per pair of dates
     before the candidates are tried.
     """
+    booked, arrived = F.col("business_date"), F.col("ingestion_date")
+    rows, lookback, lag = F.col("count"), F.col("lookback_days"), F.datediff(arrived, booked)
 
-    def runs_reading(first: str, last: str) -> str:
-        since = f"greatest({last}, DATE '{run_dates.first}')"
-        until = f"least({first} + lookback_days, DATE '{run_dates.last}')"
-        return f"if({first} <= {last}, greatest(datediff({until}, {since}) + 1, 0), 0)"
+    def runs_covering(earlier: Column, later: Column) -> Column:
+        first_run = F.greatest(later, date_literal(run_dates.first))
+        last_run = F.least(F.date_add(earlier, lookback), date_literal(run_dates.last))
+        exist = (earlier <= later) & (first_run <= last_run)
+        return F.when(exist, F.datediff(last_run, first_run) + 1).otherwise(0)
 
-    booked, arrived = "business_date", "ingestion_date"
-    both = f"greatest({runs_reading(booked, arrived)}, {runs_reading(arrived, booked)})"
-    runs = f"{runs_reading(booked, booked)} + {runs_reading(arrived, arrived)} - {both}"
-    lag = f"datediff({arrived}, {booked})"
+    by_both = F.greatest(runs_covering(booked, arrived), runs_covering(arrived, booked))
+    runs = runs_covering(booked, booked) + runs_covering(arrived, arrived) - by_both
     figures = (
         typed(feed)
-        .groupBy(booked, ingestion_date().alias(arrived))
-        .agg(F.expr("count(*) AS row_count"))
-        .selectExpr("*", f"explode(sequence(0, {longest})) AS lookback_days")
+        .groupBy(booked, ingestion_date().alias("ingestion_date"))
+        .count()
+        .withColumn("lookback_days", F.explode(F.sequence(F.lit(0), F.lit(longest))))
         .groupBy("lookback_days")
         .agg(
-            F.expr(f"sum(row_count) FILTER (WHERE {lag} <= lookback_days) AS covered_rows"),
-            F.expr(f"sum(row_count) FILTER (WHERE {lag} > lookback_days) AS too_late_rows"),
-            F.expr(f"sum(row_count * ({runs})) AS rows_read"),
+            F.sum(F.when(lag <= lookback, rows)).alias("covered_rows"),
+            F.sum(F.when(lag > lookback, rows)).alias("too_late_rows"),
+            F.sum(rows * runs).alias("rows_read"),
         )
     )
     candidates = feed.sparkSession.range(longest + 1).selectExpr("int(id) AS lookback_days")
@@ -63,17 +65,18 @@ def lookback_tradeoff(feed: DataFrame, run_dates: DateRange, longest: int = 14)
 
 def window_drift(feed: DataFrame, window: DateRange) -> DataFrame:
     """Where the summary of a window alone differs from that of the whole feed on the same dates."""
-    partial = checkpoint(constraints.accepted(summarize(latest_orders(extract_window(feed, window)))))
-    dates = {*window.days(), *_business_dates(partial)}
+    orders = latest_orders(extract_window(feed, window))
+    partial = checkpoint(constraints.accepted(summarize(orders)))
+    dates = {*window.days(), *business_dates(partial)}
     full = constraints.accepted(summarize(detail_of_dates(feed, dates)))
-    figures = {"orders": "orders_count", "customers": "customers_count", "amount": "total_amount"}
-    return differences(partial, full).selectExpr(
+    return differences(old=partial, new=full).selectExpr(
         *SUMMARY_KEY,
-        *(
-            f"{side}.{column} AS {prefix}_{name}"
-            for name, column in figures.items()
-            for side, prefix in (("old", "window"), ("new", "full"))
-        ),
+        "old.orders_count AS window_orders",
+        "new.orders_count AS full_orders",
+        "old.customers_count AS window_customers",
+        "new.customers_count AS full_customers",
+        "old.total_amount AS window_amount",
+        "new.total_amount AS full_amount",
     )
 
 
@@ -83,20 +86,17 @@ def load_conflicts(feed: DataFrame, window: DateRange) -> DataFrame:
     A group fails for a null, or because it lies outside the window and earlier rows have already
     put its key into the table.
     """
-    candidates = checkpoint(
-        summarize(latest_orders(extract_window(feed, window)), detail_rows=F.count("*"))
-    )
-    late_dates = _business_dates(candidates) - {None, *window.days()}
+    orders = latest_orders(extract_window(feed, window))
+    candidates = checkpoint(summarize(orders, detail_rows=F.count("*")))
+    late_dates = business_dates(candidates) - {None, *window.days()}
     earlier = detail_of_dates(ingested_before(feed, window.first), late_dates)
     stored_keys = earlier.where("amount IS NOT NULL").select(*SUMMARY_KEY).distinct()
     collisions = candidates.join(stored_keys, list(SUMMARY_KEY), "left_semi")
-    return candidates.selectExpr(
-        *SUMMARY_KEY, f"explode({constraints.NULL_VIOLATIONS}) AS violation", "detail_rows"
-    ).union(collisions.selectExpr(*SUMMARY_KEY, "'duplicate_key'", "detail_rows"))
-
-
-def _business_dates(groups: DataFrame) -> set:
-    return {row.business_date for row in groups.select("business_date").distinct().collect()}
+    return (
+        candidates.withColumn("violation", F.explode(constraints.null_violations()))
+        .unionByName(collisions.withColumn("violation", F.lit("duplicate_key")))
+        .select(*SUMMARY_KEY, "violation", "detail_rows")
+    )
 
 
 def revenue_restatements(
@@ -109,25 +109,28 @@ def revenue_restatements(
     """
     arrived = typed(feed).where("ingested_at IS NOT NULL").withColumn("since", ingestion_date())
     next_delivery = F.lead("since").over(Window.partitionBy("event_id").orderBy("since"))
-    versions = (
+    figures = (
         latest_events(arrived, within=["since"])
         .withColumn("until", next_delivery)
         .where(period.covers("business_date"))
-    )
-
-    def state_at(age: int) -> str:
-        stands = f"since <= business_date + {age} AND (until > business_date + {age}) IS NOT FALSE"
-        version = "struct(ingested_at, event_id, status = 'paid' AS paid, amount)"
-        return f"struct({age} AS age_days, max({version}) FILTER (WHERE {stands}) AS state)"
-
-    figures = (
-        versions.groupBy(*DETAIL_KEY)
-        .agg(F.expr(f"array({', '.join(map(state_at, ages))}) AS states"))
-        .selectExpr(*DETAIL_KEY, "inline(states)")
+        .groupBy(*DETAIL_KEY)
+        .agg(F.array(*map(_state_at, ages)).alias("states"))
+        .select(*DETAIL_KEY, F.inline("states"))
         .where("state.paid")
         .groupBy("business_date", "age_days")
-        .agg(F.expr("count(order_id) AS paid_orders"), money.total("state.amount").alias("paid_amount"))
+        .agg(
+            F.count("order_id").alias("paid_orders"),
+            money.total("state.amount").alias("paid_amount"),
+        )
     )
-    every_age = F.explode(F.array(*map(F.lit, ages)))
+    every_age = F.explode(F.lit(list(ages)))
     grid = period.calendar(feed.sparkSession, "business_date").withColumn("age_days", every_age)
     return grid.join(figures, ["business_date", "age_days"], "left").fillna(0)
+
+
+def _state_at(age: int) -> Column:
+    """Aggregate: the newest of the versions that stood `age` days after their business date."""
+    day = F.date_add("business_date", age)
+    stands = (F.col("since") <= day) & ~is_true(F.col("until") <= day)
+    version = F.struct(*EVENT_ORDER, (F.col("status") == "paid").alias("paid"), "amount")
+    return F.struct(F.lit(age).alias("age_days"), F.max(F.when(stands, version)).alias("state"))

@@ -1,31 +1,25 @@
 """How orders move through their statuses over time, across business dates."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange
 from daybook.functions import money
 from daybook.functions.arrival import ingestion_date, seconds_between
+from daybook.functions.columns import date_literal
 from daybook.operators.consolidate import EVENT_ORDER, keep_greatest, order_events
 from daybook.operators.joins import on_every_day
 from daybook.operators.normalize import typed
 from daybook.operators.skew import Groups
 
 
-def _timelines(feed: DataFrame) -> tuple[Groups, DataFrame]:
-    """The grouping by order, and each event with its place in its order's timeline."""
-    orders = Groups(typed(feed), ["order_id"], EVENT_ORDER)
-    events = order_events(feed).select("order_id", *EVENT_ORDER, "status")
-    return orders, orders.in_sequence(events, carry=["ingested_at", "status"])
-
-
 def status_history(feed: DataFrame) -> DataFrame:
     """Each order's periods of equal status, with the times from and to which each was valid."""
     orders, events = _timelines(feed)
-    period_starts = events.where("position = 1 OR status IS DISTINCT FROM previous.status").selectExpr(
+    changes = events.where("position = 1 OR status IS DISTINCT FROM previous.status").selectExpr(
         "order_id", *EVENT_ORDER, "status", "position AS event_no", "group_rows AS order_events"
     )
-    return orders.in_sequence(period_starts, carry=["ingested_at", "event_no"]).selectExpr(
+    return orders.in_sequence(changes, carry=["ingested_at", "event_no"]).selectExpr(
         "order_id",
         "int(position) AS version_no",
         "status",
@@ -40,48 +34,71 @@ def status_transitions(feed: DataFrame) -> DataFrame:
     _, events = _timelines(feed)
     return (
         events.where("previous IS NOT NULL")
-        .groupBy(F.expr("previous.status AS from_status"), F.expr("status AS to_status"))
+        .groupBy(F.col("previous.status").alias("from_status"), F.col("status").alias("to_status"))
         .agg(
-            F.expr("count(*) AS transitions"),
-            F.expr("count(DISTINCT order_id) AS orders_count"),
+            F.count("*").alias("transitions"),
+            F.count_distinct("order_id").alias("orders_count"),
             F.avg(seconds_between("previous.ingested_at", "ingested_at")).alias("avg_seconds"),
         )
     )
 
 
+def _timelines(feed: DataFrame) -> tuple[Groups, DataFrame]:
+    """The grouping by order, and each event with its place in its order's timeline."""
+    orders = Groups(typed(feed), ["order_id"], EVENT_ORDER)
+    events = order_events(feed).select("order_id", *EVENT_ORDER, "status")
+    return orders, orders.in_sequence(events, carry=["ingested_at", "status"])
+
+
 def time_to_payment(feed: DataFrame) -> DataFrame:
     """Per day the orders that became pending, how many were paid, and exact quantiles of the wait.
 
     The quantiles are read off a histogram of whole seconds, so the rows sorted for a day are
     bounded by the time the feed spans and not by the day's orders.
     """
-    steps = order_events(feed).where("status IN ('pending', 'paid')").selectExpr(
-        "order_id",
-        "if(status = 'pending', ingested_at, NULL) AS pending_at",
-        "if(status = 'paid', ingested_at, NULL) AS paid_at",
-    )
-    histogram = (
-        Groups(feed, ["order_id"])
-        .with_totals(steps, start=F.min("pending_at"))
-        .where("start IS NOT NULL")
-        .groupBy("order_id", "start")
-        .agg(F.expr("min(paid_at) FILTER (WHERE paid_at >= start) AS paid_at"))
-        .groupBy(F.expr("date(start) AS start_date"), seconds_between("start", "paid_at").alias("wait"))
-        .agg(F.expr("count(*) AS orders"), F.expr("count(paid_at) AS paid"))
-    )
+
+    def quantile(percent: int) -> Column:
+        is_reached = F.col("paid_so_far") * 100 >= F.col("paid_in_all") * percent
+        return F.min(F.when(is_reached, F.col("wait")))
+
     day = Window.partitionBy("start_date")
     running = {
         "paid_so_far": F.sum("paid").over(day.orderBy("wait")),
         "paid_in_all": F.sum("paid").over(day),
     }
-    quantiles = (
-        F.expr(f"min(wait) FILTER (WHERE paid_so_far * 100 >= paid_in_all * {percent}) AS {name}")
-        for name, percent in (("median_seconds", 50), ("p90_seconds", 90))
-    )
     return (
-        histogram.withColumns(running)
+        _waits(feed)
+        .groupBy("start_date", "wait")
+        .agg(F.count("*").alias("orders"), F.count("wait").alias("paid"))
+        .withColumns(running)
         .groupBy("start_date")
-        .agg(F.expr("sum(orders) AS pending_orders"), F.expr("sum(paid) AS paid_orders"), *quantiles)
+        .agg(
+            F.sum("orders").alias("pending_orders"),
+            F.sum("paid").alias("paid_orders"),
+            quantile(50).alias("median_seconds"),
+            quantile(90).alias("p90_seconds"),
+        )
+    )
+
+
+def _waits(feed: DataFrame) -> DataFrame:
+    """Per order that was ever pending, the `start_date` and the `wait` for its payment, if any."""
+    steps = (
+        order_events(feed)
+        .where("status IN ('pending', 'paid')")
+        .selectExpr(
+            "order_id",
+            "if(status = 'pending', ingested_at, NULL) AS pending_at",
+            "if(status = 'paid', ingested_at, NULL) AS paid_at",
+        )
+    )
+    return (
+        Groups(feed, ["order_id"])
+        .with_totals(steps, start=F.min("pending_at"))
+        .where("pending_at = start OR paid_at >= start")
+        .groupBy("order_id", "start")
+        .agg(seconds_between("start", F.min("paid_at")).alias("wait"))
+        .selectExpr("date(start) AS start_date", "wait")
     )
 
 
@@ -95,21 +112,21 @@ def pending_backlog(
     """
     events = order_events(feed).withColumn("since", ingestion_date())
     next_change = F.lead("since").over(Window.partitionBy("order_id").orderBy("since"))
-    first_day = f"greatest(since, DATE '{period.first}')"
-    last_day = f"least(next_change - 1, DATE '{period.last}')"
-    is_stale = f"datediff(as_of_date, since) > {stale_after_days}"
+    first_day = F.greatest("since", date_literal(period.first))
+    last_day = F.least(F.date_sub("next_change", 1), date_literal(period.last))
+    is_stale = F.datediff("as_of_date", "since") > stale_after_days
     daily = (
         keep_greatest(events, ["order_id", "since"], EVENT_ORDER)
         .withColumn("next_change", next_change)
-        .where(f"status = 'pending' AND {first_day} <= {last_day}")
+        .where((F.col("status") == "pending") & (first_day <= last_day))
         .groupBy("since", "next_change")
-        .agg(F.expr("count(*) AS orders"), money.subtotal().alias("subtotal"))
-        .selectExpr("*", f"explode(sequence({first_day}, {last_day})) AS as_of_date")
+        .agg(F.count("*").alias("orders"), money.subtotal().alias("subtotal"))
+        .withColumn("as_of_date", F.explode(F.sequence(first_day, last_day)))
         .groupBy("as_of_date")
         .agg(
-            F.expr("sum(orders) AS pending_orders"),
+            F.sum("orders").alias("pending_orders"),
             money.total_of("subtotal").alias("pending_amount"),
-            F.expr(f"sum(orders) FILTER (WHERE {is_stale}) AS stale_orders"),
+            F.sum(F.when(is_stale, F.col("orders"))).alias("stale_orders"),
         )
     )
     return on_every_day(daily, "as_of_date", period)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS
 from daybook.functions.arrival import channel, ingestion_date, seconds_between, slot_start
+from daybook.functions.columns import date_literal
 from daybook.operators.consolidate import newest_version
 from daybook.operators.joins import broadcast_if_small
 from daybook.operators.normalize import typed
@@ -14,53 +15,42 @@ from daybook.operators.normalize import typed
 _BASELINE_DAYS = 7
 
 
-def _successful_runs(run_log: DataFrame) -> DataFrame:
-    """The successful attempts, with the first date of their window as `window_start`."""
-    lookback = f"coalesce(lookback_days, {DEFAULT_LOOKBACK_DAYS})"
-    within_calendar = f"greatest(least({lookback}, datediff(run_date, DATE '{date.min}')), -1)"
-    return run_log.where("run_state = 'success'").selectExpr(
-        "attempt_id",
-        "run_date",
-        f"run_date - {within_calendar} AS window_start",
-        "started_at",
-        "ended_at",
-    )
-
-
-def _days_of(runs: DataFrame) -> DataFrame:
-    """One row per run and `day` of its window, which turns a range join into an equi-join."""
-    return runs.where("window_start <= run_date").selectExpr(
-        "*", "explode(sequence(window_start, run_date)) AS day"
-    )
-
-
 def run_funnel(feed: DataFrame, run_log: DataFrame) -> DataFrame:
     """For each successful attempt the rows it extracted, and those left after each stage."""
     runs = _successful_runs(run_log)
-    # A row is offered under each of its two dates; the business date claims it if it can.
-    offers = typed(feed).selectExpr(
-        "*", "explode(array(business_date, nullif(date(ingested_at), business_date))) AS day"
-    )
-    extracts = (
-        offers.join(broadcast_if_small(_days_of(runs)), "day")
-        .where("day = business_date OR (business_date BETWEEN window_start AND run_date) IS NOT TRUE")
-        .where("(ingested_at > started_at) IS NOT TRUE")
-    )
-    events = extracts.groupBy("event_id", "attempt_id").agg(
-        newest_version().alias("winner"),
-        F.expr("count(*) AS extracted_rows"),
-        F.expr("count_if(business_date < window_start) AS late_rows"),
+    events = (
+        _extracts(feed, runs)
+        .groupBy("event_id", "attempt_id")
+        .agg(
+            newest_version().alias("winner"),
+            F.count("*").alias("extracted_rows"),
+            F.count_if(F.col("business_date") < F.col("window_start")).alias("late_rows"),
+        )
     )
-    carried = [F.expr(f"sum({name}) AS {name}") for name in ("extracted_rows", "late_rows")]
+    carried = [F.sum(name).alias(name) for name in ("extracted_rows", "late_rows")]
     funnel = (
-        events.groupBy("attempt_id", "winner.order_id", "winner.business_date")
-        .agg(*carried, F.expr("count(*) AS event_rows"))
+        events.groupBy("winner.order_id", "winner.business_date", "attempt_id")
+        .agg(*carried, F.count("*").alias("event_rows"))
         .groupBy("attempt_id")
-        .agg(*carried, F.expr("sum(event_rows) AS event_rows"), F.expr("count(*) AS latest_rows"))
+        .agg(*carried, F.sum("event_rows").alias("event_rows"), F.count("*").alias("latest_rows"))
     )
     return runs.select("attempt_id", "run_date").join(funnel, "attempt_id", "left").fillna(0)
 
 
+def _extracts(feed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each typed row once for every run that extracted it."""
+    # A row is offered under each of its two dates; the business date claims it if it can.
+    either_date = F.explode(F.array("business_date", F.nullif(ingestion_date(), "business_date")))
+    return (
+        typed(feed)
+        .withColumn("day", either_date)
+        .join(broadcast_if_small(_days_of(runs)), "day")
+        .withColumn("booked", F.expr("business_date BETWEEN window_start AND run_date"))
+        .where("day = business_date OR booked IS NOT TRUE")
+        .where("(ingested_at > started_at) IS NOT TRUE")
+    )
+
+
 def pickup_delay(feed: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per ingestion date, how long rows waited to be published, and how many never were.
 
@@ -73,7 +63,7 @@ def pickup_delay(feed: DataFrame, run_log: DataFrame) -> DataFrame:
         _days_of(_successful_runs(run_log).where("ended_at IS NOT NULL")).select(
             "day",
             F.lag("started_at").over(by_start).alias("after"),
-            F.expr("started_at AS until"),
+            F.col("started_at").alias("until"),
             F.min("ended_at").over(from_here_on).alias("ended_at"),
         )
     )
@@ -82,41 +72,55 @@ def pickup_delay(feed: DataFrame, run_log: DataFrame) -> DataFrame:
         .where("ingested_at IS NOT NULL")
         .select("business_date", "ingested_at", ingestion_date().alias("ingestion_date"))
     )
+    in_span = F.expr("ingested_at <= until AND (ingested_at > after) IS NOT FALSE")
     for column in ("business_date", "ingestion_date"):
-        in_span = f"day = {column} AND ingested_at <= until AND (ingested_at > after) IS NOT FALSE"
-        rows = rows.join(spans, F.expr(in_span), "left").selectExpr(
-            *rows.columns, f"ended_at AS by_{column}"
-        )
-    wait = "least(by_business_date, by_ingestion_date) - ingested_at"
+        served = rows.join(spans, (F.col("day") == F.col(column)) & in_span, "left")
+        rows = served.select(*rows.columns, F.col("ended_at").alias(f"by_{column}"))
+    wait = F.least("by_business_date", "by_ingestion_date") - F.col("ingested_at")
     return (
-        rows.selectExpr("ingestion_date", f"bigint(floor(CAST({wait} AS DECIMAL(18, 6)))) AS delay")
+        rows.withColumn("delay", F.floor(wait.cast("decimal(18, 6)")).cast("long"))
         .groupBy("ingestion_date")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(delay IS NULL) AS missed_rows"),
-            F.expr("avg(delay) AS avg_delay_seconds"),
-            F.expr("max(delay) AS max_delay_seconds"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("delay")).alias("missed_rows"),
+            F.avg("delay").alias("avg_delay_seconds"),
+            F.max("delay").alias("max_delay_seconds"),
         )
     )
 
 
+def _successful_runs(run_log: DataFrame) -> DataFrame:
+    """The successful attempts, with the first date of their window as `window_start`."""
+    lookback = F.coalesce("lookback_days", F.lit(DEFAULT_LOOKBACK_DAYS))
+    longest = F.datediff("run_date", date_literal(date.min))
+    window_start = F.date_sub("run_date", F.greatest(F.least(lookback, longest), F.lit(-1)))
+    return run_log.where("run_state = 'success'").select(
+        "attempt_id", "run_date", window_start.alias("window_start"), "started_at", "ended_at"
+    )
+
+
+def _days_of(runs: DataFrame) -> DataFrame:
+    """One row per run and `day` of its window, which turns a range join into an equi-join."""
+    each_day = F.explode(F.sequence("window_start", "run_date"))
+    return runs.where("window_start <= run_date").withColumn("day", each_day)
+
+
 def outages(feed: DataFrame, tolerated_minutes: int = 120) -> DataFrame:
     """The periods longer than `tolerated_minutes` in which a channel delivered nothing.
 
     No such period fits inside a slot of that length, so only each slot's first and last arrival
     is sorted, and the work per channel depends on the calendar instead of its volume.
     """
-    slots = (
+    last_before = F.lag("last_at").over(Window.partitionBy("channel").orderBy("first_at"))
+    return (
         typed(feed)
         .where("ingested_at IS NOT NULL AND source_file != ''")
         .groupBy(channel().alias("channel"), slot_start("ingested_at", tolerated_minutes))
-        .agg(F.expr("min(ingested_at) AS first_at"), F.expr("max(ingested_at) AS last_at"))
-    )
-    last_before = F.lag("last_at").over(Window.partitionBy("channel").orderBy("first_at"))
-    return (
-        slots.select("channel", last_before.alias("silent_from"), F.expr("first_at AS silent_until"))
+        .agg(F.min("ingested_at").alias("first_at"), F.max("ingested_at").alias("last_at"))
+        .select("channel", last_before, "first_at")
+        .toDF("channel", "silent_from", "silent_until")
         .withColumn("silent_seconds", seconds_between("silent_from", "silent_until"))
-        .where(f"silent_seconds > {tolerated_minutes * 60}")
+        .where(F.col("silent_seconds") > tolerated_minutes * 60)
     )
 
 
@@ -125,25 +129,32 @@ def volume_alerts(feed: DataFrame) -> DataFrame:
 
     All steps after the count work on one row per calendar date.
     """
-    next_busy_day = F.lead("day").over(Window.orderBy("day"))
     week_before = Window.orderBy("ingestion_date").rowsBetween(-_BASELINE_DAYS, -1)
+    median = F.when(F.size("week") == _BASELINE_DAYS, F.get("week", _BASELINE_DAYS // 2))
+    volume, baseline = F.col("row_count"), F.col("baseline")
+    alert = (
+        F.when(volume == 0, "empty")
+        .when(volume * 2 < baseline, "low")
+        .when(volume > baseline * 2, "high")
+        .otherwise("none")
+    )
+    return (
+        _daily_volume(feed)
+        .withColumn("week", F.sort_array(F.collect_list(volume).over(week_before)))
+        .select("ingestion_date", volume, median.alias("baseline"))
+        .withColumn("alert", alert)
+    )
+
+
+def _daily_volume(feed: DataFrame) -> DataFrame:
+    """The `row_count` of every `ingestion_date` from the first arrival to the last."""
+    last_quiet_day = F.coalesce(F.date_sub(F.lead("day").over(Window.orderBy("day")), 1), "day")
     return (
         typed(feed)
         .groupBy(ingestion_date().alias("day"))
-        .agg(F.expr("count(ingested_at) AS arrivals"))
+        .agg(F.count("ingested_at").alias("arrivals"))
         .where("arrivals > 0")
-        .withColumn("next_day", next_busy_day)
-        .selectExpr("*", "explode(sequence(day, coalesce(next_day - 1, day))) AS ingestion_date")
+        .withColumn("until", last_quiet_day)
+        .withColumn("ingestion_date", F.explode(F.sequence("day", "until")))
         .selectExpr("ingestion_date", "if(ingestion_date = day, arrivals, 0) AS row_count")
-        .withColumn("week", F.sort_array(F.collect_list("row_count").over(week_before)))
-        .selectExpr(
-            "ingestion_date",
-            "row_count",
-            f"if(size(week) = {_BASELINE_DAYS}, week[{_BASELINE_DAYS // 2}], NULL) AS baseline",
-        )
-        .selectExpr(
-            "*",
-            """CASE WHEN row_count = 0 THEN 'empty' WHEN row_count * 2 < baseline THEN 'low'
-                WHEN row_count > baseline * 2 THEN 'high' ELSE 'none' END AS alert""",
-        )
     )

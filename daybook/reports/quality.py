@@ -1,5 +1,6 @@
 """The quality of what senders deliver: missing values, lost events, replays and new fields."""
 
+import operator
 from fractions import Fraction
 from functools import reduce
 
@@ -22,39 +23,44 @@ def blank_profile(raw_feed: DataFrame) -> DataFrame:
     """Per column the null, blank and unreadable values of the raw feed, from a single pass."""
 
     def counts(column: str) -> Column:
-        null = f"raw.{column} IS NULL"
-        blank = f"trim(raw.{column}) = ''" if is_text(raw_feed, column) else "false"
-        return F.expr(
-            f"""struct('{column}' AS column_name, count(*) AS total_rows,
-                count_if({null}) AS null_rows, count_if({blank}) AS blank_rows,
-                count_if({column} IS NULL AND NOT ({null} OR {blank})) AS unreadable_rows)"""
+        is_null = F.isnull(f"raw.{column}")
+        is_blank = F.trim(f"raw.{column}") == "" if is_text(raw_feed, column) else F.lit(False)
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.count("*").alias("total_rows"),
+            F.count_if(is_null).alias("null_rows"),
+            F.count_if(is_blank).alias("blank_rows"),
+            F.count_if(F.isnull(column) & ~(is_null | is_blank)).alias("unreadable_rows"),
         )
 
-    both_forms = typed(raw_feed.selectExpr("*", "struct(*) AS raw"))
+    both_forms = typed(raw_feed.withColumn("raw", F.struct("*")))
     profile = both_forms.agg(F.array(*map(counts, FEED_COLUMNS)).alias("columns"))
     return profile.select(F.inline("columns"))
 
 
 def file_scorecard(feed: DataFrame, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Per source file its volume and time span, and its late, incomplete and re-sent rows."""
-    has_gap = " OR ".join(f"{name} IS NULL" for name in FEED_COLUMNS if name != "source_file")
-    deliveries = (
-        typed(feed)
-        .withColumn("late", lag_days() > lookback_days)
-        .selectExpr("source_file", "event_id", "ingested_at", "late", f"{has_gap} AS incomplete")
+    gaps = (F.isnull(name) for name in FEED_COLUMNS if name != "source_file")
+    deliveries = typed(feed).select(
+        "source_file",
+        "event_id",
+        "ingested_at",
+        (lag_days() > lookback_days).alias("late"),
+        reduce(operator.or_, gaps).alias("incomplete"),
     )
+    is_resent = F.isnotnull("event_id") & (F.col("ingested_at") > F.col("first_sent"))
     return (
         Groups(feed, ["event_id"])
         .with_totals(deliveries, first_sent=F.min("ingested_at"))
         .groupBy("source_file")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT event_id) AS event_count"),
-            F.expr("count_if(late) AS late_rows"),
-            F.expr("count_if(incomplete) AS incomplete_rows"),
-            F.expr("count_if(event_id IS NOT NULL AND ingested_at > first_sent) AS resent_rows"),
-            F.expr("min(ingested_at) AS first_ingested_at"),
-            F.expr("max(ingested_at) AS last_ingested_at"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("event_id").alias("event_count"),
+            F.count_if("late").alias("late_rows"),
+            F.count_if("incomplete").alias("incomplete_rows"),
+            F.count_if(is_resent).alias("resent_rows"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.max("ingested_at").alias("last_ingested_at"),
         )
     )
 
@@ -84,7 +90,7 @@ def event_id_gaps(feed: DataFrame) -> DataFrame:
 
     def gaps_between_blocks(bits: int, parent_bits: int | None) -> DataFrame:
         blocks = ids.groupBy(F.shiftright("event_id", bits)).agg(
-            F.expr("min(event_id) AS low"), F.expr("max(event_id) AS high")
+            F.min("event_id").alias("low"), F.max("event_id").alias("high")
         )
         parent = [F.shiftright("low", parent_bits)] if parent_bits else []
         below = F.lag("high").over(Window.partitionBy(*parent).orderBy("low"))
@@ -104,9 +110,9 @@ def message_schema_drift(messages: DataFrame) -> DataFrame:
         members(with_body(messages.distinct()))
         .groupBy("field_name", json_type("value").alias("json_type"))
         .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("min(enqueued_at) AS first_seen"),
-            F.expr("max(enqueued_at) AS last_seen"),
+            F.count("*").alias("messages"),
+            F.min("enqueued_at").alias("first_seen"),
+            F.max("enqueued_at").alias("last_seen"),
         )
         .withColumn("declared", F.col("field_name").isin(*FEED_COLUMNS))
     )

@@ -7,27 +7,26 @@ from daybook.dates import DateRange
 from daybook.functions import money
 from daybook.functions.periods import enclosing_periods
 from daybook.operators.joins import on_every_day
-from daybook.schema import MAIN_STATUSES
+from daybook.schema import MAIN_STATUSES, SUMMARY_KEY
 
 
 def daily_status_rates(detail: DataFrame, period: DateRange) -> DataFrame:
     """One row per day with its orders by status, its paid revenue and its cancellation rate."""
-    counts = [f"{status}_orders" for status in MAIN_STATUSES]
+    status = F.col("status")
     daily = (
-        detail.where(f"order_id IS NOT NULL AND {period.covers('business_date')}")
+        detail.where(F.isnotnull("order_id") & period.covers("business_date"))
         .groupBy("business_date")
         .agg(
-            F.expr("count(*) AS orders"),
-            *(F.expr(f"count_if(status = '{name}') AS {name}_orders") for name in MAIN_STATUSES),
-            money.total("if(status = 'paid', amount, NULL)").alias("paid_amount"),
+            F.count("*").alias("orders"),
+            *(F.count_if(status == name).alias(f"{name}_orders") for name in MAIN_STATUSES),
+            F.count_if(status.isNull() | ~status.isin(*MAIN_STATUSES)).alias("other_orders"),
+            money.total(F.when(status == "paid", F.col("amount"))).alias("paid_amount"),
         )
     )
-    return on_every_day(daily, "business_date", period).selectExpr(
-        "business_date",
-        *counts,
-        f"orders - ({' + '.join(counts)}) AS other_orders",
-        "paid_amount",
-        "try_divide(cancelled_orders, orders) AS cancel_rate",
+    return (
+        on_every_day(daily, "business_date", period)
+        .withColumn("cancel_rate", F.try_divide("cancelled_orders", "orders"))
+        .drop("orders")
     )
 
 
@@ -36,29 +35,29 @@ def period_rollup(detail: DataFrame) -> DataFrame:
 
     Each period has a row per status and one over all statuses, whose `status` is null.
     """
-    sightings = _sightings(detail.where("business_date IS NOT NULL AND status IS NOT NULL"))
     with_status = Window.partitionBy("id", "kind", "status").orderBy("business_date")
     return (
-        sightings.withColumn("last_seen_so", F.lag("business_date").over(with_status))
+        _sightings(detail.dropna(subset=SUMMARY_KEY))
+        .withColumn("last_seen_so", F.lag("business_date").over(with_status))
         .selectExpr(
             "* EXCEPT (status, last_seen)",
             "stack(2, status, last_seen_so, NULL, last_seen) AS (status, last_seen)",
         )
         .select("*", enclosing_periods("business_date", ["week", "month", "all"]))
         .groupBy("grain", "period_start", "status")
-        .agg(*_figures_since("period_start"))
+        .agg(*_figures_since(F.col("period_start")))
     )
 
 
 def rolling_summary(detail: DataFrame, period: DateRange, days: int = 7) -> DataFrame:
     """For each `end_date` the distinct paid orders and payers, and revenue, of the last `days`."""
-    reach = DateRange(DateRange.lookback(period.first, days - 1).first, period.last)
+    in_reach = period.reaching_back(days - 1).covers("business_date")
+    end_dates = F.array(*(F.date_add("business_date", offset) for offset in range(days)))
     daily = (
-        _sightings(detail.where(f"status = 'paid' AND {reach.covers('business_date')}"))
-        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS days_ago")
-        .selectExpr("*", "business_date + days_ago AS end_date")
+        _sightings(detail.where((F.col("status") == "paid") & in_reach))
+        .withColumn("end_date", F.explode(end_dates))
         .groupBy("end_date")
-        .agg(*_figures_since(f"end_date - {days - 1}"))
+        .agg(*_figures_since(F.date_sub("end_date", days - 1)))
     )
     return on_every_day(daily, "end_date", period)
 
@@ -70,20 +69,23 @@ def _sightings(detail: DataFrame) -> DataFrame:
     distinct counts become plain sums, and ids are not shuffled again for every kind of period.
     The amounts travel along as one `subtotal` per date and status.
     """
-    kinds = "'order', order_id, NULL, 'customer', customer_id, NULL, 'amount', NULL, amount"
+    kinds = """stack(3,
+        'order', order_id, NULL,
+        'customer', customer_id, NULL,
+        'amount', NULL, amount) AS (kind, id, amount)"""
     in_time = Window.partitionBy("id", "kind").orderBy("business_date")
     return (
-        detail.selectExpr("business_date", "status", f"stack(3, {kinds}) AS (kind, id, amount)")
-        .groupBy("id", "kind", "business_date", "status")
+        detail.selectExpr(*SUMMARY_KEY, kinds)
+        .groupBy("id", "kind", *SUMMARY_KEY)
         .agg(money.subtotal().alias("subtotal"))
         .withColumn("last_seen", F.lag("business_date").over(in_time))
     )
 
 
-def _figures_since(period_start: str) -> list[Column]:
-    is_first = f"(last_seen IS NULL OR last_seen < {period_start})"
+def _figures_since(period_start: Column) -> list[Column]:
+    is_first = F.isnotnull("id") & (F.isnull("last_seen") | (F.col("last_seen") < period_start))
     return [
-        F.expr(f"count(id) FILTER (WHERE kind = 'order' AND {is_first}) AS orders_count"),
-        F.expr(f"count(id) FILTER (WHERE kind = 'customer' AND {is_first}) AS customers_count"),
+        F.count_if(is_first & (F.col("kind") == "order")).alias("orders_count"),
+        F.count_if(is_first & (F.col("kind") == "customer")).alias("customers_count"),
         money.total_of("subtotal").alias("total_amount"),
     ]

@@ -16,5 +16,5 @@ def audit_sample(detail: DataFrame, per_group: int = 20, seed: int = 0) -> DataF
     ticket = F.xxhash64(F.lit(seed), *DETAIL_KEY)
     draw = F.row_number().over(Window.partitionBy(*SUMMARY_KEY).orderBy(ticket, "order_id"))
     drawn = detail.withColumn("draw", draw).where(f"draw <= {per_group}").select(*FEED_COLUMNS)
-    sizes = detail.groupBy(*SUMMARY_KEY).agg(F.expr("count(*) AS group_rows"))
+    sizes = detail.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("group_rows"))
     return join_null_safe(drawn, sizes, SUMMARY_KEY)

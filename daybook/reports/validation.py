@@ -23,7 +23,7 @@ _REPORT_COLUMNS = (
 
 def count_by(detail: DataFrame, *columns: str) -> DataFrame:
     """The `row_count` of every combination of the columns that occurs, nulls included."""
-    return detail.groupBy(*columns).agg(F.expr("count(*) AS row_count"))
+    return detail.groupBy(*columns).agg(F.count("*").alias("row_count"))
 
 
 def date_range(detail: DataFrame) -> DataFrame:
@@ -34,8 +34,8 @@ def date_range(detail: DataFrame) -> DataFrame:
 def totals_by_date(detail: DataFrame) -> DataFrame:
     """Per business date the number of rows, and the unrounded sum and mean of their amounts."""
     totals = detail.groupBy("business_date").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(amount) AS amounts"),
+        F.count("*").alias("row_count"),
+        F.count("amount").alias("amounts"),
         money.unrounded_total().alias("total_amount"),
     )
     return totals.withColumn("avg_amount", F.try_divide("total_amount", "amounts")).drop("amounts")
@@ -56,9 +56,9 @@ def duplicate_orders(detail: DataFrame) -> DataFrame:
     return (
         detail.groupBy("order_id")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("min(business_date) AS first_date"),
-            F.expr("max(business_date) AS last_date"),
+            F.count("*").alias("row_count"),
+            F.min("business_date").alias("first_date"),
+            F.max("business_date").alias("last_date"),
             money.total().alias("total_amount"),
         )
         .where("row_count > 1")
@@ -69,7 +69,7 @@ def duplicate_keys(rows: DataFrame) -> DataFrame:
     """The orders with several rows on one business date. A sound detail has none."""
     return (
         rows.groupBy(*DETAIL_KEY)
-        .agg(F.expr("count(*) AS event_count"), F.expr("count(DISTINCT status) AS status_count"))
+        .agg(F.count("*").alias("event_count"), F.count_distinct("status").alias("status_count"))
         .where("event_count > 1")
     )
 
@@ -85,9 +85,9 @@ def distinct_vs_total(detail: DataFrame) -> DataFrame:
 
 def null_profile(detail: DataFrame) -> DataFrame:
     """The number of nulls in each column, from a single pass."""
-    nulls = (f"count_if({column} IS NULL) AS {column}" for column in FEED_COLUMNS)
+    nulls = (F.count_if(F.isnull(column)).alias(column) for column in FEED_COLUMNS)
     return (
-        detail.selectExpr("count(*) AS total_rows", *nulls)
+        detail.agg(F.count("*").alias("total_rows"), *nulls)
         .unpivot("total_rows", list(FEED_COLUMNS), "column_name", "null_rows")
         .select("column_name", "null_rows", "total_rows")
     )
@@ -128,9 +128,9 @@ def stored_by_date(detail: DataFrame, summary: DataFrame) -> DataFrame:
         detail_rows.unionByName(summary, allowMissingColumns=True)
         .groupBy("business_date")
         .agg(
-            F.expr("sum(detail_rows) AS detail_rows"),
-            F.expr("count(status) AS summary_rows"),
-            F.expr("sum(orders_count) AS summary_orders"),
+            F.sum("detail_rows").alias("detail_rows"),
+            F.count("status").alias("summary_rows"),
+            F.sum("orders_count").alias("summary_orders"),
             money.total("total_amount").alias("summary_amount"),
         )
         .fillna(0)

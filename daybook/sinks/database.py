@@ -1,101 +1,93 @@
-"""Loads into a relational database: the feed table, and the summary under real constraints."""
+"""The summary as a relational table, whose key and not-null rules the database enforces."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from daybook.dates import ALL_DATES, DateRange
-from daybook.functions.parsing import finite
-from daybook.operators.constraints import ConstraintError
-from daybook.schema import FEED_COLUMNS, SUMMARY
-from daybook.sources.database import Database
-
-ROW_NUMBER_COLUMN = "row_no"
-
-# SQL compares text as if padded with spaces, which would make 'paid' and 'paid ' the same key.
-# With its length in the key, every distinct status is a key of its own.
-_CREATE_SUMMARY = """
-    CREATE TABLE {table} (
-        business_date DATE NOT NULL,
-        status VARCHAR(4000) NOT NULL,
-        status_length INTEGER NOT NULL,
-        orders_count BIGINT NOT NULL,
-        customers_count BIGINT NOT NULL,
-        total_amount DOUBLE PRECISION NOT NULL,
-        PRIMARY KEY (business_date, status, status_length)
-    )"""
-_DELETE_RANGE = "DELETE FROM {table} WHERE business_date BETWEEN CAST(? AS DATE) AND CAST(? AS DATE)"
-_INSERT_STAGED = """
-    INSERT INTO {table}
-    SELECT "business_date", "status", LENGTH("status"),
-           "orders_count", "customers_count", "total_amount"
-    FROM {staging}"""
-
-
-def create_feed_table(database: Database, table: str, feed: DataFrame) -> None:
-    """Copy the raw feed into a new table, numbering the rows so that it can be read in slices.
-
-    SQL has no NaN or infinity, so such amounts are stored as null.
-    """
-    if database.has_table(table):
-        raise ValueError(f"table {table} exists already")
-    rows = feed.select(*FEED_COLUMNS).repartition(database.connections)
-    numbered = {"amount": finite("amount"), ROW_NUMBER_COLUMN: F.monotonically_increasing_id()}
-    database.append(rows.withColumns(numbered), table)
-    # A task whose executor is lost just after its commit is run again and inserts twice.
-    stored = database.read(f"(SELECT COUNT(*) AS row_count FROM {table}) counted").first()[0]
-    if stored != feed.count():
-        raise RuntimeError(f"table {table} got {stored} rows, which is not the size of the feed")
+
+from daybook.databases.base import Database, Execute
+from daybook.dates import Dates
+from daybook.functions.columns import is_one_of
+from daybook.schema import SUMMARY
+
+SUMMARY_TABLE = "orders_analytics"
+
+_COLUMN_TYPES = {
+    "business_date": "DATE",
+    "status": "VARCHAR(4000)",
+    "orders_count": "BIGINT",
+    "customers_count": "BIGINT",
+    "total_amount": "DOUBLE PRECISION",
+}
 
 
 class DatabaseSummaryTable:
-    """The summary as a relational table, whose key and not-null rules the database enforces.
+    """A table that every load changes completely or, if it breaks a rule, not at all.
 
-    Executors cannot share a transaction. They fill a staging table in parallel, and a single
-    transaction then deletes the old rows and copies the new ones inside the database.
+    Executors cannot share a transaction. They fill a staging table, and a single transaction then
+    deletes the old rows and copies the new ones inside the database. The database should compare
+    text exactly: one that takes 'paid' and 'PAID' for the same key refuses a load with both.
     """
 
-    def __init__(self, database: Database, table: str) -> None:
+    def __init__(self, database: Database, table: str = SUMMARY_TABLE) -> None:
         self._database = database
         self._table = table
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if not self._database.has_table(self._table):
-            with self._database.transaction() as execute:
-                execute(_CREATE_SUMMARY.format(table=self._table))
+        if self._database.has_table(self._table):
+            return
+        columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in _COLUMN_TYPES.items())
+        with self._database.transaction() as execute:
+            execute(f"CREATE TABLE {self._table} ({columns}, PRIMARY KEY (business_date, status))")
 
     def read(self) -> DataFrame:
         """The stored summary."""
-        return self._database.read(self._table).select(*SUMMARY.names)
-
-    def replace(self, rows: DataFrame, dates: DateRange = ALL_DATES) -> None:
-        """Replace the range of dates with what `rows` has for it.
-
-        If the rows break a rule, `ConstraintError` is raised and the table stays as it was.
-        """
-        self.create()
-        rows = rows.where(f"{dates.covers('business_date')} IS NOT FALSE").select(*SUMMARY.names)
-        try:
-            with self._staged(rows) as staging, self._database.transaction() as execute:
-                execute(_DELETE_RANGE.format(table=self._table), str(dates.first), str(dates.last))
-                execute(_INSERT_STAGED.format(table=self._table, staging=staging))
-        except Py4JJavaError as error:
-            if self._database.is_constraint_violation(error):
-                raise ConstraintError(error.java_exception.getMessage()) from error
-            raise
+        return self._database.read(self._table, SUMMARY)
+
+    def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
+        """Make the given dates, or the whole table, hold just what `rows` has for them."""
+        if dates is not None:
+            rows = rows.where(is_one_of("business_date", dates))
+        with self._staged(rows) as staging, self._database.transaction() as execute:
+            self._delete_dates(execute, dates)
+            self._insert(execute, staging)
+
+    def upsert(self, rows: DataFrame, replacing: Dates) -> None:
+        """Replace some dates in full, and on other dates only the keys that `rows` has."""
+        with self._staged(rows) as staging, self._database.transaction() as execute:
+            self._delete_dates(execute, replacing)
+            self._delete_keys(execute, staging)
+            self._insert(execute, staging)
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
+        self.create()
         staging = f"staging_{uuid.uuid4().hex}"
         try:
-            self._database.append(rows, staging)
+            self._database.create_from(rows.select(*SUMMARY.names), staging)
             yield staging
         finally:
             if self._database.has_table(staging):
                 with self._database.transaction() as execute:
                     execute(f"DROP TABLE {staging}")
+
+    def _delete_dates(self, execute: Execute, dates: Dates | None) -> None:
+        if dates is None:
+            execute(f"DELETE FROM {self._table}")
+        for day in filter(None, dates or ()):
+            execute(f"DELETE FROM {self._table} WHERE business_date = '{day.isoformat()}'")
+
+    def _delete_keys(self, execute: Execute, staging: str) -> None:
+        execute(
+            f"""DELETE FROM {self._table} WHERE EXISTS (
+                SELECT 1 FROM {staging} staged
+                WHERE staged."business_date" = {self._table}.business_date
+                AND CAST(staged."status" AS {_COLUMN_TYPES["status"]}) = {self._table}.status)"""
+        )
+
+    def _insert(self, execute: Execute, staging: str) -> None:
+        columns = ", ".join(SUMMARY.names)
+        staged_columns = ", ".join(f'"{name}"' for name in SUMMARY.names)
+        execute(f"INSERT INTO {self._table} ({columns}) SELECT {staged_columns} FROM {staging}")

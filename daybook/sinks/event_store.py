@@ -4,13 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from daybook.functions.predicates import is_one_of
-from daybook.operators.consolidate import (
-    VERSION_ORDER,
-    latest_events,
-    newest_version,
-    order_states,
-)
+from daybook.dates import business_dates
+from daybook.operators.consolidate import VERSION_ORDER, newest_version, order_states
+from daybook.operators.extract import booked_on
 from daybook.operators.normalize import typed
 from daybook.schema import FEED, FEED_COLUMNS, declare
 from daybook.sinks.merge_table import MergeTable, by_id_block
@@ -37,19 +33,22 @@ class EventStore:
         bucket: Column | None = None,
     ) -> None:
         bucket = by_id_block("event_id") if bucket is None else bucket
-        self._table = MergeTable(spark, path, _SCHEMA, bucket, _keep_newest)
+        follower = self._refresh_targets if targets else None
+        self._table = MergeTable(spark, path, _SCHEMA, bucket, _keep_newest, follower)
         self._targets = targets
 
-    def load(self, feed: DataFrame) -> None:
-        """Fill the store and its targets from the history of the feed."""
-        self._table.load(_stamped(latest_events(feed), delivery=None, merge_action="inserted"))
-        if self._targets:
-            self._targets.replace(order_states(self.events()))
-
     def merge(self, feed: DataFrame, delivery: str) -> None:
-        """Upsert a delivery, and recompute in the targets just the dates whose events changed."""
-        follower = self._refresh_targets if self._targets else None
-        self._table.merge(_stamped(typed(feed), delivery, merge_action=None), delivery, follower)
+        """Upsert a delivery, and recompute in the targets just the dates whose events changed.
+
+        The first delivery is usually the whole history of the feed.
+        """
+        offered = typed(feed).select(
+            *FEED_COLUMNS,
+            F.lit(delivery).alias("delivery"),
+            F.lit(None).cast("string").alias("merge_action"),
+            F.lit(None).cast("date").alias("former_date"),
+        )
+        self._table.merge(offered, delivery)
 
     def events(self) -> DataFrame:
         """The stored events with the feed's columns."""
@@ -62,29 +61,19 @@ class EventStore:
 
     def _refresh_targets(self, rewritten: DataFrame, delivery: str) -> None:
         changed = rewritten.where(F.col("delivery") == delivery)
-        left_date = "if(merge_action = 'updated', former_date, business_date)"
-        changed_dates = changed.selectExpr(f"explode(array(business_date, {left_date}))")
-        dates = {row[0] for row in changed_dates.distinct().collect()}
-        if dates:
-            events = self.events().where(is_one_of("business_date", dates))
-            self._targets.replace(order_states(events), dates)
-
-
-def _stamped(events: DataFrame, delivery: str | None, merge_action: str | None) -> DataFrame:
-    return events.select(
-        *FEED_COLUMNS,
-        F.lit(delivery).cast("string").alias("delivery"),
-        F.lit(merge_action).cast("string").alias("merge_action"),
-        F.expr("date(NULL) AS former_date"),
-    )
+        left_date = F.expr("if(merge_action = 'updated', former_date, business_date)")
+        both_dates = F.explode(F.array("business_date", left_date))
+        if dates := business_dates(changed.select(both_dates.alias("business_date"))):
+            self._targets.replace(order_states(booked_on(self.events(), dates)), dates)
 
 
 def _keep_newest(rows: DataFrame) -> DataFrame:
     # Delivered rows have no merge_action yet, so they lose a tie against the stored row.
+    is_stored = F.isnotnull("merge_action")
     contests = rows.groupBy("event_id").agg(
         newest_version("merge_action", "delivery", "former_date").alias("winner"),
-        F.expr("any(merge_action IS NOT NULL) AS known"),
-        F.expr("max(business_date) FILTER (WHERE merge_action IS NOT NULL) AS stored_date"),
+        F.bool_or(is_stored).alias("known"),
+        F.max(F.when(is_stored, F.col("business_date"))).alias("stored_date"),
     )
     return contests.selectExpr(
         "event_id",

@@ -12,20 +12,19 @@ from pyspark.sql.types import (
     DoubleType,
     LongType,
     StringType,
-    StructType,
     TimestampNTZType,
 )
 
 from daybook.schema import FEED, declare
 from daybook.sinks.append_only import AppendOnlyTable
-from daybook.sources.messages import json_type, members, read_value, with_body
+from daybook.sources.messages import json_type, member, members, read_value, with_body
 from daybook.storage import Folder, checkpoint
 
 _ENVELOPE = {
     "message_id": LongType(),
     "enqueued_at": TimestampNTZType(),
     "dead_letter": BooleanType(),
-    "unmapped": StringType(),
+    "rescued_payload": StringType(),
 }
 _RESERVED = {*_ENVELOPE, "delivery"}
 _USABLE_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,63}\z"
@@ -40,18 +39,16 @@ class _Mapping:
     data_type: DataType
     names: list[str]
 
-    @property
-    def chosen_name(self) -> str:
-        """SQL for the first of the names under which the message has a value."""
-        present = (f"if(_members['{name}'] IS NULL, NULL, '{name}')" for name in self.names)
-        return f"coalesce({', '.join(present)})"
+    def pick(self) -> Column:
+        """The first of the members that has a value in the message's `body`."""
+        found = (member("body", name) for name in self.names)
+        return F.coalesce(*(F.when(~F.is_variant_null(value), value) for value in found))
 
-    def value(self) -> Column:
-        """The typed value. An added text column takes any value, nested ones as JSON."""
-        member = f"_members[{self.chosen_name}]"
+    def read(self) -> Column:
+        """The picked member, typed. An added text column takes any value, nested ones as JSON."""
         if self.column not in FEED.names and self.data_type == StringType():
-            return F.expr(f"try_cast({member} AS STRING)").alias(self.column)
-        return read_value(member, self.data_type).alias(self.column)
+            return F.col(self.column).try_cast("string")
+        return read_value(self.column, self.data_type)
 
 
 class EvolvingFeedTable:
@@ -59,8 +56,8 @@ class EvolvingFeedTable:
 
     A new field becomes a column of the type it first came with, and reads as null in older rows.
     Its column is its name in snake case (`customerId` fills `customer_id`) unless `renames` gives
-    another. No value is lost: `unmapped` holds as JSON the members that do not fit their column,
-    or have none because the table has `max_fields` already, and the payload of a dead letter.
+    another. No value is lost: a message keeps its text in `rescued_payload` if it is a dead letter,
+    or has a member that does not fit its column or has none because `max_fields` are in use.
     """
 
     def __init__(
@@ -74,6 +71,8 @@ class EvolvingFeedTable:
         self._path = path
         self._renames = dict(renames or {})
         self._max_fields = max_fields
+        # One empty file per widening, so that finding the columns does not open the data files.
+        self._schemas = Folder(spark, f"{path}/schemas")
 
     def read(self) -> DataFrame:
         """All rows, with all the columns that any delivery had."""
@@ -82,26 +81,28 @@ class EvolvingFeedTable:
     def load(self, messages: DataFrame, delivery: str) -> bool:
         """Append the messages unless a delivery of that name has landed. Tells whether it did."""
         parsed = checkpoint(with_body(messages.distinct()))
-        mappings = self._map_fields(parsed)
+        stored_fields = self._stored_fields()
+        mappings = self._map_fields(parsed, stored_fields)
+        rows = _to_rows(parsed, mappings)
+        if len(mappings) > len(stored_fields):
+            rows.limit(0).write.mode("append").parquet(self._schemas.path)
         table = self._table({mapping.column: mapping.data_type for mapping in mappings})
         table.create()
-        return table.append(_to_rows(parsed, mappings), delivery)
+        return table.append(rows, delivery)
 
     def _table(self, fields: Mapping[str, DataType]) -> AppendOnlyTable:
-        return AppendOnlyTable(self._spark, self._path, declare(**_ENVELOPE, **fields))
+        return AppendOnlyTable(self._spark, f"{self._path}/rows", declare(**_ENVELOPE, **fields))
 
     def _stored_fields(self) -> dict[str, DataType]:
-        stored = StructType()
-        if any(name.startswith("delivery=") for name in Folder(self._spark, self._path).names()):
-            stored = self._spark.read.option("mergeSchema", True).parquet(self._path).schema
-        fields = (field for field in (*FEED, *stored) if field.name not in _RESERVED)
-        return {field.name: field.dataType for field in fields}
-
-    def _map_fields(self, parsed: DataFrame) -> list[_Mapping]:
-        mappings = {
-            column: _Mapping(column, data_type, [column])
-            for column, data_type in self._stored_fields().items()
-        }
+        """The feed's own columns, followed by the added ones in alphabetical order."""
+        fields = list(FEED)
+        if any(name.endswith(".parquet") for name in self._schemas.names()):
+            merged = self._spark.read.option("mergeSchema", True).parquet(self._schemas.path)
+            fields += sorted(merged.schema, key=lambda field: field.name)
+        return {field.name: field.dataType for field in fields if field.name not in _RESERVED}
+
+    def _map_fields(self, parsed: DataFrame, stored: Mapping[str, DataType]) -> list[_Mapping]:
+        mappings = {name: _Mapping(name, data_type, [name]) for name, data_type in stored.items()}
         for field in _most_used_fields(parsed, self._max_fields * _NAMES_PER_COLUMN):
             name = field.field_name
             column = self._renames.get(name, _snake_case(name))
@@ -113,14 +114,16 @@ class EvolvingFeedTable:
 
 
 def _most_used_fields(parsed: DataFrame, count: int) -> list[Row]:
+    is_fraction = F.schema_of_variant("value").rlike("^(DECIMAL|DOUBLE)")
     return (
         members(parsed)
-        .where(f"field_name RLIKE r'{_USABLE_NAME}' AND NOT is_variant_null(value)")
+        .where(~F.col("field_name").isin(FEED.names) & F.col("field_name").rlike(_USABLE_NAME))
+        .where(~F.is_variant_null("value"))
         .groupBy("field_name")
         .agg(
             F.count("*").alias("uses"),
             F.mode(json_type("value"), deterministic=True).alias("usual_type"),
-            F.expr("any(schema_of_variant(value) RLIKE '^(DECIMAL|DOUBLE)') AS has_fractions"),
+            F.bool_or(is_fraction).alias("has_fractions"),
         )
         .orderBy(F.desc("uses"), "field_name")
         .take(count)
@@ -138,18 +141,20 @@ def _snake_case(name: str) -> str:
 
 
 def _to_rows(parsed: DataFrame, mappings: list[_Mapping]) -> DataFrame:
-    used = ", ".join(f"if(`{each.column}` IS NULL, NULL, {each.chosen_name})" for each in mappings)
-    is_left = f"(_name, _value) -> array_contains(array({used}), _name) IS NOT TRUE"
-    leftovers = f"nullif(to_json(map_filter(_members, {is_left})), '{{}}')"
+    all_members = F.map_values(F.col("body").cast("map<string, variant>"))
+    offered = F.size(F.filter(all_members, lambda value: ~F.is_variant_null(value)))
+    filled = sum(F.isnotnull(mapping.column).cast("int") for mapping in mappings)
+    loses_values = F.col("dead_letter") | (F.col("_offered") > filled)
     return (
-        parsed.selectExpr(
+        parsed.select(
             "message_id",
             "enqueued_at",
-            "body IS NULL AS dead_letter",
-            "payload AS _payload",
-            "CAST(body AS MAP<STRING, VARIANT>) AS _members",
+            F.isnull("body").alias("dead_letter"),
+            F.col("payload").alias("rescued_payload"),
+            offered.alias("_offered"),
+            *(mapping.pick().alias(mapping.column) for mapping in mappings),
         )
-        .withColumn("_members", F.expr("map_filter(_members, (k, v) -> NOT is_variant_null(v))"))
-        .select("*", *(mapping.value() for mapping in mappings))
-        .withColumn("unmapped", F.expr(f"if(dead_letter, _payload, {leftovers})"))
+        .withColumns({mapping.column: mapping.read() for mapping in mappings})
+        .withColumn("rescued_payload", F.when(loses_values, F.col("rescued_payload")))
+        .drop("_offered")
     )

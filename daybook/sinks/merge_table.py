@@ -8,29 +8,29 @@ from pyspark.sql.types import IntegerType, StructType
 
 from daybook.schema import declare
 from daybook.sinks.ledger import Ledger
-from daybook.sinks.partitioned import PartitionedTable
+from daybook.sinks.partitioned import PartitionedTable, in_lanes
 
-type Follower = Callable[[DataFrame, str], None]
 
-
-def by_id_block(column: str, ids_per_block: int = 1 << 24, buckets: int = 4096) -> Column:
-    """Buckets of neighbouring ids, so that a delivery of recent ids touches few of them.
+def by_id_block(column: str, block_bits: int = 24, buckets: int = 4096) -> Column:
+    """Buckets of 2**`block_bits` neighbouring ids, so that recent ids fall into few of them.
 
     Blocks wrap around after `buckets`, which bounds the number of folders for any spread of ids.
+    Choose the blocks wide enough that the table's ids do not wrap many times.
     """
-    return F.expr(f"int(pmod({column} DIV {ids_per_block}, {buckets}))")
+    return F.pmod(F.shiftright(column, block_bits), buckets).cast("int")
 
 
 def by_week(column: str) -> Column:
     """Buckets of seven days of a date or time."""
-    return F.expr(f"int(floor(unix_date(date({column})) / 7))")
+    return F.floor(F.unix_date(F.col(column).cast("date")) / 7).cast("int")
 
 
 class MergeTable:
-    """A bucketed table that is updated by rewriting only the buckets a delivery touches.
+    """A Parquet table that is updated by rewriting only the buckets a delivery touches.
 
     `combine` reduces the stored and delivered rows of those buckets to their new content; it must
-    not move rows between buckets.
+    not move rows between buckets. `follower` then gets that content and the delivery's name, to
+    update derived tables. The merge counts as done only after it returns, so it may be called again.
 
     The new content depends on the old, so it is first written in full to a staging folder and
     only then copied over the old. A merge that stops while staging has changed nothing; one that
@@ -45,45 +45,52 @@ class MergeTable:
         schema: StructType,
         bucket: Column,
         combine: Callable[[DataFrame], DataFrame],
+        follower: Callable[[DataFrame, str], None] | None = None,
     ) -> None:
         self._spark = spark
         self._schema = declare(schema, bucket=IntegerType())
         self._bucket = bucket
         self._combine = combine
-        self._table = PartitionedTable(spark, f"{path}/rows", self._schema, "bucket")
+        self._follower = follower
+        self._rows = PartitionedTable(spark, f"{path}/rows", self._schema, "bucket", layout=in_lanes)
         self._staging = f"{path}/staging"
         self._staged = Ledger(spark, f"{self._staging}/_complete")
         self._merged = Ledger(spark, f"{path}/merged")
 
     def read(self) -> DataFrame:
         """The current state; empty before the first merge."""
-        return self._table.read(self._table.partitions()).drop("bucket")
-
-    def load(self, rows: DataFrame) -> None:
-        """Replace the whole state with rows that are combined already."""
-        self._table.replace(rows.withColumn("bucket", self._bucket))
-
-    def merge(self, rows: DataFrame, delivery: str, follower: Follower | None = None) -> None:
-        """Fold in the rows, unless a delivery of that name has been merged.
+        return self._rows.read(self._rows.partitions()).drop("bucket")
 
-        `follower` gets the rewritten buckets and the delivery's name, to update derived tables.
-        The merge counts as done only after it returns, so it may be called again.
-        """
-        self._publish_staged(follower)
+    def merge(self, rows: DataFrame, delivery: str) -> None:
+        """Fold in the rows, unless a delivery of that name has been merged."""
+        self._publish_staged()
         if delivery in self._merged:
             return
-        touched = self._table.partitions_of(rows.withColumn("bucket", self._bucket))
-        combined = self._combine(self._table.read(touched).drop("bucket").unionByName(rows))
-        combined.withColumn("bucket", self._bucket).write.mode("overwrite").parquet(self._staging)
+        if any(self._merged):
+            self._stage(rows, delivery)
+            self._publish_staged()
+        else:
+            # There is nothing to lose yet, and a repeated first load replaces its own remains.
+            self._rows.replace(self._bucketed(self._combine(rows)))
+            self._finish(self._rows.read(), delivery)
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket)
+
+    def _stage(self, rows: DataFrame, delivery: str) -> None:
+        stored = self._rows.read(self._rows.partitions_of(self._bucketed(rows)))
+        combined = self._combine(stored.drop("bucket").unionByName(rows))
+        self._bucketed(combined).write.mode("overwrite").parquet(self._staging)
         self._staged.record(delivery)
-        self._publish_staged(follower)
 
-    def _publish_staged(self, follower: Follower | None) -> None:
-        delivery = next(iter(self._staged), None)
-        if delivery is None or delivery in self._merged:
-            return
-        staged = self._spark.read.schema(self._schema).parquet(self._staging)
-        self._table.overwrite(staged)
-        if follower:
-            follower(staged, delivery)
+    def _publish_staged(self) -> None:
+        for delivery in self._staged:
+            if delivery not in self._merged:
+                staged = self._spark.read.schema(self._schema).parquet(self._staging)
+                self._rows.overwrite(staged)
+                self._finish(staged, delivery)
+
+    def _finish(self, rewritten: DataFrame, delivery: str) -> None:
+        if self._follower:
+            self._follower(rewritten, delivery)
         self._merged.record(delivery)

@@ -1,19 +1,39 @@
 """A Parquet table whose partitions are replaced one by one, leaving all others untouched."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from daybook.functions.predicates import is_one_of
+from daybook.functions.columns import is_one_of
 from daybook.operators.joins import join_null_safe
 from daybook.storage import Folder, checkpoint
 
 type Partition = date | int | None
+# Decides which task writes which rows, given the rows and the name of their partition column.
+type Layout = Callable[[DataFrame, str], DataFrame]
 
 # Spark's name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LANES = 8
+
+
+def balanced(rows: DataFrame, column: str) -> DataFrame:
+    """Layout in which adaptive execution merges small partitions and splits large ones."""
+    return rows.hint("rebalance", column)
+
+
+def in_lanes(rows: DataFrame, column: str) -> DataFrame:
+    """Layout for writes that touch only a few partitions: each is shared by several tasks."""
+    lane = F.pmod(F.hash(*rows.columns), _LANES)
+    return rows.withColumn("_lane", lane).hint("rebalance", column, "_lane").drop("_lane")
+
+
+def one_file_each(rows: DataFrame, column: str) -> DataFrame:
+    """Layout for aggregates, where opening the files is the work that tasks should share."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -25,9 +45,7 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
 class PartitionedTable:
     """A folder of Parquet files partitioned by one date or integer column.
 
-    Before a write, adaptive execution merges small partitions and splits large ones, so a peak
-    day is written by many tasks. A table of aggregates sets `small_partitions` to get one file
-    per partition instead.
+    Only `upsert` needs the `key`, which must include the partition column.
     """
 
     def __init__(
@@ -37,13 +55,15 @@ class PartitionedTable:
         schema: StructType,
         partition_by: str,
         *,
-        small_partitions: bool = False,
+        key: Sequence[str] = (),
+        layout: Layout = balanced,
     ) -> None:
         self.path = path
         self._spark = spark
         self._schema = schema
         self._column = partition_by
-        self._small_partitions = small_partitions
+        self._key = key
+        self._layout = layout
         self._folder = Folder(spark, path)
 
     def create(self) -> None:
@@ -74,12 +94,8 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has."""
-        rows = rows.select(*self._schema.names)
-        if self._small_partitions:
-            rows = rows.repartition(self._spark.sparkContext.defaultParallelism, self._column)
-        else:
-            rows = rows.hint("rebalance", self._column)
         self.create()
+        rows = self._layout(rows.select(*self._schema.names), self._column)
         overwrite_partitions(rows, self.path, [self._column])
 
     def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
@@ -96,14 +112,14 @@ class PartitionedTable:
             if old_file and self._folder.has(old_file):
                 self._write_empty(value)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: Collection[Partition]) -> None:
+    def upsert(self, rows: DataFrame, replacing: Collection[Partition]) -> None:
         """Replace some partitions in full, and elsewhere only the keys that `rows` has.
 
-        The key must include the partition column. `rows` is read more than once.
+        `rows` is read more than once.
         """
         others = self.partitions_of(rows) - set(replacing)
         if self._stored(others):
-            kept = checkpoint(join_null_safe(self.read(others), rows, key, "left_anti"))
+            kept = checkpoint(join_null_safe(self.read(others), rows, self._key, "left_anti"))
             rows = rows.unionByName(kept)
         self.replace(rows, {*replacing, *others})
 
@@ -120,5 +136,5 @@ class PartitionedTable:
         return next((f"{folder}/{name}" for name in files), None)
 
     def _write_empty(self, value: Partition) -> None:
-        no_rows = self.read([]).drop(self._column)
+        no_rows = self._spark.read.schema(self._schema).parquet().drop(self._column)
         no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._name(value)}")

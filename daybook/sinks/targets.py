@@ -1,21 +1,21 @@
 """The two tables that the daily job maintains: the order detail and its summary."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StringType
 
+from daybook.databases.base import Database
+from daybook.dates import Dates
 from daybook.operators import constraints
 from daybook.operators.summary import summarize
 from daybook.schema import DETAIL_KEY, FEED, SUMMARY, SUMMARY_KEY, declare
-from daybook.sinks.partitioned import PartitionedTable
+from daybook.sinks.database import DatabaseSummaryTable
+from daybook.sinks.partitioned import PartitionedTable, one_file_each
 from daybook.storage import checkpoint
 
-type Dates = Collection[date | None]
-
 _REJECTED = declare(SUMMARY, violations=ArrayType(StringType()))
 
 
@@ -23,18 +23,23 @@ class DetailTable(PartitionedTable):
     """The latest state of each order on each business date, partitioned by that date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, FEED, "business_date")
+        super().__init__(spark, path, FEED, "business_date", key=DETAIL_KEY)
 
 
 class SummaryTable:
-    """The daily summary under its key and not-null rules, with a quarantine folder beside it."""
+    """The daily summary under its key and not-null rules.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self._rows = PartitionedTable(spark, path, SUMMARY, "business_date", small_partitions=True)
-        self._quarantine = PartitionedTable(
-            spark, f"{path.rstrip('/')}_rejected", _REJECTED, "business_date", small_partitions=True
+    It is stored in the folder `path`, or in the `database` if one is given. Either way, groups
+    that break a not-null rule go to a quarantine folder beside `path`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, database: Database | None = None) -> None:
+        by_date = partial(
+            PartitionedTable, partition_by="business_date", key=SUMMARY_KEY, layout=one_file_each
         )
+        self.path = path
+        self._rows = DatabaseSummaryTable(database) if database else by_date(spark, path, SUMMARY)
+        self._quarantine = by_date(spark, f"{path.rstrip('/')}_rejected", _REJECTED)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -52,25 +57,24 @@ class SummaryTable:
     def replace(self, groups: DataFrame, dates: Dates | None = None) -> None:
         """Replace the given dates, or the whole table. A date without new rows is cleared.
 
-        Groups with a null go to the quarantine. A repeated key raises `ConstraintError` before
-        anything is written.
+        A repeated key raises `ConstraintError` before anything is written.
         """
-        sound, unsound = self._check(groups)
+        sound, unsound = _checked(groups)
         self._quarantine.replace(unsound, dates)
         self._rows.replace(sound, dates)
 
     def upsert(self, groups: DataFrame, replacing: Dates) -> None:
         """Like `replace`, but on other dates each group also replaces the row with its key."""
-        sound, unsound = self._check(groups)
-        self._quarantine.upsert(unsound, SUMMARY_KEY, replacing)
-        self._rows.upsert(sound, SUMMARY_KEY, replacing)
+        sound, unsound = _checked(groups)
+        self._quarantine.upsert(unsound, replacing)
+        self._rows.upsert(sound, replacing)
+
 
-    @staticmethod
-    def _check(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-        groups = checkpoint(groups)
-        sound = constraints.accepted(groups)
-        constraints.enforce(sound)
-        return sound, constraints.rejected(groups)
+def _checked(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    groups = checkpoint(groups)
+    sound = constraints.accepted(groups)
+    constraints.enforce(sound)
+    return sound, constraints.rejected(groups)
 
 
 @dataclass(frozen=True)
@@ -81,9 +85,10 @@ class Targets:
     summary: SummaryTable | None = None
 
     @classmethod
-    def under(cls, spark: SparkSession, root: str) -> Self:
-        """Both tables, in their usual places under one folder."""
-        return cls(DetailTable(spark, f"{root}/detail"), SummaryTable(spark, f"{root}/summary"))
+    def under(cls, spark: SparkSession, root: str, database: Database | None = None) -> Self:
+        """Both tables in their usual places under one folder, or the summary in a `database`."""
+        summary = SummaryTable(spark, f"{root}/summary", database)
+        return cls(DetailTable(spark, f"{root}/detail"), summary)
 
     def create(self) -> None:
         """Create the tables that are absent."""
@@ -106,6 +111,6 @@ class Targets:
     def upsert(self, orders: DataFrame, replacing: Dates) -> None:
         """Replace some dates in full, and on other dates only the keys that `orders` yields."""
         if self.detail:
-            self.detail.upsert(orders, DETAIL_KEY, replacing)
+            self.detail.upsert(orders, replacing)
         if self.summary:
             self.summary.upsert(summarize(orders), replacing)

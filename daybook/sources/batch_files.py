@@ -1,54 +1,60 @@
-"""Decoding of the comma-separated batch files in which senders deliver events.
+"""Reading and decoding of the comma-separated batch files in which senders deliver events.
 
 The format has no quoting. Blank lines, '#' comments and header lines can occur anywhere.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.parsing import strict_date, strict_integer, strict_number, strict_timestamp
+from daybook.operators.joins import broadcast_if_small
+from daybook.schema import FEED
 
-
-def _verbatim(text: str) -> Column:
-    return F.expr(f"nullif({text}, '')")
-
-
-# The fields of a line, in their order.
+# A line holds the feed's columns in their declared order, except for the name of its own file.
+_FIELDS = [field for field in FEED if field.name != "source_file"]
 _READERS = {
-    "event_id": strict_integer,
-    "order_id": strict_integer,
-    "customer_id": strict_integer,
-    "status": _verbatim,
-    "amount": strict_number,
-    "business_date": strict_date,
-    "ingested_at": strict_timestamp,
+    "bigint": strict_integer,
+    "double": strict_number,
+    "date": strict_date,
+    "timestamp_ntz": strict_timestamp,
+    "string": lambda text: F.when(text != "", text),
 }
-_FIELD_TEXT = {name: f"get(fields, {index})" for index, name in enumerate(_READERS)}
-_HAS_ALL_FIELDS = f"size(fields) = {len(_READERS)}"
 
 
-def _data_lines(lines: DataFrame) -> DataFrame:
-    skipped = "trim(line_text) = '' OR startswith(line_text, '#') OR startswith(line_text, 'event_id,')"
-    return lines.where(f"NOT ({skipped})").selectExpr("*", "split(line_text, ',', -1) AS fields")
-
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name`, `line_no` and `line_text` of every line of the text files in a folder.
 
-def _typed_fields() -> dict[str, Column]:
-    return {name: read(_FIELD_TEXT[name]) for name, read in _READERS.items()}
+    A large file is read in splits. Each numbers its own lines and adds the lengths of the splits
+    before it, so no file has to pass through a single task.
+    """
+    lines = spark.read.text(folder).select(
+        "_metadata.file_name",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    offsets = (
+        lines.groupBy("file_name", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .select("file_name", "split", (lines_so_far - F.col("last_serial")).alias("offset"))
+    )
+    numbered = lines.join(broadcast_if_small(offsets), ["file_name", "split"])
+    return numbered.selectExpr("file_name", "serial + offset AS line_no", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """A typed feed row, with its `line_no`, per complete line. Unreadable fields become null."""
     return (
         _data_lines(lines.distinct())
-        .where(_HAS_ALL_FIELDS)
-        .withColumns(_typed_fields())
-        .selectExpr(*_READERS, "file_name AS source_file", "line_no")
+        .where("complete")
+        .select(*_typed_fields(), F.col("file_name").alias("source_file"), "line_no")
     )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, because they have too few or too many fields."""
-    return _data_lines(lines).where(f"NOT {_HAS_ALL_FIELDS}").drop("fields").distinct()
+    return _data_lines(lines).where("NOT complete").select(*lines.columns).distinct()
 
 
 def line_errors(lines: DataFrame) -> DataFrame:
@@ -56,16 +62,38 @@ def line_errors(lines: DataFrame) -> DataFrame:
 
     Lines collected twice are removed last, when only the few errors are left to shuffle.
     """
-    field_problems = ", ".join(
-        f"struct('{name}' AS problem, if({name} IS NULL, trim({text}), '') AS bad_text)"
-        for name, text in _FIELD_TEXT.items()
+
+    def problem(name: str, bad_text: Column) -> Column:
+        return F.struct(F.lit(name).alias("problem"), bad_text.alias("bad_text"))
+
+    field_problems = (
+        problem(field.name, F.when(F.isnull(field.name), F.trim(F.get("fields", index))))
+        for index, field in enumerate(_FIELDS)
     )
-    line_problem = "struct('field_count' AS problem, line_text AS bad_text)"
-    problems = f"if({_HAS_ALL_FIELDS}, array({field_problems}), array({line_problem}))"
+    line_problem = problem("field_count", F.col("line_text"))
+    problems = F.when(F.col("complete"), F.array(*field_problems)).otherwise(F.array(line_problem))
     return (
         _data_lines(lines)
-        .withColumns(_typed_fields())
-        .selectExpr("file_name", "line_no", f"inline({problems})")
+        .select("*", *_typed_fields())
+        .select("file_name", "line_no", F.inline(problems))
         .where("bad_text != ''")
         .distinct()
     )
+
+
+def _data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that should hold an event, their `fields`, and whether those are `complete`."""
+    text = F.col("line_text")
+    skipped = (F.trim(text) == "") | text.startswith("#") | text.startswith("event_id,")
+    return (
+        lines.where(~skipped)
+        .withColumn("fields", F.split(text, ","))
+        .withColumn("complete", F.size("fields") == len(_FIELDS))
+    )
+
+
+def _typed_fields() -> list[Column]:
+    return [
+        _READERS[field.dataType.simpleString()](F.get("fields", index)).alias(field.name)
+        for index, field in enumerate(_FIELDS)
+    ]

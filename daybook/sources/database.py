@@ -1,119 +1,21 @@
-"""Access to a relational database over JDBC, and the extract of a window from a table in it."""
+"""The extract of a run's window from a feed table in a relational database."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
-from typing import Self
-from urllib.parse import urlparse
-
-from py4j.java_gateway import is_instance_of
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from daybook.databases.base import Database
 from daybook.dates import DateRange
 from daybook.operators.extract import extract_window
 from daybook.operators.normalize import TEXT_READERS, typed
-from daybook.schema import FEED_COLUMNS, RAW_FEED, require_columns
-
-type Execute = Callable[..., int]
-
-
-@dataclass(frozen=True)
-class Database:
-    """A database whose rows the executors read and write over `connections` at a time."""
-
-    spark: SparkSession
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-
-    @classmethod
-    def embedded(cls, spark: SparkSession, folder: str) -> Self:
-        """An Apache Derby database in `folder`, which needs no server and ships with Spark.
-
-        Only one process can open it, so it suits local sessions alone. On a cluster pass the URL
-        of a database that every executor can reach.
-        """
-        location = urlparse(folder)
-        if location.scheme not in ("", "file") or not spark.sparkContext._jsc.isLocal():
-            raise ValueError("an embedded database needs a local session and a local folder")
-        system = spark._jvm.java.lang.System
-        system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(spark, f"jdbc:derby:{location.path};create=true")
-
-    @contextmanager
-    def transaction(self) -> Iterator[Execute]:
-        """Give a function `execute(sql, *parameters)` whose statements all commit, or none."""
-        with self._connect() as connection:
-
-            def execute(sql: str, *parameters: object) -> int:
-                with closing(connection.prepareStatement(sql)) as statement:
-                    for position, value in enumerate(parameters, start=1):
-                        statement.setObject(position, value)
-                    return statement.executeUpdate()
-
-            connection.setAutoCommit(False)
-            try:
-                yield execute
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-    def has_table(self, table: str) -> bool:
-        """Whether the connection's default schema has the table."""
-        with self._connect() as connection:
-            catalog = connection.getMetaData()
-            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-            with closing(catalog.getTables(None, connection.getSchema(), name, None)) as tables:
-                return tables.next()
-
-    def read(self, table: str, **slicing: object) -> DataFrame:
-        """A table or subquery, with lower-case column names. `slicing` goes to Spark's reader."""
-        rows = self.spark.read.jdbc(self.url, table, properties=dict(self.properties), **slicing)
-        return rows.toDF(*(column.lower() for column in rows.columns))
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Insert rows from the executors, creating the table if it is absent."""
-        writer = rows.write.options(batchsize=10_000, numPartitions=self.connections)
-        writer.jdbc(self.url, table, mode="append", properties=dict(self.properties))
-
-    def is_constraint_violation(self, error: Py4JJavaError) -> bool:
-        """Whether a statement failed with SQL state class 23, a broken key or not-null rule."""
-        cause, gateway = error.java_exception, self.spark.sparkContext._gateway
-        from_database = is_instance_of(gateway, cause, "java.sql.SQLException")
-        return from_database and (cause.getSQLState() or "").startswith("23")
+from daybook.schema import RAW_FEED
 
-    def _connect(self) -> closing:
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        return closing(java.sql.DriverManager.getConnection(self.url, properties))
+FEED_TABLE = "orders_raw"
 
 
-def read_window(database: Database, table: str, window: DateRange, slice_by: str) -> DataFrame:
-    """The typed rows of a window, from a feed table whose dates and times are text.
+def read_window(database: Database, window: DateRange, table: str = FEED_TABLE) -> DataFrame:
+    """The typed rows of a window, from a table whose dates and times are text.
 
-    The table is read in parallel ranges of the integer column `slice_by`, spelt as the database
-    stores it. It should be indexed and evenly spread; rows where it is null are read too. The
-    database sends only rows whose text can name a day of the window, and Spark applies the exact
-    rule to those.
+    Databases differ in what text they take for a date. So the database only sends the rows that
+    may belong to the window, and Spark applies the exact rule to those.
     """
-    bounds = f'(SELECT MIN("{slice_by}") AS low, MAX("{slice_by}") AS high FROM {table}) bounds'
-    low, high = database.read(bounds).first()
-    feed = database.read(
-        table,
-        column=slice_by,
-        lowerBound=low or 0,
-        upperBound=high or 0,
-        numPartitions=database.connections,
-    ).select(*FEED_COLUMNS)
-    require_columns(feed.schema, RAW_FEED, source=table)
-    # Prefix matches work on large-text columns and under any collation; comparisons do not.
-    plausible = " OR ".join(
-        f"startswith({column}, '{prefix}')"
-        for column in TEXT_READERS
-        for prefix in (*window.days(), " ")
-    )
-    return extract_window(typed(feed.where(plausible)), window)
+    candidates = database.read_days(table, RAW_FEED, list(TEXT_READERS), window)
+    return extract_window(typed(candidates), window)

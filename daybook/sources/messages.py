@@ -12,9 +12,12 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from daybook.functions.columns import ColumnOrName, as_column
 from daybook.functions.parsing import strict_date, strict_integer, strict_number, strict_timestamp
 from daybook.schema import FEED
 
+_JSON_WHITESPACE = " \t\r\n"
+
 
 def with_body(messages: DataFrame) -> DataFrame:
     """Add the variant `body`, null unless the payload is one JSON object with distinct names.
@@ -23,14 +26,17 @@ def with_body(messages: DataFrame) -> DataFrame:
     element of an array whose second is the payload's hash: only if the hash is found in that
     place was the payload exactly one value.
     """
-    sealed = "try_parse_json(concat('[', payload, ',', xxhash64(payload), ']'))"
-    is_one_object = (
-        r"startswith(trim(LEADING ' \t\r\n' FROM payload), '{')"
-        " AND try_variant_get(_sealed, '$[1]', 'bigint') = xxhash64(payload)"
-    )
-    return messages.selectExpr("*", f"{sealed} AS _sealed").selectExpr(
-        *messages.columns, f"if({is_one_object}, variant_get(_sealed, '$[0]'), NULL) AS body"
-    )
+    seal = F.xxhash64("payload")
+    sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
+    is_object = F.ltrim("payload", F.lit(_JSON_WHITESPACE)).startswith("{")
+    is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
+    body = F.when(is_object & is_alone, F.variant_get("_sealed", "$[0]", "variant"))
+    return messages.withColumn("_sealed", sealed).withColumn("body", body).drop("_sealed")
+
+
+def member(body: ColumnOrName, name: str) -> Column:
+    """The top-level member of that exact name, as a variant; null if it is absent."""
+    return F.variant_get(body, f"$.{name}", "variant")
 
 
 def members(parsed: DataFrame) -> DataFrame:
@@ -39,42 +45,37 @@ def members(parsed: DataFrame) -> DataFrame:
     return parsed.lateralJoin(entries).selectExpr("enqueued_at", "key AS field_name", "value")
 
 
-def json_type(value: str) -> Column:
+def json_type(value: ColumnOrName) -> Column:
     """JSON's name for the type of a variant."""
-    return F.expr(
-        f"""CASE left(schema_of_variant({value}), 4)
-            WHEN 'VOID' THEN 'null' WHEN 'BOOL' THEN 'boolean' WHEN 'STRI' THEN 'string'
-            WHEN 'ARRA' THEN 'array' WHEN 'OBJE' THEN 'object' ELSE 'number' END"""
-    )
+    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
+    is_json_name = kind.isin("boolean", "string", "array", "object")
+    return F.when(is_json_name, kind).when(kind == "void", "null").otherwise("number")
 
 
-def read_value(value: str, wanted: DataType) -> Column:
-    """A variant as a value of the wanted type, or null. Numbers may be quoted."""
-    kind, text = f"schema_of_variant({value})", f"try_cast({value} AS STRING)"
-    is_string, is_bare = f"{kind} = 'STRING'", f"NOT contains({text}, ' ')"
+def read_value(value: ColumnOrName, wanted: DataType) -> Column:
+    """A variant as a value of the wanted type, or null. Numbers may be quoted, but not padded."""
+    kind, text = F.schema_of_variant(value), as_column(value).try_cast("string")
     match wanted:
         case LongType():
-            fits, typed = f"{kind} IN ('BIGINT', 'STRING') AND {is_bare}", strict_integer(text)
+            return F.when(kind.isin("BIGINT", "STRING") & ~text.contains(" "), strict_integer(text))
         case DoubleType():
-            fits, typed = is_bare, strict_number(text, exponent=True)
+            return F.when(~text.contains(" "), strict_number(text, exponent=True))
         case BooleanType():
-            fits, typed = f"{kind} = 'BOOLEAN'", F.expr(f"try_cast({value} AS BOOLEAN)")
+            return F.when(kind == "BOOLEAN", text == "true")
         case DateType():
-            fits, typed = is_string, strict_date(text)
+            return strict_date(text)
         case TimestampNTZType():
-            fits, typed = is_string, strict_timestamp(text)
+            return strict_timestamp(text)
         case StringType():
-            fits, typed = is_string, F.expr(text)
-        case _:
-            raise TypeError(f"JSON values cannot be read as {wanted.simpleString()}")
-    return F.when(F.expr(fits), typed)
+            return F.when(kind == "STRING", text)
+    raise TypeError(f"JSON values cannot be read as {wanted.simpleString()}")
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add `dead_letter` and the feed's typed columns. One bad member does not affect the others."""
-    values = [f"variant_get(body, '$.{name}') AS {name}" for name in FEED.names]
+    values = (member("body", name).alias(name) for name in FEED.names)
     return (
         with_body(messages)
-        .selectExpr(*messages.columns, "body IS NULL AS dead_letter", *values)
+        .select(*messages.columns, F.isnull("body").alias("dead_letter"), *values)
         .withColumns({field.name: read_value(field.name, field.dataType) for field in FEED})
     )

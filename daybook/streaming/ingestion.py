@@ -7,13 +7,13 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 from daybook.dates import DEFAULT_LOOKBACK_DAYS
 from daybook.functions import money
 from daybook.functions.arrival import lag_days
-from daybook.functions.predicates import is_one_of
+from daybook.functions.columns import is_one_of
 from daybook.operators.consolidate import keep_greatest
 from daybook.operators.normalize import typed
 from daybook.schema import FEED, declare
 from daybook.sinks.append_only import AppendOnlyTable
 from daybook.sinks.merge_table import MergeTable, by_week
-from daybook.sinks.partitioned import PartitionedTable
+from daybook.sinks.partitioned import PartitionedTable, one_file_each
 from daybook.storage import checkpoint
 from daybook.streaming.job import StreamJob
 
@@ -79,7 +79,7 @@ class LateDates(StreamJob):
         self._lookback_days = lookback_days
         self.late_rows = AppendOnlyTable(spark, f"{root}/late_rows", _LATE_ROWS, ["business_week"])
         self._dates = PartitionedTable(
-            spark, f"{root}/dates", _LATE_DATES, "business_week", small_partitions=True
+            spark, f"{root}/dates", _LATE_DATES, "business_week", layout=one_file_each
         )
         self.late_rows.create()
         self._dates.create()
@@ -100,9 +100,9 @@ class LateDates(StreamJob):
             late_rows.where(is_one_of("business_week", weeks))
             .groupBy("business_week", "business_date")
             .agg(
-                F.expr("count(*) AS late_rows"),
-                F.expr("count(DISTINCT event_id) AS late_events"),
-                F.expr("min(ingested_at) AS first_arrival"),
-                F.expr("max(ingested_at) AS last_arrival"),
+                F.count("*").alias("late_rows"),
+                F.count_distinct("event_id").alias("late_events"),
+                F.min("ingested_at").alias("first_arrival"),
+                F.max("ingested_at").alias("last_arrival"),
             )
         )

@@ -35,11 +35,12 @@ class MessageLanding(StreamJob):
         return events.unionByName(dead_letters, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, name: str) -> None:
-        first, last = batch.selectExpr("date(min(enqueued_at))", "date(max(enqueued_at))").first()
+        enqueued_on = F.col("enqueued_at").cast("date")
+        first, last = batch.select(F.min(enqueued_on), F.max(enqueued_on)).first()
         if first is None:
             return
         # A redelivery keeps its enqueue time, so Parquet statistics skip all other history.
-        same_days = DateRange(first, last).covers("date(enqueued_at)")
+        same_days = DateRange(first, last).covers(enqueued_on)
         earlier = self._landed().where(same_days).where(F.col("delivery") != name)
         unseen = batch.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
         decoded = checkpoint(decode(unseen))

@@ -26,24 +26,21 @@ class PaymentTimeouts(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, timeout_hours: int = 24) -> None:
         super().__init__(spark, root)
-        self._deadline = f"pending_at + INTERVAL '{timeout_hours}' HOUR"
+        self._timeout_hours = timeout_hours
         self._matches = MergeTable(
             spark, f"{root}/matches", _MATCHES, by_id_block("order_id"), _match_payments
         )
 
     def result(self) -> DataFrame:
         matches = self._matches.read()
-        return (
-            matches.where("pending_at IS NOT NULL")
-            .withColumn("stream_time", matches.select(F.max("last_seen")).scalar())
-            .selectExpr(
-                "order_id",
-                "pending_at",
-                f"if(paid_at <= {self._deadline}, paid_at, NULL) AS paid_at",
-                f"""CASE WHEN paid_at <= {self._deadline} THEN 'paid'
-                    WHEN stream_time > {self._deadline} THEN 'timed_out'
-                    ELSE 'open' END AS outcome""",
-            )
+        deadline = F.col("pending_at") + F.make_dt_interval(hours=F.lit(self._timeout_hours))
+        in_time = F.col("paid_at") <= deadline
+        overdue = matches.select(F.max("last_seen")).scalar() > deadline
+        return matches.where("pending_at IS NOT NULL").select(
+            "order_id",
+            "pending_at",
+            F.when(in_time, F.col("paid_at")).alias("paid_at"),
+            F.when(in_time, "paid").when(overdue, "timed_out").otherwise("open").alias("outcome"),
         )
 
     def _transform(self, stream: DataFrame) -> DataFrame:
@@ -72,9 +69,9 @@ def _match_payments(rows: DataFrame) -> DataFrame:
     return (
         started.groupBy("order_id", unmatched_payment)
         .agg(
-            F.expr("min(pending_at) AS pending_at"),
-            F.expr("min(paid_at) AS paid_at"),
-            F.expr("max(last_seen) AS last_seen"),
+            F.min("pending_at").alias("pending_at"),
+            F.min("paid_at").alias("paid_at"),
+            F.max("last_seen").alias("last_seen"),
         )
         .drop("unmatched")
     )

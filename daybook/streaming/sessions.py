@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampNTZType
 
-from daybook.functions.arrival import slot_start
+from daybook.functions.arrival import seconds_between, slot_start
 from daybook.operators.normalize import typed
 from daybook.schema import declare
 from daybook.sinks.merge_table import MergeTable, by_week
@@ -41,9 +41,8 @@ class DeliverySessions(StreamJob):
         return (
             typed(stream)
             .where("source_file IS NOT NULL AND ingested_at IS NOT NULL")
-            .selectExpr(
-                "source_file", "ingested_at AS first_at", "ingested_at AS last_at", "1L AS row_count"
-            )
+            .select("source_file", "ingested_at", "ingested_at", F.lit(1).cast("long"))
+            .toDF(*_SESSIONS.names)
         )
 
     def _apply(self, batch: DataFrame, name: str) -> None:
@@ -59,7 +58,7 @@ class DeliverySessions(StreamJob):
     def _join_close(self, spans: DataFrame, key: Sequence[str]) -> DataFrame:
         in_time = Window.partitionBy(*key).orderBy("first_at")
         reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        is_new = F.expr(f"first_at - reached > INTERVAL '{self._gap_minutes}' MINUTE")
+        is_new = seconds_between("reached", "first_at") > self._gap_minutes * 60
         numbered = spans.withColumn("reached", reached).withColumn(
             "session", F.count_if(is_new).over(in_time)
         )
@@ -68,7 +67,7 @@ class DeliverySessions(StreamJob):
 
 def _cover(spans: DataFrame, key: Sequence[str]) -> DataFrame:
     return spans.groupBy(*key).agg(
-        F.expr("min(first_at) AS first_at"),
-        F.expr("max(last_at) AS last_at"),
-        F.expr("sum(row_count) AS row_count"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("row_count").alias("row_count"),
     )
