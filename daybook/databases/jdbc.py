@@ -77,7 +77,8 @@ class JdbcDatabase(Database):
         self, table: str, schema: StructType, text_columns: Sequence[str], days: DateRange
     ) -> DataFrame:
         key = f'"{self.slice_by}"'
-        low, high = self._load(f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) t").first()
+        bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds"
+        low, high = self._load(bounds).first()
         sliced = self._load(
             table,
             column=self.slice_by,
@@ -87,7 +88,7 @@ class JdbcDatabase(Database):
         )
         # Prefix matches work on large-text columns and under any collation; comparisons do not.
         prefixes = [*map(str, days.days()), " "]
-        matches = (F.col(column).startswith(prefix) for column in text_columns for prefix in prefixes)
+        matches = (F.col(text).startswith(prefix) for text in text_columns for prefix in prefixes)
         return _declared(sliced, schema, table).where(reduce(operator.or_, matches))
 
     def _load(self, table: str, **slicing: object) -> DataFrame:

@@ -39,8 +39,9 @@ class SqliteDatabase(Database):
             raise ValueError(f"SQLite needs a mounted file system, which {path} is not on")
         uri = Path(location.path).absolute().as_uri()
         self._spark = spark
-        self._reader = partial(sqlite3.connect, f"{uri}?mode=ro", uri=True, timeout=_LOCK_WAIT_SECONDS)
-        self._writer = partial(sqlite3.connect, uri, uri=True, timeout=_LOCK_WAIT_SECONDS)
+        connect = partial(sqlite3.connect, uri=True, timeout=_LOCK_WAIT_SECONDS)
+        self._reader = partial(connect, f"{uri}?mode=ro")
+        self._writer = partial(connect, uri)
 
     @contextmanager
     def transaction(self) -> Iterator[Execute]:
@@ -114,9 +115,10 @@ class SqliteDatabase(Database):
             FROM {table} WHERE rowid >= :start AND rowid < :start + {width} AND ({condition})"""
 
         def read_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            starts = [low + number.as_py() * width for batch in batches for number in batch["id"]]
             with closing(connect()) as connection:
-                for number in (number for batch in batches for number in batch["id"].to_pylist()):
-                    cursor = connection.execute(query, {**parameters, "start": low + number * width})
+                for start in starts:
+                    cursor = connection.execute(query, {**parameters, "start": start})
                     while fetched := cursor.fetchmany(_ROWS_PER_FETCH):
                         yield pa.record_batch(list(zip(*fetched)), schema=arrow_schema)
 

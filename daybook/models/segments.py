@@ -23,9 +23,9 @@ def customer_segments(detail: DataFrame, segments: int = 4) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("*").alias("paid_rows"), F.avg("amount").alias("avg_amount"))
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     point, spread = _standardised(customers)
+    if spread == 0:
+        return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", point)
     model = _cluster(points, segments, good_cost=_GOOD_RESIDUE * spread)
     centres = [tuple(centre) for centre in model.clusterCenters()]
@@ -39,7 +39,7 @@ def _standardised(customers: DataFrame) -> tuple[Column, int]:
     axes = [F.ln("paid_rows"), F.ln("avg_amount")]
     moments = (F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes)
     count, *scales = customers.agg(F.count("*"), *moments).first()
-    varies = [deviation > 1e-12 for _, deviation in scales]
+    varies = [count > 0 and deviation > 1e-12 for _, deviation in scales]
     coordinates = (
         (axis - mean) / deviation if varying else F.lit(0.0)
         for axis, (mean, deviation), varying in zip(axes, scales, varies, strict=True)

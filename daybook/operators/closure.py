@@ -8,47 +8,44 @@ before they shuffle it, which leaves years of untouched history behind.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.dates import DateRange, Dates, business_dates
-from daybook.functions.columns import is_one_of, is_true
+from daybook.functions.arrival import ingestion_date
+from daybook.functions.columns import date_literal, is_one_of, is_true
 from daybook.operators.consolidate import latest_events, order_states
-from daybook.operators.extract import booked_on, in_window, ingested_before
+from daybook.operators.extract import booked_on, in_window
 from daybook.operators.joins import prefilter
 from daybook.operators.normalize import typed
 from daybook.operators.skew import Groups
 
 
-def affected_dates(feed: DataFrame, window: DateRange) -> set[date | None]:
+def affected_dates(
+    feed: DataFrame, window: DateRange, *, follow_anonymous: bool = False
+) -> set[date | None]:
     """Business dates of the window's rows and of all rows that share an event id with them.
 
-    None stands for rows without a readable date. The result is empty if the window is. Its size,
-    like that of each event's set of dates, is bounded by the calendar.
+    None stands for rows without a readable date. The result is empty if the window is.
+
+    Rows without an event id count as versions of a single event, so one in the window withdraws
+    the newest earlier one although no id connects them. `follow_anonymous` adds that row's date.
     """
     admitted = in_window(feed, window)
     related = prefilter(feed, feed.where(admitted), "event_id").withColumn("in_window", admitted)
-    return business_dates(
+    earlier_arrival = F.when(ingestion_date() < date_literal(window.first), F.col("ingested_at"))
+    # With one row per event and date, the calendar bounds even an endlessly re-sent event.
+    bookings = (
         typed(related)
-        .where("event_id IS NOT NULL OR in_window")
-        .groupBy("event_id")
-        .agg(
-            F.bool_or("in_window").alias("touched"),
-            F.collect_set(F.struct("business_date")).alias("dates"),
-        )
-        .where("touched")
-        .select(F.inline("dates"))
+        .groupBy("event_id", "business_date")
+        .agg(F.bool_or("in_window").alias("in_window"), F.max(earlier_arrival).alias("sent_before"))
     )
-
-
-def displaced_anonymous_dates(feed: DataFrame, window: DateRange) -> set[date | None]:
-    """The date of the row that stood for all rows without an event id before the window began.
-
-    Those rows count as versions of a single event, so a newer one withdraws that row from its
-    date although no id connects them.
-    """
-    anonymous = feed.where("event_id IS NULL")
-    return business_dates(latest_events(ingested_before(anonymous, window.first)))
+    event = Window.partitionBy("event_id")
+    is_connected = F.isnotnull("event_id") | F.col("in_window")
+    if follow_anonymous:
+        is_connected |= F.equal_null("sent_before", F.max("sent_before").over(event))
+    is_affected = F.bool_or("in_window").over(event) & is_connected
+    return business_dates(bookings.withColumn("affected", is_affected).where("affected"))
 
 
 def detail_of_dates(feed: DataFrame, dates: Dates) -> DataFrame:

@@ -4,7 +4,9 @@ A row belongs to a window if it was booked in it or arrived in it. The second co
 catches late events, whose business date the runs have already passed.
 """
 
+import operator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from daybook.operators.normalize import is_text, typed, typed_value
 
 def in_window(feed: DataFrame, window: DateRange) -> Column:
     """Condition on `feed`: the row was booked in the window or arrived in it."""
-    return _falls_in(feed, "business_date", window) | _falls_in(feed, "ingested_at", window)
+    return _falls_in(feed, window, "business_date", "ingested_at")
 
 
 def extract_window(feed: DataFrame, window: DateRange) -> DataFrame:
@@ -27,22 +29,28 @@ def extract_window(feed: DataFrame, window: DateRange) -> DataFrame:
 
 def booked_in(feed: DataFrame, window: DateRange) -> DataFrame:
     """The typed rows whose business date lies in the window."""
-    return typed(feed.where(_falls_in(feed, "business_date", window)))
+    return typed(feed.where(_falls_in(feed, window, "business_date")))
 
 
 def booked_on(feed: DataFrame, dates: Dates) -> DataFrame:
     """The typed rows whose business date is one of the given ones."""
-    return typed(feed).where(is_one_of("business_date", dates))
+    if not is_text(feed, "business_date"):
+        return typed(feed.where(is_one_of("business_date", dates)))
+    # A date has only one spelling, so its rows can be found without parsing all the others.
+    is_wanted = F.trim("business_date").isin([str(day) for day in dates if day])
+    if None in dates:
+        is_wanted |= typed_value(feed, "business_date").isNull()
+    return typed(feed.where(is_wanted))
 
 
 def ingested_in(feed: DataFrame, window: DateRange) -> DataFrame:
     """The typed rows that arrived on a day of the window."""
-    return typed(feed.where(_falls_in(feed, "ingested_at", window)))
+    return typed(feed.where(_falls_in(feed, window, "ingested_at")))
 
 
 def ingested_before(feed: DataFrame, day: date) -> DataFrame:
     """The feed as it stood when `day` began, in the form it was given."""
-    return feed.where(_falls_in(feed, "ingested_at", DateRange(date.min, day - ONE_DAY)))
+    return feed.where(_falls_in(feed, DateRange(date.min, day - ONE_DAY), "ingested_at"))
 
 
 def explain_extract(feed: DataFrame, window: DateRange) -> DataFrame:
@@ -81,12 +89,22 @@ def extract_runs(feed: DataFrame, run_dates: DateRange, lookback_days: int) -> D
     )
 
 
-def _falls_in(feed: DataFrame, column: str, days: DateRange) -> Column:
-    """The column's date lies in the range, in a form that the source can skip data by."""
-    exact = days.covers(typed_value(feed, column).cast("date"))
+def _falls_in(feed: DataFrame, days: DateRange, *columns: str) -> Column:
+    """The date of one of the columns lies in the range, in a form that reaches the source.
+
+    Spark passes a disjunction to the source only if the source can evaluate all of it. So what the
+    source can tell is stated as a condition of its own, before the exact one.
+    """
+    rough, exact = zip(*(_tests(feed, days, column) for column in columns), strict=True)
+    return reduce(operator.or_, rough) & reduce(operator.or_, exact)
+
+
+def _tests(feed: DataFrame, days: DateRange, column: str) -> tuple[Column, Column]:
+    value = typed_value(feed, column)
     if not is_text(feed, column):
-        return exact
-    # No source can evaluate the parser. But unpadded ISO text sorts like the time it names, and
-    # '!' sorts directly after the space that may follow the date.
-    text = F.col(column)
-    return (text.between(f"{days.first}", f"{days.last}!") | text.startswith(" ")) & exact
+        return F.lit(True), days.covers(value.cast("date"))
+    # ISO text sorts like the time it names, and '!' sorts directly after the space that may follow
+    # the date. So only the rows in the range have to be parsed.
+    text, bounds = F.col(column), (f"{days.first}", f"{days.last}!")
+    rough = text.between(*bounds) | text.startswith(" ")
+    return rough, F.ltrim(text).between(*bounds) & value.isNotNull()

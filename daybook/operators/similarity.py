@@ -32,7 +32,9 @@ def similar_sets(members: DataFrame, min_overlap: Fraction, min_shared: int = 1)
     different = _intersections(items, min_overlap).where(
         (shared >= min_shared) & _at_least(shared, F.col("sizes") - shared, min_overlap)
     )
-    identical = contents.selectExpr("content AS content_a", "content AS content_b", "size AS shared")
+    identical = contents.selectExpr(
+        "content AS content_a", "content AS content_b", "size AS shared"
+    )
     return _name_pairs(different.drop("sizes").unionByName(identical), sets)
 
 

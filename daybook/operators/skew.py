@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import join_null_safe
+from daybook.operators.joins import MAX_BROADCAST_ROWS, join_null_safe
 from daybook.storage import checkpoint
 
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
@@ -167,6 +167,14 @@ class Groups:
         return slices.select(*self._key, "_slice", seam.alias("_seam"))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join to a narrow lookup that is usually small: by broadcast if it is, else with salting."""
+    lookup = checkpoint(lookup)
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(lookup), key)
+    return Groups(rows, key).join(rows, lookup)
+
+
 def _slice_rows(spark: SparkSession, population_rows: int) -> int:
     """The number of rows that a slice should hold."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

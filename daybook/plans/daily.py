@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange, Dates
-from daybook.operators.closure import affected_dates, detail_of_dates, displaced_anonymous_dates
+from daybook.operators.closure import affected_dates, detail_of_dates
 from daybook.operators.consolidate import latest_orders
 from daybook.operators.extract import extract_window
 from daybook.sinks.targets import Targets
@@ -64,12 +64,10 @@ def run_with_repair(
     Returns the recomputed dates: none if the window is empty.
     """
     window = DateRange.lookback(run_date, lookback_days)
-    dates = affected_dates(feed, window)
+    dates = affected_dates(feed, window, follow_anonymous=follow_anonymous)
     if not dates:
         log.warning("no rows from %s; targets left as they are", window)
         return dates
     dates.update(window.days())
-    if follow_anonymous:
-        dates.update(displaced_anonymous_dates(feed, window))
     recompute(feed, targets, dates)
     return dates

@@ -21,7 +21,7 @@ INGESTION_LAG_HISTOGRAM_SQL = f"""{sql.WITH_FEED},
 
 
 def lookback_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For lookbacks of up to two weeks: the rows that come too late, and the rows that runs read."""
+    """For lookbacks of up to two weeks: the rows that come too late, and those that runs read."""
     return lateness.lookback_tradeoff(dataset.feed(spark, data_dir), PERIOD)
 
 

@@ -29,7 +29,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STATUS_TRANSITIONS_SQL = f"""{sql.WITH_FEED},
-    moves AS (SELECT order_id, lag(status) OVER {sql.ALONG_ORDER} AS from_status, status AS to_status,
+    moves AS (SELECT order_id, status AS to_status,
+            lag(status) OVER {sql.ALONG_ORDER} AS from_status,
             date_diff('second', lag(ingested_at) OVER {sql.ALONG_ORDER}, ingested_at) AS took
         FROM timeline QUALIFY took IS NOT NULL)
     SELECT from_status, to_status, count(*) AS transitions,

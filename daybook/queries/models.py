@@ -20,7 +20,8 @@ LATE_ORDERS_NOWCAST_SQL = f"""{sql.WITH_FEED},
     known AS (SELECT business_date AS booked, min(ingested_at)::DATE - business_date AS delay
         FROM feed WHERE order_id IS NOT NULL AND ingested_at::DATE <= DATE '{PERIOD.last}'
         GROUP BY order_id, business_date),
-    settled AS (FROM known WHERE booked BETWEEN DATE '{PERIOD.first}' AND DATE '{PERIOD.last}' - 14),
+    settled AS (FROM known
+        WHERE booked BETWEEN DATE '{PERIOD.first}' AND DATE '{PERIOD.last}' - 14),
     ages AS (SELECT DATE '{PERIOD.last}' - range::INTEGER AS business_date,
         range::INTEGER AS age_days FROM range(14)),
     rated AS (SELECT *, (SELECT count(*) FROM known WHERE booked = business_date) AS seen_orders,

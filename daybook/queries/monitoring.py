@@ -16,8 +16,8 @@ def run_funnel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RUN_FUNNEL_METRICS_SQL = f"""{sql.WITH_FEED},
-    taken AS (SELECT attempt_id AS run, run_date - business_date > coalesce(lookback_days, 2) AS late,
-            feed.*
+    taken AS (SELECT attempt_id AS run, feed.*,
+            run_date - business_date > coalesce(lookback_days, 2) AS late
         FROM scheduler_runs JOIN feed ON {_RUN_TAKES_ROW}
         WHERE ingested_at IS NULL OR ingested_at <= started_at)
     SELECT attempt_id, run_date,
@@ -53,7 +53,8 @@ def ingestion_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 INGESTION_OUTAGES_SQL = f"""{sql.WITH_FEED},
     arrivals AS (SELECT DISTINCT split_part(source_file, '-', 1) AS channel, ingested_at FROM feed
         WHERE ingested_at IS NOT NULL AND source_file != '')
-    SELECT channel, lag(ingested_at) OVER (PARTITION BY channel ORDER BY ingested_at) AS silent_from,
+    SELECT channel,
+        lag(ingested_at) OVER (PARTITION BY channel ORDER BY ingested_at) AS silent_from,
         ingested_at AS silent_until, date_diff('second', silent_from, ingested_at) AS silent_seconds
     FROM arrivals QUALIFY silent_seconds > 7200"""
 

@@ -97,7 +97,8 @@ def suspected_double_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 SUSPECTED_DOUBLE_ORDERS_SQL = f"""{sql.WITH_FEED},
     firsts AS (FROM timeline QUALIFY row_number() OVER {sql.ALONG_ORDER} = 1)
     SELECT order_id, lag(order_id) OVER alike AS previous_order_id, customer_id, amount,
-        business_date, date_diff('second', lag(ingested_at) OVER alike, ingested_at) AS seconds_apart
+        business_date,
+        date_diff('second', lag(ingested_at) OVER alike, ingested_at) AS seconds_apart
     FROM firsts WHERE customer_id IS NOT NULL AND amount IS NOT NULL AND business_date IS NOT NULL
     WINDOW alike AS (PARTITION BY customer_id, amount, business_date ORDER BY ingested_at, order_id)
     QUALIFY seconds_apart <= 600"""
@@ -113,5 +114,6 @@ AMOUNT_OUTLIERS_SQL = f"""{sql.WITH_FEED},
         WHERE customer_id IS NOT NULL AND cents > 0),
     usual AS (SELECT customer_id, median(cents) AS middle FROM priced
         GROUP BY ALL HAVING count(*) >= 5)
-    SELECT order_id, business_date, customer_id, cents / 100 AS amount, middle / 100 AS median_amount
+    SELECT order_id, business_date, customer_id, cents / 100 AS amount,
+        middle / 100 AS median_amount
     FROM priced JOIN usual USING (customer_id) WHERE cents > 10 * middle"""

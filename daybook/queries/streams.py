@@ -69,7 +69,8 @@ def stream_payment_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_PAYMENT_TIMEOUTS_SQL = f"""{sql.WITH_FEED},
     counted AS (FROM feed WHERE order_id IS NOT NULL AND ingested_at IS NOT NULL),
     starts AS (SELECT order_id AS id, min(ingested_at) AS pending_at,
-        pending_at + INTERVAL 24 HOUR AS deadline FROM counted WHERE status = 'pending' GROUP BY id),
+        pending_at + INTERVAL 24 HOUR AS deadline
+        FROM counted WHERE status = 'pending' GROUP BY id),
     matched AS (SELECT *, (SELECT min(ingested_at) FROM counted WHERE order_id = id
         AND status = 'paid' AND ingested_at BETWEEN pending_at AND deadline) AS paid_at FROM starts)
     SELECT id AS order_id, pending_at, paid_at,

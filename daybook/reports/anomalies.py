@@ -58,7 +58,7 @@ def amount_outliers(feed: DataFrame, factor: int = 10, min_orders: int = 5) -> D
 
 
 def _priced(rows: DataFrame) -> DataFrame:
-    """The rows of known customers whose amount rounds to at least one of the `cents`."""
+    """The rows of known customers whose amount is still positive in whole `cents`."""
     return rows.where("customer_id IS NOT NULL AND amount >= 0.005").select(
         *DETAIL_KEY, "customer_id", money.whole_cents().alias("cents")
     )

@@ -15,8 +15,9 @@ from daybook.operators.consolidate import (
 )
 from daybook.operators.graph import connected_components, follow_pointers
 from daybook.operators.normalize import typed
-from daybook.operators.skew import Groups
+from daybook.operators.skew import Groups, join_lookup
 from daybook.schema import DETAIL_KEY, FEED_COLUMNS
+from daybook.storage import checkpoint
 
 _CONTENT = ("order_id", "customer_id", "status", "amount", "business_date")
 
@@ -135,9 +136,10 @@ def linked_order_groups(feed: DataFrame) -> DataFrame:
 
 def order_id_resolution(feed: DataFrame) -> DataFrame:
     """For each order that an event was rebooked from, the order that finally stands for it."""
+    rebooked = checkpoint(typed(_rebooked_rows(feed)))
     redirects = (
-        Groups(feed, ["event_id"])
-        .with_totals(typed(_rebooked_rows(feed)), winner=newest_version())
+        Groups(rebooked, ["event_id"])
+        .with_totals(rebooked, winner=newest_version())
         .where("order_id != winner.order_id")
         .select("order_id", "winner.order_id", "winner.ingested_at", "event_id")
         .toDF("node", "target", *EVENT_ORDER)
@@ -159,4 +161,4 @@ def _rebooked_rows(feed: DataFrame) -> DataFrame:
         .where("least_order_id < greatest")
         .drop("greatest")
     )
-    return Groups(feed, ["event_id"]).join(feed, rebooked)
+    return join_lookup(feed, rebooked, ["event_id"])

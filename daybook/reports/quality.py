@@ -4,20 +4,18 @@ import operator
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS
 from daybook.functions.arrival import lag_days
+from daybook.operators.gaps import missing_ranges
 from daybook.operators.normalize import is_text, typed
 from daybook.operators.similarity import similar_sets
 from daybook.operators.skew import Groups
 from daybook.schema import FEED_COLUMNS
 from daybook.sources.messages import json_type, members, with_body
 
-# Ids are sorted within blocks of 2**20, those within blocks of 2**42, and those among each other.
-_ID_BLOCK_BITS = (0, 20, 42)
-
 
 def blank_profile(raw_feed: DataFrame) -> DataFrame:
     """Per column the null, blank and unreadable values of the raw feed, from a single pass."""
@@ -81,26 +79,11 @@ def replayed_files(
 
 
 def event_id_gaps(feed: DataFrame) -> DataFrame:
-    """The runs of event ids that are missing between the least id and the greatest.
-
-    A gap lies between two ids of one block, or between the ends of two blocks. Searching each
-    level by itself avoids a global sort: no group has more than about four million rows.
-    """
-    ids = feed.select("event_id").dropna()
-
-    def gaps_between_blocks(bits: int, parent_bits: int | None) -> DataFrame:
-        blocks = ids.groupBy(F.shiftright("event_id", bits)).agg(
-            F.min("event_id").alias("low"), F.max("event_id").alias("high")
-        )
-        parent = [F.shiftright("low", parent_bits)] if parent_bits else []
-        below = F.lag("high").over(Window.partitionBy(*parent).orderBy("low"))
-        return blocks.withColumn("below", below).where("below + 1 < low")
-
-    levels = map(gaps_between_blocks, _ID_BLOCK_BITS, (*_ID_BLOCK_BITS[1:], None))
-    return reduce(DataFrame.union, levels).selectExpr(
-        "below + 1 AS first_missing",
-        "low - 1 AS last_missing",
-        "try_subtract(low - 1, below) AS missing_ids",
+    """The runs of event ids that are missing between the least id and the greatest."""
+    return missing_ranges(feed, "event_id").selectExpr(
+        "first_missing",
+        "last_missing",
+        "try_subtract(last_missing, first_missing - 1) AS missing_ids",
     )
 
 

@@ -60,6 +60,7 @@ class EventStore:
         return self._table.read().select(*FEED_COLUMNS, action.alias("merge_action"))
 
     def _refresh_targets(self, rewritten: DataFrame, delivery: str) -> None:
+        self._targets.create()
         changed = rewritten.where(F.col("delivery") == delivery)
         left_date = F.expr("if(merge_action = 'updated', former_date, business_date)")
         both_dates = F.explode(F.array("business_date", left_date))

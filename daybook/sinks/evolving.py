@@ -17,8 +17,8 @@ from pyspark.sql.types import (
 
 from daybook.schema import FEED, declare
 from daybook.sinks.append_only import AppendOnlyTable
-from daybook.sources.messages import json_type, member, members, read_value, with_body
-from daybook.storage import Folder, checkpoint
+from daybook.sources.messages import json_type, members, read_member, with_body
+from daybook.storage import Folder, checkpoint, no_rows
 
 _ENVELOPE = {
     "message_id": LongType(),
@@ -39,16 +39,11 @@ class _Mapping:
     data_type: DataType
     names: list[str]
 
-    def pick(self) -> Column:
-        """The first of the members that has a value in the message's `body`."""
-        found = (member("body", name) for name in self.names)
-        return F.coalesce(*(F.when(~F.is_variant_null(value), value) for value in found))
-
-    def read(self) -> Column:
-        """The picked member, typed. An added text column takes any value, nested ones as JSON."""
+    def value(self) -> Column:
+        """The first member that fits. An added text column takes any value, nested ones as JSON."""
         if self.column not in FEED.names and self.data_type == StringType():
-            return F.col(self.column).try_cast("string")
-        return read_value(self.column, self.data_type)
+            return F.coalesce(*(F.col("texts")[name] for name in self.names))
+        return F.coalesce(*(read_member(name, self.data_type) for name in self.names))
 
 
 class EvolvingFeedTable:
@@ -83,12 +78,12 @@ class EvolvingFeedTable:
         parsed = checkpoint(with_body(messages.distinct()))
         stored_fields = self._stored_fields()
         mappings = self._map_fields(parsed, stored_fields)
-        rows = _to_rows(parsed, mappings)
-        if len(mappings) > len(stored_fields):
-            rows.limit(0).write.mode("append").parquet(self._schemas.path)
-        table = self._table({mapping.column: mapping.data_type for mapping in mappings})
+        fields = {mapping.column: mapping.data_type for mapping in mappings}
+        if fields != stored_fields:
+            no_rows(self._spark, declare(**fields)).write.mode("append").parquet(self._schemas.path)
+        table = self._table(fields)
         table.create()
-        return table.append(rows, delivery)
+        return table.append(_to_rows(parsed, mappings), delivery)
 
     def _table(self, fields: Mapping[str, DataType]) -> AppendOnlyTable:
         return AppendOnlyTable(self._spark, f"{self._path}/rows", declare(**_ENVELOPE, **fields))
@@ -141,8 +136,7 @@ def _snake_case(name: str) -> str:
 
 
 def _to_rows(parsed: DataFrame, mappings: list[_Mapping]) -> DataFrame:
-    all_members = F.map_values(F.col("body").cast("map<string, variant>"))
-    offered = F.size(F.filter(all_members, lambda value: ~F.is_variant_null(value)))
+    offered = F.size(F.array_compact(F.map_values("texts")))
     filled = sum(F.isnotnull(mapping.column).cast("int") for mapping in mappings)
     loses_values = F.col("dead_letter") | (F.col("_offered") > filled)
     return (
@@ -152,9 +146,8 @@ def _to_rows(parsed: DataFrame, mappings: list[_Mapping]) -> DataFrame:
             F.isnull("body").alias("dead_letter"),
             F.col("payload").alias("rescued_payload"),
             offered.alias("_offered"),
-            *(mapping.pick().alias(mapping.column) for mapping in mappings),
+            *(mapping.value().alias(mapping.column) for mapping in mappings),
         )
-        .withColumns({mapping.column: mapping.read() for mapping in mappings})
         .withColumn("rescued_payload", F.when(loses_values, F.col("rescued_payload")))
         .drop("_offered")
     )

@@ -30,7 +30,7 @@ class MergeTable:
 
     `combine` reduces the stored and delivered rows of those buckets to their new content; it must
     not move rows between buckets. `follower` then gets that content and the delivery's name, to
-    update derived tables. The merge counts as done only after it returns, so it may be called again.
+    update derived tables. The merge is done only after it returns, so it may be called again.
 
     The new content depends on the old, so it is first written in full to a staging folder and
     only then copied over the old. A merge that stops while staging has changed nothing; one that
@@ -52,7 +52,9 @@ class MergeTable:
         self._bucket = bucket
         self._combine = combine
         self._follower = follower
-        self._rows = PartitionedTable(spark, f"{path}/rows", self._schema, "bucket", layout=in_lanes)
+        self._rows = PartitionedTable(
+            spark, f"{path}/rows", self._schema, "bucket", layout=in_lanes
+        )
         self._staging = f"{path}/staging"
         self._staged = Ledger(spark, f"{self._staging}/_complete")
         self._merged = Ledger(spark, f"{path}/merged")

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructType
 
 from daybook.functions.columns import is_one_of
 from daybook.operators.joins import join_null_safe
-from daybook.storage import Folder, checkpoint
+from daybook.storage import Folder, checkpoint, no_rows
 
 type Partition = date | int | None
 # Decides which task writes which rows, given the rows and the name of their partition column.
@@ -88,9 +88,9 @@ class PartitionedTable:
         if partitions is None:
             return reader.parquet(self.path).select(*self._schema.names)
         paths = [f"{self.path}/{self._name(value)}" for value in self._stored(partitions)]
-        if paths:
-            reader = reader.option("basePath", self.path)
-        return reader.parquet(*paths).select(*self._schema.names)
+        if not paths:
+            return no_rows(self._spark, self._schema)
+        return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has."""
@@ -136,5 +136,5 @@ class PartitionedTable:
         return next((f"{folder}/{name}" for name in files), None)
 
     def _write_empty(self, value: Partition) -> None:
-        no_rows = self._spark.read.schema(self._schema).parquet().drop(self._column)
-        no_rows.write.mode("overwrite").parquet(f"{self.path}/{self._name(value)}")
+        nothing = no_rows(self._spark, self._schema).drop(self._column)
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._name(value)}")

@@ -1,4 +1,8 @@
-"""Decoding of the JSON messages in which a queue delivers events."""
+"""Decoding of the JSON messages in which a queue delivers events.
+
+A payload is read in two ways. As a variant it is checked strictly and tells the types of its
+members. But casting variants is slow, so the values themselves come from a plain map of texts.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,31 +16,40 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from daybook.functions.columns import ColumnOrName, as_column
+from daybook.functions.columns import ColumnOrName
 from daybook.functions.parsing import strict_date, strict_integer, strict_number, strict_timestamp
 from daybook.schema import FEED
 
 _JSON_WHITESPACE = " \t\r\n"
+# Spark's names for the types of variants, and JSON's. All other variants are numbers.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
 
 
 def with_body(messages: DataFrame) -> DataFrame:
-    """Add the variant `body`, null unless the payload is one JSON object with distinct names.
+    """Add the variant `body` and the map `texts` of its top-level members.
 
-    Spark's parser ignores whatever follows the first value. So the payload is parsed as the first
-    element of an array whose second is the payload's hash: only if the hash is found in that
-    place was the payload exactly one value.
+    Both are null unless the payload is one JSON object with distinct names. Spark's parser ignores
+    whatever follows the first value. So the payload is parsed as the first element of an array
+    whose second is the payload's hash: only if the hash is found there was it exactly one value.
     """
     seal = F.xxhash64("payload")
     sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
     is_object = F.ltrim("payload", F.lit(_JSON_WHITESPACE)).startswith("{")
     is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    body = F.when(is_object & is_alone, F.variant_get("_sealed", "$[0]", "variant"))
-    return messages.withColumn("_sealed", sealed).withColumn("body", body).drop("_sealed")
-
-
-def member(body: ColumnOrName, name: str) -> Column:
-    """The top-level member of that exact name, as a variant; null if it is absent."""
-    return F.variant_get(body, f"$.{name}", "variant")
+    body = F.variant_get("_sealed", "$[0]", "variant")
+    texts = F.from_json("payload", "map<string, string>")
+    return (
+        messages.withColumn("_sealed", sealed)
+        .withColumn("body", F.when(is_object & is_alone, body))
+        .withColumn("texts", F.when(F.isnotnull("body"), texts))
+        .drop("_sealed")
+    )
 
 
 def members(parsed: DataFrame) -> DataFrame:
@@ -47,35 +60,36 @@ def members(parsed: DataFrame) -> DataFrame:
 
 def json_type(value: ColumnOrName) -> Column:
     """JSON's name for the type of a variant."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    is_json_name = kind.isin("boolean", "string", "array", "object")
-    return F.when(is_json_name, kind).when(kind == "void", "null").otherwise("number")
+    by_kind = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(by_kind, kind), F.lit("number"))
 
 
-def read_value(value: ColumnOrName, wanted: DataType) -> Column:
-    """A variant as a value of the wanted type, or null. Numbers may be quoted, but not padded."""
-    kind, text = F.schema_of_variant(value), as_column(value).try_cast("string")
+def read_member(name: str, wanted: DataType) -> Column:
+    """A member of a parsed message as the wanted type, or null if it is absent or of another.
+
+    Numbers and truth values may be quoted, but not padded.
+    """
+    text = F.col("texts")[name]
     match wanted:
         case LongType():
-            return F.when(kind.isin("BIGINT", "STRING") & ~text.contains(" "), strict_integer(text))
+            return F.when(~text.contains(" "), strict_integer(text))
         case DoubleType():
             return F.when(~text.contains(" "), strict_number(text, exponent=True))
         case BooleanType():
-            return F.when(kind == "BOOLEAN", text == "true")
+            return F.when(text.isin("true", "false"), text == "true")
         case DateType():
             return strict_date(text)
         case TimestampNTZType():
             return strict_timestamp(text)
         case StringType():
-            return F.when(kind == "STRING", text)
+            value = F.variant_get("body", f"$.{name}", "variant")
+            return F.when(F.schema_of_variant(value) == "STRING", text)
     raise TypeError(f"JSON values cannot be read as {wanted.simpleString()}")
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add `dead_letter` and the feed's typed columns. One bad member does not affect the others."""
-    values = (member("body", name).alias(name) for name in FEED.names)
-    return (
-        with_body(messages)
-        .select(*messages.columns, F.isnull("body").alias("dead_letter"), *values)
-        .withColumns({field.name: read_value(field.name, field.dataType) for field in FEED})
-    )
+    values = (read_member(field.name, field.dataType).alias(field.name) for field in FEED)
+    is_dead = F.isnull("body").alias("dead_letter")
+    return with_body(messages).select(*messages.columns, is_dead, *values)

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table. Unlike one from `createDataFrame`, it starts no Python workers."""
+    return spark.read.schema(schema).parquet()
+
+
 class Folder:
     """A folder on any file system that Spark is configured for. Names are relative to it."""
 

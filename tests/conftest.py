@@ -11,6 +11,7 @@ from daybook.operators.skew import MIN_SLICE_ROWS_SETTING
 from daybook.session import local_session
 from daybook.storage import SHARED_FOLDER_SETTING
 from tests.helpers import settings
+from tests.hostile_tables import write_empty_tables, write_hostile_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data folder of small, dirty and heavily skewed tables."""
+    return write_hostile_tables(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A data folder whose tables have no rows."""
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
     """Make keys of a few dozen rows count as heavy, so that small inputs take the skew paths."""

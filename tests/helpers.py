@@ -1,13 +1,18 @@
 """Builders of small inputs, and comparisons of results that ignore the order of rows."""
 
+import itertools
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from daybook.schema import RAW_FEED
 
@@ -37,9 +42,16 @@ def on(day: int, arriving: int | None = None) -> dict[str, str]:
     return {"business_date": str(april(day)), "ingested_at": f"{april(arriving or day)} 12:00:00"}
 
 
+def table_of(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
+    """A table of the given tuples. They pass through Arrow, so jobs need no Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def feed_of(spark: SparkSession, *events: Mapping[str, object]) -> DataFrame:
     """A raw feed of the given rows."""
-    return spark.createDataFrame(list(events), RAW_FEED)
+    return table_of(spark, RAW_FEED, ([row[name] for name in RAW_FEED.names] for row in events))
 
 
 def values(frame: DataFrame, *columns: str) -> Counter:
@@ -60,7 +72,8 @@ def data_files(folder: Path) -> set[Path]:
 
 def physical_plan(frame: DataFrame) -> str:
     """The plan that Spark starts to execute the frame with."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    with settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager
@@ -79,6 +92,22 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Outage(Exception):
+    """A failure that a test causes on purpose."""
+
+
+def fail_once(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, call: int = 1) -> None:
+    """Make one call of a method, by default the next, raise `Outage` instead of running."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def unreliable(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Outage
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, method, unreliable)
+
+
 def run_sql(sql: str, data_dir: Path) -> list[dict[str, object]]:
     """The result of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:

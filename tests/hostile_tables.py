@@ -63,15 +63,16 @@ def feed_rows(count: int, seed: int) -> list[dict[str, object]]:
         }
 
     rows = [row() for _ in range(count)]
-    replay = [each | {"source_file": "again"} for each in rows if each["source_file"] == "app-1.csv"]
-    return rows + replay[1:] + dice.choices(rows, k=count // 10)
+    one_file = [each for each in rows if each["source_file"] == "app-1.csv"]
+    replay = [each | {"source_file": "app-again.csv"} for each in one_file[1:]]
+    return rows + replay + dice.choices(rows, k=count // 10)
 
 
 def _batch_lines(seed: int) -> list[dict[str, object]]:
     def as_line(row: dict[str, object]) -> str:
         return ",".join("" if value is None else str(value) for value in list(row.values())[:7])
 
-    texts = [",".join(schema.FEED_COLUMNS[:7]), "", "  ", "# note", " # no comment", "1,2", ",,,,,,"]
+    texts = [",".join(schema.FEED_COLUMNS[:7]), "", "  ", "# note", " # data", "1,2", ",,,,,,"]
     texts += [" 7 ,+8,9223372036854775808, paid ,1e3,2026-04-10 ,x", "1,2,3,paid,4,50,2026-04-10,"]
     texts += map(as_line, feed_rows(60, seed))
     lines = [

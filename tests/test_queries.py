@@ -1,26 +1,13 @@
 """Every ready-made query that SQL can state is held to that SQL, as evaluated by DuckDB."""
 
-from pathlib import Path
-
 import pytest
 
 from daybook.queries.catalog import all_queries, sql_of
 from tests.helpers import assert_matches_sql
-from tests.hostile_tables import write_empty_tables, write_hostile_tables
 
 every_query = pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))
 
 
-@pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    return write_hostile_tables(tmp_path_factory.mktemp("hostile"))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
-
-
 @every_query
 def test_on_sample_data(spark, data_root, query):
     data_dir = data_root / "sf0.001"
