@@ -23,8 +23,9 @@ from daybook.sinks.append_only import FeedArchive
 from daybook.sinks.event_store import EventStore
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.targets import DetailTable, Targets
-from daybook.sources import batch_files, tables
+from daybook.sources.batch_files import read_lines
 from daybook.sources.database import read_window
+from daybook.sources.tables import read_any_feed, read_run_log
 from daybook.streaming.ingestion import HourlyIngestion, LateDates
 from daybook.streaming.landing import MessageLanding
 from daybook.streaming.orders import EventDedup, LiveDetail, LiveSummary
@@ -44,7 +45,7 @@ _STREAMS = {
 
 _DATE = {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
-    "--feed": {"required": True, "help": "Parquet file or folder with the raw feed"},
+    "--feed": {"required": True, "help": "Parquet file or folder with the raw or typed feed"},
     "--source-db": {"required": True, "help": "SQLite file or JDBC URL with the table orders_raw"},
     "--root": {"required": True, "help": "folder under which the job keeps its tables"},
     "--summary-db": {"help": "SQLite file or JDBC URL that takes the summary instead of the root"},
@@ -69,7 +70,7 @@ _OPTIONS = {
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load a run date's window, and repair the dates that its late rows touch."""
     job = daily.run_window if args.window_only else daily.run_with_repair
-    job(tables.read_feed(spark, args.feed), _targets(spark, args), args.date, args.lookback)
+    job(read_any_feed(spark, args.feed), _targets(spark, args), args.date, args.lookback)
 
 
 def _run_from_db(spark: SparkSession, args: Namespace) -> None:
@@ -81,43 +82,43 @@ def _run_from_db(spark: SparkSession, args: Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute the detail and the summary from the whole feed."""
-    daily.rebuild(tables.read_feed(spark, args.feed), _targets(spark, args))
+    daily.rebuild(read_any_feed(spark, args.feed), _targets(spark, args))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Make missed runs one at a time, oldest first."""
-    feed, run_dates = tables.read_feed(spark, args.feed), DateRange(args.first, args.last)
+    feed, run_dates = read_any_feed(spark, args.feed), DateRange(args.first, args.last)
     recovery.catch_up(feed, _targets(spark, args), run_dates, args.lookback)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Load the windows of the run dates that never succeeded."""
-    feed, run_log = tables.read_feed(spark, args.feed), tables.read_run_log(spark, args.run_log)
+    feed, run_log = read_any_feed(spark, args.feed), read_run_log(spark, args.run_log)
     finished = Ledger(spark, f"{args.root}/resumed_runs")
     recovery.resume(feed, run_log, _targets(spark, args), finished, args.lookback)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute in one job the summary that each of many runs yields from its own window."""
-    feed, run_dates = tables.read_feed(spark, args.feed), DateRange(args.first, args.last)
+    feed, run_dates = read_any_feed(spark, args.feed), DateRange(args.first, args.last)
     _emit(backfill.run_summaries(feed, run_dates, args.lookback), args.out)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert one delivery into the stored events, and update the detail and the summary."""
     store = EventStore(spark, f"{args.root}/events", _targets(spark, args))
-    store.merge(tables.read_feed(spark, args.feed), args.delivery)
+    store.merge(read_any_feed(spark, args.feed), args.delivery)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Append one delivery to the archive, unless it is there already."""
     archive = FeedArchive(spark, f"{args.root}/archive")
-    archive.append(tables.read_feed(spark, args.feed), args.delivery)
+    archive.append(read_any_feed(spark, args.feed), args.delivery)
 
 
 def _load_files(spark: SparkSession, args: Namespace) -> None:
     """Recreate the source table from batch files, setting malformed lines aside."""
-    lines = batch_files.read_lines(spark, args.files)
+    lines = read_lines(spark, args.files)
     source_setup.load_batch_files(lines, f"{args.root}/feed", f"{args.root}/malformed")
 
 

@@ -31,6 +31,11 @@ def subtotal(amount: ColumnOrName = "amount") -> Column:
     return F.struct(exact.alias("exact"), excess.alias("excess"))
 
 
+def subtotal_of(subtotals: str) -> Column:
+    """Aggregate: the `subtotal` of all the amounts behind a column of subtotals."""
+    return F.struct(*(F.sum(f"{subtotals}.{part}").alias(part) for part in ("exact", "excess")))
+
+
 def total_of(subtotals: str) -> Column:
     """Aggregate: the `total` of all the amounts behind a column of subtotals."""
     return _together(F.round(F.sum(f"{subtotals}.exact"), 2), F.sum(f"{subtotals}.excess"))

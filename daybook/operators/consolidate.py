@@ -31,7 +31,8 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     """Per key, the one row that is greatest by `order`. Null keys form a group of their own.
 
     Spark applies a limit on `row_number` in every map task before the shuffle, so even a key that
-    holds most of the rows sends only one row per task.
+    holds most of the rows sends only one row per task. The sorts are fastest if the key starts
+    with its most selective column.
     """
     newest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
     ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
@@ -40,12 +41,12 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 def latest_events(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The first stage: each event's newest version, separately for each value of `within`."""
-    return keep_greatest(typed(feed), [*within, "event_id"], VERSION_ORDER)
+    return keep_greatest(typed(feed), ["event_id", *within], VERSION_ORDER)
 
 
 def order_states(events: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The second stage: the newest of the deduplicated events per order and business date."""
-    return keep_greatest(events, [*within, *DETAIL_KEY], EVENT_ORDER)
+    return keep_greatest(events, [*DETAIL_KEY, *within], EVENT_ORDER)
 
 
 def latest_orders(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -17,7 +17,7 @@ def run_summaries(
 ) -> DataFrame:
     """For each `run_date`, the summary that this run's window alone yields.
 
-    The run date leads every key, so all runs share one scan and one set of shuffles.
+    The run date is part of every key, so all runs share one scan and one set of shuffles.
     """
     per_run = ["run_date"]
     orders = latest_orders(extract_runs(feed, run_dates, lookback_days), within=per_run)

@@ -39,6 +39,7 @@ def period_rollup(detail: DataFrame) -> DataFrame:
     return (
         _sightings(detail.dropna(subset=SUMMARY_KEY))
         .withColumn("last_seen_so", F.lag("business_date").over(with_status))
+        .transform(_tally)
         .selectExpr(
             "* EXCEPT (status, last_seen)",
             "stack(2, status, last_seen_so, NULL, last_seen) AS (status, last_seen)",
@@ -55,6 +56,7 @@ def rolling_summary(detail: DataFrame, period: DateRange, days: int = 7) -> Data
     end_dates = F.array(*(F.date_add("business_date", offset) for offset in range(days)))
     daily = (
         _sightings(detail.where((F.col("status") == "paid") & in_reach))
+        .transform(_tally)
         .withColumn("end_date", F.explode(end_dates))
         .groupBy("end_date")
         .agg(*_figures_since(F.date_sub("end_date", days - 1)))
@@ -82,10 +84,20 @@ def _sightings(detail: DataFrame) -> DataFrame:
     )
 
 
+def _tally(sightings: DataFrame) -> DataFrame:
+    """Count the sightings that differ only in their id, before they are spread over periods."""
+    alike = [column for column in sightings.columns if column not in ("kind", "id", "subtotal")]
+    return sightings.groupBy(*alike).agg(
+        F.count(F.when(F.col("kind") == "order", F.col("id"))).alias("orders"),
+        F.count(F.when(F.col("kind") == "customer", F.col("id"))).alias("customers"),
+        money.subtotal_of("subtotal").alias("subtotal"),
+    )
+
+
 def _figures_since(period_start: Column) -> list[Column]:
-    is_first = F.isnotnull("id") & (F.isnull("last_seen") | (F.col("last_seen") < period_start))
+    is_first = (F.isnull("last_seen") | (F.col("last_seen") < period_start)).cast("int")
     return [
-        F.count_if(is_first & (F.col("kind") == "order")).alias("orders_count"),
-        F.count_if(is_first & (F.col("kind") == "customer")).alias("customers_count"),
+        F.sum(is_first * F.col("orders")).alias("orders_count"),
+        F.sum(is_first * F.col("customers")).alias("customers_count"),
         money.total_of("subtotal").alias("total_amount"),
     ]

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from daybook.dates import business_dates
+from daybook.dates import Dates, business_dates
 from daybook.operators.consolidate import VERSION_ORDER, newest_version, order_states
 from daybook.operators.extract import booked_on
 from daybook.operators.normalize import typed
 from daybook.schema import FEED, FEED_COLUMNS, declare
+from daybook.sinks.ledger import Ledger
 from daybook.sinks.merge_table import MergeTable, by_id_block
 from daybook.sinks.targets import Targets
 
@@ -33,14 +34,15 @@ class EventStore:
         bucket: Column | None = None,
     ) -> None:
         bucket = by_id_block("event_id") if bucket is None else bucket
-        follower = self._refresh_targets if targets else None
-        self._table = MergeTable(spark, path, _SCHEMA, bucket, _keep_newest, follower)
+        self._table = MergeTable(spark, path, _SCHEMA, bucket, _keep_newest)
         self._targets = targets
+        self._published = Ledger(spark, f"{path}/_published")
 
     def merge(self, feed: DataFrame, delivery: str) -> None:
         """Upsert a delivery, and recompute in the targets just the dates whose events changed.
 
-        The first delivery is usually the whole history of the feed.
+        The first delivery is usually the whole history of the feed. If the merge before this one
+        stopped short of the targets, that is made up for first.
         """
         offered = typed(feed).select(
             *FEED_COLUMNS,
@@ -48,7 +50,9 @@ class EventStore:
             F.lit(None).cast("string").alias("merge_action"),
             F.lit(None).cast("date").alias("former_date"),
         )
+        self._publish_last_merge()
         self._table.merge(offered, delivery)
+        self._publish_last_merge()
 
     def events(self) -> DataFrame:
         """The stored events with the feed's columns."""
@@ -59,13 +63,23 @@ class EventStore:
         action = F.when(F.col("delivery") == delivery, F.col("merge_action")).otherwise("unchanged")
         return self._table.read().select(*FEED_COLUMNS, action.alias("merge_action"))
 
-    def _refresh_targets(self, rewritten: DataFrame, delivery: str) -> None:
+    def _publish_last_merge(self) -> None:
+        merged = self._table.deliveries()
+        if not self._targets or not merged or merged[-1] in self._published:
+            return
         self._targets.create()
-        changed = rewritten.where(F.col("delivery") == delivery)
-        left_date = F.expr("if(merge_action = 'updated', former_date, business_date)")
-        both_dates = F.explode(F.array("business_date", left_date))
-        if dates := business_dates(changed.select(both_dates.alias("business_date"))):
-            self._targets.replace(order_states(booked_on(self.events(), dates)), dates)
+        stored = self._table.read()
+        if dates := _dates_changed_by(stored, merged[-1]):
+            events = booked_on(stored.select(*FEED_COLUMNS), dates)
+            self._targets.replace(order_states(events), dates)
+        self._published.record(merged[-1])
+
+
+def _dates_changed_by(stored: DataFrame, delivery: str) -> Dates:
+    """The dates that the latest delivery put an event on or took one from."""
+    left_date = F.expr("if(merge_action = 'updated', former_date, business_date)")
+    both_dates = F.explode(F.array("business_date", left_date)).alias("business_date")
+    return business_dates(stored.where(F.col("delivery") == delivery).select(both_dates))
 
 
 def _keep_newest(rows: DataFrame) -> DataFrame:

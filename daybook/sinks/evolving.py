@@ -18,7 +18,7 @@ from pyspark.sql.types import (
 from daybook.schema import FEED, declare
 from daybook.sinks.append_only import AppendOnlyTable
 from daybook.sources.messages import json_type, members, read_member, with_body
-from daybook.storage import Folder, checkpoint, no_rows
+from daybook.storage import Folder, no_rows
 
 _ENVELOPE = {
     "message_id": LongType(),
@@ -75,15 +75,14 @@ class EvolvingFeedTable:
 
     def load(self, messages: DataFrame, delivery: str) -> bool:
         """Append the messages unless a delivery of that name has landed. Tells whether it did."""
-        parsed = checkpoint(with_body(messages.distinct()))
         stored_fields = self._stored_fields()
-        mappings = self._map_fields(parsed, stored_fields)
+        mappings = self._map_fields(with_body(messages), stored_fields)
         fields = {mapping.column: mapping.data_type for mapping in mappings}
         if fields != stored_fields:
             no_rows(self._spark, declare(**fields)).write.mode("append").parquet(self._schemas.path)
         table = self._table(fields)
         table.create()
-        return table.append(_to_rows(parsed, mappings), delivery)
+        return table.append(_to_rows(with_body(messages.distinct()), mappings), delivery)
 
     def _table(self, fields: Mapping[str, DataType]) -> AppendOnlyTable:
         return AppendOnlyTable(self._spark, f"{self._path}/rows", declare(**_ENVELOPE, **fields))
@@ -91,7 +90,7 @@ class EvolvingFeedTable:
     def _stored_fields(self) -> dict[str, DataType]:
         """The feed's own columns, followed by the added ones in alphabetical order."""
         fields = list(FEED)
-        if any(name.endswith(".parquet") for name in self._schemas.names()):
+        if self._schemas.names():
             merged = self._spark.read.option("mergeSchema", True).parquet(self._schemas.path)
             fields += sorted(merged.schema, key=lambda field: field.name)
         return {field.name: field.dataType for field in fields if field.name not in _RESERVED}

@@ -11,7 +11,7 @@ _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
 class Ledger:
-    """A set of names, kept as empty files so that recording one is a single atomic step."""
+    """A set of names, kept as small files so that recording one is a single atomic step."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
@@ -20,11 +20,16 @@ class Ledger:
         return self._folder.has(_checked(name))
 
     def __iter__(self) -> Iterator[str]:
-        return self._folder.names()
+        return iter(self._folder.names())
 
-    def record(self, name: str) -> None:
-        """Add a name; adding it again changes nothing."""
-        self._folder.mark(_checked(name))
+    def record(self, name: str, note: str = "") -> None:
+        """Add a name, with a note; adding it again changes nothing."""
+        if name not in self:
+            self._folder.write(name, note)
+
+    def note(self, name: str) -> str:
+        """The note that a name was recorded with."""
+        return self._folder.read(_checked(name))
 
 
 def _checked(name: str) -> str:

@@ -1,14 +1,19 @@
 """Tables of running state, into which deliveries are folded exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from daybook.schema import declare
+from daybook.functions.columns import is_one_of
 from daybook.sinks.ledger import Ledger
-from daybook.sinks.partitioned import PartitionedTable, in_lanes
+from daybook.sinks.partitioned import overwrite_partitions
+from daybook.storage import no_rows
+
+# Each task writes a file per bucket it holds. Beyond this many, rows are regrouped by bucket first.
+_MAX_FILES_PER_TASK = 8
 
 
 def by_id_block(column: str, block_bits: int = 24, buckets: int = 4096) -> Column:
@@ -17,25 +22,23 @@ def by_id_block(column: str, block_bits: int = 24, buckets: int = 4096) -> Colum
     Blocks wrap around after `buckets`, which bounds the number of folders for any spread of ids.
     Choose the blocks wide enough that the table's ids do not wrap many times.
     """
-    return F.pmod(F.shiftright(column, block_bits), buckets).cast("int")
+    return F.pmod(F.shiftright(column, block_bits), buckets)
 
 
 def by_week(column: str) -> Column:
     """Buckets of seven days of a date or time."""
-    return F.floor(F.unix_date(F.col(column).cast("date")) / 7).cast("int")
+    return F.floor(F.unix_date(F.col(column).cast("date")) / 7)
 
 
 class MergeTable:
     """A Parquet table that is updated by rewriting only the buckets a delivery touches.
 
-    `combine` reduces the stored and delivered rows of those buckets to their new content; it must
-    not move rows between buckets. `follower` then gets that content and the delivery's name, to
-    update derived tables. The merge is done only after it returns, so it may be called again.
+    `combine` reduces the stored and delivered rows of those buckets to their new content. It must
+    neither move rows between buckets nor leave one empty, and `bucket` must never change.
 
-    The new content depends on the old, so it is first written in full to a staging folder and
-    only then copied over the old. A merge that stops while staging has changed nothing; one that
-    stops later is finished from the staged copy by the next call. One writer at a time, and the
-    `bucket` expression must stay the same for the life of the table.
+    The new content depends on the old, so overwriting in place could not be repeated after a stop.
+    Each bucket therefore has two sides. A merge writes to the idle ones, and then switches all of
+    them with one entry in its ledger; until then it has changed nothing. One writer at a time.
     """
 
     def __init__(
@@ -45,54 +48,49 @@ class MergeTable:
         schema: StructType,
         bucket: Column,
         combine: Callable[[DataFrame], DataFrame],
-        follower: Callable[[DataFrame, str], None] | None = None,
     ) -> None:
         self._spark = spark
-        self._schema = declare(schema, bucket=IntegerType())
-        self._bucket = bucket
+        self._path = path
+        self._schema = schema
+        self._bucket = F.coalesce(bucket, F.lit(-1))
         self._combine = combine
-        self._follower = follower
-        self._rows = PartitionedTable(
-            spark, f"{path}/rows", self._schema, "bucket", layout=in_lanes
-        )
-        self._staging = f"{path}/staging"
-        self._staged = Ledger(spark, f"{self._staging}/_complete")
-        self._merged = Ledger(spark, f"{path}/merged")
+        self._merges = Ledger(spark, f"{path}/_merges")
+
+    def deliveries(self) -> list[str]:
+        """The names of the merged deliveries, oldest first."""
+        return [entry.partition("-")[2] for entry in sorted(self._merges)]
 
     def read(self) -> DataFrame:
-        """The current state; empty before the first merge."""
-        return self._rows.read(self._rows.partitions()).drop("bucket")
+        """The current rows; none before the first merge."""
+        return self._read(self._live_sides())
 
     def merge(self, rows: DataFrame, delivery: str) -> None:
         """Fold in the rows, unless a delivery of that name has been merged."""
-        self._publish_staged()
-        if delivery in self._merged:
+        merged = self.deliveries()
+        if delivery in merged:
             return
-        if any(self._merged):
-            self._stage(rows, delivery)
-            self._publish_staged()
-        else:
-            # There is nothing to lose yet, and a repeated first load replaces its own remains.
-            self._rows.replace(self._bucketed(self._combine(rows)))
-            self._finish(self._rows.read(), delivery)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", self._bucket)
-
-    def _stage(self, rows: DataFrame, delivery: str) -> None:
-        stored = self._rows.read(self._rows.partitions_of(self._bucketed(rows)))
-        combined = self._combine(stored.drop("bucket").unionByName(rows))
-        self._bucketed(combined).write.mode("overwrite").parquet(self._staging)
-        self._staged.record(delivery)
-
-    def _publish_staged(self) -> None:
-        for delivery in self._staged:
-            if delivery not in self._merged:
-                staged = self._spark.read.schema(self._schema).parquet(self._staging)
-                self._rows.overwrite(staged)
-                self._finish(staged, delivery)
-
-    def _finish(self, rewritten: DataFrame, delivery: str) -> None:
-        if self._follower:
-            self._follower(rewritten, delivery)
-        self._merged.record(delivery)
+        live = self._live_sides()
+        touched = [row[0] for row in rows.select(self._bucket).distinct().collect()]
+        stored = self._read({bucket: live[bucket] for bucket in touched if bucket in live})
+        idle = {bucket: 1 - live.get(bucket, 1) for bucket in touched}
+        self._write(self._combine(stored.unionByName(rows)), idle)
+        self._merges.record(f"{len(merged):09}-{delivery}", note=json.dumps(live | idle))
+
+    def _live_sides(self) -> dict[int, int]:
+        latest = max(self._merges, default=None)
+        sides = json.loads(self._merges.note(latest)) if latest else {}
+        return {int(bucket): side for bucket, side in sides.items()}
+
+    def _read(self, sides: Mapping[int, int]) -> DataFrame:
+        if not sides:
+            return no_rows(self._spark, self._schema)
+        folders = (f"{self._path}/bucket={bucket}/side={side}" for bucket, side in sides.items())
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(self, rows: DataFrame, sides: Mapping[int, int]) -> None:
+        on_second_side = is_one_of("bucket", [bucket for bucket, side in sides.items() if side])
+        rows = rows.withColumn("bucket", self._bucket)
+        if len(sides) > _MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "bucket")
+        rows = rows.withColumn("side", on_second_side.cast("int"))
+        overwrite_partitions(rows, self._path, ["bucket", "side"])

@@ -4,7 +4,6 @@ from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from daybook.functions.columns import is_one_of
@@ -17,7 +16,6 @@ type Layout = Callable[[DataFrame, str], DataFrame]
 
 # Spark's name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LANES = 8
 
 
 def balanced(rows: DataFrame, column: str) -> DataFrame:
@@ -25,12 +23,6 @@ def balanced(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
-def in_lanes(rows: DataFrame, column: str) -> DataFrame:
-    """Layout for writes that touch only a few partitions: each is shared by several tasks."""
-    lane = F.pmod(F.hash(*rows.columns), _LANES)
-    return rows.withColumn("_lane", lane).hint("rebalance", column, "_lane").drop("_lane")
-
-
 def one_file_each(rows: DataFrame, column: str) -> DataFrame:
     """Layout for aggregates, where opening the files is the work that tasks should share."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
@@ -132,8 +124,7 @@ class PartitionedTable:
 
     def _any_file(self, value: Partition) -> str | None:
         folder = self._name(value)
-        files = (name for name in self._folder.names(folder) if not name.startswith(("_", ".")))
-        return next((f"{folder}/{name}" for name in files), None)
+        return next((f"{folder}/{name}" for name in self._folder.names(folder)), None)
 
     def _write_empty(self, value: Partition) -> None:
         nothing = no_rows(self._spark, self._schema).drop(self._column)

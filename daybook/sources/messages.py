@@ -40,7 +40,7 @@ def with_body(messages: DataFrame) -> DataFrame:
     """
     seal = F.xxhash64("payload")
     sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    is_object = F.ltrim("payload", F.lit(_JSON_WHITESPACE)).startswith("{")
+    is_object = F.btrim("payload", F.lit(_JSON_WHITESPACE)).startswith("{")
     is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
     body = F.variant_get("_sealed", "$[0]", "variant")
     texts = F.from_json("payload", "map<string, string>")

@@ -20,6 +20,14 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return read_declared(spark, path, schema.RAW_FEED)
 
 
+def read_any_feed(spark: SparkSession, path: str) -> DataFrame:
+    """The raw feed, or the feed's columns of a typed table such as the archive."""
+    stored = spark.read.parquet(path)
+    if set(stored.dtypes) >= {(field.name, field.dataType.simpleString()) for field in schema.FEED}:
+        return stored.select(*schema.FEED_COLUMNS)
+    return read_feed(spark, path)
+
+
 def read_batch_lines(spark: SparkSession, path: str) -> DataFrame:
     """Delivered batch files that have been collected as one row per line."""
     return read_declared(spark, path, schema.BATCH_LINES)

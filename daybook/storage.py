@@ -6,8 +6,9 @@ never loses data that cannot be recomputed.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from contextlib import closing
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,7 +43,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. Unlike one from `createDataFrame`, it starts no Python workers."""
-    return spark.read.schema(schema).parquet()
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(0).selectExpr(*nulls)
 
 
 class Folder:
@@ -50,8 +52,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._hadoop_path = self._java("hadoop.fs.Path")
+        self._files = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def create(self) -> None:
         """Make the folder unless it is there."""
@@ -61,15 +64,35 @@ class Folder:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._resolve(name))
 
-    def names(self, subfolder: str = "") -> Iterator[str]:
-        """What the folder, or a subfolder, directly contains; nothing if it is absent."""
-        if self.has(subfolder):
-            for entry in self._files.listStatus(self._resolve(subfolder)):
-                yield entry.getPath().getName()
-
-    def mark(self, name: str) -> None:
-        """Leave an empty file as the record that a step is complete."""
-        self._files.createNewFile(self._resolve(name))
-
-    def _resolve(self, name: str):
+    def names(self, subfolder: str = "") -> list[str]:
+        """What the folder, or a subfolder, directly contains; nothing if it is absent.
+
+        Names that start with '.' or '_' are hidden, as they are for Spark.
+        """
+        entries = self._files.listStatus(self._resolve(subfolder)) if self.has(subfolder) else []
+        if not entries:
+            return []
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(entries)
+        # The listing crosses to Python as one string, "{path,path}". Entry by entry is far slower.
+        listing = self._java("commons.lang3.ArrayUtils").toString(paths)
+        names = (entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
+        return [name for name in names if not name.startswith((".", "_"))]
+
+    def write(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self._resolve(f"_{name}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._resolve(name)):
+            raise OSError(f"could not create {self.path}/{name}")
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._files.open(self._resolve(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.{name}")
+
+    def _resolve(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")

@@ -56,10 +56,12 @@ def test_run_between_two_databases_and_validate_its_detail(spark, tmp_path, run,
     assert ("total", 2) in stored("report", "check_name", "row_count")
 
 
-def test_archive_takes_a_delivery_once(run, stored):
+def test_archive_takes_a_delivery_once_and_can_serve_as_the_feed(run, stored):
     for _ in range(2):
         run("archive --feed ~/feed --delivery monday --root ~")
     assert stored("archive", "event_id") == bag(1, 2, 3, 4)
+    run("run --feed ~/archive --date 2026-04-11 --root ~")
+    assert stored("detail", "event_id") == bag(1, 2, 3)
 
 
 def test_load_files_reads_text_files(tmp_path, run, stored):

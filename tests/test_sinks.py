@@ -15,7 +15,6 @@ from daybook.sinks.append_only import FeedArchive
 from daybook.sinks.event_store import EventStore
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.merge_table import MergeTable, by_id_block
-from daybook.sinks.partitioned import PartitionedTable
 from daybook.sinks.targets import DetailTable, SummaryTable, Targets
 from tests.helpers import (
     Outage,
@@ -127,29 +126,33 @@ class TestMergeTable:
 
     def test_only_touched_buckets_are_rewritten(self, spark, tmp_path, table):
         table.merge(self.ones(spark, 1, 100, None), "a")
-        untouched = data_files(tmp_path / "rows/bucket=0")
+        untouched = data_files(tmp_path / "bucket=0")
         table.merge(self.ones(spark, 100, None), "b")
         table.merge(self.ones(spark, 1, 100, None), "a")
         assert values(table.read()) == bag((1, 1), (100, 2), (None, 2))
-        assert untouched and data_files(tmp_path / "rows/bucket=0") == untouched
+        assert untouched and data_files(tmp_path / "bucket=0") == untouched
 
-    @pytest.mark.parametrize(
-        ("owner", "step", "call"),
-        [(Ledger, "record", 1), (Ledger, "record", 2), (Ledger, "record", 3)]
-        + [(PartitionedTable, "overwrite", 2)],
-        ids=["first load", "staging", "finishing", "publishing"],
-    )
-    def test_a_stop_neither_loses_nor_doubles(self, spark, monkeypatch, table, owner, step, call):
+    @pytest.mark.parametrize("stopped_merge", [1, 2, 3])
+    def test_a_stop_neither_loses_nor_doubles(self, spark, monkeypatch, table, stopped_merge):
         def merge_all():
             for name in "abc":
                 table.merge(self.ones(spark, 1, 100), name)
 
-        fail_once(monkeypatch, owner, step, call)
+        fail_once(monkeypatch, Ledger, "record", call=stopped_merge)
         with pytest.raises(Outage):
             merge_all()
+        assert set(values(table.read(), "count")) == {stopped_merge - 1} - {0}
         merge_all()
         assert values(table.read()) == bag((1, 3), (100, 3))
 
+    def test_a_stopped_merge_that_is_given_up_leaves_no_trace(self, spark, monkeypatch, table):
+        table.merge(self.ones(spark, 1, 100), "a")
+        fail_once(monkeypatch, Ledger, "record")
+        with pytest.raises(Outage):
+            table.merge(self.ones(spark, 1, 100, 200), "given-up")
+        table.merge(self.ones(spark, 2), "b")
+        assert values(table.read()) == bag((1, 1), (2, 1), (100, 1))
+
 
 def test_event_store_keeps_newer_versions_and_tells_what_a_delivery_did(spark, tmp_path):
     store = EventStore(spark, str(tmp_path))
@@ -179,3 +182,14 @@ def test_a_moved_event_leaves_its_order_to_the_next_best_or_to_none(spark, tmp_p
     assert values(targets.detail.read()) == values(expected)
     assert values(targets.summary.read(), "business_date") == bag(april(1), april(4), april(10))
     assert data_files(tmp_path / "detail/business_date=2026-04-04") == untouched
+
+
+def test_targets_that_a_merge_did_not_reach_are_updated_by_the_next(spark, tmp_path, monkeypatch):
+    targets = Targets(detail=DetailTable(spark, f"{tmp_path}/detail"))
+    store = EventStore(spark, f"{tmp_path}/events", targets)
+    store.merge(feed_of(spark, event(1, **on(1))), "history")
+    fail_once(monkeypatch, DetailTable, "replace")
+    with pytest.raises(Outage):
+        store.merge(feed_of(spark, event(1, **on(2))), "monday")
+    store.merge(feed_of(spark, event(1, **on(3))), "tuesday")
+    assert values(targets.detail.read(), "business_date") == bag(april(3))

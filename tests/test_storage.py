@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from daybook.storage import SHARED_FOLDER_SETTING, checkpoint, fresh_folder, shared_folder
+from daybook.storage import SHARED_FOLDER_SETTING, Folder, checkpoint, fresh_folder, shared_folder
 
 
 def test_checkpoints_and_new_folders_lie_in_the_configured_folder(spark):
@@ -21,3 +21,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     spark.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(spark)
+
+
+def test_a_folder_lists_what_was_written_whatever_the_names(spark, tmp_path):
+    folder = Folder(spark, f"{tmp_path}/a, b/")
+    assert folder.names() == []
+    for name in ("x,y", "z}", "_hidden"):
+        folder.write(name, f"é {name}")
+    assert sorted(folder.names()) == ["x,y", "z}"]
+    assert folder.read("z}") == "é z}"
