@@ -17,7 +17,7 @@ from daybook.databases.sqlite import SqliteDatabase
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange
 from daybook.plans import backfill, daily, recovery, source_setup
 from daybook.queries.catalog import all_queries
-from daybook.reports.validation import validation_report
+from daybook.reports.validation import standard_checks, validation_report
 from daybook.session import cluster_session, local_session
 from daybook.sinks.append_only import FeedArchive
 from daybook.sinks.event_store import EventStore
@@ -32,6 +32,8 @@ from daybook.streaming.orders import EventDedup, LiveDetail, LiveSummary
 from daybook.streaming.payments import PaymentTimeouts
 from daybook.streaming.sessions import DeliverySessions
 
+_SHOWN_ROWS = 30
+
 _STREAMS = {
     "events": EventDedup,
     "summary": LiveSummary,
@@ -130,7 +132,13 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Run the standard checks on the stored detail."""
-    _emit(validation_report(DetailTable(spark, args.detail).read()), args.out)
+    detail = DetailTable(spark, args.detail).read()
+    if args.out:
+        validation_report(detail).write.parquet(args.out)
+        return
+    for name, check in standard_checks(detail).items():
+        print(name)
+        _show(check)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -192,4 +200,8 @@ def _emit(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)
     else:
-        result.show(50, truncate=40)
+        _show(result)
+
+
+def _show(result: DataFrame) -> None:
+    result.orderBy(*result.columns).show(_SHOWN_ROWS, truncate=40)

@@ -67,21 +67,25 @@ class SqliteDatabase(Database):
             execute(f"CREATE TABLE {table}_parts (part INTEGER PRIMARY KEY)")
 
         connect = self._writer
+        collect = f"INSERT INTO task.own_rows VALUES ({', '.join('?' * len(stored))})"
         claim = f"INSERT OR IGNORE INTO {table}_parts VALUES (?)"
-        insert = f"INSERT INTO {table} VALUES ({', '.join('?' * len(stored))})"
 
         def insert_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            # The claim commits with the rows, so a task that is run again inserts nothing twice.
             with closing(connect()) as connection, connection:
+                # Tasks convert their rows side by side, and take the lock only to copy them.
+                connection.execute("ATTACH ':memory:' AS task")
+                connection.execute(f"CREATE TABLE task.own_rows ({columns})")
+                for batch in batches:
+                    values = batch.to_pandas(integer_object_nulls=True)
+                    connection.executemany(collect, values.itertuples(index=False, name=None))
+                # The claim commits with the rows, so a task that is run again adds nothing.
                 if connection.execute(claim, [TaskContext.get().partitionId()]).rowcount:
-                    for batch in batches:
-                        values = batch.to_pandas(integer_object_nulls=True)
-                        connection.executemany(insert, values.itertuples(index=False, name=None))
+                    connection.execute(f"INSERT INTO {table} SELECT * FROM task.own_rows")
             yield from ()
 
         casts = (F.col(name).cast(_SPARK_TYPES[kind]) for name, kind in stored.items())
-        inserting = rows.select(*casts).mapInArrow(insert_partition, "unused int")
-        inserting.write.format("noop").mode("append").save()
+        parts = rows.select(*casts).hint("rebalance")
+        parts.mapInArrow(insert_partition, "unused int").write.format("noop").mode("append").save()
         with self.transaction() as execute:
             execute(f"DROP TABLE {table}_parts")
 

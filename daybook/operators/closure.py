@@ -15,7 +15,7 @@ from daybook.dates import DateRange, Dates, business_dates
 from daybook.functions.arrival import ingestion_date
 from daybook.functions.columns import date_literal, is_one_of, is_true
 from daybook.operators.consolidate import latest_events, order_states
-from daybook.operators.extract import booked_on, in_window
+from daybook.operators.extract import booked_on, extract_window, in_window
 from daybook.operators.joins import prefilter
 from daybook.operators.normalize import typed
 from daybook.operators.skew import Groups
@@ -31,12 +31,11 @@ def affected_dates(
     Rows without an event id count as versions of a single event, so one in the window withdraws
     the newest earlier one although no id connects them. `follow_anonymous` adds that row's date.
     """
-    admitted = in_window(feed, window)
-    related = prefilter(feed, feed.where(admitted), "event_id").withColumn("in_window", admitted)
+    related = prefilter(feed, extract_window(feed, window), "event_id")
     earlier_arrival = F.when(ingestion_date() < date_literal(window.first), F.col("ingested_at"))
     # With one row per event and date, the calendar bounds even an endlessly re-sent event.
     bookings = (
-        typed(related)
+        typed(related.withColumn("in_window", in_window(feed, window)))
         .groupBy("event_id", "business_date")
         .agg(F.bool_or("in_window").alias("in_window"), F.max(earlier_arrival).alias("sent_before"))
     )

@@ -15,6 +15,7 @@ from daybook.dates import ONE_DAY, DateRange, Dates
 from daybook.functions.arrival import ingestion_date, lag_days
 from daybook.functions.columns import is_one_of, is_true
 from daybook.operators.normalize import is_text, typed, typed_value
+from daybook.schema import ARCHIVE_PARTITION
 
 
 def in_window(feed: DataFrame, window: DateRange) -> Column:
@@ -24,7 +25,11 @@ def in_window(feed: DataFrame, window: DateRange) -> Column:
 
 def extract_window(feed: DataFrame, window: DateRange) -> DataFrame:
     """The typed rows that were booked in the window or arrived in it, each once."""
-    return typed(feed.where(in_window(feed, window)))
+    if ARCHIVE_PARTITION not in feed.columns:
+        return typed(feed.where(in_window(feed, window)))
+    # Each condition alone lets Spark skip most of the archive; joined by OR, neither would.
+    arrived_only = ingested_in(feed, window).where(~is_true(window.covers("business_date")))
+    return booked_in(feed, window).unionByName(arrived_only)
 
 
 def booked_in(feed: DataFrame, window: DateRange) -> DataFrame:
@@ -100,11 +105,12 @@ def _falls_in(feed: DataFrame, days: DateRange, *columns: str) -> Column:
 
 
 def _tests(feed: DataFrame, days: DateRange, column: str) -> tuple[Column, Column]:
-    value = typed_value(feed, column)
+    if column == "ingested_at" and ARCHIVE_PARTITION in feed.columns:
+        return F.lit(True), days.covers(ARCHIVE_PARTITION)
     if not is_text(feed, column):
-        return F.lit(True), days.covers(value.cast("date"))
+        return F.lit(True), days.covers(F.col(column).cast("date"))
     # ISO text sorts like the time it names, and '!' sorts directly after the space that may follow
     # the date. So only the rows in the range have to be parsed.
     text, bounds = F.col(column), (f"{days.first}", f"{days.last}!")
     rough = text.between(*bounds) | text.startswith(" ")
-    return rough, F.ltrim(text).between(*bounds) & value.isNotNull()
+    return rough, F.ltrim(text).between(*bounds) & typed_value(feed, column).isNotNull()

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from daybook.sources.batch_files import malformed_lines, parse_lines
+from daybook.sources.tables import read_declared
+from daybook.storage import Folder
 
 
 def load_batch_files(lines: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
@@ -12,6 +14,15 @@ def load_batch_files(lines: DataFrame, table_path: str, quarantine_path: str) ->
     Both tables are written anew, so loading twice equals loading once.
     """
     rows = parse_lines(lines)
-    malformed_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    rows.write.mode("overwrite").parquet(table_path)
+    _recreate(rows, table_path)
+    _recreate(malformed_lines(lines), quarantine_path)
     return lines.sparkSession.read.schema(rows.schema).parquet(table_path)
+
+
+def _recreate(rows: DataFrame, path: str) -> None:
+    """Write a table anew, but never over anything other than an earlier load of it."""
+    if names := Folder(rows.sparkSession, path).names():
+        if not all(name.startswith("part-") for name in names):
+            raise ValueError(f"{path} holds files that no earlier load wrote")
+        read_declared(rows.sparkSession, path, rows.schema)
+    rows.write.mode("overwrite").parquet(path)

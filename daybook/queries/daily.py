@@ -13,6 +13,7 @@ from daybook.operators.summary import summarize
 from daybook.plans import backfill, daily
 from daybook.queries import dataset, sql
 from daybook.queries.dataset import PERIOD, RUN_DATE, WINDOW
+from daybook.schema import SUMMARY_KEY
 from daybook.sinks.targets import DetailTable, SummaryTable, Targets
 from daybook.storage import fresh_folder
 
@@ -20,10 +21,10 @@ RESTATED_DATES = DateRange(date(2026, 4, 3), RUN_DATE)
 
 
 def orders_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the summary table from the whole feed, and return it."""
+    """Rebuild the summary table from the whole feed, and return it by date and status."""
     summary = SummaryTable(spark, fresh_folder(spark, "summary"))
     daily.rebuild(dataset.feed(spark, data_dir), Targets(summary=summary))
-    return summary.read()
+    return summary.read().orderBy(*SUMMARY_KEY)
 
 
 ORDERS_ANALYTICS_SQL = f"{sql.WITH_FEED} SELECT * FROM {sql.summary('feed')}"

@@ -100,13 +100,13 @@ def top_orders(detail: DataFrame, count: int = 10) -> DataFrame:
     return detail.orderBy(*largest_first).limit(count).select(place.alias("place"), "*")
 
 
-def validation_report(detail: DataFrame) -> DataFrame:
-    """The six standard checks as one table of `check_name`, `item` and that check's figures.
+def standard_checks(detail: DataFrame) -> dict[str, DataFrame]:
+    """The six standard checks by name. Where a check has groups, their key is the text `item`.
 
     Meant for the stored detail, of which each check reads only the column it needs.
     """
     day = "string(business_date) AS item"
-    checks = {
+    return {
         "total": count_by(detail),
         "date_range": date_range(detail),
         "by_date": count_by(detail, "business_date").selectExpr(day, "row_count"),
@@ -116,6 +116,11 @@ def validation_report(detail: DataFrame) -> DataFrame:
             "string(order_id) AS item", "row_count"
         ),
     }
+
+
+def validation_report(detail: DataFrame) -> DataFrame:
+    """The standard checks as one table of `check_name`, `item` and that check's figures."""
+    checks = standard_checks(detail)
     named = (rows.withColumn("check_name", F.lit(name)) for name, rows in checks.items())
     report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
     return report.select(*_REPORT_COLUMNS)

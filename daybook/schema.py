@@ -45,6 +45,8 @@ RAW_FEED = declare(
 )
 FEED = declare(RAW_FEED, business_date=DateType(), ingested_at=TimestampNTZType())
 FEED_COLUMNS = tuple(FEED.names)
+# The archive adds the day of arrival to the typed feed, and is partitioned by it.
+ARCHIVE_PARTITION = "ingestion_date"
 DETAIL_KEY = ("order_id", "business_date")
 # The usual statuses. Senders use others too, and nothing rejects or respells those.
 MAIN_STATUSES = ("paid", "pending", "cancelled")

@@ -1,63 +1,76 @@
 """Tables that only grow, by named deliveries that each land exactly once."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from daybook.dates import Dates
 from daybook.functions.arrival import ingestion_date
 from daybook.operators.normalize import typed
-from daybook.schema import FEED, declare
+from daybook.schema import ARCHIVE_PARTITION, FEED, declare
 from daybook.sinks.ledger import Ledger
-from daybook.sinks.partitioned import overwrite_partitions
-from daybook.storage import Folder
+from daybook.sinks.partitioned import PartitionedTable, balanced, overwrite_partitions
 
 
 class AppendOnlyTable:
-    """Parquet partitioned by `partition_by` and then by the name of the `delivery`.
+    """Parquet partitioned by a date and then by the name of the `delivery`.
 
-    Each delivery has folders of its own. An interrupted append therefore overwrites its own
-    remains when it is repeated, and can never harm the rows of another delivery.
+    The date is stored as `date_column` and computed from each row by `date_value`. Each delivery
+    has folders of its own. An interrupted append therefore overwrites its own remains when it is
+    repeated, and can never harm the rows of another delivery.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str,
+        date_value: Column,
     ) -> None:
-        self._spark = spark
-        self._path = path
-        self._schema = declare(schema, delivery=StringType())
-        self._partition_by = partition_by
+        self._columns = schema.names
+        self._date_column = date_column
+        self._date = date_value.alias(date_column)
+        stored = declare(schema, **{date_column: DateType()}, delivery=StringType())
+        self._rows = PartitionedTable(spark, path, stored, date_column)
         self._appended = Ledger(spark, f"{path}/_appended")
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        Folder(self._spark, self._path).create()
+        self._rows.create()
+
+    def dates_of(self, rows: DataFrame) -> Dates:
+        """The partitions that `rows` would be appended to."""
+        return self._rows.partitions_of(rows.select(self._date))
 
-    def read(self) -> DataFrame:
-        """All rows, with the `delivery` that brought each."""
-        return self._spark.read.schema(self._schema).parquet(self._path).select(*self._schema.names)
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The rows of all partitions or of some, with the `delivery` that brought each."""
+        return self._rows.read(dates)
 
     def append(self, rows: DataFrame, delivery: str) -> bool:
         """Add the rows unless a delivery of that name has landed. Tells whether they were added."""
         if delivery in self._appended:
             return False
-        rows = self._to_stored_form(rows).withColumn("delivery", F.lit(delivery))
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        overwrite_partitions(rows, self._path, [*self._partition_by, "delivery"])
+        rows = rows.select(*self._columns, self._date, F.lit(delivery).alias("delivery"))
+        partition_by = [self._date_column, "delivery"]
+        overwrite_partitions(balanced(rows, self._date_column), self._rows.path, partition_by)
         self._appended.record(delivery)
         return True
 
-    def _to_stored_form(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._schema.names[:-1])
-
 
 class FeedArchive(AppendOnlyTable):
     """Every row ever delivered, typed and partitioned by the day of its arrival."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, declare(FEED, ingestion_date=DateType()), ["ingestion_date"])
+        super().__init__(spark, path, FEED, ARCHIVE_PARTITION, ingestion_date())
+
+    def append(self, rows: DataFrame, delivery: str) -> bool:
+        return super().append(typed(rows), delivery)
+
+
+class MessageArchive(AppendOnlyTable):
+    """Rows made from queue messages, partitioned by the week in which the queue took them."""
 
-    def _to_stored_form(self, rows: DataFrame) -> DataFrame:
-        return super()._to_stored_form(typed(rows).withColumn("ingestion_date", ingestion_date()))
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        monday = F.trunc(F.col("enqueued_at").cast("date"), "week")
+        super().__init__(spark, path, schema, "enqueued_week", monday)

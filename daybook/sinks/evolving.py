@@ -16,7 +16,7 @@ from pyspark.sql.types import (
 )
 
 from daybook.schema import FEED, declare
-from daybook.sinks.append_only import AppendOnlyTable
+from daybook.sinks.append_only import MessageArchive
 from daybook.sources.messages import json_type, members, read_member, with_body
 from daybook.storage import Folder, no_rows
 
@@ -26,7 +26,7 @@ _ENVELOPE = {
     "dead_letter": BooleanType(),
     "rescued_payload": StringType(),
 }
-_RESERVED = {*_ENVELOPE, "delivery"}
+_RESERVED = {*_ENVELOPE, "enqueued_week", "delivery"}
 _USABLE_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,63}\z"
 _NAMES_PER_COLUMN = 4
 
@@ -84,8 +84,8 @@ class EvolvingFeedTable:
         table.create()
         return table.append(_to_rows(with_body(messages.distinct()), mappings), delivery)
 
-    def _table(self, fields: Mapping[str, DataType]) -> AppendOnlyTable:
-        return AppendOnlyTable(self._spark, f"{self._path}/rows", declare(**_ENVELOPE, **fields))
+    def _table(self, fields: Mapping[str, DataType]) -> MessageArchive:
+        return MessageArchive(self._spark, f"{self._path}/rows", declare(**_ENVELOPE, **fields))
 
     def _stored_fields(self) -> dict[str, DataType]:
         """The feed's own columns, followed by the added ones in alphabetical order."""

@@ -11,6 +11,7 @@ from daybook.operators.joins import join_null_safe
 from daybook.storage import Folder, checkpoint, no_rows
 
 type Partition = date | int | None
+type Partitions = Collection[Partition]
 # Decides which task writes which rows, given the rows and the name of their partition column.
 type Layout = Callable[[DataFrame, str], DataFrame]
 
@@ -74,7 +75,7 @@ class PartitionedTable:
         """The partitions that `rows` belong to."""
         return {row[0] for row in rows.select(self._column).distinct().collect()}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The whole table, which must exist, or the given partitions without listing the rest."""
         reader = self._spark.read.schema(self._schema)
         if partitions is None:
@@ -90,32 +91,35 @@ class PartitionedTable:
         rows = self._layout(rows.select(*self._schema.names), self._column)
         overwrite_partitions(rows, self.path, [self._column])
 
-    def replace(self, rows: DataFrame, partitions: Collection[Partition] | None = None) -> None:
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Make the given partitions, or the whole table, hold just what `rows` has for them.
 
         Replacing twice equals replacing once, so an interrupted call is repaired by repeating it.
         """
         if partitions is not None:
             rows = rows.where(is_one_of(self._column, partitions))
-        old_files = {value: self._any_file(value) for value in self._stored(partitions)}
-        self.overwrite(rows)
-        # Spark overwrites only partitions that get rows. One that kept its files got none.
-        for value, old_file in old_files.items():
-            if old_file and self._folder.has(old_file):
-                self._write_empty(value)
+        self._overwrite_or_clear(rows, partitions)
 
-    def upsert(self, rows: DataFrame, replacing: Collection[Partition]) -> None:
+    def upsert(self, rows: DataFrame, replacing: Partitions) -> None:
         """Replace some partitions in full, and elsewhere only the keys that `rows` has.
 
         `rows` is read more than once.
         """
-        others = self.partitions_of(rows) - set(replacing)
-        if self._stored(others):
-            kept = checkpoint(join_null_safe(self.read(others), rows, self._key, "left_anti"))
+        others = self.partitions().difference(replacing)
+        if others and (shared := others & self.partitions_of(rows)):
+            kept = checkpoint(join_null_safe(self.read(shared), rows, self._key, "left_anti"))
             rows = rows.unionByName(kept)
-        self.replace(rows, {*replacing, *others})
+        self._overwrite_or_clear(rows, replacing)
+
+    def _overwrite_or_clear(self, rows: DataFrame, partitions: Partitions | None) -> None:
+        old_files = {value: self._any_file(value) for value in self._stored(partitions)}
+        self.overwrite(rows)
+        # Spark overwrites only partitions that get rows. One that kept its files got none.
+        for value, old_file in old_files.items():
+            if old_file and self._folder.has(old_file):
+                self._write_empty(value)
 
-    def _stored(self, partitions: Collection[Partition] | None) -> set[Partition]:
+    def _stored(self, partitions: Partitions | None) -> set[Partition]:
         stored = self.partitions()
         return stored if partitions is None else stored.intersection(partitions)
 

@@ -24,7 +24,8 @@ def read_any_feed(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed, or the feed's columns of a typed table such as the archive."""
     stored = spark.read.parquet(path)
     if set(stored.dtypes) >= {(field.name, field.dataType.simpleString()) for field in schema.FEED}:
-        return stored.select(*schema.FEED_COLUMNS)
+        useful = (*schema.FEED_COLUMNS, schema.ARCHIVE_PARTITION)
+        return stored.select(*(column for column in useful if column in stored.columns))
     return read_feed(spark, path)
 
 

@@ -7,7 +7,6 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Timest
 from daybook.dates import DEFAULT_LOOKBACK_DAYS
 from daybook.functions import money
 from daybook.functions.arrival import lag_days
-from daybook.functions.columns import is_one_of
 from daybook.operators.consolidate import keep_greatest
 from daybook.operators.normalize import typed
 from daybook.schema import FEED, declare
@@ -24,7 +23,6 @@ _HOURS = declare(
     late_rows=LongType(),
     total_amount=DoubleType(),
 )
-_LATE_ROWS = declare(FEED, business_week=DateType())
 _LATE_DATES = declare(
     business_date=DateType(),
     late_rows=LongType(),
@@ -77,7 +75,8 @@ class LateDates(StreamJob):
     ) -> None:
         super().__init__(spark, root)
         self._lookback_days = lookback_days
-        self.late_rows = AppendOnlyTable(spark, f"{root}/late_rows", _LATE_ROWS, ["business_week"])
+        monday = F.trunc("business_date", "week")
+        self.late_rows = AppendOnlyTable(spark, f"{root}/late_rows", FEED, "business_week", monday)
         self._dates = PartitionedTable(
             spark, f"{root}/dates", _LATE_DATES, "business_week", layout=one_file_each
         )
@@ -88,16 +87,14 @@ class LateDates(StreamJob):
         return self._dates.read().drop("business_week")
 
     def _transform(self, stream: DataFrame) -> DataFrame:
-        too_late = typed(stream).where(lag_days() > self._lookback_days)
-        return too_late.withColumn("business_week", F.trunc("business_date", "week"))
+        return typed(stream).where(lag_days() > self._lookback_days)
 
     def _apply(self, batch: DataFrame, name: str) -> None:
+        batch = checkpoint(batch)
         self.late_rows.append(batch, name)
-        late_rows = self.late_rows.read()
-        weeks = self._dates.partitions_of(late_rows.where(F.col("delivery") == name))
         # Distinct counts cannot be added up, so the touched weeks are counted again.
         self._dates.overwrite(
-            late_rows.where(is_one_of("business_week", weeks))
+            self.late_rows.read(self.late_rows.dates_of(batch))
             .groupBy("business_week", "business_date")
             .agg(
                 F.count("*").alias("late_rows"),

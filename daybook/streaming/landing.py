@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.dates import DateRange
+from daybook.dates import Dates
 from daybook.schema import FEED, FEED_COLUMNS, MESSAGES
-from daybook.sinks.append_only import AppendOnlyTable
+from daybook.sinks.append_only import MessageArchive
 from daybook.sources.messages import decode
 from daybook.storage import checkpoint
 from daybook.streaming.job import StreamJob
@@ -21,27 +21,22 @@ class MessageLanding(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.events = AppendOnlyTable(spark, f"{root}/events", _LANDED)
-        self.dead_letters = AppendOnlyTable(spark, f"{root}/dead_letters", MESSAGES)
+        self.events = MessageArchive(spark, f"{root}/events", _LANDED)
+        self.dead_letters = MessageArchive(spark, f"{root}/dead_letters", MESSAGES)
         self.events.create()
         self.dead_letters.create()
 
     def result(self) -> DataFrame:
         return self._landed().select("message_id", "enqueued_at", "dead_letter", *FEED_COLUMNS)
 
-    def _landed(self) -> DataFrame:
-        events = self.events.read().withColumn("dead_letter", F.lit(False))
-        dead_letters = self.dead_letters.read().withColumn("dead_letter", F.lit(True))
+    def _landed(self, weeks: Dates | None = None) -> DataFrame:
+        events = self.events.read(weeks).withColumn("dead_letter", F.lit(False))
+        dead_letters = self.dead_letters.read(weeks).withColumn("dead_letter", F.lit(True))
         return events.unionByName(dead_letters, allowMissingColumns=True)
 
     def _apply(self, batch: DataFrame, name: str) -> None:
-        enqueued_on = F.col("enqueued_at").cast("date")
-        first, last = batch.select(F.min(enqueued_on), F.max(enqueued_on)).first()
-        if first is None:
-            return
-        # A redelivery keeps its enqueue time, so Parquet statistics skip all other history.
-        same_days = DateRange(first, last).covers(enqueued_on)
-        earlier = self._landed().where(same_days).where(F.col("delivery") != name)
+        # A redelivery keeps its enqueue time, so it can only repeat a message of the same week.
+        earlier = self._landed(self.events.dates_of(batch)).where(F.col("delivery") != name)
         unseen = batch.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
         decoded = checkpoint(decode(unseen))
         self.events.append(decoded.where("NOT dead_letter"), name)

@@ -7,6 +7,9 @@ from daybook.dates import DateRange
 from daybook.operators import extract
 from daybook.operators.normalize import typed
 from daybook.queries import dataset
+from daybook.schema import FEED_COLUMNS
+from daybook.sinks.append_only import FeedArchive
+from daybook.sources.tables import read_any_feed
 from tests.helpers import april, bag, event, feed_of, on, physical_plan, values
 
 WINDOW = DateRange.lookback(april(11))
@@ -73,3 +76,12 @@ def test_window_reaches_the_parquet_scan_and_needs_no_shuffle(spark, hostile_dir
     plan = physical_plan(extract.extract_window(dataset.feed(spark, str(hostile_dir)), WINDOW))
     assert "GreaterThanOrEqual(business_date,2026-04-09)" in plan
     assert "Exchange" not in plan
+
+
+def test_archive_gives_the_same_window_from_pruned_scans(spark, hostile_dir, tmp_path):
+    feed = dataset.feed(spark, str(hostile_dir))
+    FeedArchive(spark, str(tmp_path)).append(feed, "history")
+    found = extract.extract_window(read_any_feed(spark, str(tmp_path)), WINDOW)
+    assert values(found, *FEED_COLUMNS) == values(extract.extract_window(feed, WINDOW))
+    assert "PartitionFilters: [isnotnull(ingestion_date" in physical_plan(found)
+    assert "GreaterThanOrEqual(business_date,2026-04-09)" in physical_plan(found)

@@ -9,7 +9,7 @@ from daybook.plans.source_setup import load_batch_files
 from daybook.schema import BATCH_LINES, FEED_COLUMNS, MESSAGES, SchemaMismatchError
 from daybook.sources import batch_files, tables
 from daybook.sources.messages import decode
-from tests.helpers import april, bag, event, feed_of, settings, table_of, values
+from tests.helpers import april, bag, data_files, event, feed_of, settings, table_of, values
 
 NOON = datetime(2026, 4, 10, 12)
 LINES = [
@@ -59,6 +59,15 @@ def test_loading_lines_twice_stores_each_once_and_sets_malformed_ones_aside(spar
     assert values(spark.read.parquet(f"{tmp_path}/malformed")) == bag(("a.csv", 5, LINES[4]))
 
 
+def test_a_load_never_replaces_a_folder_that_holds_something_else(spark, tmp_path, lines):
+    feed_of(spark, event(1)).write.parquet(f"{tmp_path}/other")
+    files = data_files(tmp_path)
+    for wrong_path in (f"{tmp_path}/other", str(tmp_path)):
+        with pytest.raises(ValueError):
+            load_batch_files(lines, wrong_path, f"{tmp_path}/malformed")
+    assert data_files(tmp_path) == files
+
+
 def test_errors_name_the_line_and_the_field(lines):
     assert values(batch_files.line_errors(lines), "line_no", "problem", "bad_text") == bag(
         (4, "order_id", "two"), (4, "business_date", "2026-02-30"), (5, "field_count", LINES[4])
