@@ -67,7 +67,7 @@ class SqliteDatabase(Database):
             execute(f"CREATE TABLE {table}_parts (part INTEGER PRIMARY KEY)")
 
         connect = self._writer
-        collect = f"INSERT INTO task.own_rows VALUES ({', '.join('?' * len(stored))})"
+        prepare = f"INSERT INTO task.own_rows VALUES ({', '.join('?' * len(stored))})"
         claim = f"INSERT OR IGNORE INTO {table}_parts VALUES (?)"
 
         def insert_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +77,7 @@ class SqliteDatabase(Database):
                 connection.execute(f"CREATE TABLE task.own_rows ({columns})")
                 for batch in batches:
                     values = batch.to_pandas(integer_object_nulls=True)
-                    connection.executemany(collect, values.itertuples(index=False, name=None))
+                    connection.executemany(prepare, values.itertuples(index=False, name=None))
                 # The claim commits with the rows, so a task that is run again adds nothing.
                 if connection.execute(claim, [TaskContext.get().partitionId()]).rowcount:
                     connection.execute(f"INSERT INTO {table} SELECT * FROM task.own_rows")

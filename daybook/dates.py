@@ -62,6 +62,6 @@ class DateRange:
         return spark.range(len(self), numPartitions=1).select(day.alias(column))
 
 
-def business_dates(rows: DataFrame) -> set[date | None]:
-    """The business dates that occur in the rows. The calendar bounds their number."""
-    return {row.business_date for row in rows.select("business_date").distinct().collect()}
+def distinct_dates(rows: DataFrame, day: ColumnOrName = "business_date") -> set[date | None]:
+    """The dates that occur in the rows. The calendar bounds their number."""
+    return {row[0] for row in rows.select(day).distinct().collect()}

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.dates import DateRange, Dates, business_dates
+from daybook.dates import DateRange, Dates, distinct_dates
 from daybook.functions.arrival import ingestion_date
 from daybook.functions.columns import date_literal, is_one_of, is_true
 from daybook.operators.consolidate import latest_events, order_states
@@ -44,7 +44,7 @@ def affected_dates(
     if follow_anonymous:
         is_connected |= F.equal_null("sent_before", F.max("sent_before").over(event))
     is_affected = F.bool_or("in_window").over(event) & is_connected
-    return business_dates(bookings.withColumn("affected", is_affected).where("affected"))
+    return distinct_dates(bookings.withColumn("affected", is_affected).where("affected"))
 
 
 def detail_of_dates(feed: DataFrame, dates: Dates) -> DataFrame:

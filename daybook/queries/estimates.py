@@ -15,13 +15,8 @@ def approx_daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_period_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a digest of each day's customers, and count those of longer periods from them."""
-    digests = PartitionedTable(
-        spark,
-        fresh_folder(spark, "digests"),
-        estimates.CUSTOMER_DIGESTS,
-        "business_date",
-        layout=one_file_each,
-    )
+    path = fresh_folder(spark, "digests")
+    digests = PartitionedTable(spark, path, estimates.CUSTOMER_DIGESTS, layout=one_file_each)
     digests.replace(estimates.customer_digests(dataset.detail(spark, data_dir)))
     return estimates.period_customers(digests.read())
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.dates import DateRange, business_dates
+from daybook.dates import DateRange, distinct_dates
 from daybook.functions import money
 from daybook.functions.arrival import ingestion_date, lag_days
 from daybook.functions.columns import date_literal, is_true
@@ -67,7 +67,7 @@ def window_drift(feed: DataFrame, window: DateRange) -> DataFrame:
     """Where the summary of a window alone differs from that of the whole feed on the same dates."""
     orders = latest_orders(extract_window(feed, window))
     partial = checkpoint(constraints.accepted(summarize(orders)))
-    dates = {*window.days(), *business_dates(partial)}
+    dates = {*window.days(), *distinct_dates(partial)}
     full = constraints.accepted(summarize(detail_of_dates(feed, dates)))
     return differences(old=partial, new=full).selectExpr(
         *SUMMARY_KEY,
@@ -88,7 +88,7 @@ def load_conflicts(feed: DataFrame, window: DateRange) -> DataFrame:
     """
     orders = latest_orders(extract_window(feed, window))
     candidates = checkpoint(summarize(orders, detail_rows=F.count("*")))
-    late_dates = business_dates(candidates) - {None, *window.days()}
+    late_dates = distinct_dates(candidates) - {None, *window.days()}
     earlier = detail_of_dates(ingested_before(feed, window.first), late_dates)
     stored_keys = earlier.where("amount IS NOT NULL").select(*SUMMARY_KEY).distinct()
     collisions = candidates.join(stored_keys, list(SUMMARY_KEY), "left_semi")

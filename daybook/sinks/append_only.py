@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
-from daybook.dates import Dates
+from daybook.dates import Dates, distinct_dates
 from daybook.functions.arrival import ingestion_date
 from daybook.operators.normalize import typed
 from daybook.schema import ARCHIVE_PARTITION, FEED, declare
@@ -41,7 +41,7 @@ class AppendOnlyTable:
 
     def dates_of(self, rows: DataFrame) -> Dates:
         """The partitions that `rows` would be appended to."""
-        return self._rows.partitions_of(rows.select(self._date))
+        return distinct_dates(rows, self._date)
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The rows of all partitions or of some, with the `delivery` that brought each."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from daybook.dates import Dates, business_dates
+from daybook.dates import Dates, distinct_dates
 from daybook.operators.consolidate import VERSION_ORDER, newest_version, order_states
 from daybook.operators.extract import booked_on
 from daybook.operators.normalize import typed
@@ -78,8 +78,8 @@ class EventStore:
 def _dates_changed_by(stored: DataFrame, delivery: str) -> Dates:
     """The dates that the latest delivery put an event on or took one from."""
     left_date = F.expr("if(merge_action = 'updated', former_date, business_date)")
-    both_dates = F.explode(F.array("business_date", left_date)).alias("business_date")
-    return business_dates(stored.where(F.col("delivery") == delivery).select(both_dates))
+    both_dates = F.explode(F.array("business_date", left_date))
+    return distinct_dates(stored.where(F.col("delivery") == delivery), both_dates)
 
 
 def _keep_newest(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from daybook.functions.columns import is_one_of
 from daybook.sinks.ledger import Ledger
-from daybook.sinks.partitioned import overwrite_partitions
+from daybook.sinks.partitioned import balanced, overwrite_partitions
 from daybook.storage import no_rows
 
 # Each task writes a file per bucket it holds. Beyond this many, rows are regrouped by bucket first.
@@ -91,6 +91,6 @@ class MergeTable:
         on_second_side = is_one_of("bucket", [bucket for bucket, side in sides.items() if side])
         rows = rows.withColumn("bucket", self._bucket)
         if len(sides) > _MAX_FILES_PER_TASK:
-            rows = rows.hint("rebalance", "bucket")
+            rows = balanced(rows, "bucket")
         rows = rows.withColumn("side", on_second_side.cast("int"))
         overwrite_partitions(rows, self._path, ["bucket", "side"])

@@ -1,17 +1,16 @@
-"""A Parquet table whose partitions are replaced one by one, leaving all others untouched."""
+"""A Parquet table whose dates are replaced one by one, leaving all others untouched."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
+from daybook.dates import Dates, distinct_dates
 from daybook.functions.columns import is_one_of
 from daybook.operators.joins import join_null_safe
 from daybook.storage import Folder, checkpoint, no_rows
 
-type Partition = date | int | None
-type Partitions = Collection[Partition]
 # Decides which task writes which rows, given the rows and the name of their partition column.
 type Layout = Callable[[DataFrame, str], DataFrame]
 
@@ -36,9 +35,9 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
 
 
 class PartitionedTable:
-    """A folder of Parquet files partitioned by one date or integer column.
+    """A folder of Parquet files partitioned by a date column.
 
-    Only `upsert` needs the `key`, which must include the partition column.
+    Only `upsert` needs the `key`, which must include that column.
     """
 
     def __init__(
@@ -46,7 +45,7 @@ class PartitionedTable:
         spark: SparkSession,
         path: str,
         schema: StructType,
-        partition_by: str,
+        partition_by: str = "business_date",
         *,
         key: Sequence[str] = (),
         layout: Layout = balanced,
@@ -63,73 +62,64 @@ class PartitionedTable:
         """Create the table, empty, unless it exists."""
         self._folder.create()
 
-    def partitions(self) -> set[Partition]:
-        """The partitions that have been written, including those emptied since."""
-        prefix = f"{self._column}="
-        is_date = isinstance(self._schema[self._column].dataType, DateType)
-        parse = date.fromisoformat if is_date else int
-        values = [name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix)]
-        return {None if value == _NULL_PARTITION else parse(value) for value in values}
-
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that `rows` belong to."""
-        return {row[0] for row in rows.select(self._column).distinct().collect()}
-
-    def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """The whole table, which must exist, or the given partitions without listing the rest."""
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The whole table, which must exist, or the given dates without listing the others."""
         reader = self._spark.read.schema(self._schema)
-        if partitions is None:
+        if dates is None:
             return reader.parquet(self.path).select(*self._schema.names)
-        paths = [f"{self.path}/{self._name(value)}" for value in self._stored(partitions)]
+        paths = [f"{self.path}/{self._subfolder(day)}" for day in self._stored(dates)]
         if not paths:
             return no_rows(self._spark, self._schema)
         return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` has."""
+        """Replace the dates that `rows` has."""
         self.create()
         rows = self._layout(rows.select(*self._schema.names), self._column)
         overwrite_partitions(rows, self.path, [self._column])
 
-    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
-        """Make the given partitions, or the whole table, hold just what `rows` has for them.
+    def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
+        """Make the given dates, or the whole table, hold just what `rows` has for them.
 
         Replacing twice equals replacing once, so an interrupted call is repaired by repeating it.
         """
-        if partitions is not None:
-            rows = rows.where(is_one_of(self._column, partitions))
-        self._overwrite_or_clear(rows, partitions)
+        if dates is not None:
+            rows = rows.where(is_one_of(self._column, dates))
+        self._overwrite_or_clear(rows, dates)
 
-    def upsert(self, rows: DataFrame, replacing: Partitions) -> None:
-        """Replace some partitions in full, and elsewhere only the keys that `rows` has.
+    def upsert(self, rows: DataFrame, replacing: Dates) -> None:
+        """Replace some dates in full, and on other dates only the keys that `rows` has.
 
         `rows` is read more than once.
         """
-        others = self.partitions().difference(replacing)
-        if others and (shared := others & self.partitions_of(rows)):
+        others = self._stored().difference(replacing)
+        if others and (shared := others & distinct_dates(rows, self._column)):
             kept = checkpoint(join_null_safe(self.read(shared), rows, self._key, "left_anti"))
-            rows = rows.unionByName(kept)
+            rows = rows.select(*self._schema.names).unionByName(kept)
         self._overwrite_or_clear(rows, replacing)
 
-    def _overwrite_or_clear(self, rows: DataFrame, partitions: Partitions | None) -> None:
-        old_files = {value: self._any_file(value) for value in self._stored(partitions)}
+    def _overwrite_or_clear(self, rows: DataFrame, dates: Dates | None) -> None:
+        old_files = {day: self._any_file(day) for day in self._stored(dates)}
         self.overwrite(rows)
         # Spark overwrites only partitions that get rows. One that kept its files got none.
-        for value, old_file in old_files.items():
+        for day, old_file in old_files.items():
             if old_file and self._folder.has(old_file):
-                self._write_empty(value)
+                self._write_empty(day)
 
-    def _stored(self, partitions: Partitions | None) -> set[Partition]:
-        stored = self.partitions()
-        return stored if partitions is None else stored.intersection(partitions)
+    def _stored(self, among: Dates | None = None) -> set[date | None]:
+        """The dates that have been written, including those emptied since."""
+        prefix = f"{self._column}="
+        texts = (name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix))
+        stored = {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in texts}
+        return stored if among is None else stored.intersection(among)
 
-    def _name(self, value: Partition) -> str:
-        return f"{self._column}={_NULL_PARTITION if value is None else value}"
+    def _subfolder(self, day: date | None) -> str:
+        return f"{self._column}={day or _NULL_PARTITION}"
 
-    def _any_file(self, value: Partition) -> str | None:
-        folder = self._name(value)
+    def _any_file(self, day: date | None) -> str | None:
+        folder = self._subfolder(day)
         return next((f"{folder}/{name}" for name in self._folder.names(folder)), None)
 
-    def _write_empty(self, value: Partition) -> None:
+    def _write_empty(self, day: date | None) -> None:
         nothing = no_rows(self._spark, self._schema).drop(self._column)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._name(value)}")
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(day)}")

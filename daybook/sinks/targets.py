@@ -34,9 +34,7 @@ class SummaryTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, database: Database | None = None) -> None:
-        by_date = partial(
-            PartitionedTable, partition_by="business_date", key=SUMMARY_KEY, layout=one_file_each
-        )
+        by_date = partial(PartitionedTable, key=SUMMARY_KEY, layout=one_file_each)
         self.path = path
         self._rows = DatabaseSummaryTable(database) if database else by_date(spark, path, SUMMARY)
         self._quarantine = by_date(spark, f"{path.rstrip('/')}_rejected", _REJECTED)

@@ -122,7 +122,7 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path) -> None:
     found = _comparable(row.asDict() for row in frame.collect())
     expected = _comparable(run_sql(sql, data_dir))
     surplus, missing = list(found - expected), list(expected - found)
-    assert not surplus and not missing, f"surplus: {surplus[:3]}\nmissing: {missing[:3]}"
+    assert not (surplus or missing), f"{data_dir}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
 
 def _comparable(rows: Iterable[Mapping[str, object]]) -> Counter:

@@ -1,25 +1,22 @@
 """Every ready-made query that SQL can state is held to that SQL, as evaluated by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from daybook.queries.catalog import all_queries, sql_of
-from tests.helpers import assert_matches_sql
-
-every_query = pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))
-
+from tests.helpers import assert_matches_sql, physical_plan
 
-@every_query
-def test_on_sample_data(spark, data_root, query):
-    data_dir = data_root / "sf0.001"
-    assert_matches_sql(query(spark, str(data_dir)), sql_of(query), data_dir)
 
-
-@every_query
 @pytest.mark.usefixtures("tiny_slices")
-def test_on_dirty_and_skewed_rows(spark, hostile_dir, query):
-    assert_matches_sql(query(spark, str(hostile_dir)), sql_of(query), hostile_dir)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, str(empty_dir)), sql_of(query), empty_dir)
+@pytest.mark.parametrize("query", list(filter(sql_of, all_queries().values())))
+def test_on_sample_hostile_and_empty_tables(spark, data_root, hostile_dir, empty_dir, query):
+    def check(data_dir):
+        result = query(spark, str(data_dir))
+        plan = physical_plan(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+        assert_matches_sql(result, sql_of(query), data_dir)
+
+    # On tables this small Spark mostly plans and waits, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [data_root / "sf0.001", hostile_dir, empty_dir]))
