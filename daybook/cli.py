@@ -1,6 +1,6 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
-Every command is safe to repeat, so a scheduler can simply retry one that failed.
+Every load is safe to repeat, so a scheduler can simply retry one that failed.
 """
 
 import argparse
@@ -17,7 +17,7 @@ from daybook.databases.sqlite import SqliteDatabase
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange
 from daybook.plans import backfill, daily, recovery, source_setup
 from daybook.queries.catalog import all_queries
-from daybook.reports.validation import standard_checks, validation_report
+from daybook.reports.validation import reconciliation, standard_checks, validation_report
 from daybook.session import cluster_session, local_session
 from daybook.sinks.append_only import FeedArchive
 from daybook.sinks.event_store import EventStore
@@ -26,6 +26,7 @@ from daybook.sinks.targets import DetailTable, Targets
 from daybook.sources.batch_files import read_lines
 from daybook.sources.database import read_window
 from daybook.sources.tables import read_any_feed, read_run_log
+from daybook.storage import checkpoint
 from daybook.streaming.ingestion import HourlyIngestion, LateDates
 from daybook.streaming.landing import MessageLanding
 from daybook.streaming.orders import EventDedup, LiveDetail, LiveSummary
@@ -141,6 +142,15 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
         _show(check)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Fail, and show where, unless the stored summary agrees with the stored detail."""
+    targets = _targets(spark, args)
+    disagreements = checkpoint(reconciliation(targets.detail.read(), targets.summary.read()))
+    if count := disagreements.count():
+        _show(disagreements)
+        raise SystemExit(f"the summary and the detail disagree on {count} keys")
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made queries on a folder of tables."""
     _emit(all_queries()[args.query](spark, args.data), args.out)
@@ -159,6 +169,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[s
     "load-files": (_load_files, ["--files", "--root"]),
     "stream": (_stream, ["job", "--inbox", "--root", "--every"]),
     "validate": (_validate, ["--detail", "--out"]),
+    "reconcile": (_reconcile, _TARGETS),
     "query": (_query, ["query", "--data", "--out"]),
 }
 

@@ -23,17 +23,15 @@ def summarize(detail: DataFrame, within: Sequence[str] = (), **more: Column) ->
     )
 
 
-def differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The keys on which two summaries disagree, with the figures as structs `old` and `new`.
-
-    A struct is null where its summary lacks the key.
-    """
-    figures = F.struct(*SUMMARY_FIGURES)
-    return (
-        old.select(*SUMMARY_KEY, figures.alias("old"))
-        .join(new.select(*SUMMARY_KEY, figures.alias("new")), list(SUMMARY_KEY), "full")
-        .where("old IS DISTINCT FROM new")
+def side_by_side(**summaries: DataFrame) -> DataFrame:
+    """The keys on which two named summaries disagree, with each one's figures under its name."""
+    labels = ("orders", "customers", "amount")
+    figures = (
+        F.col(f"{side}.{figure}").alias(f"{name}_{label}")
+        for figure, label in zip(SUMMARY_FIGURES, labels, strict=True)
+        for side, name in zip(("old", "new"), summaries, strict=True)
     )
+    return _differences(*summaries.values()).select(*SUMMARY_KEY, *figures)
 
 
 def change_log(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -44,6 +42,19 @@ def change_log(old: DataFrame, new: DataFrame) -> DataFrame:
         for name in SUMMARY_FIGURES
         for side in ("old", "new")
     )
-    return differences(old, new).select(
+    return _differences(old, new).select(
         *SUMMARY_KEY, action.otherwise("updated").alias("merge_action"), *figures
     )
+
+
+def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The keys on which two summaries disagree, with the figures as structs `old` and `new`.
+
+    A struct is null where its summary lacks the key.
+    """
+    figures = F.struct(*SUMMARY_FIGURES)
+    return (
+        old.select(*SUMMARY_KEY, figures.alias("old"))
+        .join(new.select(*SUMMARY_KEY, figures.alias("new")), list(SUMMARY_KEY), "full")
+        .where("old IS DISTINCT FROM new")
+    )

@@ -1,4 +1,4 @@
-"""Recovery drills: catching up, retrying a run that stopped half-way, and resuming from the log."""
+"""Recovery drills: catching up, retrying a stopped run, resuming from the log and reconciling."""
 
 from dataclasses import replace
 from datetime import date
@@ -6,16 +6,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.dates import ONE_DAY, Dates
+from daybook.dates import ONE_DAY, DateRange, Dates
 from daybook.operators.extract import ingested_before
 from daybook.plans import daily, recovery
 from daybook.queries import dataset, sql
 from daybook.queries.dataset import RUN_DATE, WINDOW
-from daybook.reports.validation import stored_by_date
+from daybook.reports.validation import reconciliation, stored_by_date
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.targets import SummaryTable, Targets
 from daybook.storage import checkpoint, fresh_folder
 
+PREVIOUS_WINDOW = DateRange.lookback(WINDOW.first - ONE_DAY)
+
 
 def catchup_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on three missed runs, and return the summary table as each of them left it."""
@@ -92,3 +94,30 @@ RESUME_UNFINISHED_RUNS_SQL = f"""{sql.WITH_FEED},
         EXCEPT SELECT run_date FROM scheduler_runs WHERE run_state = 'success')
     SELECT * FROM {sql.summary("feed")}
     WHERE EXISTS (FROM open WHERE business_date BETWEEN day - 2 AND day)"""
+
+
+def target_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make two window-only runs, and list the summary rows that disagree with the stored detail."""
+    feed = dataset.feed(spark, data_dir)
+    targets = Targets.under(spark, fresh_folder(spark, "daily"))
+    targets.create()
+    for run_date in (PREVIOUS_WINDOW.last, RUN_DATE):
+        daily.run_window(feed, targets, run_date)
+    return reconciliation(targets.detail.read(), targets.summary.read())
+
+
+def _upserted(old: str, new: str, key: str) -> str:
+    return f"""(FROM {new} UNION ALL FROM {old} o WHERE {sql.BOOKED_IN_WINDOW} IS NOT TRUE
+        AND NOT EXISTS (FROM {new} n WHERE n.business_date IS NOT DISTINCT FROM o.business_date
+            AND n.{key} IS NOT DISTINCT FROM o.{key}))"""
+
+
+TARGET_RECONCILIATION_SQL = f"""{sql.WITH_FEED},
+    earlier AS (FROM feed WHERE {sql.within("business_date", PREVIOUS_WINDOW)}
+        OR {sql.within("ingested_at::DATE", PREVIOUS_WINDOW)}),
+    s AS {_upserted(sql.summary("earlier"), sql.summary("window_rows"), "status")},
+    d AS {sql.totals(_upserted(sql.latest("earlier"), sql.latest("window_rows"), "order_id"))}
+    SELECT business_date, status, s.orders_count AS summary_orders, d.orders_count AS detail_orders,
+        s.customers_count AS summary_customers, d.customers_count AS detail_customers,
+        s.total_amount AS summary_amount, d.total_amount AS detail_amount
+    FROM s FULL JOIN d USING (business_date, status) WHERE s IS DISTINCT FROM d"""

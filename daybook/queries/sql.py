@@ -14,6 +14,7 @@ NEWEST_VERSION_FIRST = """ingested_at DESC NULLS LAST, source_file DESC NULLS LA
     order_id DESC NULLS LAST, customer_id DESC NULLS LAST, status DESC NULLS LAST,
     amount DESC NULLS LAST, business_date DESC NULLS LAST"""
 NEWEST_EVENT_FIRST = "ingested_at DESC NULLS LAST, event_id DESC NULLS LAST"
+EXACT_SUM = "sum(CAST(amount AS DECIMAL(38, 8)))::DOUBLE"
 ALONG_ORDER = "(PARTITION BY order_id ORDER BY ingested_at, event_id NULLS FIRST)"
 
 
@@ -81,9 +82,14 @@ def latest(rows: str, per: str = "") -> str:
 
 def summary(rows: str, per: str = "") -> str:
     """The accepted summary of typed rows."""
+    return totals(latest(rows, per), per)
+
+
+def totals(orders: str, per: str = "") -> str:
+    """The accepted summary of latest orders."""
     return f"""(SELECT {per} business_date, status, count(DISTINCT order_id) AS orders_count,
             count(DISTINCT customer_id) AS customers_count, {total()} AS total_amount
-        FROM {latest(rows, per)} WHERE business_date IS NOT NULL AND status IS NOT NULL
+        FROM {orders} WHERE business_date IS NOT NULL AND status IS NOT NULL
         GROUP BY ALL HAVING count(amount) > 0)"""
 
 

@@ -27,7 +27,7 @@ DETAIL_VALIDATION_REPORT_SQL = f"""{sql.WITH_FEED}
         UNION ALL BY NAME SELECT 'by_status' AS check_name, status AS item,
             count(*) AS row_count FROM detail GROUP BY status
         UNION ALL BY NAME SELECT 'amount_by_date' AS check_name, business_date::VARCHAR AS item,
-            sum(amount) AS total_amount, avg(amount) AS avg_amount
+            {sql.EXACT_SUM} AS total_amount, total_amount / count(amount) AS avg_amount
             FROM detail GROUP BY business_date
         UNION ALL BY NAME SELECT 'duplicate_order' AS check_name, order_id::VARCHAR AS item,
             count(*) AS row_count FROM detail GROUP BY order_id HAVING count(*) > 1)"""
@@ -57,8 +57,8 @@ def totals_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOTALS_BY_DATE_SQL = f"""{sql.WITH_FEED}
-    SELECT business_date, count(*) AS row_count, sum(amount) AS total_amount,
-        avg(amount) AS avg_amount
+    SELECT business_date, count(*) AS row_count, {sql.EXACT_SUM} AS total_amount,
+        total_amount / count(amount) AS avg_amount
     FROM detail GROUP BY ALL"""
 
 

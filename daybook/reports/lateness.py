@@ -14,7 +14,7 @@ from daybook.operators.closure import detail_of_dates
 from daybook.operators.consolidate import EVENT_ORDER, latest_events, latest_orders
 from daybook.operators.extract import extract_window, ingested_before
 from daybook.operators.normalize import typed
-from daybook.operators.summary import differences, summarize
+from daybook.operators.summary import side_by_side, summarize
 from daybook.schema import DETAIL_KEY, SUMMARY_KEY
 from daybook.storage import checkpoint
 
@@ -69,15 +69,7 @@ def window_drift(feed: DataFrame, window: DateRange) -> DataFrame:
     partial = checkpoint(constraints.accepted(summarize(orders)))
     dates = {*window.days(), *distinct_dates(partial)}
     full = constraints.accepted(summarize(detail_of_dates(feed, dates)))
-    return differences(old=partial, new=full).selectExpr(
-        *SUMMARY_KEY,
-        "old.orders_count AS window_orders",
-        "new.orders_count AS full_orders",
-        "old.customers_count AS window_customers",
-        "new.customers_count AS full_customers",
-        "old.total_amount AS window_amount",
-        "new.total_amount AS full_amount",
-    )
+    return side_by_side(window=partial, full=full)
 
 
 def load_conflicts(feed: DataFrame, window: DateRange) -> DataFrame:

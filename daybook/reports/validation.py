@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import money
+from daybook.operators import constraints
 from daybook.operators.skew import Groups
+from daybook.operators.summary import side_by_side, summarize
 from daybook.schema import DETAIL_KEY, FEED_COLUMNS
 from daybook.storage import checkpoint
 
@@ -126,6 +128,15 @@ def validation_report(detail: DataFrame) -> DataFrame:
     return report.select(*_REPORT_COLUMNS)
 
 
+def reconciliation(detail: DataFrame, summary: DataFrame) -> DataFrame:
+    """The keys on which the stored summary does not describe the stored detail.
+
+    There are some after a load stopped between its two writes, and after a window-only run that
+    met late rows. Recomputing their dates removes them.
+    """
+    return side_by_side(summary=summary, detail=constraints.accepted(summarize(detail)))
+
+
 def stored_by_date(detail: DataFrame, summary: DataFrame) -> DataFrame:
     """What the detail and the summary each hold for every business date that is in either."""
     detail_rows = count_by(detail, "business_date").withColumnRenamed("row_count", "detail_rows")

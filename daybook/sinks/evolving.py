@@ -76,7 +76,7 @@ class EvolvingFeedTable:
     def load(self, messages: DataFrame, delivery: str) -> bool:
         """Append the messages unless a delivery of that name has landed. Tells whether it did."""
         stored_fields = self._stored_fields()
-        mappings = self._map_fields(with_body(messages), stored_fields)
+        mappings = self._map_fields(messages, stored_fields)
         fields = {mapping.column: mapping.data_type for mapping in mappings}
         if fields != stored_fields:
             no_rows(self._spark, declare(**fields)).write.mode("append").parquet(self._schemas.path)
@@ -95,9 +95,9 @@ class EvolvingFeedTable:
             fields += sorted(merged.schema, key=lambda field: field.name)
         return {field.name: field.dataType for field in fields if field.name not in _RESERVED}
 
-    def _map_fields(self, parsed: DataFrame, stored: Mapping[str, DataType]) -> list[_Mapping]:
+    def _map_fields(self, messages: DataFrame, stored: Mapping[str, DataType]) -> list[_Mapping]:
         mappings = {name: _Mapping(name, data_type, [name]) for name, data_type in stored.items()}
-        for field in _most_used_fields(parsed, self._max_fields * _NAMES_PER_COLUMN):
+        for field in _unknown_fields(messages, list(stored), self._max_fields * _NAMES_PER_COLUMN):
             name = field.field_name
             column = self._renames.get(name, _snake_case(name))
             if column not in _RESERVED and len(mappings) < self._max_fields:
@@ -107,11 +107,13 @@ class EvolvingFeedTable:
         return list(mappings.values())
 
 
-def _most_used_fields(parsed: DataFrame, count: int) -> list[Row]:
+def _unknown_fields(messages: DataFrame, known: list[str], count: int) -> list[Row]:
+    """The most used fields that are not among the known ones. Only their messages are parsed."""
+    has_unknown = F.size(F.array_except(F.json_object_keys("payload"), F.lit(known))) > 0
     is_fraction = F.schema_of_variant("value").rlike("^(DECIMAL|DOUBLE)")
     return (
-        members(parsed)
-        .where(~F.col("field_name").isin(FEED.names) & F.col("field_name").rlike(_USABLE_NAME))
+        members(with_body(messages.where(has_unknown)))
+        .where(~F.col("field_name").isin(known) & F.col("field_name").rlike(_USABLE_NAME))
         .where(~F.is_variant_null("value"))
         .groupBy("field_name")
         .agg(

@@ -16,11 +16,11 @@ from daybook.storage import no_rows
 _MAX_FILES_PER_TASK = 8
 
 
-def by_id_block(column: str, block_bits: int = 24, buckets: int = 4096) -> Column:
+def by_id_block(column: str, block_bits: int = 27, buckets: int = 16_384) -> Column:
     """Buckets of 2**`block_bits` neighbouring ids, so that recent ids fall into few of them.
 
     Blocks wrap around after `buckets`, which bounds the number of folders for any spread of ids.
-    Choose the blocks wide enough that the table's ids do not wrap many times.
+    By default a bucket holds a few gigabytes, and two trillion ids fit before they wrap.
     """
     return F.pmod(F.shiftright(column, block_bits), buckets)
 

@@ -56,6 +56,15 @@ def test_run_between_two_databases_and_validate_its_detail(spark, tmp_path, run,
     assert ("total", 2) in stored("report", "check_name", "row_count")
 
 
+def test_reconcile_fails_after_a_partial_figure_until_it_is_repaired(run):
+    run("rebuild --feed ~/feed --root ~")
+    run("run --feed ~/feed --root ~ --date 2026-04-11 --window-only")
+    with pytest.raises(SystemExit, match="disagree on 1 keys"):
+        run("reconcile --root ~")
+    run("run --feed ~/feed --root ~ --date 2026-04-11")
+    run("reconcile --root ~")
+
+
 def test_archive_takes_a_delivery_once_and_can_serve_as_the_feed(run, stored):
     for _ in range(2):
         run("archive --feed ~/feed --delivery monday --root ~")
@@ -66,6 +75,7 @@ def test_archive_takes_a_delivery_once_and_can_serve_as_the_feed(run, stored):
 
 def test_load_files_reads_text_files(tmp_path, run, stored):
     (tmp_path / "files").mkdir()
+    # A made-up file whose last line is cut off.
     (tmp_path / "files/web.csv").write_text("# today\n1,2,3,paid,4.5,2026-04-10,\ncut\n")
     run("load-files --files ~/files --root ~/source")
     assert stored("source/feed", "source_file", "line_no", "amount") == bag(("web.csv", 2, 4.5))

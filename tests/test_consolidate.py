@@ -102,7 +102,7 @@ def test_affected_dates_are_those_of_late_rows_and_those_that_corrections_left(s
         event(2, **on(2, arriving=10)),
         event(3, **on(3)),
         event(3, **on(10)),
-        event(4, business_date="?"),
+        event(4, business_date=None),
     )
     assert affected_dates(feed, WINDOW) == {april(2), april(3), april(10), None}
 

@@ -77,6 +77,7 @@ def test_a_load_that_breaks_a_rule_is_rolled_back_with_its_delete(spark, summary
 def test_sqlite_values_of_the_wrong_type_do_not_fail_the_read(spark, tmp_path):
     with closing(sqlite3.connect(tmp_path / "source.db")) as connection, connection:
         connection.execute(f"CREATE TABLE feed ({', '.join(RAW_FEED.names)}, extra)")
+        # A made-up row with numbers for text and text for numbers.
         connection.execute("INSERT INTO feed VALUES (1, 'x', 2.5, 7, 8, NULL, NULL, '', 0)")
     rows = SqliteDatabase(spark, f"{tmp_path}/source.db").read("feed", RAW_FEED)
     assert values(rows) == bag((1, None, None, "7", 8.0, None, None, ""))

@@ -1,4 +1,4 @@
-"""Which rows a run takes."""
+"""Which rows a run takes. The corrupted dates and times are made up."""
 
 import pytest
 from pyspark.sql import functions as F
