@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import broadcast_if_small
 from daybook.operators.skew import Groups
 from daybook.storage import checkpoint
 
@@ -12,35 +13,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), until every component is a star around its least node. No step
-    adds edges. Edges from a node to itself are ignored.
+    adds edges, and none gathers the edges of a hub in one task. Edges from a node to itself are
+    ignored.
     """
-    edges = checkpoint(
-        edges.where("node != other")
-        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other", "true AS moved")
-        .distinct()
+    edges = edges.where("node != other").selectExpr(
+        "greatest(node, other) AS node", "least(node, other) AS other"
     )
-    while not edges.where("moved").isEmpty():
-        edges = checkpoint(_contract(edges))
-    roots = edges.selectExpr("other AS node", "other AS root").distinct()
-    return edges.selectExpr("node", "other AS root").unionByName(roots)
+    while True:
+        edges = checkpoint(edges.distinct())
+        both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+        inner_nodes = broadcast_if_small(
+            both_ways.groupBy("node")
+            .agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
+            .where("lowest < node AND degree > 1")
+            .drop("degree")
+        )
+        if inner_nodes.isEmpty():
+            roots = edges.selectExpr("other AS node", "other AS root").distinct()
+            return edges.selectExpr("node", "other AS root").unionByName(roots)
+        edges = _small_star(_large_star(edges, inner_nodes))
 
 
-def _contract(edges: DataFrame) -> DataFrame:
-    """One pass over edges that lead from a greater `node` to a lesser `other`."""
-    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    # Neither step gives a node more lesser neighbours than it has neighbours now.
-    by_node = Groups(both_ways, ["node"])
-    large_star = (
-        by_node.with_totals(both_ways, lowest=F.min("other"))
-        .where("other > node")
-        .selectExpr("other AS node", "least(node, lowest) AS other", "lowest < node AS moved")
+def _large_star(edges: DataFrame, inner_nodes: DataFrame) -> DataFrame:
+    """Lead each edge past its lesser end, to the `lowest` neighbour of that end."""
+    shortcuts = inner_nodes.withColumnRenamed("node", "other")
+    return edges.join(shortcuts, "other", "left").selectExpr(
+        "node", "coalesce(lowest, other) AS other"
     )
-    small_star = by_node.with_totals(large_star, lowest=F.min("other")).selectExpr(
-        "if(other = lowest, node, other) AS node",
-        "lowest AS other",
-        "moved OR other != lowest AS moved",
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Attach each node, and all its lesser neighbours, to the lowest of them."""
+    lowest = broadcast_if_small(edges.groupBy("node").agg(F.min("other").alias("lowest")))
+    return edges.join(lowest, "node").selectExpr(
+        "if(other = lowest, node, other) AS node", "lowest AS other"
     )
-    return small_star.groupBy("node", "other").agg(F.bool_or("moved").alias("moved"))
 
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:

@@ -78,11 +78,11 @@ class Folder:
         names = (entry[:-1] for entry in listing.split(f"{paths[0].getParent()}/")[1:])
         return [name for name in names if not name.startswith((".", "_"))]
 
-    def write(self, name: str, text: str) -> None:
+    def write(self, name: str, content: str | bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = self._resolve(f"_{name}.{uuid.uuid4().hex}")
         with closing(self._files.create(draft)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if not self._files.rename(draft, self._resolve(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
