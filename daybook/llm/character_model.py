@@ -47,8 +47,9 @@ class CharacterModel:
         grams = (states << _SYMBOL_BITS) | _narrow(symbols)
         chances = np.full(len(grams), _UNSEEN_CHANCE)
         for gram_slots, context_slots in _slots_by_order(grams):
-            seen, occasions = self._counts.take(gram_slots), self._counts.take(context_slots)
-            chances = (np.minimum(seen, occasions) + _SMOOTHING * chances) / (occasions + _SMOOTHING)
+            occasions = self._counts.take(context_slots)
+            seen = np.minimum(self._counts.take(gram_slots), occasions)
+            chances = (seen + _SMOOTHING * chances) / (occasions + _SMOOTHING)
         return np.where(symbols == BREAK, BREAK, grams & ((1 << STATE_BITS) - 1)), -np.log(chances)
 
 

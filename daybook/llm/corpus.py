@@ -1,4 +1,4 @@
-"""What the operators agree on about a table of documents: `doc_id`, `text` and any other columns."""
+"""Conventions for a table of documents, which has `doc_id`, `text` and any other columns."""
 
 import uuid
 from collections.abc import Callable

@@ -21,16 +21,22 @@ type Tree = Split | bool
 
 def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int) -> Tree:
     """Grow a tree by always taking the split that leaves the least Gini impurity."""
+
+    def impurity_after(split: tuple[int, float]) -> float:
+        is_low = features[:, split[0]] <= split[1]
+        return _impurity(labels[is_low]) + _impurity(labels[~is_low])
+
     splits = [
-        (_impurity(labels[column <= low]) + _impurity(labels[column > low]), feature, (low + high) / 2)
+        (feature, (low + high) / 2)
         for feature, column in enumerate(features.T)
         for low, high in pairwise(sorted(set(column.tolist())))
     ]
     if not (max_depth and splits and _impurity(labels)):
         return bool(labels.mean() >= 0.5)
-    _, feature, threshold = min(splits)
+    feature, threshold = min(splits, key=impurity_after)
     is_low = features[:, feature] <= threshold
-    low, high = (fit_tree(features[side], labels[side], max_depth - 1) for side in (is_low, ~is_low))
+    low = fit_tree(features[is_low], labels[is_low], max_depth - 1)
+    high = fit_tree(features[~is_low], labels[~is_low], max_depth - 1)
     return low if low == high else Split(feature, threshold, low, high)
 
 

@@ -48,8 +48,9 @@ class LeakRules:
 
     The item is retrieved if the passage gets `min_score` of the BM25 score that the item itself
     would. A question or answer has leaked if runs of `run_words` words that are also in the passage
-    cover `min_overlap` of it. One without the other counts only from `min_lone_words` covered words.
-    A benchmark of more than `max_index_words` words is indexed and searched in several parts.
+    cover `min_overlap` of it. One without the other counts only from `min_lone_words` covered
+    words. A benchmark of more than `max_index_words` words is indexed and searched in several
+    parts.
     """
 
     min_score: float = 0.3
@@ -68,9 +69,9 @@ class _Index(NamedTuple):
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """Items from a table of `item_id` and `text`: the last third of the words is the answer."""
-    words = benchmark.select("item_id", F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"))
+    words = F.regexp_extract_all(whole_text(), F.lit(WORD), 0)
     cut = "size(words) - int(size(words) / 3)"
-    return words.selectExpr(
+    return benchmark.select("item_id", words.alias("words")).selectExpr(
         "item_id",
         f"array_join(slice(words, 1, {cut}), ' ') AS question",
         f"array_join(slice(words, {cut} + 1, size(words)), ' ') AS answer",
@@ -97,7 +98,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
             *(words(whole_text(part)).alias(part) for part in ("question", "answer")),
         ).withColumn("length", F.size("question") + F.size("answer"))
     ).where(F.col("length") >= rules.run_words)
-    count, total, longest = (n or 0 for n in items.selectExpr("count(*)", "sum(length)", "max(length)").first())
+    sizes = items.selectExpr("count(*)", "sum(length)", "max(length)").first()
+    count, total, longest = (size or 0 for size in sizes)
     postings = checkpoint(_bm25_postings(items, count, mean_length=total / count if count else 1))
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -113,7 +115,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     return reduce(DataFrame.unionByName, map(search, range(parts)))
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+) -> DataFrame:
     """The documents without leaks, with all their columns. Rows that share an id go together."""
     leaky = broadcast_if_small(find_leaks(docs, items, rules).select("doc_id"))
     return join_null_safe(docs, leaky, ["doc_id"], "left_anti").select(*columns_of(docs))
@@ -127,8 +131,8 @@ def _bm25_postings(items: DataFrame, count: int, mean_length: float) -> DataFram
         .groupBy("item", "length", "term")
         .count()
     )
-    holders = F.count("*")
-    rarities = counts.groupBy("term").agg(F.log1p((count - holders + 0.5) / (holders + 0.5)).alias("idf"))
+    idf = F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5))
+    rarities = counts.groupBy("term").agg(idf.alias("idf"))
     damping = _K1 * (1 - _B + _B * F.col("length") / mean_length)
     weight = F.col("idf") * F.col("count") * (_K1 + 1) / (F.col("count") + damping)
     impact = weight / F.sum(weight).over(Window.partitionBy("item"))
@@ -166,16 +170,20 @@ def _term_lists(word_lists: pa.Array) -> pa.Array:
     return arrays.list_array(offsets, terms)
 
 
-def _scan(shared: Broadcast, stride: int, rules: LeakRules, batches: Batches) -> Iterator[pa.RecordBatch]:
-    index: _Index = shared.value
+def _scan(
+    index: Broadcast, stride: int, rules: LeakRules, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    postings, items = index.value
     for batch in arrays.text_slices(batches):
         best: dict[tuple[int, int], tuple[int, dict[str, object]]] = {}
-        for row, passage, item, score in _retrieve(batch["text"], index.postings, stride, rules.min_score):
-            question, answer = (index.items[part][item].as_py() for part in ("question", "answer"))
+        retrieved = _retrieve(batch["text"], postings, stride, rules.min_score)
+        for row, passage, item, score in retrieved:
+            question, answer = (items[part][item].as_py() for part in ("question", "answer"))
             covered, leak = _verify(passage, question, answer, rules)
             if covered > best.get((row, item), (0, None))[0]:
-                ids = {"doc_id": batch["doc_id"][row].as_py(), "item_id": index.items["item_id"][item].as_py()}
-                best[row, item] = covered, {**ids, **leak, "score": round(score, 6)}
+                doc_id, item_id = batch["doc_id"][row].as_py(), items["item_id"][item].as_py()
+                leak.update(doc_id=doc_id, item_id=item_id, score=round(score, 6))
+                best[row, item] = covered, leak
         if best:
             yield pa.RecordBatch.from_pylist([leak for _, leak in best.values()], _LEAKS)
 
@@ -211,7 +219,8 @@ def _verify(
     if len(leaked) < len(parts) and sum(covered[name] for name in leaked) < rules.min_lone_words:
         return 0, {}
     description = {f"{name}_overlap": overlap for name, overlap in overlaps.items()}
-    return sum(covered.values()), {"leaked": "both" if len(leaked) > 1 else leaked[0], **description}
+    what = "both" if len(leaked) > 1 else leaked[0]
+    return sum(covered.values()), {"leaked": what, **description}
 
 
 def _covered_words(part: Sequence[int], passage: Sequence[int], run_words: int) -> int:

@@ -106,8 +106,9 @@ def _observe(texts: pa.Array) -> np.ndarray:
     symbols[offsets[1:] - 1] = _END_OF_TEXT
     is_letter = _is_letter(symbols)
     first_stars, after_stars = arrays.true_runs(symbols == ord("*"))
-    hides_nothing = ~(is_letter[first_stars - 1] & is_letter[after_stars]) | (after_stars - first_stars > 2)
-    symbols[arrays.spread(first_stars, (after_stars - first_stars) * hides_nothing)] = _GAP
+    stars = after_stars - first_stars
+    hide_vowels = is_letter[first_stars - 1] & is_letter[after_stars] & (stars <= 2)
+    symbols[arrays.spread(first_stars, stars * ~hide_vowels)] = _GAP
 
     # Runs shrink to one separator, or to three of anything else, which is more than words have.
     repeats = ~arrays.differs_from_previous(symbols) & (symbols != _END_OF_TEXT)
@@ -130,7 +131,8 @@ def _doubtful_words(observed: np.ndarray, is_letter: np.ndarray) -> tuple[np.nda
     in_word = observed > BREAK
     starts, ends = arrays.true_runs(in_word)
     has_choice = in_word & ~(is_letter & arrays.differs_from_previous(observed))
-    is_doubtful = np.logical_or.reduceat(has_choice, starts) & np.logical_or.reduceat(is_letter, starts)
+    any_from = np.logical_or.reduceat
+    is_doubtful = any_from(has_choice, starts) & any_from(is_letter, starts)
     return arrays.cut_ranges(starts[is_doubtful], ends[is_doubtful] + 1, _MAX_LATTICE_LENGTH)
 
 
@@ -161,9 +163,10 @@ def _lattice(observed: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...
         is_there = (observed == ord(sign)) & (precedes_word | (sign != "!"))
         choices += [(is_there, ord(letter), _LOOKALIKE_COST) for letter in letters]
 
-    places = [np.flatnonzero(applies) for applies, _, _ in choices]
-    symbols = [np.broadcast_to(choice[1], observed.shape)[at] for choice, at in zip(choices, places)]
-    costs = np.repeat([cost for _, _, cost in choices], [len(at) for at in places])
+    conditions, readings, prices = zip(*choices)
+    places = [np.flatnonzero(condition) for condition in conditions]
+    symbols = [np.broadcast_to(each, observed.shape)[at] for each, at in zip(readings, places)]
+    costs = np.repeat(prices, [len(at) for at in places])
     positions = np.concatenate(places)
     order = np.argsort(positions, kind="stable")
     return arrays.offsets_of(np.bincount(positions)), np.concatenate(symbols)[order], costs[order]

@@ -21,7 +21,8 @@ def bounded_edit_distance(left: str, right: str, limit: int) -> int:
     rises = band ^ falls
     rows = [None] * limit + list(longer)
     for column, char in enumerate(shorter):
-        equal = sum(1 << bit for bit, row in enumerate(rows[column : column + width]) if row == char)
+        in_band = rows[column : column + width]
+        equal = sum(1 << bit for bit, row in enumerate(in_band) if row == char)
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         rises_across, falls_across = falls | ~(level | rises), level & rises
         falls = (level >> 1) & rises_across

@@ -49,7 +49,8 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav object select svg template video".split()
+    """aside audio button canvas dialog footer iframe menu nav object select svg template
+    video""".split()
 )
 _BLOCK_TAGS = _HEADINGS | frozenset(
     """address article blockquote body caption center dd details div dl dt fieldset figcaption

@@ -93,13 +93,14 @@ def _candidates(examples: DataFrame) -> pa.Table:
         for batch in arrays.text_slices(batches, 8 * arrays.SLICE_BYTES):
             is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
             for rows, stems, counts in _stem_counts(batch["text"]):
-                total = partial(np.bincount, stems.indices.to_numpy())
-                sums = total(is_toxic[rows]), total(~is_toxic[rows]), total(counts * ~is_toxic[rows])
+                total, is_clean = partial(np.bincount, stems.indices.to_numpy()), ~is_toxic[rows]
+                sums = total(~is_clean), total(is_clean), total(counts * is_clean)
                 columns = [stems.dictionary, *(each.astype(np.int64) for each in sums)]
                 yield pa.record_batch(columns, ["stem", "toxic", "clean", "clean_occurrences"])
 
     base_rate = examples.select(F.avg(F.col("toxic").cast("int"))).first()[0] or 1.0
-    tallies = map_batches(examples, tally, "stem string, toxic long, clean long, clean_occurrences long")
+    schema = "stem string, toxic long, clean long, clean_occurrences long"
+    tallies = map_batches(examples, tally, schema)
     return (
         tallies.groupBy("stem")
         .agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
@@ -115,7 +116,8 @@ def _candidates(examples: DataFrame) -> pa.Table:
 def _choose_stems(examples: DataFrame, candidates: pa.Table) -> dict[str, float]:
     """Add the stem with the greatest gain until none has enough; the more specific one on a tie.
 
-    A stem's gain can only shrink as others are added, so just the leader's is ever brought up to date.
+    A stem's gain can only shrink as others are added, so just the leader's is ever brought up to
+    date.
     """
     stems = candidates["stem"].combine_chunks()
     toxic = examples.where("toxic").select(F.monotonically_increasing_id().alias("example"), "text")
@@ -150,8 +152,8 @@ def _occurrences(candidates: pa.Array, batches: Batches) -> Iterator[pa.RecordBa
     for batch in arrays.text_slices(batches):
         for rows, stems, counts in _stem_counts(batch["text"]):
             numbers = pc.index_in(stems.dictionary, candidates).take(stems.indices)
-            columns = {"example": batch["example"].take(rows), "candidate": numbers, "count": counts}
-            yield pa.record_batch(columns).drop_null()
+            columns = [batch["example"].take(rows), numbers, counts]
+            yield pa.record_batch(columns, ["example", "candidate", "count"]).drop_null()
 
 
 def _features(weights: dict[str, float], texts: pa.Array) -> np.ndarray:

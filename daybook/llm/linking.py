@@ -66,7 +66,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
 
 
 def _distinct_groups(members: DataFrame) -> DataFrame:
-    """The groups worth searching: those with a pair, and only one of those with the same members."""
+    """The groups worth searching: those with a pair, and just one of any with equal members."""
     blocks = F.ceil(F.max("load"))
     hubs = F.when(blocks > 1, F.least(F.lit(_HUBS), F.floor(F.col("size") / blocks))).otherwise(0)
     return (
@@ -95,7 +95,8 @@ def _visits(residents: DataFrame, reached: DataFrame) -> DataFrame:
     )
     settled = reached.join(broadcast_if_small(main_hubs), ["group", "other"])
     stragglers = checkpoint(residents.join(settled, ["group", "node"], "left_anti"))
-    parties = broadcast_if_small(stragglers.groupBy("group").agg(F.ceil(F.sum("load")).alias("visits")))
+    visits = F.ceil(F.sum("load")).alias("visits")
+    parties = broadcast_if_small(stragglers.groupBy("group").agg(visits))
     visitors = (
         stragglers.join(parties, "group")
         .withColumn("block", F.explode(_each_of("blocks")))
@@ -130,8 +131,7 @@ def _search(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFram
             for start, end in pairwise(run_offsets(*(batch[name].to_numpy() for name in _TILE))):
                 match = matcher(*(column[start:end] for column in values))
                 firsts[start:end] = start + _first_connected(end - start, match)
-            nodes = batch["node"]
-            yield pa.record_batch({"group": batch["group"], "node": nodes, "other": nodes.take(firsts)})
+            yield batch.select(["group", "node"]).append_column("other", batch["node"].take(firsts))
 
     schema = loaded.selectExpr("group", "node", "node AS other").schema.toNullable()
     return checkpoint(map_batches(loaded, search_tiles, schema))

@@ -57,10 +57,10 @@ def mixed_corpus(docs: DataFrame, plan: DataFrame) -> DataFrame:
     All columns are kept, except that a column of that name is replaced.
     """
     copies = unused_name()
-    taken = broadcast_if_small(plan.where("copies > 0").select("doc_id", F.col("copies").alias(copies)))
+    taken = plan.where("copies > 0").select("doc_id", F.col("copies").alias(copies))
     return (
         identified(docs)
-        .join(taken, "doc_id")
+        .join(broadcast_if_small(taken), "doc_id")
         .select(*columns_of(docs), copies)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), copies)))
         .drop(copies)

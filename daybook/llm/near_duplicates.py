@@ -3,7 +3,7 @@
 1. One hash function maps shingles to 64 bits. A document's sketch is its k smallest values.
 2. Documents with equal sets are represented by the first of them.
 3. Inverted lists of the retained values bring overlapping sketches together. Similar sketches share
-   many values, so each is listed under its rarest ones only. That keeps boilerplate out of the lists.
+   many values, so each is listed under its rarest ones only, which keeps boilerplate out.
 4. The sketch of a pair's union estimates its similarity. Pairs that may pass form families.
 5. Within each family, the Jaccard similarity of the full sets decides.
 
@@ -72,7 +72,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     null text, or one without words, has none and is linked to nothing. Texts of any length are read
     whole. Null and repeated ids are resolved by `identified`; further columns are ignored.
     """
-    texts = identified(docs).select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("text"))
+    texts = identified(docs).select(F.col("doc_id").cast("long"), whole_text()).toDF("node", "text")
     sketch_schema = "node long, n_shingles long, digest binary, sketch array<long>"
     sketches = checkpoint(map_batches(texts, partial(_sketch, similarity), sketch_schema))
     equal_sets = (
@@ -90,9 +90,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     relatives = firsts.join(broadcast_if_small(families), "node").selectExpr(
         "root AS group", "node", f"n_shingles * {_HASH_BYTES} AS bytes"
     )
-    components = connected_components(spanning_links(relatives, texts, partial(_verify, similarity)))
+    links = spanning_links(relatives, texts, partial(_verify, similarity))
 
-    roots = broadcast_if_small(components.withColumnRenamed("node", "first"))
+    roots = broadcast_if_small(connected_components(links).withColumnRenamed("node", "first"))
     return (
         sketches.join(roots, "first", "left")
         .selectExpr("node AS doc_id", "n_shingles", "coalesce(root, first) AS component_id")
@@ -190,7 +190,8 @@ def _verify(similarity: Similarity, texts: np.ndarray) -> Match:
     is_shared = (counts > 1)[shingles]
     bit = (np.cumsum(counts > 1) - 1)[shingles[is_shared]]
     bit_sets = np.zeros((len(sets), bit.max(initial=0) // 64 + 1), np.uint64)
-    np.add.at(bit_sets, (arrays.owners(sizes)[is_shared], bit // 64), (1 << bit % 64).view(np.uint64))
+    holders = arrays.owners(sizes)[is_shared]
+    np.add.at(bit_sets, (holders, bit // 64), (1 << bit % 64).view(np.uint64))
 
     def match(one: int, others: np.ndarray) -> np.ndarray:
         shared = np.bitwise_count(bit_sets[others] & bit_sets[one]).sum(axis=1, dtype=np.int64)

@@ -103,9 +103,10 @@ class Recognizer:
                 yield Span(self.kind, *match.span(), self._score(text, *match.span()))
 
     def _score(self, text: str, start: int, end: int) -> float:
-        around = f"{text[max(start - _CONTEXT_CHARS, 0) : start]} {text[end : end + _CONTEXT_CHARS]}"
-        words = set(_CONTEXT_WORD.findall(around.lower()))
-        supported, doubted = (not words.isdisjoint(cues.split()) for cues in (self.support, self.doubt))
+        before = text[max(start - _CONTEXT_CHARS, 0) : start]
+        words = set(_CONTEXT_WORD.findall(f"{before} {text[end : end + _CONTEXT_CHARS]}".lower()))
+        supported = not words.isdisjoint(self.support.split())
+        doubted = not words.isdisjoint(self.doubt.split())
         return round(min(self.score + _SUPPORT * supported - _DOUBT * doubted, 1.0), 2)
 
 
@@ -193,8 +194,9 @@ def find_spans(text: str, min_score: float = DEFAULT_MIN_SCORE) -> list[Span]:
     for recognizer in RECOGNIZERS:
         stands_alone = recognizer.score >= DEFAULT_MIN_SCORE
         for span in recognizer.find(text):
-            if span.score >= min_score and (stands_alone or not any(claimed[span.start : span.end])):
-                claimed[span.start : span.end] = b"\1" * (span.end - span.start)
+            extent = slice(span.start, span.end)
+            if span.score >= min_score and (stands_alone or not any(claimed[extent])):
+                claimed[extent] = b"\1" * (span.end - span.start)
                 spans.append(span)
     return spans
 
@@ -231,7 +233,8 @@ def mask_personal_data(docs: DataFrame, min_score: float = DEFAULT_MIN_SCORE) ->
         results = [text and mask(text, find_spans(text, min_score)) for text in texts.to_pylist()]
         return pa.array(results, pa.string())
 
-    return docs.withColumn("text", F.coalesce(map_values(_suspect_text(), masked, "string"), "text"))
+    searched = map_values(_suspect_text(), masked, "string")
+    return docs.withColumn("text", F.coalesce(searched, "text"))
 
 
 def _suspect_text() -> Column:

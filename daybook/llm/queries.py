@@ -109,7 +109,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under links of 85% similarity in shingles of three words."""
     similarity = near_duplicates.Similarity(shingle_words=3, threshold=Fraction(85, 100))
-    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates.find_near_duplicates(docs, similarity)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,14 +129,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without its repeated lines, and for each of these the first line of its class."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    origin = "concat(line.line_no, '=', line.first_doc_id, ':', line.first_line_no)"
     return repeated_lines.remove_repeated_lines(docs, report_as="removed").selectExpr(
         "doc_id",
         "bigint(size(removed)) AS n_removed",
         "bigint(size(filter(removed, line -> NOT line.is_exact))) AS n_edited",
-        """array_join(
-            transform(removed, line -> concat(line.line_no, '=', line.first_doc_id, ':', line.first_line_no)),
-            ','
-        ) AS removed_lines""",
+        f"array_join(transform(removed, line -> {origin}), ',') AS removed_lines",
         "text",
     )
 

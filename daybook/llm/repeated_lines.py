@@ -102,8 +102,8 @@ def remove_repeated_lines(
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed)["line_no"])
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    text = F.when(F.size(removed) > 0, let(F.split("text", "\n"), remainder)).otherwise(F.col("text"))
-    cleaned = marked.withColumn("text", text)
+    shortened = F.when(F.size(removed) > 0, let(F.split("text", "\n"), remainder))
+    cleaned = marked.withColumn("text", F.coalesce(shortened, "text"))
     return (cleaned.withColumn(report_as, F.col(removed)) if report_as else cleaned).drop(removed)
 
 
@@ -119,10 +119,11 @@ def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """For each segment that two lines index or probe, those lines as a group."""
-    entries = lines.select("node", "bytes", F.posexplode(F.array_distinct("keys")).alias("at", "group"))
+    keys = F.posexplode(F.array_distinct("keys")).alias("at", "group")
+    entries, is_segment = lines.select("node", "bytes", keys), F.col("at") <= matching.max_edits
     hits = (
         entries.groupBy("group")
-        .agg(F.count("*").alias("lines"), F.bool_or(F.col("at") <= matching.max_edits).alias("indexed"))
+        .agg(F.count("*").alias("lines"), F.bool_or(is_segment).alias("indexed"))
         .where("lines > 1 AND indexed")
     )
     return entries.join(broadcast_if_small(hits.select("group")), "group")

@@ -43,12 +43,12 @@ _SPANS = "doc_id long, start int, end int"
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     """Per document: `doc_id`, `n_bytes`, the `removed` spans, the `kept` bytes and their `text`.
 
-    A byte of the UTF-8 text goes if a string of `min_bytes` covers it that also starts earlier: in a
-    document with a smaller id, or in the same one. Occurrences may overlap, never cross documents,
-    and are judged on the input. Spans are maximal, in order, with exclusive `end`. Where one ends
-    inside a character, `text` has a replacement character. A null text is empty, and texts of any
-    length are read whole. Null and repeated ids are resolved by `identified`; further columns are
-    ignored.
+    A byte of the UTF-8 text goes if a string of `min_bytes` covers it that also starts earlier: in
+    a document with a smaller id, or in the same one. Occurrences may overlap, never cross
+    documents, and are judged on the input. Spans are maximal, in order, with exclusive `end`. Where
+    one ends inside a character, `text` has a replacement character. A null text is empty, and texts
+    of any length are read whole. Null and repeated ids are resolved by `identified`; further
+    columns are ignored.
     """
     if min_bytes < 1:
         raise ValueError("a repeated string must have at least one byte")
@@ -67,7 +67,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame
 def _repeated_spans(texts: DataFrame, width: int) -> DataFrame:
     """Spans, possibly overlapping, that together cover exactly the repeated windows."""
     pieces = _pieces(texts, width, _crowded_anchors(texts, width))
-    by_anchor = pieces.repartition("anchor").sortWithinPartitions("anchor", "digest", "doc_id", "start")
+    order = ["anchor", "digest", "doc_id", "start"]
+    by_anchor = pieces.repartition("anchor").sortWithinPartitions(*order)
     suspects = checkpoint(
         map_batches(by_anchor, _suspects, _PIECES).selectExpr(
             "if(is_copy, NULL, anchor) AS anchor",
@@ -144,7 +145,8 @@ def _cut_pieces(batch: pa.RecordBatch, width: int, crowded: np.ndarray) -> tuple
     anchors = least[starts] ^ np.where(np.repeat(is_crowded, parts), digests, 0)
 
     document = np.searchsorted(offsets, starts, "right") - 1
-    return anchors, digests, batch["doc_id"].to_numpy()[document], starts - offsets[document], windows
+    doc_ids = batch["doc_id"].to_numpy()[document]
+    return anchors, digests, doc_ids, starts - offsets[document], windows
 
 
 def _piece_ranges(
@@ -152,8 +154,8 @@ def _piece_ranges(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The runs of windows that lie in one text and have one anchor, as bounded pieces.
 
-    In periodic text the anchor recurs, and a run may repeat itself. Such a run is also cut where its
-    first anchor ends, so that it is never taken for a piece that is alone.
+    In periodic text the anchor recurs, and a run may repeat itself. Such a run is also cut where
+    its first anchor ends, so that it is never taken for a piece that is alone.
     """
     window_ends = np.maximum(offsets[1:] - width, offsets[:-1])
     borders = np.sort(np.concatenate([arrays.run_offsets(anchors), offsets, window_ends]))
@@ -183,9 +185,10 @@ def _suspects(batches: Batches) -> Iterator[pa.RecordBatch]:
         was_settled = batch["is_copy"].to_numpy(zero_copy_only=False)
         yield batch.filter(was_settled)
         pieces = pa.concat_batches([*held, batch.filter(~was_settled)])
-        is_first = arrays.differs_from_previous(pieces["anchor"].to_numpy(), pieces["digest"].to_numpy())
+        contents = (pieces[name].to_numpy() for name in ("anchor", "digest"))
+        is_first = arrays.differs_from_previous(*contents)
         copies, firsts = pieces.filter(~is_first), pieces.filter(is_first)
-        yield pa.record_batch([*copies.columns[:-1], pa.repeat(True, len(copies))], schema=batch.schema)
+        yield copies.drop_columns("is_copy").append_column("is_copy", pa.repeat(True, len(copies)))
         if len(firsts):
             follows = ~arrays.differs_from_previous(firsts["anchor"].to_numpy())
             follows[0] = is_held_shared
@@ -205,8 +208,8 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
 
         return F.transform("pieces", with_text)
 
-    wanted = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "end")).alias("pieces"))
-    joined = texts.join(wanted.hint("merge"), "doc_id")
+    listed = F.collect_list(F.struct("anchor", "start", "end")).alias("pieces")
+    joined = texts.join(pieces.groupBy("doc_id").agg(listed).hint("merge"), "doc_id")
     return joined.select("doc_id", F.inline(let(F.col("text"), cut))).drop("end")
 
 
@@ -246,7 +249,8 @@ def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         data, offsets = arrays.utf8_bytes(batch["text"])
         origins = np.repeat(offsets[:-1], batch["starts"].value_lengths().fill_null(0).to_numpy())
-        starts, ends = (np.sort(batch[name].flatten().to_numpy() + origins) for name in ("starts", "ends"))
+        starts = np.sort(batch["starts"].flatten().to_numpy() + origins)
+        ends = np.sort(batch["ends"].flatten().to_numpy() + origins)
         follows_gap = starts > np.append(-1, ends[:-1])
         starts, ends = starts[follows_gap], ends[np.roll(follows_gap, -1)]
 

@@ -13,7 +13,8 @@ WITH rules(host, path, verdict) AS (
 ), forms AS (
     SELECT page_id, TRUE AS as_written, host, path FROM parts
     UNION ALL
-    SELECT page_id, FALSE, regexp_replace(regexp_replace(host, '(?s)^.*@', ''), '\.?(:[0-9]*)?$', ''),
+    SELECT page_id, FALSE,
+           regexp_replace(regexp_replace(host, '(?s)^.*@', ''), '\.?(:[0-9]*)?$', ''),
            regexp_replace(path, '^/*', '/')
     FROM parts
 ), fits AS (

@@ -39,15 +39,16 @@ class ToxicityModel:
         that is labelled several times counts once, as toxic if any label says so.
         """
         characters = docs.sparkSession.sparkContext.broadcast(CharacterModel.train(docs))
+        any_toxic = F.bool_or(F.col("toxic").cast("boolean")).alias("toxic")
         sample = (
             labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
             .groupBy("doc_id")
-            .agg(F.bool_or(F.col("toxic").cast("boolean")).alias("toxic"))
+            .agg(any_toxic)
             .orderBy(F.xxhash64("doc_id"), "doc_id")
             .limit(max_examples)
         )
-        texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
-        distinct = texts.groupBy("text").agg(F.bool_or("toxic").alias("toxic"))
+        labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+        distinct = labelled.groupBy(whole_text().alias("text")).agg(any_toxic)
         examples = checkpoint(distinct.withColumn("text", restored(F.col("text"), characters)))
         return cls(characters, Lexicon.train(examples))
 

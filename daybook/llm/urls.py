@@ -61,10 +61,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     longest rule wins, then "block", then the greater text. Rules without host or verdict are
     ignored, and repeated ones count once.
 
-    A URL that fits no rule as written has a null `rule`, and is tried in its canonical form: without
-    user, port or final dot, and with "/" for an empty path. So these cannot get it past the list.
-    Failing that, its verdict is `default`. A null URL, or one without "://", has an empty host and
-    path. Repeated rows and null ids are judged like any other; further columns are ignored.
+    A URL that fits no rule as written has a null `rule`, and is tried in its canonical form:
+    without user, port or final dot, and with "/" for an empty path. So these cannot get it past the
+    list. Failing that, its verdict is `default`. A null URL, or one without "://", has an empty
+    host and path. Repeated rows and null ids are judged like any other; further columns are
+    ignored.
     """
     listed = _listed_keys(rules)
     count, depths, path_lengths = listed.select(
@@ -81,7 +82,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     # Each row also gets one null key, which carries it through whether or not anything fits.
     keys = F.array_union(F.concat(F.array(F.lit(None).cast("string")), "written"), canonical)
     probes = keyed.select(
-        *urls.columns, F.size("written").alias("written_keys"), F.posexplode(keys).alias("at", "key")
+        *urls.columns,
+        F.size("written").alias("written_keys"),
+        F.posexplode(keys).alias("at", "key"),
     )
     passed = BlockedBloomFilter.of(listed, count).probe(probes).where("at = 0 OR maybe_listed")
 

@@ -25,7 +25,8 @@ def test_retrieval_equals_scoring_every_item(threshold):
     known, numbers = index.term_numbers(terms)
     found = {(q, item): score for q, item, score in index.search(asking[known], numbers, threshold)}
     scores = asks @ impacts
-    assert found and found == pytest.approx({at: scores[at] for at in zip(*(scores >= threshold).nonzero())})
+    expected = {at: scores[at] for at in zip(*(scores >= threshold).nonzero())}
+    assert found and found == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(max_index_words=600)])
@@ -39,7 +40,7 @@ def test_planted_items_are_found_at_any_offset_and_clean_texts_are_not(spark, ru
         202: (3, items[3][1], "question"),
         90_000: (4, " ".join(items[4][1:]), "both"),
     }
-    texts = {n: f"{prose(dice, n)} {leak} {prose(dice, n % 3)}" for n, (_, leak, _) in planted.items()}
+    texts = {n: f"{prose(dice, n)} {planted[n][1]} {prose(dice, n % 3)}" for n in planted}
     shuffled = " ".join(sorted(" ".join(items[5][1:]).split()))
     texts |= {300: shuffled, 301: None, 302: "", 303: " ".join(items[6][1].split()[:6])}
     texts |= {n: prose(dice, 400) for n in range(400, 450)}
@@ -51,25 +52,27 @@ def test_planted_items_are_found_at_any_offset_and_clean_texts_are_not(spark, ru
 
 def test_odd_items_and_odd_rows(spark):
     question = "which river flows through the old town"
-    rows = [(1, question, "the Elbe"), (None, "name the five great lakes", None), (3, None, None), (4, "yes", "")]
+    rows = [(1, question, "the Elbe"), (None, "name the five great lakes", None)]
+    rows += [(3, None, None), (4, "yes", "")]
     items = with_clashing_columns(table_of(spark, ITEMS, rows))
     texts = [(1, f"{question}? The Elbe."), (2, f"{question}, I wonder, yes"), (3, "on the Elbe")]
     docs = documents(spark, [*texts, texts[0], texts[2], (None, "Name the five Great Lakes")])
 
-    leaks = values(find_leaks(docs, items), "doc_id", "item_id", "question_overlap", "answer_overlap")
-    assert leaks == bag((1, 1, 1.0, 1.0), (1, 1, 1.0, 1.0), (None, None, 1.0, None))
+    leaks = find_leaks(docs, items).drop("leaked", "score")
+    assert values(leaks) == bag((1, 1, 1.0, 1.0), (1, 1, 1.0, 1.0), (None, None, 1.0, None))
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and values(kept, "doc_id") == bag(2, 3, 3)
     assert find_leaks(docs, items.limit(0)).isEmpty() and find_leaks(docs.limit(0), items).isEmpty()
 
 
 def test_an_item_given_as_one_text_ends_with_its_answer(spark):
-    items = split_items(table_of(spark, "item_id long, text string", [(1, "a b c d\ne f g"), (2, None)]))
-    assert values(items) == bag((1, "a b c d e", "f g"), (2, "", ""))
+    benchmark = table_of(spark, "item_id long, text string", [(1, "a b c d\ne f g"), (2, None)])
+    assert values(split_items(benchmark)) == bag((1, "a b c d e", "f g"), (2, "", ""))
 
 
 def test_the_query_finds_exactly_the_quoted_items_of_the_sample_data(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    docs, items = (queries.read_table(spark, data_dir, name).collect() for name in ("documents", "benchmark"))
+    docs = queries.read_table(spark, data_dir, "documents").collect()
+    items = queries.read_table(spark, data_dir, "benchmark").collect()
     quoted = [(doc.doc_id, item.item_id) for doc in docs for item in items if item.text in doc.text]
     assert values(queries.benchmark_leaks(spark, data_dir), "doc_id", "item_id") == bag(*quoted)

@@ -25,8 +25,9 @@ LAYOUTS = {
         <aside>{NOISE}</aside><footer>Filed under news</footer></article>
         <section id="comments"><article><p>{NOISE}</p></article></section></main>""",
     "named divs": f"""<body class="has-sidebar"><div class="cookieNotice">{NOISE}</div>
-        <div class="content-sidebar-wrap"><div class="post-body">{STORY}<span class=ad>Buy</span></div>
-        <div id=sidebar><p>{NOISE}</div></div><form><label>Your name</label><button>Go</button></form>""",
+        <div class="content-sidebar-wrap"><div class="post-body">{STORY}
+        <span class=ad>Buy</span></div><div id=sidebar><p>{NOISE}</div></div>
+        <form><label>Your name</label><button>Go</button></form>""",
     "bare table": f"""<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=#top>Back to top</a>
         <tr><td>All rights reserved</table>""",
     "page in a form": f"<form>Search <article>{STORY}<p hidden>{NOISE}</p></article></form>",
@@ -47,7 +48,8 @@ def test_markup_goes_and_references_are_decoded_once():
     assert found == [("unbroken 1 < 2 <b> &lt; 😀 é", 0), ("a link here", 2)]
 
 
-TOKENS = [*"<>/\"'= a&#;", "<p>", "</p>", "<a href>", "</a>", "<div", "</div>", "<!--", "<nav>", "9" * 5000]
+TOKENS = [*"<>/\"'= a&#;", "<p>", "</p>", "<a href>", "</a>", "<div", "</div>", "<!--", "<nav>"]
+TOKENS += ["9" * 5000]
 
 
 @given(st.lists(st.sampled_from(TOKENS), max_size=30).map("".join))

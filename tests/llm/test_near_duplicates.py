@@ -11,7 +11,7 @@ from daybook.llm import queries
 from daybook.llm.linking import TILE_BYTES_SETTING
 from daybook.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from tests.helpers import bag, settings, values
-from tests.llm.texts import documents, least_connected, prose, reworded
+from tests.llm.texts import documents, least_connected, prose, reworded, sample_texts
 
 STRICT = Similarity(shingle_words=3, threshold=Fraction(85, 100))
 
@@ -19,7 +19,8 @@ STRICT = Similarity(shingle_words=3, threshold=Fraction(85, 100))
 def all_pairs_result(texts: dict[int, str | None], similarity: Similarity) -> list[tuple]:
     def shingles(text: str | None) -> set[tuple[bytes, ...]]:
         words, width = re.findall(rb"\S+", (text or "").encode().lower()), similarity.shingle_words
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     def are_linked(one: set, other: set) -> bool:
         shared = len(one & other)
@@ -33,7 +34,8 @@ def all_pairs_result(texts: dict[int, str | None], similarity: Similarity) -> li
 def mixed_texts() -> dict[int, str | None]:
     """Odd texts, a chain, shared boilerplate, and families on both sides of the thresholds."""
     dice = random.Random(0)
-    texts = [None, None, "", " \n", "one", "ONE", "É", "é", "a b", "a\tb", "b a", "x " * 9, "x " * 30]
+    texts = [None, None, "", " \n", "one", "ONE", "É", "é", "a b", "a\tb", "b a"]
+    texts += ["x " * 9, "x " * 30]
     chain = [prose(dice, 120)]
     for _ in range(25):
         chain.append(reworded(dice, chain[-1], 2))
@@ -58,7 +60,7 @@ def test_the_threshold_is_inclusive_and_odd_rows_are_resolved(spark):
     def numbered(letter: str, words: int) -> str:
         return " ".join(f"{letter}{n}" for n in range(words))
 
-    # 17 of 20 shingles are enough, 16 of 19 are not, and neither is a shared beginning of a long text.
+    # 17 of 20 shingles are enough, 16 of 19 are not, nor is the beginning of a long text.
     pairs = [numbered("a", 22), numbered("a", 19), numbered("b", 21), numbered("b", 18)]
     pairs += [numbered("c", 200_000), numbered("c", 160_000), numbered("c", 199_000)]
     docs = documents(spark, [*enumerate(pairs), (0, pairs[0]), (None, "no id"), (9, None)])
@@ -78,6 +80,6 @@ def test_a_threshold_too_low_for_the_sketch_is_refused():
 
 def test_the_query_on_sample_data(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    texts = sample_texts(spark, data_dir)
     found = queries.near_duplicate_components(spark, data_dir)
     assert values(found) == bag(*all_pairs_result(texts, STRICT))

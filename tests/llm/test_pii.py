@@ -40,7 +40,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     ]
 
 
-PIECES = [*"@.-_+ (😀a0", "a@b.c", "1.2.3", "256", "4111 1111 1111 1111", "+49 30 1234", " version "]
+PIECES = [*"@.-_+ (😀a0", "a@b.c", "1.2.3", "256", "4111 1111 1111 1111", "+49 30 1234"]
+PIECES += [" version "]
 
 
 @settings(max_examples=1500)
@@ -78,7 +79,7 @@ def test_context_moves_the_score_both_ways():
 
 def test_odd_rows_and_texts_that_would_make_the_patterns_quadratic(spark):
     long_text = f"{'a' * 500_000} {'1' * 500_000}.1.1.1 {'x@' * 100_000} me@example.org"
-    rows = [(1, None), (2, ""), (3, "😀 a@b.c"), (3, "😀 a@b.c"), (None, "plain"), (4, long_text)]
+    rows = [(1, None), (2, ""), *[(3, "😀 a@b.c")] * 2, (None, "plain"), (4, long_text)]
     docs = documents(spark, rows)
     starts = pii.find_personal_data(docs).selectExpr("doc_id", "string(spans.start)")
     expected = (1, "[]"), (2, "[]"), (3, "[2]"), (3, "[2]"), (None, "[]"), (4, "[1200009]")

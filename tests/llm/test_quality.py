@@ -70,7 +70,9 @@ def test_ablations_and_policy_changes_come_from_the_bits_alone(spark):
     assert effects["mostly_bullets"][1:] == (2, 1, 10_000, 0)
     assert effects["repeated_lines"][1:] == (0, 0, 0, None)
     changes = quality.compare_policies(ledger, quality.BASE_POLICY, quality.CURRENT_POLICY)
-    assert values(changes) == bag((True, True, 2, 1001), (True, False, 2, 10_010), (False, False, 1, 100))
+    assert values(changes) == bag(
+        (True, True, 2, 1001), (True, False, 2, 10_010), (False, False, 1, 100)
+    )
 
 
 def test_no_documents_give_an_empty_stored_ledger(spark, tmp_path):

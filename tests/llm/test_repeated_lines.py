@@ -39,7 +39,10 @@ def test_the_banded_distance_equals_the_full_one_up_to_its_limit(left, right, li
 
 @pytest.mark.parametrize(
     ("matching", "tile_bytes"),
-    [(LineMatching(), 30_000), (LineMatching(max_edits=3, min_length=1, min_fuzzy_length=4), 1 << 21)],
+    [
+        (LineMatching(), 30_000),
+        (LineMatching(max_edits=3, min_length=1, min_fuzzy_length=4), 1 << 21),
+    ],
 )
 def test_classes_equal_a_comparison_of_all_pairs(spark, matching, tile_bytes):
     dice = random.Random(0)
@@ -76,7 +79,7 @@ def test_texts_lose_only_their_repeated_lines(spark):
     long_line = prose(random.Random(0), 30_000)
     before_and_after = [
         (1, "Posted on page 17 of the forum\n\nYes.", "Posted on page 17 of the forum\n\nYes."),
-        (2, "Own words here\nPosted on page 28 of the forum\n\nYes.\nOwn words here", "Own words here\n\nYes."),
+        (2, "My opinion\nPosted on page 28 of the forum\n\nYes.\nMy opinion", "My opinion\n\nYes."),
         (3, "Posted on page 17 of the forum", ""),
         (4, None, None),
         (5, "", ""),

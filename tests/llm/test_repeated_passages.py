@@ -15,7 +15,7 @@ from daybook.llm import queries, repeated_passages
 from daybook.llm.repeated_passages import remove_repeated_passages
 from daybook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.helpers import bag, settings, values
-from tests.llm.texts import by_id, documents, prose, reworded
+from tests.llm.texts import by_id, documents, prose, reworded, sample_texts
 
 
 def window_by_window(texts: dict[int, str | None], width: int) -> dict[int, tuple]:
@@ -82,7 +82,7 @@ def test_odd_rows_and_a_very_long_text(spark):
 
 def test_the_query_on_sample_data(spark, data_root):
     data_dir = str(data_root / "sf0.01")
-    texts = dict(queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
+    texts = sample_texts(spark, data_dir)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in window_by_window(texts, 100).items()

@@ -1,4 +1,4 @@
-"""Restoring and scoring. The insults, and their disguised spellings, are made up for these tests."""
+"""Restoring and scoring. The insults and their disguises are made up for these tests."""
 
 import random
 from itertools import product
@@ -13,7 +13,7 @@ from daybook.llm import deobfuscation, queries
 from daybook.llm.character_model import BREAK
 from daybook.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity
 from tests.helpers import bag, table_of, values
-from tests.llm.texts import by_id, documents, prose
+from tests.llm.texts import documents, prose
 
 INSULTS = ["idiot", "loser", "stupid", "worthless"]
 LABELS = "doc_id long, toxic int"
@@ -77,7 +77,8 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
 @given(st.lists(st.text("ab1*!. \n語\0", max_size=9), max_size=6))
 def test_a_text_is_restored_alike_whatever_its_neighbours(model, texts):
     def restore(some: list[str]) -> list[str]:
-        return deobfuscation.restore(pa.array(some, pa.string()), model.characters.value).to_pylist()
+        batch = pa.array(some, pa.string())
+        return deobfuscation.restore(batch, model.characters.value).to_pylist()
 
     assert restore(texts) == [restore([text])[0] for text in texts]
 
@@ -88,9 +89,10 @@ def test_the_lexicon_has_the_insults_and_no_bystanders(model):
 
 def test_disguised_insults_score_like_plain_ones_in_odd_rows_too(spark, model):
     clean = prose(random.Random(1), 60)
-    texts = {1: f"{clean} stupid loser", 2: f"{clean} 5 t u p 1 d l0000ser", 3: clean, 4: None, 5: " !"}
+    texts = {1: f"{clean} stupid loser", 2: f"{clean} 5 t u p 1 d l0000ser", 3: clean}
+    texts |= {4: None, 5: " !"}
     texts[6] = f"{prose(random.Random(2), 100_000)} {'x1' * 50_000} you 1d10t and l0ser"
-    scores = {n: row.score for n, row in by_id(score_toxicity(documents(spark, texts), model)).items()}
+    scores = dict(score_toxicity(documents(spark, texts), model).collect())
     assert 1 >= scores[1] == scores[2] >= THRESHOLD and scores[6] >= THRESHOLD
     assert 0.1 > scores[3] > scores[4] == scores[5] == 0
 
@@ -102,7 +104,8 @@ def test_disguised_insults_score_like_plain_ones_in_odd_rows_too(spark, model):
 @pytest.mark.parametrize("texts", [{}, {1: "you 1d10t", 2: None}])
 def test_without_labels_nothing_is_rejected(spark, texts):
     docs = documents(spark, texts)
-    assert drop_toxic(docs, ToxicityModel.train(docs, table_of(spark, LABELS, []))).count() == len(texts)
+    untaught = ToxicityModel.train(docs, table_of(spark, LABELS, []))
+    assert drop_toxic(docs, untaught).count() == len(texts)
 
 
 def test_accuracy_on_the_held_out_sample_documents(spark, data_root):

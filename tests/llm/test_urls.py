@@ -68,7 +68,8 @@ def test_the_filter_passes_every_listed_key_and_few_others(spark):
 
 
 def test_empty_tables(spark):
-    pages, rules = table_of(spark, PAGES, [(1, "a://b/")]), table_of(spark, RULES, [("b", None, "block")])
+    pages = table_of(spark, PAGES, [(1, "a://b/")])
+    rules = table_of(spark, RULES, [("b", None, "block")])
     assert values(judge_urls(pages, rules), "rule", "verdict") == bag(("b/", "block"))
     assert values(judge_urls(pages, rules.limit(0)), "rule", "verdict") == bag((None, "allow"))
     assert judge_urls(pages.limit(0), rules).isEmpty()

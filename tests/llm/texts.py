@@ -12,9 +12,9 @@ _SYLLABLES = "ba co de fi gu ha ke lo mi nu pa re si to va we ñu çé öl".spli
 _COMMON_WORDS = "the of and to in a is".split()
 
 # Names that the operators use for columns of their own.
-_CLASHING_NAMES = """anchor at bytes copies count digest epochs failures first group host item kept key
-    keys lane line node path removed root rule score size sketch spans start toxic verdict weight
-    words""".split()
+_CLASHING_NAMES = """anchor at bytes copies count digest epochs failures first group host item kept
+    key keys lane line node path removed root rule score size sketch spans start toxic verdict
+    weight words""".split()
 
 
 def prose(dice: random.Random, words: int) -> str:
@@ -49,6 +49,12 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("extra") for name in [*_CLASHING_NAMES, "a.b"]})
 
 
+def sample_texts(spark: SparkSession, data_dir: str) -> dict[int, str | None]:
+    """The texts of a data folder's documents, by id."""
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return dict(docs.select("doc_id", "text").collect())
+
+
 def by_id(rows: DataFrame) -> dict[int | None, Row]:
     """The rows by their first column, which must be unique."""
     collected = rows.collect()
