@@ -22,7 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, and the documents that had nothing else; `n_chars` follows the text."""
+    """Remove repeated lines and the documents that had nothing else, and update `n_chars`."""
     removed = unused_name()
     cleaned = repeated_lines.remove_repeated_lines(docs, report_as=removed)
     is_whole = F.size(removed) == 0
