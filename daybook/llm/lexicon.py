@@ -1,13 +1,14 @@
 """A classifier that learns which word stems make a document toxic, from labels on whole documents.
 
 A few words suffice to make a long text toxic, so the model is a noisy OR: each occurrence of a stem
-adds its weight to the evidence e, and the text is toxic with chance 1 - exp(-e). Stems are chosen
-greedily by how much they add to the likelihood. A word that merely occurs beside insults, as in a
-much copied toxic text, then adds nothing and is left out. A logistic curve over evidence and length
-finally allows for the chance occurrences that long clean texts collect.
+adds its weight to the evidence e, and the text is toxic with chance 1 - exp(-e). A stem gets a
+weight if that explains the labels much better than the share of toxic texts alone. It must have
+been seen in independent places, so a word that merely stands in a much copied toxic text gets none.
+A logistic curve over evidence and length finally allows for what long clean texts collect by
+chance.
 """
 
-import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
@@ -23,14 +24,12 @@ from daybook.llm.workers import Batches, map_batches, map_values
 
 # A stem is the beginning of a word and the space after it, so a short word is also a stem whole.
 _STEM_LENGTHS = range(3, 13)
-_MAX_CANDIDATES = 20_000
-_MIN_TOXIC_DOCUMENTS = 3
-# The evidence that any text has, the weights a stem may get, and the least gain that earns one.
-_BACKGROUND = 0.01
-_WEIGHTS = np.geomspace(0.05, 3.2, 13)
-_MIN_GAIN = 9.0
+# The weights that a stem may get.
+_WEIGHTS = [round(0.05 * 2 ** (step / 2), 2) for step in range(13)]
 # Each stem is taken to have been seen this often in clean text besides.
 _PRIOR_CLEAN_OCCURRENCES = 1.0
+# Evidence enters the logistic curve as the logarithm of its multiple of this.
+_BACKGROUND = 0.01
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
 
@@ -46,9 +45,9 @@ class Lexicon:
     def train(cls, examples: DataFrame) -> "Lexicon":
         """Learn from a bounded table of `text`, in plain words, and boolean `toxic`.
 
-        It is read three times. Without any toxic example, no text scores above one half.
+        It is read several times. Without any toxic example, no text scores above one half.
         """
-        weights = _choose_stems(examples, _candidates(examples))
+        weights = _without_overlaps(_telling_stems(examples))
         features = map_values(F.col("text"), partial(_feature_lists, weights), "array<double>")
         table = examples.select(features.alias("features"), "toxic").toArrow()
         matrix = pc.list_flatten(table["features"]).to_numpy().reshape(-1, 3)
@@ -74,93 +73,96 @@ def _stems(vocabulary: pa.Array, length: int) -> pa.Array:
     return pc.if_else(is_long_enough, pc.utf8_slice_codeunits(vocabulary, 0, length), None)
 
 
-def _stem_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.DictionaryArray, np.ndarray]]:
-    """For each length of stem: rows, stems, and how often the one has the other."""
-    rows, words, vocabulary = _tokens(texts)
-    for length in _STEM_LENGTHS:
-        stems = _stems(vocabulary, length).dictionary_encode()
-        numbers = stems.indices.fill_null(-1).to_numpy().astype(np.int64)[words]
-        pairs = np.sort((numbers * len(texts) + rows)[numbers >= 0])
-        runs = arrays.run_offsets(pairs)
-        found, found_rows = np.divmod(pairs[runs[:-1]], len(texts))
-        yield found_rows, pa.DictionaryArray.from_arrays(found, stems.dictionary), np.diff(runs)
-
-
-def _candidates(examples: DataFrame) -> pa.Table:
-    """The stems that lean most to toxic texts, each with its `clean_occurrences`."""
-
-    def tally(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.text_slices(batches, 8 * arrays.SLICE_BYTES):
-            is_toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            for rows, stems, counts in _stem_counts(batch["text"]):
-                total, is_clean = partial(np.bincount, stems.indices.to_numpy()), ~is_toxic[rows]
-                sums = total(~is_clean), total(is_clean), total(counts * is_clean)
-                columns = [stems.dictionary, *(each.astype(np.int64) for each in sums)]
-                yield pa.record_batch(columns, ["stem", "toxic", "clean", "clean_occurrences"])
-
-    base_rate = examples.select(F.avg(F.col("toxic").cast("int"))).first()[0] or 1.0
-    schema = "stem string, toxic long, clean long, clean_occurrences long"
-    tallies = map_batches(examples, tally, schema)
+def _telling_stems(examples: DataFrame) -> list[tuple[str, float]]:
+    """The stems with enough gain and their weights, best first, the more specific one on a tie."""
+    toxic, total = examples.selectExpr("count_if(toxic)", "count(*)").first()
+    toxic_share = (toxic + 1) / (total + 2)
+    # The more examples, the more stems are tried, and the more the best gains by mere luck.
+    min_gain = 1 + math.log(total + 2)
+    clean_counts = (
+        map_batches(examples.where("NOT toxic"), _count_stems, "stem string, count long")
+        .groupBy("stem")
+        .agg(F.sum("count").alias("clean_count"))
+    )
+    schema = "stem string, count long, before long, after long"
+    # Sightings with the same words before them, or after them, are copies and count once.
+    sightings = (
+        map_batches(examples.where("toxic"), _sightings, schema)
+        .groupBy("stem", "before")
+        .agg(F.min("after").alias("after"), F.min("count").alias("count"))
+        .groupBy("stem", "after")
+        .agg(F.min("count").alias("count"))
+    )
+
+    def toxic_gain(weight: float) -> Column:
+        chance = 1 - (1 - toxic_share) * F.exp(-weight * F.col("count"))
+        return F.sum(F.ln(chance) - math.log(toxic_share))
+
+    clean_count = F.coalesce("clean_count", F.lit(0)) + _PRIOR_CLEAN_OCCURRENCES
+    options = (
+        F.struct(F.round(F.col("gains")[at] - weight * clean_count, 6), F.lit(weight))
+        for at, weight in enumerate(_WEIGHTS)
+    )
     return (
-        tallies.groupBy("stem")
-        .agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
-        .where(F.col("toxic") >= _MIN_TOXIC_DOCUMENTS)
-        .withColumn("odds_ratio", F.expr("toxic / (clean + 1)") * ((1 - base_rate) / base_rate))
-        .where("odds_ratio > 2")
-        .orderBy(F.expr("toxic * ln(odds_ratio)").desc(), "stem")
-        .limit(_MAX_CANDIDATES)
-        .toArrow()
+        sightings.groupBy("stem")
+        .agg(F.array(*map(toxic_gain, _WEIGHTS)).alias("gains"))
+        .where(F.array_max("gains") >= min_gain)
+        .join(clean_counts, "stem", "left")
+        .select("stem", F.inline(F.array(F.greatest(*options))).alias("gain", "weight"))
+        .where(F.col("gain") >= min_gain)
+        .orderBy(F.desc("gain"), F.length(F.trim("stem")).desc(), "stem")
+        .select("stem", "weight")
+        .collect()
     )
 
 
-def _choose_stems(examples: DataFrame, candidates: pa.Table) -> dict[str, float]:
-    """Add the stem with the greatest gain until none has enough; the more specific one on a tie.
-
-    A stem's gain can only shrink as others are added, so just the leader's is ever brought up to
-    date.
-    """
-    stems = candidates["stem"].combine_chunks()
-    toxic = examples.where("toxic").select(F.monotonically_increasing_id().alias("example"), "text")
-    schema = "example long, candidate int, count long"
-    found = map_batches(toxic, partial(_occurrences, stems), schema).toArrow().sort_by("candidate")
-    offsets = np.searchsorted(found["candidate"].to_numpy(), np.arange(len(stems) + 1))
-    texts, holders = np.unique(found["example"].to_numpy(), return_inverse=True)
-    counts, evidence = found["count"].to_numpy(), np.full(len(texts), _BACKGROUND)
-    clean = candidates["clean_occurrences"].to_numpy() + _PRIOR_CLEAN_OCCURRENCES
-
-    weights = {}
-    queue = [(-np.inf, -len(stem.strip()), stem, at) for at, stem in enumerate(stems.to_pylist())]
-    heapq.heapify(queue)
-    while queue:
-        _, specificity, stem, at = heapq.heappop(queue)
-        own = slice(offsets[at], offsets[at + 1])
-        before = evidence[holders[own]]
-        after = before + _WEIGHTS[:, None] * counts[own]
-        gains = np.log(np.expm1(-after) / np.expm1(-before)).sum(axis=1) - _WEIGHTS * clean[at]
-        entry = (-round(gains.max(), 6), specificity, stem, at)
-        if gains.max() < _MIN_GAIN:
-            continue
-        if queue and queue[0] < entry:
-            heapq.heappush(queue, entry)
-        else:
-            weights[stem] = float(_WEIGHTS[gains.argmax()])
-            evidence[holders[own]] = after[gains.argmax()]
+def _without_overlaps(ranked: list[tuple[str, float]]) -> dict[str, float]:
+    """Of stems that begin one another only the best, so that no word counts twice."""
+    weights, beginnings = {}, set()
+    for stem, weight in ranked:
+        own_beginnings = {stem[:length] for length in _STEM_LENGTHS}
+        if stem not in beginnings and weights.keys().isdisjoint(own_beginnings):
+            weights[stem] = weight
+            beginnings |= own_beginnings
     return weights
 
 
-def _occurrences(candidates: pa.Array, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _count_stems(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in arrays.text_slices(batches, 8 * arrays.SLICE_BYTES):
+        _, words, vocabulary = _tokens(batch["text"])
+        counts = np.bincount(words)
+        for length in _STEM_LENGTHS:
+            per_word = pa.table({"stem": _stems(vocabulary, length), "count": counts}).drop_null()
+            per_stem = per_word.group_by("stem", use_threads=False).aggregate([("count", "sum")])
+            yield from per_stem.rename_columns(["stem", "count"]).to_batches()
+
+
+def _sightings(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Per text and stem its count, and hashes of the two words on each side of its first place."""
     for batch in arrays.text_slices(batches):
-        for rows, stems, counts in _stem_counts(batch["text"]):
-            numbers = pc.index_in(stems.dictionary, candidates).take(stems.indices)
-            columns = [batch["example"].take(rows), numbers, counts]
-            yield pa.record_batch(columns, ["example", "candidate", "count"]).drop_null()
+        rows, words, vocabulary = _tokens(batch["text"])
+        data, offsets = arrays.utf8_bytes(vocabulary)
+        hashes = arrays.RollingHash(data).of_ranges(offsets[:-1], offsets[1:])[words]
+        near = [np.roll(hashes, shift) * (np.roll(rows, shift) == rows) for shift in (2, 1, -1, -2)]
+        before, after = arrays.scramble(near[0]) + near[1], arrays.scramble(near[2]) + near[3]
+        for length in _STEM_LENGTHS:
+            stems = _stems(vocabulary, length).dictionary_encode()
+            numbers = stems.indices.fill_null(-1).to_numpy().astype(np.int64)[words]
+            places = np.flatnonzero(numbers >= 0)
+            pairs = numbers[places] * len(batch) + rows[places]
+            _, firsts, counts = np.unique(pairs, return_index=True, return_counts=True)
+            places = places[firsts]
+            found = stems.dictionary.take(numbers[places])
+            yield pa.record_batch(
+                {"stem": found, "count": counts, "before": before[places], "after": after[places]}
+            )
 
 
 def _features(weights: dict[str, float], texts: pa.Array) -> np.ndarray:
     """Per text: 1, and the logarithms of its evidence and of its number of words."""
     known, values = pa.array(weights, pa.string()), np.array([*weights.values(), 0.0])
     features = np.ones((len(texts), 3))
-    for part in arrays.slices_of(texts, 4 * arrays.SLICE_BYTES):
+    for part in arrays.slices_of(texts):
         rows, words, vocabulary = _tokens(texts[part])
         word_weights = np.zeros(len(vocabulary))
         for length in sorted(set(map(len, weights))):
