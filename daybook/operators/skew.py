@@ -32,6 +32,8 @@ class Groups:
     `population` is counted and sampled at once, to find the heavy keys. It can be any frame that
     contains the rows later passed to the methods, typically the cheap scan that they are derived
     from. Null keys form a group and sort first; an empty `key` makes all rows one group.
+
+    If there are heavy keys, the methods read their rows twice, and store only those of such keys.
     """
 
     def __init__(
@@ -55,20 +57,23 @@ class Groups:
         if self._cuts is None:
             return _number(rows, self._key, self._order, carried).drop(_WHOLE_TABLE)
 
-        rows = self._slice(rows)
+        light = self._with_slice_count(rows).where("_slices = 1").drop("_slices")
+        heavy = self._slice(rows)
         slice_key = [*self._key, "_slice"]
-        numbered = _number(rows, slice_key, [*self._order, "_tie"], carried)
+        numbered = _number(heavy, slice_key, [*self._order, "_tie"], carried)
         stitched = {
             "position": F.col("position") + F.coalesce("_seam.offset", F.lit(0)),
-            "group_rows": F.coalesce("_seam.group_rows", "group_rows"),
-            "final": F.coalesce("_seam.final", "final"),
+            "group_rows": F.col("_seam.group_rows"),
+            "final": F.col("_seam.final"),
             "previous": F.coalesce("previous", "_seam.previous"),
             "following": F.coalesce("following", "_seam.following"),
         }
         return (
-            join_null_safe(numbered, F.broadcast(self._seams(rows, carried)), slice_key, "left")
+            join_null_safe(numbered, F.broadcast(self._seams(heavy, carried)), slice_key)
             .withColumns(stitched)
-            .drop("_seam", "_slice", "_tie", _WHOLE_TABLE)
+            .drop("_seam", "_slice", "_tie")
+            .unionByName(_number(light, self._key, self._order, carried))
+            .drop(_WHOLE_TABLE)
         )
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -79,8 +84,8 @@ class Groups:
         if self._cuts is None:
             return rows.withColumns(windowed).drop(_WHOLE_TABLE)
 
-        rows = checkpoint(self._with_slice_count(rows))
-        light, heavy = rows.where("_slices = 1"), rows.where("_slices > 1")
+        rows = self._with_slice_count(rows)
+        light, heavy = rows.where("_slices = 1"), checkpoint(rows.where("_slices > 1"))
         totals = heavy.groupBy(*self._key).agg(
             *(aggregate.alias(name) for name, aggregate in aggregates.items())
         )
@@ -124,17 +129,19 @@ class Groups:
         return (cuts, most_cuts) if most_cuts else (None, 0)
 
     def _with_slice_count(self, rows: DataFrame) -> DataFrame:
+        if self._constants:
+            return rows.withColumn("_slices", F.lit(self._most_cuts + 1))
         counts = self._cuts.select(*self._key, (F.size("_cuts") + 1).alias("_slices"))
         return join_null_safe(rows, F.broadcast(counts), self._key, "left").fillna({"_slices": 1})
 
     def _slice(self, rows: DataFrame) -> DataFrame:
-        """Add `_slice`: how many of its key's cuts a row has passed, null for light keys.
+        """The rows of heavy keys, with their `_slice`: how many of its key's cuts each has passed.
 
         A random `_tie` lets cuts fall between identical rows. The checkpoint fixes its values,
         so that a task repeated after a failure sees the same slices.
         """
-        rows = join_null_safe(rows, F.broadcast(self._cuts), self._key, "left").withColumns(
-            {"_tie": F.rand(seed=3), "_slice": F.when(F.isnotnull("_cuts"), 0)}
+        rows = join_null_safe(rows, F.broadcast(self._cuts), self._key).withColumns(
+            {"_tie": F.rand(seed=3), "_slice": F.lit(0)}
         )
         place, passed = F.struct(*self._order, "_tie"), F.col("_slice")
         # A binary search, unrolled so that it stays inside generated code.
@@ -147,8 +154,7 @@ class Groups:
         """Per slice of a heavy key, the `_seam`: what its rows cannot see of the other slices."""
         place = F.struct(*self._order, "_tie")
         slices = (
-            sliced.where("_slice IS NOT NULL")
-            .groupBy(*self._key, "_slice")
+            sliced.groupBy(*self._key, "_slice")
             .agg(
                 F.count("*").alias("_rows"),
                 F.min_by(carried, place).alias("_first"),

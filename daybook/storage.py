@@ -38,7 +38,8 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them without their lineage."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Columns of its own let the result be joined with the rows that it was computed from.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -60,6 +61,14 @@ class Folder:
         """Make the folder unless it is there."""
         self._files.mkdirs(self._resolve(""))
 
+    def location(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._resolve("")).toString()
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file instead."""
+        return self._files.isFile(self._resolve(""))
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._resolve(name))

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.schema import RAW_FEED
@@ -65,6 +65,12 @@ def bag(*rows: object) -> Counter:
     return Counter(rows)
 
 
+def assert_table(frame: DataFrame, schema: str, *rows: tuple) -> None:
+    """The frame has these columns, in this order and of these types, and exactly these rows."""
+    assert frame.schema.simpleString() == StructType.fromDDL(schema).simpleString()
+    assert values(frame) == bag(*rows)
+
+
 def data_files(folder: Path) -> set[Path]:
     """The Parquet files under a folder. Spark names them anew whenever it writes."""
     return set(folder.rglob("*.parquet"))
@@ -110,17 +116,23 @@ def fail_once(monkeypatch: pytest.MonkeyPatch, owner: type, method: str, call: i
 
 def run_sql(sql: str, data_dir: Path) -> list[dict[str, object]]:
     """The result of a DuckDB query over the tables of a data folder."""
+    return _sql_result(sql, data_dir).to_pylist()
+
+
+def _sql_result(sql: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in data_dir.glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
-        result = connection.sql(sql)
-        return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
+        return pa.table(connection.sql(sql))
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path) -> None:
-    """The frame has exactly the rows of the SQL query, with doubles equal to twelve digits."""
+    """The frame has the columns, types and rows of the SQL query, doubles to twelve digits."""
+    result = _sql_result(sql, data_dir)
+    columns = from_arrow_schema(result.schema, prefer_timestamp_ntz=True).simpleString()
+    assert frame.schema.simpleString() == columns, f"{frame.schema.simpleString()}\n{columns}"
     found = _comparable(row.asDict() for row in frame.collect())
-    expected = _comparable(run_sql(sql, data_dir))
+    expected = _comparable(result.to_pylist())
     surplus, missing = list(found - expected), list(expected - found)
     assert not (surplus or missing), f"{data_dir}\nsurplus: {surplus[:3]}\nmissing: {missing[:3]}"
 
