@@ -4,23 +4,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from daybook.dates import Dates, distinct_dates
-from daybook.operators.consolidate import VERSION_ORDER, newest_version, order_states
-from daybook.operators.extract import booked_on
+from daybook.dates import Dates
+from daybook.functions.columns import is_one_of
+from daybook.operators.consolidate import VERSION_ORDER, latest_events, newest_version, order_states
+from daybook.operators.joins import prefilter
 from daybook.operators.normalize import typed
 from daybook.schema import FEED, FEED_COLUMNS, declare
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.merge_table import MergeTable, by_id_block
 from daybook.sinks.targets import Targets
+from daybook.storage import checkpoint
 
-# Each row records its last change: the delivery that made it, whether that inserted or updated
-# the event, and the business date the event had before.
+# Each row records a change: the delivery that made it, whether that inserted or updated the event,
+# and the business date the event had before, which for a new event is its own.
 _SCHEMA = declare(FEED, delivery=StringType(), merge_action=StringType(), former_date=DateType())
 
 
 class EventStore:
     """One row per event id. Stale versions and replays never replace a newer one.
 
+    A merge shuffles only the stored events near its delivery's ids, and writes only those it
+    changes.
+
     The store keeps its `targets` in step. They could not be maintained from deliveries alone: when
     a correction moves an event away, its former order and date fall back to an event that the
     detail no longer holds.
@@ -34,7 +39,8 @@ class EventStore:
         bucket: Column | None = None,
     ) -> None:
         bucket = by_id_block("event_id") if bucket is None else bucket
-        self._table = MergeTable(spark, path, _SCHEMA, bucket, _keep_newest)
+        dates = ["business_date", "former_date"]
+        self._table = MergeTable(spark, path, _SCHEMA, bucket, latest_events, dates)
         self._targets = targets
         self._published = Ledger(spark, f"{path}/_published")
 
@@ -44,55 +50,58 @@ class EventStore:
         The first delivery is usually the whole history of the feed. If the merge before this one
         stopped short of the targets, that is made up for first.
         """
-        offered = typed(feed).select(
-            *FEED_COLUMNS,
-            F.lit(delivery).alias("delivery"),
-            F.lit(None).cast("string").alias("merge_action"),
-            F.lit(None).cast("date").alias("former_date"),
-        )
-        self._publish_last_merge()
-        self._table.merge(offered, delivery)
+        is_new = not self._table.has(delivery)
         self._publish_last_merge()
-
-    def events(self) -> DataFrame:
-        """The stored events with the feed's columns."""
-        return self._table.read().select(*FEED_COLUMNS)
+        if is_new:
+            changes = self._changes(typed(feed).select(*FEED_COLUMNS))
+            self._table.merge(changes.withColumn("delivery", F.lit(delivery)), delivery)
+            self._publish_last_merge()
+
+    def events(self, dates: Dates | None = None) -> DataFrame:
+        """All stored events, or those booked on some dates, read from the buckets that have any."""
+        if dates is None:
+            return self._table.read().select(*FEED_COLUMNS)
+        is_wanted = is_one_of("business_date", dates)
+        # Only an update can have taken an event off one of the dates.
+        is_update = F.col("merge_action") == "updated"
+        versions = self._table.stored_around(dates).where(is_wanted | is_update)
+        return latest_events(versions.select(*FEED_COLUMNS)).where(is_wanted)
 
     def outcome(self, delivery: str) -> DataFrame:
         """The stored events, with what the latest delivery did to each as `merge_action`."""
         action = F.when(F.col("delivery") == delivery, F.col("merge_action")).otherwise("unchanged")
         return self._table.read().select(*FEED_COLUMNS, action.alias("merge_action"))
 
+    def _changes(self, offered: DataFrame) -> DataFrame:
+        """The offered rows that are new or beat the stored version of their event."""
+        if self._table.last_merge()[0] is None:
+            as_new = {"merge_action": F.lit("inserted"), "former_date": F.col("business_date")}
+            return offered.withColumns(as_new)
+        rivals = prefilter(self._table.stored_beside(offered), offered, "event_id")
+        # A stored row wins a tie, so a replay changes nothing.
+        contests = (
+            rivals.selectExpr(*FEED_COLUMNS, "true AS is_stored")
+            .unionByName(offered.withColumn("is_stored", F.lit(False)))
+            .groupBy("event_id")
+            .agg(
+                newest_version("is_stored").alias("winner"),
+                F.max(F.when(F.col("is_stored"), F.struct(*VERSION_ORDER))).alias("stored"),
+            )
+        )
+        return checkpoint(
+            contests.where("NOT winner.is_stored").selectExpr(
+                "event_id",
+                *(f"winner.{column}" for column in VERSION_ORDER),
+                "if(stored IS NULL, 'inserted', 'updated') AS merge_action",
+                "if(stored IS NULL, winner.business_date, stored.business_date) AS former_date",
+            )
+        )
+
     def _publish_last_merge(self) -> None:
-        merged = self._table.deliveries()
-        if not self._targets or not merged or merged[-1] in self._published:
+        delivery, changed_dates = self._table.last_merge()
+        if not self._targets or delivery is None or delivery in self._published:
             return
         self._targets.create()
-        stored = self._table.read()
-        if dates := _dates_changed_by(stored, merged[-1]):
-            events = booked_on(stored.select(*FEED_COLUMNS), dates)
-            self._targets.replace(order_states(events), dates)
-        self._published.record(merged[-1])
-
-
-def _dates_changed_by(stored: DataFrame, delivery: str) -> Dates:
-    """The dates that the latest delivery put an event on or took one from."""
-    left_date = F.expr("if(merge_action = 'updated', former_date, business_date)")
-    both_dates = F.explode(F.array("business_date", left_date))
-    return distinct_dates(stored.where(F.col("delivery") == delivery), both_dates)
-
-
-def _keep_newest(rows: DataFrame) -> DataFrame:
-    # Delivered rows have no merge_action yet, so they lose a tie against the stored row.
-    is_stored = F.isnotnull("merge_action")
-    contests = rows.groupBy("event_id").agg(
-        newest_version("merge_action", "delivery", "former_date").alias("winner"),
-        F.bool_or(is_stored).alias("known"),
-        F.max(F.when(is_stored, F.col("business_date"))).alias("stored_date"),
-    )
-    return contests.selectExpr(
-        "event_id",
-        *(f"winner.{column}" for column in (*VERSION_ORDER, "delivery")),
-        "coalesce(winner.merge_action, if(known, 'updated', 'inserted')) AS merge_action",
-        "if(winner.merge_action IS NULL, stored_date, winner.former_date) AS former_date",
-    )
+        if changed_dates:
+            self._targets.replace(order_states(self.events(changed_dates)), changed_dates)
+        self._published.record(delivery)

@@ -1,13 +1,16 @@
-"""A durable record of finished work, by which a repeated delivery or run is recognised."""
+"""Durable records of finished work, by which a repeated delivery or run is recognised."""
 
+import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 from daybook.storage import Folder
 
-_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
+_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]{0,199}")
 
 
 class Ledger:
@@ -17,7 +20,7 @@ class Ledger:
         self._folder = Folder(spark, path)
 
     def __contains__(self, name: str) -> bool:
-        return self._folder.has(_checked(name))
+        return self._folder.has(checked_name(name))
 
     def __iter__(self) -> Iterator[str]:
         return iter(self._folder.names())
@@ -29,10 +32,33 @@ class Ledger:
 
     def note(self, name: str) -> str:
         """The note that a name was recorded with."""
-        return self._folder.read(_checked(name))
+        return self._folder.read(checked_name(name))
 
 
-def _checked(name: str) -> str:
+class Journal:
+    """Numbered notes of which the last one counts. It is found by bisection, never by listing."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._entries = Ledger(spark, path)
+
+    def append(self, note: dict[str, Any]) -> None:
+        """Add a note, in one atomic step."""
+        self._entries.record(str(self._length()), json.dumps(note))
+
+    def last(self) -> dict[str, Any]:
+        """The latest note, which is empty if there is none."""
+        length = self._length()
+        return json.loads(self._entries.note(str(length - 1))) if length else {}
+
+    def _length(self) -> int:
+        beyond = 1
+        while str(beyond) in self._entries:
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=lambda n: str(n) not in self._entries)
+
+
+def checked_name(name: str) -> str:
+    """The name, if a ledger can hold it."""
     if not _NAME.fullmatch(name):
-        raise ValueError(f"{name!r} is not a name made of letters, digits, '.', '_' and '-'")
+        raise ValueError(f"{name!r} is not a name of up to 200 letters, digits, '.', '_' and '-'")
     return name

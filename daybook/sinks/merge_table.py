@@ -1,26 +1,30 @@
 """Tables of running state, into which deliveries are folded exactly once."""
 
-import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from daybook.dates import Dates
 from daybook.functions.columns import is_one_of
-from daybook.sinks.ledger import Ledger
+from daybook.sinks.ledger import Journal, Ledger
 from daybook.sinks.partitioned import balanced, overwrite_partitions
 from daybook.storage import no_rows
 
+MAX_PARTS = 8
+
 # Each task writes a file per bucket it holds. Beyond this many, rows are regrouped by bucket first.
 _MAX_FILES_PER_TASK = 8
 
 
-def by_id_block(column: str, block_bits: int = 27, buckets: int = 16_384) -> Column:
+def by_id_block(column: str, block_bits: int = 25, buckets: int = 65_536) -> Column:
     """Buckets of 2**`block_bits` neighbouring ids, so that recent ids fall into few of them.
 
     Blocks wrap around after `buckets`, which bounds the number of folders for any spread of ids.
-    By default a bucket holds a few gigabytes, and two trillion ids fit before they wrap.
+    By default a bucket holds under a gigabyte, and two trillion ids fit before they wrap.
     """
     return F.pmod(F.shiftright(column, block_bits), buckets)
 
@@ -30,15 +34,41 @@ def by_week(column: str) -> Column:
     return F.floor(F.unix_date(F.col(column).cast("date")) / 7)
 
 
+@dataclass
+class _Bucket:
+    """A bucket's live parts, oldest first, the rows delivered to each, and the dates they had."""
+
+    parts: list[int] = field(default_factory=list)
+    rows: list[int] = field(default_factory=list)
+    dates: list[str] = field(default_factory=list)
+
+    def add_part(self, rows: int, dates: Iterable[str]) -> list[int]:
+        """Take a free number for a new part. Returns the parts that it has to absorb.
+
+        A full bucket gives up its newest part, and older ones while they are not much larger than
+        what is being written anyway. So small deliveries never cause a large part to be rewritten.
+        """
+        number = min(set(range(MAX_PARTS + 1)) - set(self.parts))
+        absorbed, is_full = [], len(self.parts) == MAX_PARTS
+        while is_full and self.parts and (not absorbed or self.rows[-1] <= 2 * rows):
+            absorbed.append(self.parts.pop())
+            rows += self.rows.pop()
+        self.parts.append(number)
+        self.rows.append(rows)
+        self.dates = sorted({*self.dates, *dates})
+        return absorbed
+
+
 class MergeTable:
-    """A Parquet table that is updated by rewriting only the buckets a delivery touches.
+    """A Parquet table to which a merge adds just its own rows, as one more part of their buckets.
 
-    `combine` reduces the stored and delivered rows of those buckets to their new content. It must
-    neither move rows between buckets nor leave one empty, and `bucket` must never change.
+    `combine` reduces rows to the table's content. It is applied to each delivery, and again to
+    several parts of a bucket when they are read or joined into one, so the result must not depend
+    on how rows are grouped. It must not move rows between buckets or leave one empty.
 
-    The new content depends on the old, so overwriting in place could not be repeated after a stop.
-    Each bucket therefore has two sides. A merge writes to the idle ones, and then switches all of
-    them with one entry in its ledger; until then it has changed nothing. One writer at a time.
+    A merge writes to folders that are not in use, and then names them in one journal entry; until
+    then it has changed nothing. The entry also tells which values of the `date_columns` each bucket
+    has had. One writer at a time, and `bucket` must never change.
     """
 
     def __init__(
@@ -48,49 +78,88 @@ class MergeTable:
         schema: StructType,
         bucket: Column,
         combine: Callable[[DataFrame], DataFrame],
+        date_columns: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._bucket = F.coalesce(bucket, F.lit(-1))
         self._combine = combine
-        self._merges = Ledger(spark, f"{path}/_merges")
+        self._date_columns = date_columns
+        self._merges = Journal(spark, f"{path}/_merges")
+        self._earlier_deliveries = Ledger(spark, f"{path}/_deliveries")
+
+    def has(self, delivery: str) -> bool:
+        """Whether a delivery of that name has been merged. An unusable name is an error."""
+        return delivery in self._earlier_deliveries or delivery == self.last_merge()[0]
 
-    def deliveries(self) -> list[str]:
-        """The names of the merged deliveries, oldest first."""
-        return [entry.partition("-")[2] for entry in sorted(self._merges)]
+    def last_merge(self) -> tuple[str | None, Dates]:
+        """The name of the latest delivery, if there was one, and the dates of its rows."""
+        note = self._merges.last()
+        dates = {date.fromisoformat(text) if text else None for text in note.get("dates", ())}
+        return note.get("delivery"), dates
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
-        return self._read(self._live_sides())
+        settled = self._read_buckets(lambda _, bucket: len(bucket.parts) == 1)
+        layered = self._read_buckets(lambda _, bucket: len(bucket.parts) > 1)
+        return settled.unionByName(self._combine(layered))
+
+    def stored_beside(self, rows: DataFrame) -> DataFrame:
+        """All parts, not yet combined, of the buckets that `rows` fall into."""
+        wanted = {row[0] for row in rows.select(self._bucket).distinct().collect()}
+        return self._read_buckets(lambda number, _: number in wanted)
+
+    def stored_around(self, dates: Dates) -> DataFrame:
+        """All parts, not yet combined, of the buckets that have had one of the dates."""
+        wanted = {str(day or "") for day in dates}
+        return self._read_buckets(lambda _, bucket: not wanted.isdisjoint(bucket.dates))
 
     def merge(self, rows: DataFrame, delivery: str) -> None:
-        """Fold in the rows, unless a delivery of that name has been merged."""
-        merged = self.deliveries()
-        if delivery in merged:
+        """Fold in the rows, which are read twice, unless a delivery of that name is in."""
+        if self.has(delivery):
             return
-        live = self._live_sides()
-        touched = [row[0] for row in rows.select(self._bucket).distinct().collect()]
-        stored = self._read({bucket: live[bucket] for bucket in touched if bucket in live})
-        idle = {bucket: 1 - live.get(bucket, 1) for bucket in touched}
-        self._write(self._combine(stored.unionByName(rows)), idle)
-        self._merges.record(f"{len(merged):09}-{delivery}", note=json.dumps(live | idle))
-
-    def _live_sides(self) -> dict[int, int]:
-        latest = max(self._merges, default=None)
-        sides = json.loads(self._merges.note(latest)) if latest else {}
-        return {int(bucket): side for bucket, side in sides.items()}
-
-    def _read(self, sides: Mapping[int, int]) -> DataFrame:
-        if not sides:
+        days = (f"collect_set(coalesce(string({name}), ''))" for name in self._date_columns)
+        dates_of_rows = F.expr(f"concat(array(), {', '.join(days) or 'array()'})")
+        arrivals = rows.groupBy(self._bucket).agg(F.count("*"), dates_of_rows).collect()
+
+        buckets, absorbed = self._buckets(), {}
+        for number, count, dates in arrivals:
+            absorbed[number] = buckets.setdefault(number, _Bucket()).add_part(count, dates)
+        new_parts = {number: buckets[number].parts[-1] for number in absorbed}
+        self._write(self._combine(self._read(absorbed).unionByName(rows)), new_parts)
+
+        if previous := self.last_merge()[0]:
+            self._earlier_deliveries.record(previous)
+        self._merges.append(
+            {
+                "delivery": delivery,
+                "dates": sorted({day for *_, dates in arrivals for day in dates}),
+                "buckets": {number: asdict(bucket) for number, bucket in buckets.items()},
+            }
+        )
+
+    def _buckets(self) -> dict[int, _Bucket]:
+        noted = self._merges.last().get("buckets", {})
+        return {int(number): _Bucket(**bucket) for number, bucket in noted.items()}
+
+    def _read_buckets(self, is_wanted: Callable[[int, _Bucket], bool]) -> DataFrame:
+        buckets = self._buckets().items()
+        return self._read({n: bucket.parts for n, bucket in buckets if is_wanted(n, bucket)})
+
+    def _read(self, parts: Mapping[int, Sequence[int]]) -> DataFrame:
+        folders = [f"{self._path}/bucket={n}/part={part}" for n in parts for part in parts[n]]
+        if not folders:
             return no_rows(self._spark, self._schema)
-        folders = (f"{self._path}/bucket={bucket}/side={side}" for bucket, side in sides.items())
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, sides: Mapping[int, int]) -> None:
-        on_second_side = is_one_of("bucket", [bucket for bucket, side in sides.items() if side])
+    def _write(self, rows: DataFrame, parts: Mapping[int, int]) -> None:
         rows = rows.withColumn("bucket", self._bucket)
-        if len(sides) > _MAX_FILES_PER_TASK:
+        if len(parts) > _MAX_FILES_PER_TASK:
             rows = balanced(rows, "bucket")
-        rows = rows.withColumn("side", on_second_side.cast("int"))
-        overwrite_partitions(rows, self._path, ["bucket", "side"])
+        choices = (
+            F.when(is_one_of("bucket", [n for n in parts if parts[n] == part]), part)
+            for part in set(parts.values())
+        )
+        rows = rows.withColumn("part", F.coalesce(*choices, F.lit(None).cast("int")))
+        overwrite_partitions(rows, self._path, ["bucket", "part"])

@@ -16,6 +16,8 @@ type Layout = Callable[[DataFrame, str], DataFrame]
 
 # Spark's name for the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Lies beside the empty file of a date that has lost its rows, and names that file.
+_EMPTY_MARK = "_EMPTY"
 
 
 def balanced(rows: DataFrame, column: str) -> DataFrame:
@@ -51,32 +53,46 @@ class PartitionedTable:
         layout: Layout = balanced,
     ) -> None:
         self.path = path
-        self._spark = spark
-        self._schema = schema
-        self._column = partition_by
+        self.spark = spark
+        self.schema = schema
+        self.partition_column = partition_by
         self._key = key
         self._layout = layout
         self._folder = Folder(spark, path)
 
+    @property
+    def location(self) -> str:
+        """The table's absolute path."""
+        return self._folder.location()
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         self._folder.create()
 
     def read(self, dates: Dates | None = None) -> DataFrame:
         """The whole table, which must exist, or the given dates without listing the others."""
-        reader = self._spark.read.schema(self._schema)
+        reader = self.spark.read.schema(self.schema)
         if dates is None:
-            return reader.parquet(self.path).select(*self._schema.names)
+            return reader.parquet(self.path).select(*self.schema.names)
         paths = [f"{self.path}/{self._subfolder(day)}" for day in self._stored(dates)]
         if not paths:
-            return no_rows(self._spark, self._schema)
-        return reader.option("basePath", self.path).parquet(*paths).select(*self._schema.names)
+            return no_rows(self.spark, self.schema)
+        return reader.option("basePath", self.path).parquet(*paths).select(*self.schema.names)
+
+    def dates(self) -> set[date | None]:
+        """The dates that have rows, found without reading any."""
+        return {day for day in self._stored() if self._any_file(day)}
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows as they are, in one file per date and task."""
+        writer = rows.select(*self.schema.names).write.partitionBy(self.partition_column)
+        writer.mode("append").parquet(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the dates that `rows` has."""
         self.create()
-        rows = self._layout(rows.select(*self._schema.names), self._column)
-        overwrite_partitions(rows, self.path, [self._column])
+        rows = self._layout(rows.select(*self.schema.names), self.partition_column)
+        overwrite_partitions(rows, self.path, [self.partition_column])
 
     def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
         """Make the given dates, or the whole table, hold just what `rows` has for them.
@@ -84,7 +100,7 @@ class PartitionedTable:
         Replacing twice equals replacing once, so an interrupted call is repaired by repeating it.
         """
         if dates is not None:
-            rows = rows.where(is_one_of(self._column, dates))
+            rows = rows.where(is_one_of(self.partition_column, dates))
         self._overwrite_or_clear(rows, dates)
 
     def upsert(self, rows: DataFrame, replacing: Dates) -> None:
@@ -93,9 +109,9 @@ class PartitionedTable:
         `rows` is read more than once.
         """
         others = self._stored().difference(replacing)
-        if others and (shared := others & distinct_dates(rows, self._column)):
+        if others and (shared := others & distinct_dates(rows, self.partition_column)):
             kept = checkpoint(join_null_safe(self.read(shared), rows, self._key, "left_anti"))
-            rows = rows.select(*self._schema.names).unionByName(kept)
+            rows = rows.select(*self.schema.names).unionByName(kept)
         self._overwrite_or_clear(rows, replacing)
 
     def _overwrite_or_clear(self, rows: DataFrame, dates: Dates | None) -> None:
@@ -108,18 +124,24 @@ class PartitionedTable:
 
     def _stored(self, among: Dates | None = None) -> set[date | None]:
         """The dates that have been written, including those emptied since."""
-        prefix = f"{self._column}="
+        prefix = f"{self.partition_column}="
         texts = (name[len(prefix) :] for name in self._folder.names() if name.startswith(prefix))
         stored = {None if text == _NULL_PARTITION else date.fromisoformat(text) for text in texts}
         return stored if among is None else stored.intersection(among)
 
     def _subfolder(self, day: date | None) -> str:
-        return f"{self._column}={day or _NULL_PARTITION}"
+        return f"{self.partition_column}={day or _NULL_PARTITION}"
 
     def _any_file(self, day: date | None) -> str | None:
+        """One of the files that hold the date's rows, if it has any."""
         folder = self._subfolder(day)
-        return next((f"{folder}/{name}" for name in self._folder.names(folder)), None)
+        names, mark = set(self._folder.names(folder)), f"{folder}/{_EMPTY_MARK}"
+        if self._folder.has(mark):
+            names.discard(self._folder.read(mark))
+        return f"{folder}/{min(names)}" if names else None
 
     def _write_empty(self, day: date | None) -> None:
-        nothing = no_rows(self._spark, self._schema).drop(self._column)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{self._subfolder(day)}")
+        folder = Folder(self.spark, f"{self.path}/{self._subfolder(day)}")
+        nothing = no_rows(self.spark, self.schema).drop(self.partition_column)
+        nothing.write.mode("overwrite").parquet(folder.path)
+        folder.write(_EMPTY_MARK, folder.names()[0])

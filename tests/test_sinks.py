@@ -13,9 +13,10 @@ from daybook.operators.normalize import typed
 from daybook.schema import SUMMARY
 from daybook.sinks.append_only import FeedArchive
 from daybook.sinks.event_store import EventStore
-from daybook.sinks.ledger import Ledger
-from daybook.sinks.merge_table import MergeTable, by_id_block
+from daybook.sinks.ledger import Journal, Ledger
+from daybook.sinks.merge_table import MAX_PARTS, MergeTable, by_id_block
 from daybook.sinks.targets import DetailTable, SummaryTable, Targets
+from daybook.storage import Folder
 from tests.helpers import (
     Outage,
     april,
@@ -56,6 +57,17 @@ def test_replacing_dates_clears_emptied_ones_and_leaves_other_files_alone(spark,
     assert data_files(tmp_path / "business_date=2026-04-01") == untouched
 
 
+def test_an_emptied_date_is_not_written_again_until_it_has_rows(spark, tmp_path):
+    table, rows = DetailTable(spark, str(tmp_path)), typed(feed_of(spark, event(1)))
+    table.replace(rows)
+    table.replace(rows.limit(0))
+    files = data_files(tmp_path)
+    table.replace(rows.limit(0))
+    assert data_files(tmp_path) == files and table.dates() == set()
+    table.append(rows)
+    assert table.dates() == {april(10)}
+
+
 def test_a_write_that_fails_leaves_the_old_rows(spark, tmp_path):
     table = DetailTable(spark, f"{tmp_path}/detail")
     table.replace(typed(feed_of(spark, event(1))))
@@ -108,6 +120,15 @@ def test_a_delivery_name_cannot_leave_its_folder_or_hide(spark, tmp_path, name):
         Ledger(spark, str(tmp_path)).record(name)
 
 
+def test_a_journal_finds_its_last_note_without_listing(spark, tmp_path, monkeypatch):
+    fail_once(monkeypatch, Folder, "names")
+    journal = Journal(spark, str(tmp_path))
+    assert journal.last() == {}
+    for number in range(10):
+        journal.append({"number": number})
+        assert journal.last() == {"number": number}
+
+
 class TestMergeTable:
     """A table of counts, in which a delivery merged twice would show."""
 
@@ -124,13 +145,23 @@ class TestMergeTable:
     def ones(self, spark, *ids):
         return table_of(spark, self.SCHEMA, [(each, 1) for each in ids])
 
-    def test_only_touched_buckets_are_rewritten(self, spark, tmp_path, table):
+    def test_a_merge_adds_files_only_to_its_buckets_and_rewrites_none(self, spark, tmp_path, table):
         table.merge(self.ones(spark, 1, 100, None), "a")
-        untouched = data_files(tmp_path / "bucket=0")
+        first, untouched = data_files(tmp_path), data_files(tmp_path / "bucket=0")
         table.merge(self.ones(spark, 100, None), "b")
         table.merge(self.ones(spark, 1, 100, None), "a")
         assert values(table.read()) == bag((1, 1), (100, 2), (None, 2))
         assert untouched and data_files(tmp_path / "bucket=0") == untouched
+        assert first < data_files(tmp_path)
+
+    def test_small_parts_are_joined_and_a_large_one_is_spared(self, spark, tmp_path, table):
+        table.merge(self.ones(spark, *[1] * 100), "large")
+        large = data_files(tmp_path)
+        for number in range(2 * MAX_PARTS):
+            table.merge(self.ones(spark, 1, 2), f"small-{number}")
+        assert values(table.read()) == bag((1, 100 + 2 * MAX_PARTS), (2, 2 * MAX_PARTS))
+        assert large < data_files(tmp_path)
+        assert len(list(tmp_path.glob("bucket=0/part=*"))) <= MAX_PARTS + 1
 
     @pytest.mark.parametrize("stopped_merge", [1, 2, 3])
     def test_a_stop_neither_loses_nor_doubles(self, spark, monkeypatch, table, stopped_merge):
@@ -138,7 +169,7 @@ class TestMergeTable:
             for name in "abc":
                 table.merge(self.ones(spark, 1, 100), name)
 
-        fail_once(monkeypatch, Ledger, "record", call=stopped_merge)
+        fail_once(monkeypatch, Journal, "append", call=stopped_merge)
         with pytest.raises(Outage):
             merge_all()
         assert set(values(table.read(), "count")) == {stopped_merge - 1} - {0}
@@ -168,6 +199,33 @@ def test_event_store_keeps_newer_versions_and_tells_what_a_delivery_did(spark, t
     )
 
 
+def test_a_small_delivery_writes_only_its_changes_and_reads_only_their_buckets(spark, tmp_path):
+    history = [event(day * 10**9 + n, **on(day)) for day in range(1, 6) for n in range(20)]
+    targets = Targets(detail=DetailTable(spark, f"{tmp_path}/detail"))
+    store = EventStore(spark, f"{tmp_path}/events", targets)
+    store.merge(feed_of(spark, *history), "history")
+    stored = data_files(tmp_path / "events")
+    # Reading any of the other four buckets would now fail.
+    for file in sorted(stored, key=lambda path: int(path.parts[-3].removeprefix("bucket=")))[:4]:
+        file.write_text("made unreadable for this test")
+
+    moved, replays = history[-1] | on(6), history[-9:-1]
+    store.merge(feed_of(spark, moved, *replays), "small")
+    [added] = data_files(tmp_path / "events") - stored
+    assert stored < data_files(tmp_path) and spark.read.parquet(str(added)).count() == 1
+    days = values(targets.detail.read(), "business_date")
+    assert (days[april(4)], days[april(5)], days[april(6)]) == (20, 19, 1)
+
+
+def test_a_bad_delivery_name_is_refused_before_anything_is_written(spark, tmp_path):
+    store = EventStore(spark, f"{tmp_path}/events", Targets.under(spark, str(tmp_path)))
+    with pytest.raises(ValueError, match="not a name"):
+        store.merge(feed_of(spark, event(1)), "_mon")
+    assert not list(tmp_path.iterdir())
+    store.merge(feed_of(spark, event(2)), "tuesday")
+    assert values(store.events(), "event_id") == bag(2)
+
+
 def test_a_moved_event_leaves_its_order_to_the_next_best_or_to_none(spark, tmp_path):
     history = [event(1, order_id=7, **on(1)), event(2, order_id=7, **on(1, arriving=2))]
     history += [event(3, **on(3)), event(4, **on(4))]
