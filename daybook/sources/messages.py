@@ -2,8 +2,14 @@
 
 A payload is read in two ways. As a variant it is checked strictly and tells the types of its
 members. But casting variants is slow, so the values themselves come from a plain map of texts.
+
+Variants refuse some valid JSON: very long numbers, very deep nesting, and repeated names inside a
+member. One such member must not cost the others, so these rare payloads are taken apart in Python.
 """
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -34,24 +40,55 @@ _JSON_TYPES = {
 def with_body(messages: DataFrame) -> DataFrame:
     """Add the variant `body` and the map `texts` of its top-level members.
 
-    Both are null unless the payload is one JSON object with distinct names. Spark's parser ignores
-    whatever follows the first value. So the payload is parsed as the first element of an array
-    whose second is the payload's hash: only if the hash is found there was it exactly one value.
+    Both are null unless the payload is one JSON object whose own members have distinct names.
+    Spark's parser ignores whatever follows the first value. So the payload is parsed as the first
+    element of an array whose second is its hash: only if that is found there was it one value.
     """
     seal = F.xxhash64("payload")
     sealed = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(","), seal, F.lit("]")))
-    is_object = F.btrim("payload", F.lit(_JSON_WHITESPACE)).startswith("{")
+    is_object = F.btrim("payload", F.lit(_JSON_WHITESPACE)).like("{%}")
     is_alone = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    body = F.variant_get("_sealed", "$[0]", "variant")
-    texts = F.from_json("payload", "map<string, string>")
+    body = F.when(is_object & is_alone, F.variant_get("_sealed", "$[0]", "variant"))
+    refused = F.when(is_object & F.isnull("_sealed"), F.col("payload"))
+    flat = F.coalesce("_apart.texts", "payload")
+    texts = F.from_json(flat, "map<string, string>", {"maxStringLen": str(2**31 - 1)})
     return (
         messages.withColumn("_sealed", sealed)
-        .withColumn("body", F.when(is_object & is_alone, body))
+        .withColumn("_apart", _take_apart(refused))
+        .withColumn("body", F.coalesce(body, F.try_parse_json("_apart.outline")))
         .withColumn("texts", F.when(F.isnotnull("body"), texts))
-        .drop("_sealed")
+        .drop("_sealed", "_apart")
     )
 
 
+def _take_apart(payload: Column) -> Column:
+    """Two plain JSON objects for a valid one: its members emptied (`outline`), and as `texts`."""
+
+    def reject(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def integer(digits: str) -> int | float:
+        return int(digits) if len(digits) <= 20 else float(digits)
+
+    def split(text: str) -> dict[str, str] | None:
+        try:
+            pairs = json.loads(text, object_pairs_hook=list, parse_int=str, parse_constant=reject)
+            body = json.loads(text, parse_int=integer)
+            texts = {k: v if isinstance(v, str | None) else json.dumps(v) for k, v in body.items()}
+        except (ValueError, RecursionError):
+            return None
+        if len(body) < len(pairs):
+            return None
+        outline = {name: type(value)() for name, value in body.items()}
+        return {"outline": json.dumps(outline), "texts": json.dumps(texts)}
+
+    def split_all(payloads: pa.Array) -> pa.Array:
+        parts = [text and split(text) for text in payloads.to_pylist()]
+        return pa.array(parts, pa.struct({"outline": pa.string(), "texts": pa.string()}))
+
+    return F.arrow_udf(split_all, "outline string, texts string")(F.make_valid_utf8(payload))
+
+
 def members(parsed: DataFrame) -> DataFrame:
     """One row per top-level member of each `body`: `enqueued_at`, `field_name` and `value`."""
     entries = parsed.sparkSession.tvf.variant_explode(F.col("body").outer())
@@ -66,11 +103,16 @@ def json_type(value: ColumnOrName) -> Column:
 
 
 def read_member(name: str, wanted: DataType) -> Column:
-    """A member of a parsed message as the wanted type, or null if it is absent or of another.
-
-    Numbers and truth values may be quoted, but not padded.
-    """
+    """A member of a parsed message as the wanted type, or null if it is absent or of another."""
     text = F.col("texts")[name]
+    if wanted == StringType():
+        value = F.variant_get("body", f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", text)
+    return read_text(text, wanted)
+
+
+def read_text(text: Column, wanted: DataType) -> Column:
+    """A member's text as the wanted type. Numbers and truth values may be quoted, not padded."""
     match wanted:
         case LongType():
             return F.when(~text.contains(" "), strict_integer(text))
@@ -83,8 +125,7 @@ def read_member(name: str, wanted: DataType) -> Column:
         case TimestampNTZType():
             return strict_timestamp(text)
         case StringType():
-            value = F.variant_get("body", f"$.{name}", "variant")
-            return F.when(F.schema_of_variant(value) == "STRING", text)
+            return text
     raise TypeError(f"JSON values cannot be read as {wanted.simpleString()}")
 
 

@@ -1,17 +1,17 @@
 """Parquet sources, read against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from daybook import schema
+from daybook.sources.parquet_files import require_in_every_file, stored_schema
+from daybook.storage import Folder
 
 
 def read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read Parquet with a declared schema, refusing a source that has other columns.
-
-    Without the check Spark would fill a missing or renamed column with nulls.
-    """
-    schema.require_columns(spark.read.parquet(path).schema, declared, source=path)
+    """Read Parquet with a declared schema, refusing a source in which any file differs."""
+    schema.require_columns(stored_schema(spark, path), declared, source=path)
+    require_in_every_file(spark, path, declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -22,11 +22,23 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def read_any_feed(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed, or the feed's columns of a typed table such as the archive."""
-    stored = spark.read.parquet(path)
-    if set(stored.dtypes) >= {(field.name, field.dataType.simpleString()) for field in schema.FEED}:
-        useful = (*schema.FEED_COLUMNS, schema.ARCHIVE_PARTITION)
-        return stored.select(*(column for column in useful if column in stored.columns))
-    return read_feed(spark, path)
+    stored = stored_schema(spark, path)
+    if not {field.simpleString() for field in schema.FEED} <= {f.simpleString() for f in stored}:
+        return read_feed(spark, path)
+    require_in_every_file(spark, path, schema.FEED)
+    useful = (*schema.FEED_COLUMNS, schema.ARCHIVE_PARTITION)
+    return spark.read.schema(stored).parquet(path).select([c for c in useful if c in stored.names])
+
+
+def read_detail(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of typed feed rows partitioned by business date. It must exist, but may be empty."""
+    rows = spark.read.schema(schema.FEED).parquet(path).select(*schema.FEED_COLUMNS)
+    if Folder(spark, path).names():
+        # A partition column in which every value is null has no type of its own.
+        stored = schema.declare(stored_schema(spark, path), business_date=DateType())
+        schema.require_columns(stored, schema.FEED, source=path)
+        require_in_every_file(spark, path, schema.FEED)
+    return rows
 
 
 def read_batch_lines(spark: SparkSession, path: str) -> DataFrame:

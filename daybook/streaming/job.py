@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from daybook.schema import RAW_FEED
+from daybook.sources.parquet_files import checked_stream, refusing_mismatches
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
@@ -38,8 +39,8 @@ class StreamJob(ABC):
 
     def watch(self, inbox: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """The stream of the Parquet files that appear in a folder, in batches of bounded size."""
-        reader = self.spark.readStream.schema(self.source_schema)
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+        return checked_stream(reader, inbox, self.source_schema)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint, to run every `interval` or until nothing is left."""
@@ -53,6 +54,11 @@ class StreamJob(ABC):
             .start()
         )
 
-    def drain(self, inbox: str) -> None:
-        """Process the files that have arrived since the last stop, and stop again."""
-        self.start(self.watch(inbox)).awaitTermination()
+    def drain(self, inbox: str, interval: str | None = None) -> None:
+        """Process the files that have arrived since the last stop: once, or every `interval`.
+
+        A file with a missing or retyped column raises `SchemaMismatchError`, and nothing of its
+        batch is stored. Replace the file under the same name, and start again.
+        """
+        with refusing_mismatches(inbox):
+            self.start(self.watch(inbox), interval).awaitTermination()

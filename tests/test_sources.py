@@ -5,10 +5,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from daybook.operators.normalize import typed
 from daybook.plans.source_setup import load_batch_files
+from daybook.reports.quality import message_schema_drift
 from daybook.schema import BATCH_LINES, FEED_COLUMNS, MESSAGES, SchemaMismatchError
 from daybook.sources import batch_files, tables
 from daybook.sources.messages import decode
+from daybook.streaming.landing import MessageLanding
+from daybook.streaming.orders import EventDedup, LiveDetail
+from daybook.streaming.payments import PaymentTimeouts
 from tests.helpers import april, bag, data_files, event, feed_of, settings, table_of, values
 
 NOON = datetime(2026, 4, 10, 12)
@@ -43,6 +48,35 @@ def test_a_feed_with_other_columns_is_refused(spark, tmp_path, change):
         tables.read_feed(spark, f"{tmp_path}/feed")
 
 
+SPOILED = {
+    "renamed": lambda feed: feed.withColumnRenamed("event_id", "eventId"),
+    "missing": lambda feed: feed.drop("ingested_at"),
+    "retyped": lambda feed: feed.withColumn("order_id", F.lit("1")),
+}
+
+
+@pytest.mark.parametrize("fault", SPOILED)
+@pytest.mark.parametrize("form", [typed, lambda feed: feed], ids=["typed", "raw"])
+def test_one_mismatching_file_among_sound_ones_is_refused(spark, tmp_path, form, fault):
+    feed = form(feed_of(spark, event(1), dict.fromkeys(FEED_COLUMNS)))
+    feed.write.parquet(f"{tmp_path}/feed")
+    assert values(tables.read_any_feed(spark, f"{tmp_path}/feed")) == values(feed)
+    SPOILED[fault](feed).write.mode("append").parquet(f"{tmp_path}/feed")
+    with pytest.raises(SchemaMismatchError):
+        tables.read_any_feed(spark, f"{tmp_path}/feed")
+
+
+@pytest.mark.parametrize("fault", SPOILED)
+@pytest.mark.parametrize("job_type", [EventDedup, PaymentTimeouts])
+def test_a_stream_stores_nothing_of_a_batch_with_such_a_file(spark, tmp_path, job_type, fault):
+    feed = feed_of(spark, event(1), event(2))
+    for rows in (feed, SPOILED[fault](feed)):
+        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
+    with pytest.raises(SchemaMismatchError):
+        job_type(spark, f"{tmp_path}/job").drain(f"{tmp_path}/inbox")
+    assert not data_files(tmp_path / "job")
+
+
 def test_the_order_of_a_feeds_columns_does_not_matter(spark, tmp_path):
     feed = feed_of(spark, event(1))
     feed.select(*reversed(FEED_COLUMNS)).write.parquet(f"{tmp_path}/feed")
@@ -108,3 +142,23 @@ def test_members_are_read_one_by_one_and_numbers_may_be_quoted(spark):
         (2, None, None, "4", 100.0, None),
         (3, None, None, None, None, april(10)),
     )
+
+
+def test_no_unknown_member_costs_a_valid_message(spark, tmp_path):
+    oddities = ["9" * 5000, '{"a": 1, "a": 2}', "[" * 1100 + "]" * 1100]
+    payloads = [
+        f'{{"event_id": {n}, "order_id": {n}, "status": "é", "source_file": 7, "note": {odd}}}'
+        for n, odd in enumerate(oddities)
+    ]
+    payloads += [f'{{"event_id": 8, "event_id": 8, "note": {oddities[1]}}}', f"{payloads[1]} {{}}"]
+    messages = table_of(spark, MESSAGES, [(n, NOON, text) for n, text in enumerate(payloads)])
+    messages.write.parquet(f"{tmp_path}/inbox")
+    landing, live = MessageLanding(spark, f"{tmp_path}/a"), LiveDetail(spark, f"{tmp_path}/b")
+    for job in (landing, live):
+        job.drain(f"{tmp_path}/inbox")
+
+    landed = bag(*((n, "é", None) for n in range(3)))
+    assert values(live.result(), "event_id", "status", "source_file") == landed
+    assert values(landing.result(), "event_id") == bag(0, 1, 2, None, None)
+    notes = message_schema_drift(messages).where("field_name = 'note'")
+    assert values(notes, "json_type", "messages") == bag(("number", 1), ("object", 1), ("array", 1))
