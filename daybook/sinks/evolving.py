@@ -1,154 +1,163 @@
 """A table of queue messages that widens as senders add or rename fields."""
 
-import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     TimestampNTZType,
 )
 
-from daybook.schema import FEED, declare
+from daybook.schema import FEED, FEED_COLUMNS, declare
 from daybook.sinks.append_only import MessageArchive
-from daybook.sources.messages import json_type, members, read_member, with_body
-from daybook.storage import Folder, no_rows
-
-_ENVELOPE = {
-    "message_id": LongType(),
-    "enqueued_at": TimestampNTZType(),
-    "dead_letter": BooleanType(),
-    "rescued_payload": StringType(),
-}
-_RESERVED = {*_ENVELOPE, "enqueued_week", "delivery"}
-_USABLE_NAME = r"^[A-Za-z][A-Za-z0-9_]{0,63}\z"
-_NAMES_PER_COLUMN = 4
-
-
-@dataclass
-class _Mapping:
-    """A column, and the members that fill it in order of preference."""
-
-    column: str
-    data_type: DataType
-    names: list[str]
+from daybook.sources.messages import json_type, members, read_member, read_text, with_body
+from daybook.storage import checkpoint
+
+_ENVELOPE = declare(
+    message_id=LongType(),
+    enqueued_at=TimestampNTZType(),
+    dead_letter=BooleanType(),
+    rescued_payload=StringType(),
+    extra=MapType(StringType(), StringType()),
+)
+_ROWS = declare(_ENVELOPE, **{field.name: field.dataType for field in FEED})
+_USAGE = declare(
+    enqueued_at=TimestampNTZType(), field_name=StringType(), kind=StringType(), uses=LongType()
+)
+_RESERVED = [*_ENVELOPE.names, "enqueued_week", "delivery", ""]
+_ADDED_TYPES = (LongType(), DoubleType(), BooleanType(), StringType())
+_TYPES = {kind.simpleString(): kind for kind in _ADDED_TYPES}
 
-    def value(self) -> Column:
-        """The first member that fits. An added text column takes any value, nested ones as JSON."""
-        if self.column not in FEED.names and self.data_type == StringType():
-            return F.coalesce(*(F.col("texts")[name] for name in self.names))
-        return F.coalesce(*(read_member(name, self.data_type) for name in self.names))
+# The share of all added members from which a field is shown as a column without being asked for.
+_COMMON_SHARE = 0.001
 
 
 class EvolvingFeedTable:
-    """One row per message of each delivery, with a column for every field that senders use.
+    """One row per message of each delivery, in which every member can be queried.
 
-    A new field becomes a column of the type it first came with, and reads as null in older rows.
-    Its column is its name in snake case (`customerId` fills `customer_id`) unless `renames` gives
-    another. No value is lost: a message keeps its text in `rescued_payload` if it is a dead letter,
-    or has a member that does not fit its column or has none because `max_fields` are in use.
+    Members that the feed does not declare are stored in the map `extra`, so any number of them,
+    with any names and types, leaves the files' schema alone. They become columns when the table is
+    read.
+
+    A member's column is its name in snake case (`customerId` fills `customer_id`, `ship-to` fills
+    `ship_to`) unless `renames` gives another. The column's type is chosen from all values so far,
+    so whole numbers widen once a fraction comes. No value is lost: a dead letter, or a message with
+    a declared member of the wrong type, keeps its text in `rescued_payload`.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        renames: Mapping[str, str] | None = None,
-        max_fields: int = 64,
+        self, spark: SparkSession, path: str, renames: Mapping[str, str] | None = None
     ) -> None:
-        self._spark = spark
-        self._path = path
         self._renames = dict(renames or {})
-        self._max_fields = max_fields
-        # One empty file per widening, so that finding the columns does not open the data files.
-        self._schemas = Folder(spark, f"{path}/schemas")
-
-    def read(self) -> DataFrame:
-        """All rows, with all the columns that any delivery had."""
-        return self._table(self._stored_fields()).read()
+        self._rows = MessageArchive(spark, f"{path}/rows", _ROWS)
+        self._usage = MessageArchive(spark, f"{path}/usage", _USAGE)
 
     def load(self, messages: DataFrame, delivery: str) -> bool:
         """Append the messages unless a delivery of that name has landed. Tells whether it did."""
-        stored_fields = self._stored_fields()
-        mappings = self._map_fields(messages, stored_fields)
-        fields = {mapping.column: mapping.data_type for mapping in mappings}
-        if fields != stored_fields:
-            no_rows(self._spark, declare(**fields)).write.mode("append").parquet(self._schemas.path)
-        table = self._table(fields)
-        table.create()
-        return table.append(_to_rows(with_body(messages.distinct()), mappings), delivery)
-
-    def _table(self, fields: Mapping[str, DataType]) -> MessageArchive:
-        return MessageArchive(self._spark, f"{self._path}/rows", declare(**_ENVELOPE, **fields))
-
-    def _stored_fields(self) -> dict[str, DataType]:
-        """The feed's own columns, followed by the added ones in alphabetical order."""
-        fields = list(FEED)
-        if self._schemas.names():
-            merged = self._spark.read.option("mergeSchema", True).parquet(self._schemas.path)
-            fields += sorted(merged.schema, key=lambda field: field.name)
-        return {field.name: field.dataType for field in fields if field.name not in _RESERVED}
-
-    def _map_fields(self, messages: DataFrame, stored: Mapping[str, DataType]) -> list[_Mapping]:
-        mappings = {name: _Mapping(name, data_type, [name]) for name, data_type in stored.items()}
-        for field in _unknown_fields(messages, list(stored), self._max_fields * _NAMES_PER_COLUMN):
-            name = field.field_name
-            column = self._renames.get(name, _snake_case(name))
-            if column not in _RESERVED and len(mappings) < self._max_fields:
-                mappings.setdefault(column, _Mapping(column, _column_type(field), [column]))
-            if column in mappings and name != column:
-                mappings[column].names.append(name)
-        return list(mappings.values())
-
-
-def _unknown_fields(messages: DataFrame, known: list[str], count: int) -> list[Row]:
-    """The most used fields that are not among the known ones. Only their messages are parsed."""
-    has_unknown = F.size(F.array_except(F.json_object_keys("payload"), F.lit(known))) > 0
-    is_fraction = F.schema_of_variant("value").rlike("^(DECIMAL|DOUBLE)")
-    return (
-        members(with_body(messages.where(has_unknown)))
-        .where(~F.col("field_name").isin(known) & F.col("field_name").rlike(_USABLE_NAME))
-        .where(~F.is_variant_null("value"))
-        .groupBy("field_name")
-        .agg(
-            F.count("*").alias("uses"),
-            F.mode(json_type("value"), deterministic=True).alias("usual_type"),
-            F.bool_or(is_fraction).alias("has_fractions"),
+        self._rows.create()
+        self._usage.create()
+        parsed = checkpoint(with_body(messages.distinct()))
+        self._usage.append(_usage_of(parsed), delivery)
+        return self._rows.append(self._to_rows(parsed), delivery)
+
+    def fields(self) -> DataFrame:
+        """Every added field: its `column_name`, `column_type`, `uses`, and if it `is_common`.
+
+        A field is common if it makes up a thousandth of the added members, either of the whole
+        table or of its newest week. So there are at most 2,000 such, and junk cannot keep a field
+        out.
+        """
+        usage = self._usage.read().withColumn("column_name", self._column_name(F.col("field_name")))
+        usage = usage.where(~F.col("column_name").isin(*FEED_COLUMNS))
+        is_recent = F.col("enqueued_week") == usage.select(F.max("enqueued_week")).scalar()
+
+        def uses(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("uses")).otherwise(0))
+
+        def mostly(*kinds: str) -> Column:
+            return 2 * uses(F.col("kind").isin(*kinds)) > F.sum("uses")
+
+        number = F.when(F.bool_or(F.col("kind") == "fraction"), "double").otherwise("bigint")
+        other = F.when(mostly("boolean"), "boolean").otherwise("string")
+        fields = checkpoint(
+            usage.groupBy("column_name").agg(
+                F.when(mostly("number", "fraction"), number).otherwise(other).alias("column_type"),
+                F.sum("uses").alias("uses"),
+                uses(is_recent).alias("recent_uses"),
+            )
+        )
+        shares = (
+            F.try_divide(count, fields.select(F.sum(count)).scalar())
+            for count in ("uses", "recent_uses")
+        )
+        is_common = F.greatest(*shares) >= _COMMON_SHARE
+        return fields.withColumn("is_common", is_common).drop("recent_uses")
+
+    def read(self, rare_columns: Sequence[str] = ()) -> DataFrame:
+        """All rows, with a column for each common field and for any rare ones that are named."""
+        shown = self.fields().where(F.col("is_common") | F.col("column_name").isin(*rare_columns))
+        added = (
+            read_text(F.col("_added")[name], _TYPES[column_type]).alias(name)
+            for name, column_type, *_ in sorted(shown.collect())
+        )
+        rows = self._rows.read()
+        return rows.withColumn("_added", self._by_column("extra")).select(*rows.columns, *added)
+
+    def _to_rows(self, parsed: DataFrame) -> DataFrame:
+        def value(name: str, kind: DataType) -> Column:
+            return F.coalesce(name, read_text(F.col("_added")[name], kind))
+
+        declared = {field.name: read_member(field.name, field.dataType) for field in FEED}
+        misfits = (F.col("texts")[name].isNotNull() & F.isnull(name) for name in FEED_COLUMNS)
+        loses_values = reduce(operator.or_, misfits, F.isnull("body"))
+        return (
+            parsed.withColumns(declared)
+            .withColumn("dead_letter", F.isnull("body"))
+            .withColumn("rescued_payload", F.when(loses_values, F.col("payload")))
+            .withColumn("extra", F.map_filter("texts", lambda name, _: ~name.isin(*FEED_COLUMNS)))
+            .withColumn("_added", self._by_column("extra"))
+            .withColumns({field.name: value(field.name, field.dataType) for field in FEED})
         )
-        .orderBy(F.desc("uses"), "field_name")
-        .take(count)
-    )
 
+    def _by_column(self, texts: str) -> Column:
+        """A map of members, keyed by their columns. Of several for one column, the first counts."""
+        present = F.map_filter(texts, lambda _, text: text.isNotNull())
+        names = F.transform(F.map_keys(present), lambda name: self._column_name(name))
 
-def _column_type(field: Row) -> DataType:
-    if field.usual_type == "number":
-        return DoubleType() if field.has_fractions else LongType()
-    return BooleanType() if field.usual_type == "boolean" else StringType()
+        def first_of_each(columns: Column, values: Column) -> Column:
+            entries = F.transform(
+                F.array_distinct(columns),
+                lambda name: F.struct(name, values[F.array_position(columns, name) - 1]),
+            )
+            return F.map_from_entries(entries)
 
+        # Zipping two arrays of one element binds each to a name, so that it is computed once.
+        return F.zip_with(F.array(names), F.array(F.map_values(present)), first_of_each)[0]
 
-def _snake_case(name: str) -> str:
-    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+    def _column_name(self, member: Column) -> Column:
+        word_breaks = r"(?<=[\p{Ll}\p{N}])(?=\p{Lu})|[^\p{L}\p{N}]+"
+        snake = F.btrim(F.lower(F.regexp_replace(member, word_breaks, "_")), F.lit("_"))
+        usual = F.when(snake.isin(*_RESERVED), F.concat(snake, F.lit("_"))).otherwise(snake)
+        renamed = (F.when(member == old, new) for old, new in self._renames.items())
+        return F.coalesce(*renamed, usual)
 
 
-def _to_rows(parsed: DataFrame, mappings: list[_Mapping]) -> DataFrame:
-    offered = F.size(F.array_compact(F.map_values("texts")))
-    filled = sum(F.isnotnull(mapping.column).cast("int") for mapping in mappings)
-    loses_values = F.col("dead_letter") | (F.col("_offered") > filled)
+def _usage_of(parsed: DataFrame) -> DataFrame:
+    """Per week, how often each undeclared member came with each kind of value."""
+    is_fraction = F.schema_of_variant("value").rlike("^(DECIMAL|DOUBLE)")
+    kind = F.when(is_fraction, "fraction").otherwise(json_type("value"))
+    week = F.trunc(F.col("enqueued_at").cast("date"), "week")
     return (
-        parsed.select(
-            "message_id",
-            "enqueued_at",
-            F.isnull("body").alias("dead_letter"),
-            F.col("payload").alias("rescued_payload"),
-            offered.alias("_offered"),
-            *(mapping.value().alias(mapping.column) for mapping in mappings),
-        )
-        .withColumn("rescued_payload", F.when(loses_values, F.col("rescued_payload")))
-        .drop("_offered")
+        members(parsed)
+        .where(~F.col("field_name").isin(*FEED_COLUMNS) & ~F.is_variant_null("value"))
+        .groupBy(week, "field_name", kind.alias("kind"))
+        .agg(F.min("enqueued_at").alias("enqueued_at"), F.count("*").alias("uses"))
     )

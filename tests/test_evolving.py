@@ -36,13 +36,38 @@ def test_renamed_fields_fill_their_column(spark, tmp_path):
     assert "buyer" not in table.read().columns
 
 
-def test_a_message_that_does_not_fit_keeps_its_payload(spark, tmp_path):
-    table = EvolvingFeedTable(spark, str(tmp_path), max_fields=len(FEED_COLUMNS) + 1)
-    table.load(messages_of(spark, {"version": 1, "status": None}), "first")
-    misfits = ['{"version": "two"}', '{"one_too_many": 1}', '{"a b": 1}', '{"delivery": 1}', "{"]
-    misfits += ['{"customer_id": 1, "customerId": 2}']
-    table.load(messages_of(spark, *misfits), "second")
-    assert values(table.read(), "rescued_payload") == bag(None, *misfits)
+def test_junk_keeps_no_field_out_and_whole_numbers_widen(spark, tmp_path):
+    table, long_name = EvolvingFeedTable(spark, str(tmp_path)), "x" * 200
+    junk = {f"junk{number}": 1 for number in range(300)}
+    table.load(messages_of(spark, junk, {"event_id": 1, "customerId": 4, "discount": 5}), "first")
+    later = {"event_id": 2, "coupon": "A", "ship-to": "Bonn", "discount": 2.5, long_name: True}
+    table.load(messages_of(spark, later), "second")
+    columns = ["customer_id", "coupon", "ship_to", "discount", long_name]
+    assert values(table.read().where("event_id > 0"), *columns) == bag(
+        (4, None, None, 5.0, None), (None, "A", "Bonn", 2.5, True)
+    )
+
+
+def test_a_flood_of_names_stays_queryable_without_becoming_columns(spark, tmp_path):
+    table = EvolvingFeedTable(spark, str(tmp_path))
+    flood = {f"junk{number}": number for number in range(3000)}
+    table.load(messages_of(spark, flood, *[{"coupon": "A"}] * 5), "d")
+    assert table.read().columns[-2:] == ["delivery", "coupon"] and table.fields().count() == 3001
+    rare = table.read(["junk7"]).selectExpr("junk7", "extra['junk2999']").dropna()
+    assert values(rare) == bag((7, "2999"))
+
+
+def test_no_value_is_lost_when_it_does_not_fit(spark, tmp_path):
+    table = EvolvingFeedTable(spark, str(tmp_path))
+    table.load(messages_of(spark, {"version": 1, "status": None}, {"version": 2}), "first")
+    unreadable = ['{"amount": "much"}', "{"]
+    clashing = {"version": "two", "delivery": "post", "customer_id": 1, "customerId": "2"}
+    table.load(messages_of(spark, *unreadable, clashing), "second")
+    assert values(table.read(), "rescued_payload") == bag(None, None, None, *unreadable)
+
+    row = table.read().where("customer_id = 1").first()
+    assert (row.version, row.delivery, row.delivery_) == (None, "second", "post")
+    assert row.extra | {"customer_id": 1} == clashing
 
 
 def test_a_delivery_lands_once(spark, tmp_path):
