@@ -2,12 +2,16 @@
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.operators.joins import broadcast_if_small
 from daybook.operators.skew import Groups
 from daybook.storage import checkpoint
 
+# The rows of one key that are paired with the other side's in one task.
+_ROWS_PER_SALT = 256
+
 
 def similar_sets(members: DataFrame, min_overlap: Fraction, min_shared: int = 1) -> DataFrame:
     """Every pair of sets whose intersection is at least `min_overlap` of their union.
@@ -15,21 +19,20 @@ def similar_sets(members: DataFrame, min_overlap: Fraction, min_shared: int = 1)
     `members` has a row (`name`, `item`), possibly repeated, per member of a set. Each pair comes
     once, as `name_a` < `name_b`, with `size_a`, `size_b` and the number of `shared` items.
 
-    Two sets that overlap this much must share one of the rarest items of each (prefix filtering,
-    Chaudhuri et al., 2006). Only those items propose pairs, so one that occurs in every set costs
-    nothing. Identical sets, recognised by a 128-bit fingerprint, are compared as one.
+    Identical sets, recognised by a 128-bit fingerprint, are compared as one. Of the others, only
+    those that `candidate_pairs` proposes are compared at all.
     """
     members = checkpoint(
         Groups(members, ["item"]).with_totals(members.distinct(), frequency=F.count("*"))
     )
-    can_pair = (F.col("size") >= min_shared) & (F.col("rare") > 1)
-    sets = checkpoint(_profile(members, min_overlap).where(can_pair))
-    contents = sets.groupBy("content", "size", "rare").agg(F.min("name").alias("name"))
+    can_pair = _at_least(F.col("shareable"), F.col("size"), min_overlap)
+    sets = checkpoint(_profile(members).where(can_pair & (F.col("shareable") >= min_shared)))
+    contents = sets.groupBy("content", "size").agg(F.min("name").alias("name"))
     shareable = members.where("frequency > 1")
-    items = checkpoint(Groups(shareable, ["name"]).join(shareable, contents).drop("name"))
+    items = checkpoint(shareable.join(broadcast_if_small(contents), "name").drop("name"))
 
     shared = F.col("shared")
-    different = _intersections(items, min_overlap).where(
+    different = _intersections(items, candidate_pairs(items, min_overlap)).where(
         (shared >= min_shared) & _at_least(shared, F.col("sizes") - shared, min_overlap)
     )
     identical = contents.selectExpr(
@@ -38,54 +41,54 @@ def similar_sets(members: DataFrame, min_overlap: Fraction, min_shared: int = 1)
     return _name_pairs(different.drop("sizes").unionByName(identical), sets)
 
 
-def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
-
-
-def _profile(members: DataFrame, min_overlap: Fraction) -> DataFrame:
-    """Per set its `size`, the fingerprint `content`, and the frequency `rare`.
+def candidate_pairs(items: DataFrame, min_overlap: Fraction) -> DataFrame:
+    """The pairs of contents that may overlap enough, from their `size` and their shareable items.
 
-    Too few of a set's items are more frequent than `rare` to reach the overlap on their own. If
-    `rare` is 1, the others occur nowhere else, and the set has no partner.
+    All items are put in one order, rarest first. If an item is the first that two sets share, they
+    share no more than either has left from it on (Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection", 2008). So only the first few items of a set can propose a pair, and fewer
+    still where it is the smaller set. Common items come last, and usually propose nothing.
     """
-    halves = ("high", "low")
-    histogram = members.groupBy("name", "frequency").agg(
-        F.count("*").alias("items"),
-        *(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in halves),
+    placed = checkpoint(
+        Groups(items, ["content"], ["frequency", "item"])
+        .in_sequence(items)
+        .selectExpr("item", "content", "size", "group_rows - position + 1 AS rest")
+        .where(_at_least(F.col("rest"), F.col("size"), min_overlap))
     )
-    whole_set = Window.partitionBy("name")
-    running = {
-        "size": F.sum("items").over(whole_set),
-        "this_frequent": F.sum("items").over(whole_set.orderBy(F.desc("frequency"))),
-    }
-    could_suffice = _at_least(F.col("this_frequent"), F.col("size"), min_overlap)
+    suits_an_equal = _at_least(F.col("rest"), F.expr("2 * size - rest"), min_overlap)
+    smaller = placed.where(suits_an_equal).toDF("item", "content_a", "size_a", "rest_a")
+    larger = placed.toDF("item", "content_b", "size_b", "rest_b")
+    most, sizes = F.least("rest_a", "rest_b"), F.expr("size_a + size_b")
     return (
-        histogram.withColumns(running)
-        .groupBy("name", "size")
-        .agg(
-            F.struct(*(F.bit_xor(half).alias(half) for half in halves)).alias("content"),
-            F.max(F.when(could_suffice, F.col("frequency"))).alias("rare"),
-        )
+        _join_spread(larger, smaller, "item")
+        .where("size_a < size_b OR size_a = size_b AND content_a < content_b")
+        .where(_at_least(most, sizes - most, min_overlap))
+        .select("content_a", "content_b", sizes.alias("sizes"))
+        .distinct()
     )
 
 
-def _intersections(items: DataFrame, min_overlap: Fraction) -> DataFrame:
-    """The number of `shared` items for pairs of contents that have a rare item in common."""
-    rare = items.where("frequency <= rare").select("item", "content", "size")
-    sizes_fit = _at_least(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"), min_overlap)
-    candidates = (
-        rare.toDF("item", "content_a", "size_a")
-        .join(rare.toDF("item", "content_b", "size_b"), "item")
-        .where((F.col("content_a") < F.col("content_b")) & sizes_fit)
-        .selectExpr("content_a AS content", "content_b", "size_a + size_b AS sizes")
-        .distinct()
+def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
+    return part * share.denominator >= whole * share.numerator
+
+
+def _profile(members: DataFrame) -> DataFrame:
+    """Per set its `size`, the fingerprint `content`, and the `shareable` items that others have."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low"))
+    return members.groupBy("name").agg(
+        F.count("*").alias("size"),
+        F.struct(*halves).alias("content"),
+        F.count_if(F.col("frequency") > 1).alias("shareable"),
     )
-    members = items.select("content", "item")
+
+
+def _intersections(items: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to the candidate pairs their number of `shared` items."""
+    members = items.select("content", "item").toDF("content_a", "item")
     return (
-        Groups(members, ["content"])
-        .join(members, candidates)
+        _join_spread(candidates, members, "content_a")
         .join(members.toDF("content_b", "item"), ["content_b", "item"], "left_semi")
-        .groupBy(F.col("content").alias("content_a"), "content_b", "sizes")
+        .groupBy("content_a", "content_b", "sizes")
         .agg(F.count("*").alias("shared"))
     )
 
@@ -93,9 +96,9 @@ def _intersections(items: DataFrame, min_overlap: Fraction) -> DataFrame:
 def _name_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Turn pairs of contents into pairs of sets. Every pair formed is a pair of the result."""
     named = sets.select("content", F.struct("name", "size"))
+    half_named = _join_spread(pairs, named.toDF("content_a", "a"), "content_a")
     return (
-        pairs.join(named.toDF("content_a", "a"), "content_a")
-        .join(named.toDF("content_b", "b"), "content_b")
+        _join_spread(half_named, named.toDF("content_b", "b"), "content_b")
         .where("content_a != content_b OR a < b")
         .selectExpr(
             "least(a, b).name AS name_a",
@@ -105,3 +108,15 @@ def _name_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             "shared",
         )
     )
+
+
+def _join_spread(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many join in which the pairs of a heavy key are formed by many tasks."""
+    needed = F.ceil(F.count("*") / _ROWS_PER_SALT).alias("_salts")
+    salts = broadcast_if_small(right.groupBy(key).agg(needed))
+    salted = right.join(salts, key).withColumn("_salt", F.pmod(F.hash(*right.columns), "_salts"))
+    copies = left.join(salts, key).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
+    # The inputs are small beside the output, so adaptive execution must not merge their partitions.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = salted.drop("_salts").repartition(partitions, key, "_salt")
+    return copies.join(salted.hint("merge"), [key, "_salt"]).drop("_salts", "_salt")

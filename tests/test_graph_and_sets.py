@@ -5,11 +5,12 @@ from fractions import Fraction
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.operators.gaps import missing_ranges
 from daybook.operators.graph import connected_components, follow_pointers
-from daybook.operators.similarity import similar_sets
-from tests.helpers import bag, table_of, values
+from daybook.operators.similarity import candidate_pairs, similar_sets
+from tests.helpers import bag, settings, table_of, values
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
@@ -61,6 +62,23 @@ def test_similar_sets_equal_a_comparison_of_all_pairs(spark, overlap):
     assert values(found) == bag(*expected)
 
 
+def test_items_that_all_sets_have_propose_no_pairs_that_cannot_qualify(spark):
+    # Each of 50,000 sets has the same four items and one of its own: over a billion near misses.
+    items = spark.range(200_000).selectExpr(
+        "id DIV 4 AS content", "id % 4 AS item", "5 AS size", "50000 AS frequency"
+    )
+    assert candidate_pairs(items, Fraction(4, 5)).isEmpty()
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_the_pairs_of_many_identical_sets_are_formed_by_several_tasks(spark, adaptive):
+    members = spark.range(3000).selectExpr("string(id DIV 2) AS name", "id % 2 AS item")
+    with settings(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        pairs = similar_sets(members, Fraction(4, 5))
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500 * 1499 / 2 and len(per_task) > 1
+
+
 def test_gaps_are_found_inside_and_between_blocks_of_every_size(spark):
     borders = [-(1 << 48), 0, 1 << 16, 1 << 32, 1 << 48]
     numbers = {border + offset for border in borders for offset in range(-130, 130)}
