@@ -15,6 +15,9 @@ type Execute = Callable[[str], None]
 class Database(ABC):
     """A relational source or target. Table names are put into SQL as they are."""
 
+    # The most characters that a text in a key may have, if the database limits them.
+    max_key_length: int | None = None
+
     @abstractmethod
     def transaction(self) -> AbstractContextManager[Execute]:
         """Give a function `execute(sql)` whose statements all commit, or none.

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,14 +19,17 @@ from daybook.schema import require_columns
 
 # The standard's class of SQL states for a broken key or not-null rule.
 _INTEGRITY_VIOLATION = "23"
+# A prime and its golden section, for a multiplicative hash that any database computes in 32 bits.
+_HASH_RANGE, _HASH_FACTOR = 32_749, 20_240
 
 
 @dataclass(frozen=True)
 class JdbcDatabase(Database):
     """A database that the executors use over `connections` at a time.
 
-    Days are read in parallel ranges of the integer column `slice_by`, spelt as the database stores
-    it. It should be indexed and evenly spread; rows in which it is null are read too.
+    A table that has the integer column `slice_by` is read in parallel slices, by a hash of that
+    column. Unlike ranges of it, they divide the rows of any few days evenly, wherever their ids
+    lie.
     """
 
     spark: SparkSession
@@ -33,6 +37,7 @@ class JdbcDatabase(Database):
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     slice_by: str = "event_id"
+    max_key_length: int = 4000
 
     @contextmanager
     def transaction(self) -> Iterator[Execute]:
@@ -71,25 +76,18 @@ class JdbcDatabase(Database):
             raise RuntimeError(f"table {table} got {stored} rows instead of {offered}")
 
     def read(self, table: str, schema: StructType) -> DataFrame:
-        return _declared(self._load(table), schema, table)
+        rows = self._load(table)
+        if key := next((name for name in rows.columns if name.lower() == self.slice_by), None):
+            rows = self._load(table, predicates=_slices(key, self.connections))
+        return _declared(rows, schema, table)
 
     def read_days(
         self, table: str, schema: StructType, text_columns: Sequence[str], days: DateRange
     ) -> DataFrame:
-        key = f'"{self.slice_by}"'
-        bounds = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table}) bounds"
-        low, high = self._load(bounds).first()
-        sliced = self._load(
-            table,
-            column=self.slice_by,
-            lowerBound=low or 0,
-            upperBound=high or 0,
-            numPartitions=self.connections,
-        )
         # Prefix matches work on large-text columns and under any collation; comparisons do not.
         prefixes = [*map(str, days.days()), " "]
         matches = (F.col(text).startswith(prefix) for text in text_columns for prefix in prefixes)
-        return _declared(sliced, schema, table).where(reduce(operator.or_, matches))
+        return self.read(table, schema).where(reduce(operator.or_, matches))
 
     def _load(self, table: str, **slicing: object) -> DataFrame:
         return self.spark.read.jdbc(self.url, table, properties=dict(self.properties), **slicing)
@@ -102,6 +100,13 @@ class JdbcDatabase(Database):
         return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
+def _slices(key: str, count: int) -> list[str]:
+    reduced = f'ABS(MOD(COALESCE("{key}", 0), {_HASH_RANGE}))'
+    hashed = f"MOD({reduced} * {_HASH_FACTOR}, {_HASH_RANGE})"
+    cuts = [_HASH_RANGE * number // count for number in range(count + 1)]
+    return [f"{hashed} BETWEEN {low} AND {high - 1}" for low, high in pairwise(cuts)]
+
+
 def _declared(rows: DataFrame, schema: StructType, table: str) -> DataFrame:
     rows = rows.toDF(*(column.lower() for column in rows.columns))
     rows = rows.select(*(column for column in schema.names if column in rows.columns))

@@ -72,8 +72,9 @@ class SqliteDatabase(Database):
 
         def insert_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with closing(connect()) as connection, connection:
-                # Tasks convert their rows side by side, and take the lock only to copy them.
-                connection.execute("ATTACH ':memory:' AS task")
+                # Tasks convert their rows side by side, each into a private database that spills
+                # to disk, and take the lock only to copy them.
+                connection.execute("ATTACH '' AS task")
                 connection.execute(f"CREATE TABLE task.own_rows ({columns})")
                 for batch in batches:
                     values = batch.to_pandas(integer_object_nulls=True)
@@ -95,39 +96,44 @@ class SqliteDatabase(Database):
     def read_days(
         self, table: str, schema: StructType, text_columns: Sequence[str], days: DateRange
     ) -> DataFrame:
+        # Plain ranges can use an index. '!' sorts directly after the space.
         names_a_day = " OR ".join(
-            f"substr(ltrim({column}), 1, 10) BETWEEN :first AND :last" for column in text_columns
+            f"{column} BETWEEN :first AND :last OR {column} BETWEEN ' ' AND '!'"
+            for column in text_columns
         )
-        bounds = {"first": str(days.first), "last": str(days.last)}
+        bounds = {"first": str(days.first), "last": f"{days.last}!"}
         return self._read_slices(table, schema, names_a_day, bounds)
 
     def _read_slices(
         self, table: str, schema: StructType, condition: str, parameters: dict[str, str]
     ) -> DataFrame:
-        """Read equal ranges of row ids, so that no skewed or null key can unbalance the tasks."""
+        """Read ranges of row ids, cut so that each has an equal share of the matching rows."""
+        tasks = self._spark.sparkContext.defaultParallelism
+        cuts = f"""SELECT min(id), max(id) FROM (
+            SELECT rowid AS id, ntile({tasks}) OVER (ORDER BY rowid) AS slice
+            FROM {table} WHERE {condition}) GROUP BY slice"""
         with closing(self._reader()) as connection:
             if missing := set(schema.names) - _column_names(connection, table):
                 raise SchemaMismatchError(f"table {table} lacks the columns {sorted(missing)}")
-            ends = f"SELECT (SELECT min(rowid) FROM {table}), (SELECT max(rowid) FROM {table})"
-            low, high = (end or 0 for end in connection.execute(ends).fetchone())
+            slices = connection.execute(cuts, parameters).fetchall()
 
-        connect, slices = self._reader, self._spark.sparkContext.defaultParallelism
-        width = (high - low) // slices + 1
+        connect = self._reader
         stored = {field.name: _storage_class(field) for field in schema}
         arrow_schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in stored.items()})
         query = f"""SELECT {", ".join(_value_sql(name, kind) for name, kind in stored.items())}
-            FROM {table} WHERE rowid >= :start AND rowid < :start + {width} AND ({condition})"""
+            FROM {table} WHERE rowid BETWEEN :start AND :end AND ({condition})"""
 
         def read_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            starts = [low + number.as_py() * width for batch in batches for number in batch["id"]]
+            own = [slices[number] for batch in batches for number in batch["id"].to_pylist()]
             with closing(connect()) as connection:
-                for start in starts:
-                    cursor = connection.execute(query, {**parameters, "start": start})
+                for start, end in own:
+                    cursor = connection.execute(query, {**parameters, "start": start, "end": end})
                     while fetched := cursor.fetchmany(_ROWS_PER_FETCH):
                         yield pa.record_batch(list(zip(*fetched)), schema=arrow_schema)
 
         spark_schema = ", ".join(f"{name} {_SPARK_TYPES[kind]}" for name, kind in stored.items())
-        rows = self._spark.range(slices, numPartitions=slices).mapInArrow(read_slice, spark_schema)
+        numbers = self._spark.range(len(slices), numPartitions=tasks)
+        rows = numbers.mapInArrow(read_slice, spark_schema)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 

@@ -9,18 +9,11 @@ from pyspark.sql import DataFrame
 from daybook.databases.base import Database, Execute
 from daybook.dates import Dates
 from daybook.functions.columns import is_one_of
+from daybook.operators.constraints import ConstraintError
 from daybook.schema import SUMMARY
 
 SUMMARY_TABLE = "orders_analytics"
 
-_COLUMN_TYPES = {
-    "business_date": "DATE",
-    "status": "VARCHAR(4000)",
-    "orders_count": "BIGINT",
-    "customers_count": "BIGINT",
-    "total_amount": "DOUBLE PRECISION",
-}
-
 
 class DatabaseSummaryTable:
     """A table that every load changes completely or, if it breaks a rule, not at all.
@@ -33,12 +26,20 @@ class DatabaseSummaryTable:
     def __init__(self, database: Database, table: str = SUMMARY_TABLE) -> None:
         self._database = database
         self._table = table
+        longest = database.max_key_length
+        self._types = {
+            "business_date": "DATE",
+            "status": f"VARCHAR({longest})" if longest else "TEXT",
+            "orders_count": "BIGINT",
+            "customers_count": "BIGINT",
+            "total_amount": "DOUBLE PRECISION",
+        }
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if self._database.has_table(self._table):
             return
-        columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in _COLUMN_TYPES.items())
+        columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in self._types.items())
         with self._database.transaction() as execute:
             execute(f"CREATE TABLE {self._table} ({columns}, PRIMARY KEY (business_date, status))")
 
@@ -63,6 +64,9 @@ class DatabaseSummaryTable:
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
+        longest = self._database.max_key_length
+        if longest and not rows.where(f"length(status) > {longest}").isEmpty():
+            raise ConstraintError(f"a status is longer than the {longest} characters of a key")
         self.create()
         staging = f"staging_{uuid.uuid4().hex}"
         try:
@@ -84,7 +88,7 @@ class DatabaseSummaryTable:
             f"""DELETE FROM {self._table} WHERE EXISTS (
                 SELECT 1 FROM {staging} staged
                 WHERE staged."business_date" = {self._table}.business_date
-                AND CAST(staged."status" AS {_COLUMN_TYPES["status"]}) = {self._table}.status)"""
+                AND CAST(staged."status" AS {self._types["status"]}) = {self._table}.status)"""
         )
 
     def _insert(self, execute: Execute, staging: str) -> None:

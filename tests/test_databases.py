@@ -5,6 +5,7 @@ import uuid
 from contextlib import closing
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.databases.jdbc import JdbcDatabase
 from daybook.databases.sqlite import SqliteDatabase
@@ -14,7 +15,7 @@ from daybook.operators.extract import extract_window
 from daybook.schema import RAW_FEED, SUMMARY, SchemaMismatchError
 from daybook.sinks.database import DatabaseSummaryTable
 from daybook.sources.database import FEED_TABLE, read_window
-from tests.helpers import april, bag, event, feed_of, table_of, values
+from tests.helpers import april, bag, event, feed_of, on, table_of, values
 from tests.hostile_tables import feed_rows
 
 WINDOW = DateRange.lookback(april(11))
@@ -48,6 +49,26 @@ def test_window_is_read_in_slices_and_equals_the_one_from_parquet(spark, databas
     assert found.rdd.getNumPartitions() > 1
 
 
+def test_the_window_of_a_table_in_arrival_order_is_divided_evenly(spark, database):
+    rows = [event(6 * number, **on(1 + number // 60)) for number in range(660)]
+    database.create_from(feed_of(spark, *rows, event(10**15)).coalesce(1), FEED_TABLE)
+    found = read_window(database, WINDOW)
+    slices = values(found.select(F.spark_partition_id()))
+    assert slices.total() == 181 and len(slices) > 1
+    assert max(slices.values()) <= 1.2 * 181 / found.rdd.getNumPartitions()
+
+
+def test_a_long_status_is_stored_whole_or_refused(spark, database, summary):
+    rows = summary_of(spark, (11, "x" * 4001, 1.0))
+    if database.max_key_length:
+        with pytest.raises(ConstraintError, match="longer"):
+            summary.upsert(rows, WINDOW.days())
+        assert summary.read().count() == 3
+    else:
+        summary.upsert(rows, WINDOW.days())
+        assert "x" * 4001 in values(summary.read(), "status")
+
+
 def test_a_table_without_a_declared_column_is_refused(spark, database):
     database.create_from(feed_of(spark, event(1)).drop("amount"), FEED_TABLE)
     with pytest.raises(SchemaMismatchError, match="amount"):
