@@ -1,5 +1,7 @@
 """Segments of paying customers, by how often they buy and how much they spend."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 
 from daybook.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 _MAX_STARTS = 5
 # A clustering is good enough once it leaves no more than this share of the spread unexplained.
 _GOOD_RESIDUE = 0.45
@@ -59,4 +63,8 @@ def _cluster(points: DataFrame, segments: int, good_cost: float) -> KMeansModel:
         models.append(KMeans(k=segments, seed=seed, maxIter=60, tol=0.01, initSteps=3).fit(points))
         if shortfall(models[-1]) <= (0, good_cost):
             break
-    return min(models, key=shortfall)
+    best = min(models, key=shortfall)
+    if shortfall(best) > (0, good_cost):
+        complaint = "weak segments: %d are empty, and the cost is %.1f against a bar of %.1f"
+        log.warning(complaint, *shortfall(best), good_cost)
+    return best

@@ -111,3 +111,9 @@ def test_each_of_few_distinct_customers_gets_a_segment_of_their_own(spark, custo
     rows = (event(n, customer_id=n, amount=10.0**n) for n in range(customers))
     found = customer_segments(latest_orders(feed_of(spark, *rows)))
     assert values(found, "segment") == bag(*range(customers))
+
+
+def test_segments_that_miss_the_bar_are_reported(spark, caplog):
+    rows = (event(n, customer_id=n, amount=10.0**n) for n in range(2))
+    customer_segments(latest_orders(feed_of(spark, *rows)))
+    assert "2 are empty" in caplog.text
