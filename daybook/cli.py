@@ -15,17 +15,18 @@ from daybook.databases.base import Database
 from daybook.databases.jdbc import JdbcDatabase
 from daybook.databases.sqlite import SqliteDatabase
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange
-from daybook.plans import backfill, daily, recovery, source_setup
+from daybook.plans import backfill, compaction, daily, recovery, source_setup
 from daybook.queries.catalog import all_queries
-from daybook.reports.validation import reconciliation, standard_checks, validation_report
+from daybook.reports.validation import as_one_table, audit_checks, reconciliation, standard_checks
 from daybook.session import cluster_session, local_session
+from daybook.sinks import catalog
 from daybook.sinks.append_only import FeedArchive
 from daybook.sinks.event_store import EventStore
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.targets import DetailTable, Targets
 from daybook.sources.batch_files import read_lines
-from daybook.sources.database import read_window
-from daybook.sources.tables import read_any_feed, read_run_log
+from daybook.sources.database import read_window, snapshot_feed
+from daybook.sources.tables import read_any_feed, read_detail, read_run_log
 from daybook.storage import checkpoint
 from daybook.streaming.ingestion import HourlyIngestion, LateDates
 from daybook.streaming.landing import MessageLanding
@@ -34,6 +35,8 @@ from daybook.streaming.payments import PaymentTimeouts
 from daybook.streaming.sessions import DeliverySessions
 
 _SHOWN_ROWS = 30
+# The one check whose length grows with the orders. All others are shown whole.
+_OPEN_ENDED_CHECK = "duplicate_order"
 
 _STREAMS = {
     "events": EventDedup,
@@ -60,7 +63,9 @@ _OPTIONS = {
     "--run-log": {"required": True, "help": "Parquet file or folder with the scheduler's log"},
     "--delivery": {"required": True, "help": "a name by which a repeated delivery is recognised"},
     "--files": {"required": True, "help": "folder of comma-separated batch files"},
-    "--detail": {"required": True, "help": "folder of the detail table"},
+    "--detail": {"required": True, "help": "folder of typed rows, partitioned by business date"},
+    "--database": {"default": "orders", "help": "the catalog's database that gets the tables"},
+    "--before": {**_DATE, "help": "the first date that is still being loaded, and is left alone"},
     "--inbox": {"required": True, "help": "folder in which new Parquet files appear"},
     "--every": {"help": "keep running at an interval such as '5 minutes'"},
     "--data": {"required": True, "help": "folder with orders_raw.parquet and the other tables"},
@@ -77,33 +82,36 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _run_from_db(spark: SparkSession, args: Namespace) -> None:
-    """Load a run date's window, and nothing else, from a relational source."""
-    window = DateRange.lookback(args.date, args.lookback)
-    rows = read_window(_database(spark, args.source_db), window)
-    daily.run_window(rows, _targets(spark, args), args.date, args.lookback)
+    """Like run, from a relational source."""
+    source, targets = _database(spark, args.source_db), _targets(spark, args)
+    if args.window_only:
+        rows = read_window(source, DateRange.lookback(args.date, args.lookback))
+        daily.run_window(rows, targets, args.date, args.lookback)
+    else:
+        daily.run_with_repair(snapshot_feed(source), targets, args.date, args.lookback)
 
 
 def _rebuild(spark: SparkSession, args: Namespace) -> None:
     """Recompute the detail and the summary from the whole feed."""
-    daily.rebuild(read_any_feed(spark, args.feed), _targets(spark, args))
+    daily.rebuild(_feed(spark, args), _targets(spark, args))
 
 
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Make missed runs one at a time, oldest first."""
-    feed, run_dates = read_any_feed(spark, args.feed), DateRange(args.first, args.last)
+    feed, run_dates = _feed(spark, args), DateRange(args.first, args.last)
     recovery.catch_up(feed, _targets(spark, args), run_dates, args.lookback)
 
 
 def _resume(spark: SparkSession, args: Namespace) -> None:
     """Load the windows of the run dates that never succeeded."""
-    feed, run_log = read_any_feed(spark, args.feed), read_run_log(spark, args.run_log)
+    feed, run_log = _feed(spark, args), read_run_log(spark, args.run_log)
     finished = Ledger(spark, f"{args.root}/resumed_runs")
     recovery.resume(feed, run_log, _targets(spark, args), finished, args.lookback)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Compute in one job the summary that each of many runs yields from its own window."""
-    feed, run_dates = read_any_feed(spark, args.feed), DateRange(args.first, args.last)
+    feed, run_dates = _feed(spark, args), DateRange(args.first, args.last)
     _emit(backfill.run_summaries(feed, run_dates, args.lookback), args.out)
 
 
@@ -127,19 +135,31 @@ def _load_files(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that have arrived since it last stopped."""
-    job = _STREAMS[args.job](spark, args.root)
-    job.start(job.watch(args.inbox), args.every).awaitTermination()
+    _STREAMS[args.job](spark, args.root).drain(args.inbox, args.every)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Run the standard checks on the stored detail."""
-    detail = DetailTable(spark, args.detail).read()
+    """Run all ten checks on a stored detail folder."""
+    detail = read_detail(spark, args.detail)
+    checks = standard_checks(detail) | audit_checks(detail)
     if args.out:
-        validation_report(detail).write.parquet(args.out)
+        as_one_table(checks).write.parquet(args.out)
         return
-    for name, check in standard_checks(detail).items():
-        print(name)
-        _show(check)
+    for name, check in checks.items():
+        check = checkpoint(check)
+        print(f"{name}: {(count := check.count())} rows")
+        _show(check, _SHOWN_ROWS if name == _OPEN_ENDED_CHECK else count)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Register the detail and the summary in the catalog, with just the dates that have rows."""
+    catalog.publish(spark, args.root, args.database)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Join the small files of the dates that are no longer being loaded."""
+    read_detail(spark, args.detail)
+    compaction.compact(DetailTable(spark, args.detail), args.before)
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -157,19 +177,23 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 _TARGETS = ("--root", "--summary-db")
+_ONE_RUN = ("--date", "--lookback", "--window-only")
+_ANY_SOURCE = "--feed|--source-db"
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], Sequence[str]]] = {
-    "run": (_run, ["--feed", *_TARGETS, "--date", "--lookback", "--window-only"]),
-    "run-from-db": (_run_from_db, ["--source-db", *_TARGETS, "--date", "--lookback"]),
-    "rebuild": (_rebuild, ["--feed", *_TARGETS]),
-    "catch-up": (_catch_up, ["--feed", *_TARGETS, "--first", "--last", "--lookback"]),
-    "resume": (_resume, ["--feed", "--run-log", *_TARGETS, "--lookback"]),
-    "backfill": (_backfill, ["--feed", "--first", "--last", "--lookback", "--out"]),
+    "run": (_run, ["--feed", *_TARGETS, *_ONE_RUN]),
+    "run-from-db": (_run_from_db, ["--source-db", *_TARGETS, *_ONE_RUN]),
+    "rebuild": (_rebuild, [_ANY_SOURCE, *_TARGETS]),
+    "catch-up": (_catch_up, [_ANY_SOURCE, *_TARGETS, "--first", "--last", "--lookback"]),
+    "resume": (_resume, [_ANY_SOURCE, "--run-log", *_TARGETS, "--lookback"]),
+    "backfill": (_backfill, [_ANY_SOURCE, "--first", "--last", "--lookback", "--out"]),
     "merge": (_merge, ["--feed", "--delivery", *_TARGETS]),
     "archive": (_archive, ["--feed", "--delivery", "--root"]),
     "load-files": (_load_files, ["--files", "--root"]),
     "stream": (_stream, ["job", "--inbox", "--root", "--every"]),
     "validate": (_validate, ["--detail", "--out"]),
     "reconcile": (_reconcile, _TARGETS),
+    "publish": (_publish, ["--root", "--database"]),
+    "compact": (_compact, ["--detail", "--before"]),
     "query": (_query, ["query", "--data", "--out"]),
 }
 
@@ -192,10 +216,26 @@ def _parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            _add_option(subparser, option)
     return parser
 
 
+def _add_option(parser: argparse.ArgumentParser, option: str) -> None:
+    """Add an option, or several joined by '|' of which exactly one must be given."""
+    if "|" not in option:
+        parser.add_argument(option, **_OPTIONS[option])
+        return
+    alternatives = parser.add_mutually_exclusive_group(required=True)
+    for name in option.split("|"):
+        alternatives.add_argument(name, help=_OPTIONS[name]["help"])
+
+
+def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.source_db:
+        return snapshot_feed(_database(spark, args.source_db))
+    return read_any_feed(spark, args.feed)
+
+
 def _database(spark: SparkSession, location: str) -> Database:
     if location.startswith("jdbc:"):
         return JdbcDatabase(spark, location)
@@ -214,5 +254,5 @@ def _emit(result: DataFrame, folder: str | None) -> None:
         _show(result)
 
 
-def _show(result: DataFrame) -> None:
-    result.orderBy(*result.columns).show(_SHOWN_ROWS, truncate=40)
+def _show(result: DataFrame, rows: int = _SHOWN_ROWS) -> None:
+    result.orderBy(*(name for name, kind in result.dtypes if "map<" not in kind)).show(rows, 40)

@@ -47,9 +47,22 @@ def affected_dates(
     return distinct_dates(bookings.withColumn("affected", is_affected).where("affected"))
 
 
+def dates_to_repair(
+    feed: DataFrame, window: DateRange, *, follow_anonymous: bool = True
+) -> set[date | None]:
+    """The dates that a repair replaces: the affected ones and the window's, unless it is empty."""
+    dates = affected_dates(feed, window, follow_anonymous=follow_anonymous)
+    return dates.union(window.days()) if dates else dates
+
+
+def feed_for_dates(feed: DataFrame, dates: Dates) -> DataFrame:
+    """A part of the feed with every version of every event ever booked on one of the dates."""
+    return prefilter(feed, booked_on(feed, dates), "event_id")
+
+
 def detail_of_dates(feed: DataFrame, dates: Dates) -> DataFrame:
     """The whole feed's latest orders on the given dates, without consolidating all of it."""
-    events = latest_events(prefilter(feed, booked_on(feed, dates), "event_id"))
+    events = latest_events(feed_for_dates(feed, dates))
     return order_states(events.where(is_one_of("business_date", dates)))
 
 

@@ -1,29 +1,41 @@
 """The daily job, in its three strengths: one window, a window with repairs, and a full rebuild."""
 
 import logging
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange, Dates
-from daybook.operators.closure import affected_dates, detail_of_dates
+from daybook.operators.closure import dates_to_repair, detail_of_dates
 from daybook.operators.consolidate import latest_orders
 from daybook.operators.extract import extract_window
-from daybook.sinks.targets import Targets
+from daybook.sinks.targets import Load, Targets
 from daybook.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
 
-def rebuild(feed: DataFrame, targets: Targets) -> None:
+@dataclass(frozen=True)
+class RunResult:
+    """The business dates that a run replaced, none if its window was empty, and what it loaded."""
+
+    dates: frozenset[date | None] = frozenset()
+    load: Load = Load()
+
+
+def rebuild(feed: DataFrame, targets: Targets) -> Load:
     """Replace everything in the targets with the result of the whole feed."""
-    targets.replace(latest_orders(feed))
+    load = targets.replace(latest_orders(feed))
+    log.info("rebuilt the targets: %s", load)
+    return load
 
 
-def recompute(feed: DataFrame, targets: Targets, dates: Dates) -> None:
+def recompute(feed: DataFrame, targets: Targets, dates: Dates) -> Load:
     """Give some business dates the figures of the whole feed, and leave all others untouched."""
-    targets.replace(detail_of_dates(feed, dates), dates)
-    log.info("recomputed %d business dates", len(dates))
+    load = targets.replace(detail_of_dates(feed, dates), dates)
+    log.info("recomputed %d business dates: %s", len(dates), load)
+    return load
 
 
 def run_window(
@@ -33,7 +45,7 @@ def run_window(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     *,
     clear_if_empty: bool = False,
-) -> None:
+) -> RunResult:
     """Load what the run's window alone yields. This is the cheapest run: it reads nothing else.
 
     The window's dates are replaced. A late row also replaces its key on an earlier date, with the
@@ -44,9 +56,10 @@ def run_window(
     orders = checkpoint(latest_orders(extract_window(feed, window)))
     if orders.isEmpty() and not clear_if_empty:
         log.warning("no rows from %s; targets left as they are", window)
-        return
-    targets.upsert(orders, replacing=window.days())
-    log.info("loaded the window from %s", window)
+        return RunResult()
+    load = targets.upsert(orders, replacing=window.days())
+    log.info("loaded the window from %s: %s", window, load)
+    return RunResult(frozenset(window.days()), load)
 
 
 def run_with_repair(
@@ -56,18 +69,16 @@ def run_with_repair(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     *,
     follow_anonymous: bool = True,
-) -> set[date | None]:
+) -> RunResult:
     """Recompute the window and every date that its late or corrected events touch.
 
     Targets that were right before the window began are then as a full rebuild would leave them.
     Without `follow_anonymous` only event ids connect dates, so one row without an id may linger.
-    Returns the recomputed dates: none if the window is empty.
     """
     window = DateRange.lookback(run_date, lookback_days)
-    dates = affected_dates(feed, window, follow_anonymous=follow_anonymous)
+    dates = dates_to_repair(feed, window, follow_anonymous=follow_anonymous)
     if not dates:
         log.warning("no rows from %s; targets left as they are", window)
-        return dates
-    dates.update(window.days())
-    recompute(feed, targets, dates)
-    return dates
+        return RunResult()
+    log.info("repairing the window from %s", window)
+    return RunResult(frozenset(dates), recompute(feed, targets, dates))

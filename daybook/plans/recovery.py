@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, ONE_DAY, DateRange
+from daybook.operators.closure import dates_to_repair, feed_for_dates
 from daybook.operators.extract import ingested_before
+from daybook.operators.normalize import typed
 from daybook.plans.daily import recompute, run_with_repair
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.targets import Targets
+from daybook.storage import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +50,14 @@ def catch_up(
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     after_run: Callable[[date], None] | None = None,
 ) -> None:
-    """Make missed runs one at a time, oldest first, each on the feed as it stood that night."""
+    """Make missed runs one at a time, oldest first, each on the feed as it stood that night.
+
+    The rows that any of the runs can need are cut out first, so the feed is scanned no more often
+    for a hundred runs than for one.
+    """
+    feed = ingested_before(feed, run_dates.last + ONE_DAY)
+    dates = dates_to_repair(feed, run_dates.reaching_back(lookback_days))
+    feed = checkpoint(typed(feed_for_dates(feed, dates)))
     for run_date in run_dates.days():
         run_with_repair(ingested_before(feed, run_date + ONE_DAY), targets, run_date, lookback_days)
         if after_run:

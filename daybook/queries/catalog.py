@@ -20,6 +20,7 @@ from daybook.queries import (
     recovery,
     sales,
     streams,
+    upkeep,
     validation,
 )
 
@@ -30,6 +31,7 @@ _MODULES = (
     recovery,
     deliveries,
     databases,
+    upkeep,
     extraction,
     validation,
     quality,

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from daybook.dates import DateRange
 from daybook.functions import money
 from daybook.functions.columns import is_one_of
-from daybook.operators.extract import ingested_before
+from daybook.operators.extract import extract_window, ingested_before
 from daybook.operators.summary import summarize
 from daybook.plans import backfill, daily
 from daybook.queries import dataset, sql
 from daybook.queries.dataset import PERIOD, RUN_DATE, WINDOW
+from daybook.reports.validation import run_accounts
 from daybook.schema import SUMMARY_KEY
 from daybook.sinks.targets import DetailTable, SummaryTable, Targets
-from daybook.storage import fresh_folder
+from daybook.storage import checkpoint, fresh_folder
 
 RESTATED_DATES = DateRange(date(2026, 4, 3), RUN_DATE)
 
@@ -41,6 +42,30 @@ def daily_window_run(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_WINDOW_RUN_SQL = f"{sql.WITH_FEED} SELECT * FROM {sql.summary('window_rows')}"
 
 
+def daily_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the run's window, and tell per date what was extracted, stored and quarantined."""
+    targets = Targets.under(spark, fresh_folder(spark, "daily"))
+    targets.create()
+    extracted = checkpoint(extract_window(dataset.feed(spark, data_dir), WINDOW))
+    daily.run_window(extracted, targets, RUN_DATE)
+    summary = targets.summary
+    return run_accounts(extracted, targets.detail.read(), summary.read(), summary.read_rejected())
+
+
+DAILY_RUN_REPORT_SQL = f"""{sql.WITH_FEED},
+    extracted AS (SELECT business_date, count(*) AS extracted_rows FROM window_rows GROUP BY ALL),
+    offered AS (SELECT business_date AS day, count(*) AS size, {sql.total()} AS total,
+        day IS NOT NULL AND status IS NOT NULL AND total IS NOT NULL AS sound
+        FROM {sql.latest("window_rows")} GROUP BY business_date, status)
+    SELECT business_date, extracted_rows, coalesce(sum(size), 0)::BIGINT AS detail_rows,
+        count(*) FILTER (sound) AS stored_groups,
+        coalesce({sql.total("if(sound, total, NULL)")}, 0) AS stored_amount,
+        count(*) FILTER (NOT sound) AS quarantined_groups,
+        coalesce(sum(size) FILTER (NOT sound), 0)::BIGINT AS quarantined_rows,
+        coalesce({sql.total("if(sound, NULL, total)")}, 0) AS quarantined_amount
+    FROM extracted LEFT JOIN offered ON business_date IS NOT DISTINCT FROM day GROUP BY ALL"""
+
+
 def daily_detail_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest orders of the run's window, partitioned by date, and return them."""
     detail = DetailTable(spark, fresh_folder(spark, "detail"))
@@ -57,7 +82,7 @@ def late_repair_run(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = dataset.feed(spark, data_dir)
     targets = Targets.under(spark, fresh_folder(spark, "repair"))
     daily.rebuild(ingested_before(feed, WINDOW.first), targets)
-    dates = daily.run_with_repair(feed, targets, RUN_DATE, follow_anonymous=False)
+    dates = daily.run_with_repair(feed, targets, RUN_DATE, follow_anonymous=False).dates
     return targets.summary.read().withColumn("refreshed", is_one_of("business_date", dates))
 
 

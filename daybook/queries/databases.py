@@ -2,31 +2,42 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.databases.base import Database
+from daybook.operators.extract import ingested_before
 from daybook.plans import daily
 from daybook.queries import dataset, sql
 from daybook.queries.dataset import RUN_DATE, WINDOW
 from daybook.sinks.targets import Targets
-from daybook.sources.database import FEED_TABLE, read_window
+from daybook.sources.database import FEED_TABLE, read_window, snapshot_feed
 from daybook.storage import fresh_folder
 
 
-def database_window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the feed into a database, and extract the run's window from there in parallel slices."""
+def _source(spark: SparkSession, data_dir: str) -> Database:
     source = dataset.new_database(spark, "source")
     source.create_from(dataset.feed(spark, data_dir), FEED_TABLE)
-    return read_window(source, WINDOW)
+    return source
+
+
+def database_window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the feed into a database, and extract the run's window from there in parallel slices."""
+    return read_window(_source(spark, data_dir), WINDOW)
 
 
 DATABASE_WINDOW_EXTRACT_SQL = f"{sql.WITH_FEED} SELECT * FROM window_rows"
 
 
 def database_daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the window from a source database into a summary database and the detail folder."""
+    """Run with repair from a source database into a loaded summary database and detail folder."""
+    feed = snapshot_feed(_source(spark, data_dir))
     analytics = dataset.new_database(spark, "analytics")
     targets = Targets.under(spark, fresh_folder(spark, "daily"), analytics)
-    targets.create()
-    daily.run_window(database_window_extract(spark, data_dir), targets, RUN_DATE)
+    daily.rebuild(ingested_before(feed, WINDOW.first), targets)
+    daily.run_with_repair(feed, targets, RUN_DATE)
     return targets.summary.read()
 
 
-DATABASE_DAILY_RUN_SQL = f"{sql.WITH_FEED} SELECT * FROM {sql.summary('window_rows')}"
+DATABASE_DAILY_RUN_SQL = f"""{sql.WITH_FEED}
+    SELECT * FROM {sql.summary("feed")} WHERE business_date IN {sql.REPAIRED_DATES}
+    UNION ALL
+    SELECT * FROM {sql.summary(sql.before(WINDOW.first))}
+    WHERE business_date NOT IN {sql.REPAIRED_DATES}"""

@@ -100,9 +100,9 @@ AFFECTED_EVENT_CLOSURE_SQL = f"""{sql.WITH_FEED},
 def analytics_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the repair: the full summary of the dates it would replace, stored nowhere."""
     feed = dataset.feed(spark, data_dir)
-    orders = closure.detail_of_dates(feed, closure.affected_dates(feed, WINDOW) - {None})
+    orders = closure.detail_of_dates(feed, closure.dates_to_repair(feed, WINDOW))
     return constraints.accepted(summarize(orders))
 
 
 ANALYTICS_CLOSURE_SQL = f"""{sql.WITH_FEED}
-    SELECT * FROM {sql.summary("feed")} WHERE business_date IN (FROM touched_dates)"""
+    SELECT * FROM {sql.summary("feed")} WHERE business_date IN {sql.REPAIRED_DATES}"""

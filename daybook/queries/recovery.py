@@ -13,7 +13,7 @@ from daybook.queries import dataset, sql
 from daybook.queries.dataset import RUN_DATE, WINDOW
 from daybook.reports.validation import reconciliation, stored_by_date
 from daybook.sinks.ledger import Ledger
-from daybook.sinks.targets import SummaryTable, Targets
+from daybook.sinks.targets import Load, SummaryTable, Targets
 from daybook.storage import checkpoint, fresh_folder
 
 PREVIOUS_WINDOW = DateRange.lookback(WINDOW.first - ONE_DAY)
@@ -45,11 +45,11 @@ class _SummaryWithOneOutage(SummaryTable):
 
     _was_down = False
 
-    def replace(self, groups: DataFrame, dates: Dates | None = None) -> None:
+    def replace(self, groups: DataFrame, dates: Dates | None = None) -> Load:
         if not self._was_down:
             self._was_down = True
             raise ConnectionError("restart drill: the summary table is unreachable")
-        super().replace(groups, dates)
+        return super().replace(groups, dates)
 
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,14 @@ WITH_FEED = f"""WITH RECURSIVE
         SELECT business_date FROM feed WHERE event_id IN (SELECT event_id FROM window_rows)),
     calendar AS (SELECT DATE '{PERIOD.first}' + range::INTEGER AS day FROM range({len(PERIOD)}))"""
 
+# The readable dates that a repair replaces. A row without an id withdraws the newest earlier one.
+REPAIRED_DATES = f"""(FROM (FROM touched_dates
+    UNION FROM calendar WHERE {within("day", WINDOW)} AND EXISTS (FROM window_rows)
+    UNION SELECT business_date FROM {before(WINDOW.first)}
+        WHERE event_id IS NULL AND EXISTS (FROM window_rows WHERE event_id IS NULL)
+        QUALIFY rank() OVER (ORDER BY ingested_at DESC) = 1
+    ) WHERE business_date IS NOT NULL)"""
+
 FEED_AND_DELIVERY = f"(SELECT * FROM feed UNION ALL SELECT * FROM {typed('orders_incoming')})"
 
 # Each row of the feed under every `run_date` of the calendar whose window takes it.

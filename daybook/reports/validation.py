@@ -1,5 +1,6 @@
 """Checks on the order detail: its size, spread, totals, duplicates and nulls."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
@@ -7,9 +8,10 @@ from pyspark.sql import functions as F
 
 from daybook.functions import money
 from daybook.operators import constraints
+from daybook.operators.joins import broadcast_if_small, join_null_safe
 from daybook.operators.skew import Groups
 from daybook.operators.summary import side_by_side, summarize
-from daybook.schema import DETAIL_KEY, FEED_COLUMNS
+from daybook.schema import DETAIL_KEY, FEED_COLUMNS, SUMMARY_KEY
 from daybook.storage import checkpoint
 
 _REPORT_COLUMNS = (
@@ -21,6 +23,16 @@ _REPORT_COLUMNS = (
     "min_date",
     "max_date",
 )
+_AUDIT_COLUMNS = (
+    "check_name",
+    "item",
+    "business_date",
+    "status",
+    "place",
+    "row_count",
+    "order_id",
+    "amount",
+)
 
 
 def count_by(detail: DataFrame, *columns: str) -> DataFrame:
@@ -105,27 +117,69 @@ def top_orders(detail: DataFrame, count: int = 10) -> DataFrame:
 def standard_checks(detail: DataFrame) -> dict[str, DataFrame]:
     """The six standard checks by name. Where a check has groups, their key is the text `item`.
 
-    Meant for the stored detail, of which each check reads only the column it needs.
+    Meant for the stored detail. Four of them come from one aggregate per date.
     """
-    day = "string(business_date) AS item"
+    by_date, day = checkpoint(totals_by_date(detail)), "string(business_date) AS item"
     return {
-        "total": count_by(detail),
-        "date_range": date_range(detail),
-        "by_date": count_by(detail, "business_date").selectExpr(day, "row_count"),
+        "total": by_date.selectExpr("coalesce(sum(row_count), 0) AS row_count"),
+        "date_range": date_range(by_date),
+        "by_date": by_date.selectExpr(day, "row_count"),
         "by_status": count_by(detail, "status").toDF("item", "row_count"),
-        "amount_by_date": totals_by_date(detail).selectExpr(day, "total_amount", "avg_amount"),
+        "amount_by_date": by_date.selectExpr(day, "total_amount", "avg_amount"),
         "duplicate_order": duplicate_orders(detail).selectExpr(
             "string(order_id) AS item", "row_count"
         ),
     }
 
 
+def audit_checks(detail: DataFrame) -> dict[str, DataFrame]:
+    """Four further checks by name, which expose a bad load. A sound detail has a key per row."""
+    orders = count_by(detail, *DETAIL_KEY).groupBy("order_id")
+    per_order = orders.agg(F.sum("row_count").alias("rows"), F.count("*").alias("keys"))
+    distinct = per_order.selectExpr(
+        "coalesce(sum(rows), 0) AS rows", "count(*) AS orders", "coalesce(sum(keys), 0) AS keys"
+    )
+    return {
+        "by_date_status": count_by(detail, *SUMMARY_KEY),
+        "distinct": distinct.unpivot([], distinct.columns, "item", "row_count"),
+        "nulls": null_profile(detail).selectExpr("column_name AS item", "null_rows AS row_count"),
+        "top": top_orders(detail.select(*DETAIL_KEY, "amount")),
+    }
+
+
+def as_one_table(checks: Mapping[str, DataFrame]) -> DataFrame:
+    """The checks under their `check_name`, with nulls in the columns that a check does not have."""
+    named = (rows.select(F.lit(name).alias("check_name"), "*") for name, rows in checks.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+
+
 def validation_report(detail: DataFrame) -> DataFrame:
-    """The standard checks as one table of `check_name`, `item` and that check's figures."""
-    checks = standard_checks(detail)
-    named = (rows.withColumn("check_name", F.lit(name)) for name, rows in checks.items())
-    report = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
-    return report.select(*_REPORT_COLUMNS)
+    """The standard checks as one table."""
+    return as_one_table(standard_checks(detail)).select(*_REPORT_COLUMNS)
+
+
+def audit_report(detail: DataFrame) -> DataFrame:
+    """The audit checks as one table."""
+    return as_one_table(audit_checks(detail)).select(*_AUDIT_COLUMNS)
+
+
+def run_accounts(
+    extracted: DataFrame, detail: DataFrame, summary: DataFrame, quarantine: DataFrame
+) -> DataFrame:
+    """For each business date of a run's extracted rows, what the three tables hold after it."""
+    rejected_keys = broadcast_if_small(quarantine.select(*SUMMARY_KEY))
+    kept_out = join_null_safe(detail, rejected_keys, SUMMARY_KEY, "left_semi")
+    count, amount = F.count("*"), money.total("total_amount")
+    figures = (
+        (extracted, [count.alias("extracted_rows")]),
+        (detail, [count.alias("detail_rows")]),
+        (summary, [count.alias("stored_groups"), amount.alias("stored_amount")]),
+        (quarantine, [count.alias("quarantined_groups")]),
+        (kept_out, [count.alias("quarantined_rows")]),
+        (quarantine, [amount.alias("quarantined_amount")]),
+    )
+    by_date = (rows.groupBy("business_date").agg(*columns) for rows, columns in figures)
+    return reduce(partial(join_null_safe, key=["business_date"], how="left"), by_date).fillna(0)
 
 
 def reconciliation(detail: DataFrame, summary: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
 """The two tables that the daily job maintains: the order detail and its summary."""
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from daybook.databases.base import Database
 from daybook.dates import Dates
+from daybook.functions import money
+from daybook.functions.columns import is_one_of
 from daybook.operators import constraints
 from daybook.operators.summary import summarize
 from daybook.schema import DETAIL_KEY, FEED, SUMMARY, SUMMARY_KEY, declare
@@ -16,9 +20,34 @@ from daybook.sinks.database import DatabaseSummaryTable
 from daybook.sinks.partitioned import PartitionedTable, one_file_each
 from daybook.storage import checkpoint
 
+log = logging.getLogger(__name__)
+
 _REJECTED = declare(SUMMARY, violations=ArrayType(StringType()))
 
 
+@dataclass(frozen=True)
+class Tally:
+    """A number of summary rows, and the orders and the amount that they stand for."""
+
+    groups: int = 0
+    orders: int = 0
+    amount: float = 0.0
+
+    def __str__(self) -> str:
+        return f"{self.groups} summary rows ({self.orders} orders, amount {self.amount:.2f})"
+
+
+@dataclass(frozen=True)
+class Load:
+    """What one load put into the summary, and what it had to keep out."""
+
+    stored: Tally = Tally()
+    quarantined: Tally = Tally()
+
+    def __str__(self) -> str:
+        return f"stored {self.stored}, quarantined {self.quarantined}"
+
+
 class DetailTable(PartitionedTable):
     """The latest state of each order on each business date, partitioned by that date."""
 
@@ -36,43 +65,58 @@ class SummaryTable:
     def __init__(self, spark: SparkSession, path: str, database: Database | None = None) -> None:
         by_date = partial(PartitionedTable, key=SUMMARY_KEY, layout=one_file_each)
         self.path = path
-        self._rows = DatabaseSummaryTable(database) if database else by_date(spark, path, SUMMARY)
+        self.rows = DatabaseSummaryTable(database) if database else by_date(spark, path, SUMMARY)
         self._quarantine = by_date(spark, f"{path.rstrip('/')}_rejected", _REJECTED)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        self._rows.create()
+        self.rows.create()
         self._quarantine.create()
 
     def read(self) -> DataFrame:
         """The stored summary."""
-        return self._rows.read()
+        return self.rows.read()
 
     def read_rejected(self) -> DataFrame:
         """The groups kept out of the stored summary, with the rules they break."""
         return self._quarantine.read()
 
-    def replace(self, groups: DataFrame, dates: Dates | None = None) -> None:
+    def replace(self, groups: DataFrame, dates: Dates | None = None) -> Load:
         """Replace the given dates, or the whole table. A date without new rows is cleared.
 
         A repeated key raises `ConstraintError` before anything is written.
         """
-        sound, unsound = _checked(groups)
-        self._quarantine.replace(unsound, dates)
-        self._rows.replace(sound, dates)
-
-    def upsert(self, groups: DataFrame, replacing: Dates) -> None:
+        if dates is not None:
+            groups = groups.where(is_one_of("business_date", dates))
+        groups, load = self._checked(groups)
+        self._quarantine.replace(constraints.rejected(groups), dates)
+        self.rows.replace(constraints.accepted(groups), dates)
+        return load
+
+    def upsert(self, groups: DataFrame, replacing: Dates) -> Load:
         """Like `replace`, but on other dates each group also replaces the row with its key."""
-        sound, unsound = _checked(groups)
-        self._quarantine.upsert(unsound, replacing)
-        self._rows.upsert(sound, replacing)
-
-
-def _checked(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    groups = checkpoint(groups)
-    sound = constraints.accepted(groups)
-    constraints.enforce(sound)
-    return sound, constraints.rejected(groups)
+        groups, load = self._checked(groups)
+        self._quarantine.upsert(constraints.rejected(groups), replacing)
+        self.rows.upsert(constraints.accepted(groups), replacing)
+        return load
+
+    def _checked(self, groups: DataFrame) -> tuple[DataFrame, Load]:
+        """Compute the groups once, refuse a repeated key, and tally what will go where."""
+        groups = checkpoint(groups)
+        tallies = groups.groupBy(constraints.is_complete()).agg(
+            F.count_distinct(*SUMMARY_KEY),
+            F.count("*"),
+            F.coalesce(F.sum("orders_count"), F.lit(0)),
+            F.coalesce(money.total("total_amount"), F.lit(0.0)),
+        )
+        sides = {}
+        for is_sound, keys, count, orders, amount in tallies.collect():
+            if is_sound and keys < count:
+                constraints.enforce(constraints.accepted(groups))
+            sides["stored" if is_sound else "quarantined"] = Tally(count, orders, amount)
+        if "quarantined" in sides:
+            log.warning("%s have a null and go to %s", sides["quarantined"], self._quarantine.path)
+        return groups, Load(**sides)
 
 
 @dataclass(frozen=True)
@@ -93,7 +137,7 @@ class Targets:
         for table in filter(None, (self.detail, self.summary)):
             table.create()
 
-    def replace(self, orders: DataFrame, dates: Dates | None = None) -> None:
+    def replace(self, orders: DataFrame, dates: Dates | None = None) -> Load:
         """Replace the given dates, or everything, with these latest orders and their summary.
 
         The summary is computed from the detail as stored. So the orders are consolidated only
@@ -103,12 +147,10 @@ class Targets:
             self.detail.replace(orders, dates)
             if self.summary:
                 orders = self.detail.read(dates)
-        if self.summary:
-            self.summary.replace(summarize(orders), dates)
+        return self.summary.replace(summarize(orders), dates) if self.summary else Load()
 
-    def upsert(self, orders: DataFrame, replacing: Dates) -> None:
+    def upsert(self, orders: DataFrame, replacing: Dates) -> Load:
         """Replace some dates in full, and on other dates only the keys that `orders` yields."""
         if self.detail:
             self.detail.upsert(orders, replacing)
-        if self.summary:
-            self.summary.upsert(summarize(orders), replacing)
+        return self.summary.upsert(summarize(orders), replacing) if self.summary else Load()

@@ -1,4 +1,4 @@
-"""The extract of a run's window from a feed table in a relational database."""
+"""Extracts from a feed table in a relational database."""
 
 from pyspark.sql import DataFrame
 
@@ -7,6 +7,7 @@ from daybook.dates import DateRange
 from daybook.operators.extract import extract_window
 from daybook.operators.normalize import TEXT_READERS, typed
 from daybook.schema import RAW_FEED
+from daybook.storage import fresh_folder
 
 FEED_TABLE = "orders_raw"
 
@@ -19,3 +20,15 @@ def read_window(database: Database, window: DateRange, table: str = FEED_TABLE)
     """
     candidates = database.read_days(table, RAW_FEED, list(TEXT_READERS), window)
     return extract_window(typed(candidates), window)
+
+
+def snapshot_feed(database: Database, table: str = FEED_TABLE) -> DataFrame:
+    """The whole feed, read once in parallel slices and kept in the shared folder.
+
+    A repair passes over the history several times. This way the database serves it only once, and
+    every pass sees the same rows.
+    """
+    rows = database.read(table, RAW_FEED)
+    folder = fresh_folder(rows.sparkSession, "snapshot")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(RAW_FEED).parquet(folder)

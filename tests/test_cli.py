@@ -1,12 +1,16 @@
 """Every command, from its arguments to the tables it leaves."""
 
+import uuid
+
 import pytest
+from pyspark.errors import AnalysisException
 
 from daybook.cli import main
 from daybook.databases.sqlite import SqliteDatabase
+from daybook.schema import SchemaMismatchError
 from daybook.sinks.database import DatabaseSummaryTable
 from daybook.sources.database import FEED_TABLE
-from tests.helpers import april, bag, event, feed_of, on, values
+from tests.helpers import april, bag, data_files, event, feed_of, on, values
 
 ROWS = [event(1, **on(1)), event(2, **on(1, arriving=10)), event(3, **on(11)), event(4, **on(2))]
 
@@ -46,14 +50,52 @@ def test_resume_reads_the_run_log(run, stored, hostile_dir):
     assert (april(1), 2) in stored("summary", "business_date", "orders_count")
 
 
-def test_run_between_two_databases_and_validate_its_detail(spark, tmp_path, run, stored):
+@pytest.mark.parametrize(
+    ("line", "late_orders"),
+    [
+        ("run-from-db --date 2026-04-11", 2),
+        ("run-from-db --date 2026-04-11 --window-only", 1),
+        ("catch-up --first 2026-04-10 --last 2026-04-11", 2),
+    ],
+)
+def test_runs_between_two_databases_repair_late_dates(spark, tmp_path, run, line, late_orders):
     SqliteDatabase(spark, f"{tmp_path}/source.db").create_from(feed_of(spark, *ROWS), FEED_TABLE)
-    run("run-from-db --source-db ~/source.db --summary-db ~/target.db --root ~ --date 2026-04-11")
+    for command in ("rebuild", line):
+        run(f"{command} --source-db ~/source.db --summary-db ~/target.db --root ~")
     summary = DatabaseSummaryTable(SqliteDatabase(spark, f"{tmp_path}/target.db")).read()
-    assert values(summary) == bag((april(1), "paid", 1, 1, 10.0), (april(11), "paid", 1, 1, 10.0))
+    expected = bag((april(1), late_orders), (april(2), 1), (april(11), 1))
+    assert values(summary, "business_date", "orders_count") == expected
+
+
+def test_validate_runs_every_check_on_what_is_stored_and_shows_all_dates(
+    spark, tmp_path, run, stored, capsys
+):
+    days = [f"2026-{month:02}-{day:02}" for month in (1, 2) for day in range(1, 19)]
+    rows = (event(n, order_id=1, business_date=day) for n, day in enumerate(days))
+    feed_of(spark, *rows).write.parquet(f"{tmp_path}/long")
+    run("rebuild --feed ~/long --root ~")
+    run("validate --detail ~/detail")
+    assert "|2026-02-18|        1|" in capsys.readouterr().out
 
     run("validate --detail ~/detail --out ~/report")
-    assert ("total", 2) in stored("report", "check_name", "row_count")
+    assert len(stored("report", "check_name")) == 10
+    assert ("distinct", "keys", 36) in stored("report", "check_name", "item", "row_count")
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("validate --detail ~/absent")
+    with pytest.raises(SchemaMismatchError):
+        run("validate --detail ~/summary")
+
+
+def test_compact_and_publish(spark, tmp_path, run):
+    run("rebuild --feed ~/feed --root ~")
+    again = spark.read.parquet(f"{tmp_path}/detail").write.partitionBy("business_date")
+    again.mode("append").parquet(f"{tmp_path}/detail")
+    run("compact --detail ~/detail --before 2026-04-09")
+    assert len(data_files(tmp_path / "detail")) == 4
+
+    database = f"orders_{uuid.uuid4().hex}"
+    run(f"publish --root ~ --database {database}")
+    assert spark.table(f"{database}.latest_orders").count() == 8
 
 
 def test_reconcile_fails_after_a_partial_figure_until_it_is_repaired(run):

@@ -10,9 +10,10 @@ from daybook.operators.constraints import accepted
 from daybook.operators.extract import ingested_before
 from daybook.operators.summary import summarize
 from daybook.plans import backfill, daily, recovery
+from daybook.queries.extraction import analytics_closure
 from daybook.schema import RUN_LOG, SUMMARY
 from daybook.sinks.ledger import Ledger
-from daybook.sinks.targets import SummaryTable, Targets
+from daybook.sinks.targets import Load, SummaryTable, Tally, Targets
 from tests.helpers import (
     Outage,
     april,
@@ -60,7 +61,7 @@ def test_repair_run_gives_a_late_date_its_full_figures_and_spares_others(spark,
     spared = {path for path in data_files(tmp_path) if "2026-04-02" in path.parent.name}
     feed = feed_of(spark, *HISTORY, LATE_ROW)
     for _ in range(2):
-        dates = daily.run_with_repair(feed, targets, april(11))
+        dates = daily.run_with_repair(feed, targets, april(11)).dates
         assert dates == {april(1), april(9), april(10), april(11)}
         assert_reflect(targets, feed)
     assert len(spared) == 2 and spared <= data_files(tmp_path)
@@ -74,6 +75,25 @@ def test_an_empty_window_leaves_the_targets_untouched(spark, tmp_path, targets,
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("job", [daily.run_window, daily.run_with_repair])
+def test_a_run_tells_what_it_stored_and_warns_of_what_it_did_not(spark, caplog, targets, job):
+    feed = feed_of(spark, event(1), event(2), event(3, status=None, amount=7.5))
+    with caplog.at_level("INFO", logger="daybook"):
+        load = job(feed, targets, april(11)).load
+    assert load == Load(stored=Tally(1, 2, 20.0), quarantined=Tally(1, 1, 7.5))
+    assert "2026-04-09 to 2026-04-11" in caplog.text and str(load) in caplog.text
+    [warning] = (record.message for record in caplog.records if record.levelname == "WARNING")
+    assert "7.50" in warning
+
+
+def test_the_dry_run_covers_the_dates_that_the_repair_rewrites(spark, tmp_path, targets):
+    feed = feed_of(spark, *HISTORY, event(None, **on(2)), event(None, **on(10)))
+    feed.write.parquet(f"{tmp_path}/orders_raw.parquet")
+    daily.run_with_repair(feed, targets, april(11))
+    assert values(targets.summary.read(), "business_date") == bag(april(2), april(10))
+    assert values(analytics_closure(spark, str(tmp_path))) == values(targets.summary.read())
+
+
 def test_an_empty_window_is_cleared_on_request(spark, targets):
     daily.rebuild(feed_of(spark, event(1, **on(10)), event(2, **on(1))), targets)
     daily.run_window(feed_of(spark, *HISTORY), targets, april(11), clear_if_empty=True)
@@ -93,6 +113,23 @@ def test_catching_up_on_a_dirty_feed_equals_a_rebuild(spark, targets):
     assert_reflect(targets, ingested_before(feed, april(10)))
 
 
+def test_catching_up_scans_the_feed_no_more_often_for_more_runs(spark, targets):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = feed_of(spark, *(event(day, **on(day)) for day in range(1, 5)))
+    feed = rows.mapInArrow(count_rows, rows.schema)
+    recovery.catch_up(feed, targets, DateRange(april(1), april(1)))
+    for_one_run = scanned.value
+    recovery.catch_up(feed, targets, DateRange(april(2), april(4)))
+    assert 0 < scanned.value - for_one_run <= for_one_run
+    assert_reflect(targets, rows)
+
+
 def test_a_run_that_stopped_between_its_writes_is_repaired_by_a_retry(spark, monkeypatch, targets):
     daily.rebuild(feed_of(spark, *HISTORY), targets)
     feed = feed_of(spark, *HISTORY, LATE_ROW)
