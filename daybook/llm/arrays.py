@@ -2,7 +2,7 @@
 
 import sys
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cache, lru_cache
 from itertools import pairwise
 
@@ -162,6 +162,11 @@ def slices_of(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_offsets(offsets[:-1] // max_bytes).tolist()))
 
 
+def by_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """The same function of texts, but applied to a bounded slice of them at a time."""
+    return lambda texts: pa.concat_arrays([function(texts[rows]) for rows in slices_of(texts)])
+
+
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds a bounded amount of `text`."""
     for batch in batches:

@@ -10,12 +10,9 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column
 
 from daybook.llm import arrays
 from daybook.llm.character_model import BREAK, STATE_BITS, CharacterModel
-from daybook.llm.workers import map_values
 
 # The letters that digits and signs are commonly written for. A star hides a vowel.
 LOOKALIKES = {
@@ -50,21 +47,10 @@ _GAP = ord(".")
 _END_OF_TEXT = ord("\n")
 # Longer words are decoded in parts, which bounds the steps of a batch.
 _MAX_LATTICE_LENGTH = 64
-_SLICE_BYTES = 2 << 20
-
-
-def restored(text: Column, model: Broadcast) -> Column:
-    """`restore` as a column, for a non-null text and a broadcast `CharacterModel`."""
-    return map_values(text, lambda texts: restore(texts, model.value), "string")
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """The likeliest plain words of each text, in lower case and separated by single spaces."""
-    parts = (_restore_slice(texts[rows], model) for rows in arrays.slices_of(texts, _SLICE_BYTES))
-    return pa.chunked_array(parts, pa.string()).combine_chunks()
-
-
-def _restore_slice(texts: pa.Array, model: CharacterModel) -> pa.Array:
     observed = _observe(texts)
     is_letter = _is_letter(observed)
     reading = np.where(is_letter, observed, BREAK)

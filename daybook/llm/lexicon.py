@@ -48,7 +48,8 @@ class Lexicon:
         It is read several times. Without any toxic example, no text scores above one half.
         """
         weights = _without_overlaps(_telling_stems(examples))
-        features = map_values(F.col("text"), partial(_feature_lists, weights), "array<double>")
+        describe = arrays.by_slices(partial(_feature_lists, weights))
+        features = map_values(F.col("text"), describe, "array<double>")
         table = examples.select(features.alias("features"), "toxic").toArrow()
         matrix = pc.list_flatten(table["features"]).to_numpy().reshape(-1, 3)
         return cls(weights, _fit_logistic(matrix, table["toxic"].to_numpy()))
@@ -159,18 +160,16 @@ def _sightings(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _features(weights: dict[str, float], texts: pa.Array) -> np.ndarray:
-    """Per text: 1, and the logarithms of its evidence and of its number of words."""
+    """Per text: 1, the logarithm of its evidence and, if it has any, of its number of words."""
     known, values = pa.array(weights, pa.string()), np.array([*weights.values(), 0.0])
-    features = np.ones((len(texts), 3))
-    for part in arrays.slices_of(texts):
-        rows, words, vocabulary = _tokens(texts[part])
-        word_weights = np.zeros(len(vocabulary))
-        for length in sorted(set(map(len, weights))):
-            numbers = pc.index_in(_stems(vocabulary, length), known)
-            word_weights += values[numbers.fill_null(len(known)).to_numpy()]
-        features[part, 1] = np.log1p(np.bincount(rows, word_weights[words]) / _BACKGROUND)
-        features[part, 2] = np.log(np.bincount(rows)) * (features[part, 1] > 0)
-    return features
+    rows, words, vocabulary = _tokens(texts)
+    word_weights = np.zeros(len(vocabulary))
+    for length in sorted(set(map(len, weights))):
+        numbers = pc.index_in(_stems(vocabulary, length), known)
+        word_weights += values[numbers.fill_null(len(known)).to_numpy()]
+    evidence = np.log1p(np.bincount(rows, word_weights[words]) / _BACKGROUND)
+    length = np.log(np.bincount(rows)) * (evidence > 0)
+    return np.column_stack([np.ones(len(texts)), evidence, length])
 
 
 def _feature_lists(weights: dict[str, float], texts: pa.Array) -> pa.Array:

@@ -10,9 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.llm.arrays import by_slices
 from daybook.llm.character_model import CharacterModel
 from daybook.llm.corpus import whole_text
-from daybook.llm.deobfuscation import restored
+from daybook.llm.deobfuscation import restore
 from daybook.llm.lexicon import Lexicon
 from daybook.llm.workers import map_values
 from daybook.storage import checkpoint
@@ -49,12 +50,14 @@ class ToxicityModel:
         )
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
         distinct = labelled.groupBy(whole_text().alias("text")).agg(any_toxic)
-        examples = checkpoint(distinct.withColumn("text", restored(F.col("text"), characters)))
-        return cls(characters, Lexicon.train(examples))
+        to_plain = by_slices(lambda texts: restore(texts, characters.value))
+        examples = distinct.withColumn("text", map_values(F.col("text"), to_plain, "string"))
+        return cls(characters, Lexicon.train(checkpoint(examples)))
 
     def score(self, text: Column) -> Column:
         """The chance that a non-null text is toxic."""
-        return map_values(restored(text, self.characters), self.lexicon.score, "double")
+        judge = by_slices(lambda texts: self.lexicon.score(restore(texts, self.characters.value)))
+        return map_values(text, judge, "double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
