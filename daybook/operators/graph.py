@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.joins import broadcast_if_small
 from daybook.operators.skew import Groups
-from daybook.storage import checkpoint
+from daybook.storage import as_table, checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
     while True:
-        edges = checkpoint(edges.distinct())
+        edges = as_table(edges.distinct())
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         inner_nodes = broadcast_if_small(
             both_ways.groupBy("node")
@@ -72,7 +72,7 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             "hops + coalesce(onward.hops, 0) AS hops",
             "coalesce(onward.finished, true) AS finished",
         )
-        paths = checkpoint(extended.unionByName(paths.where("finished")).hint("rebalance"))
+        paths = as_table(extended.unionByName(paths.where("finished")).hint("rebalance"))
     return paths.selectExpr(
         "node", "if(finished, target, NULL) AS target", "if(finished, hops, NULL) AS hops"
     )

@@ -7,7 +7,7 @@ from daybook.dates import DateRange
 from daybook.operators.extract import extract_window
 from daybook.operators.normalize import TEXT_READERS, typed
 from daybook.schema import RAW_FEED
-from daybook.storage import fresh_folder
+from daybook.storage import as_table
 
 FEED_TABLE = "orders_raw"
 
@@ -28,7 +28,4 @@ def snapshot_feed(database: Database, table: str = FEED_TABLE) -> DataFrame:
     A repair passes over the history several times. This way the database serves it only once, and
     every pass sees the same rows.
     """
-    rows = database.read(table, RAW_FEED)
-    folder = fresh_folder(rows.sparkSession, "snapshot")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(RAW_FEED).parquet(folder)
+    return as_table(database.read(table, RAW_FEED))

@@ -42,6 +42,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def as_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, whose true size Spark then knows.
+
+    A checkpoint keeps the estimated size of its plan, which for a join is a product. In a loop that
+    estimate gains digits exponentially, until planning takes longer than the work.
+    """
+    folder = fresh_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table. Unlike one from `createDataFrame`, it starts no Python workers."""
     nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

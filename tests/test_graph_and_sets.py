@@ -28,6 +28,12 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     assert values(found) == bag(*((node, min(group)) for node, group in groups.items()))
 
 
+def test_many_passes_over_a_very_long_chain_stay_cheap_to_plan(spark):
+    nodes = random.Random(0).sample(range(10**9), 20_000)
+    found = connected_components(table_of(spark, "node long, other long", pairwise(nodes)))
+    assert values(found, "root") == {min(nodes): len(nodes)}
+
+
 def test_pointers_are_followed_to_their_end_unless_they_enter_a_ring(spark):
     chain, ring, tail = range(70), [100, 101, 102, 100], [*range(200, 220), 101]
     pointers = dict([*pairwise(chain), *pairwise(ring), *pairwise(tail), (300, 5)])
