@@ -102,7 +102,9 @@ def _crowded_anchors(texts: DataFrame, width: int) -> np.ndarray:
 
 def _pieces(texts: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(crowded)
-    return map_batches(texts, partial(_describe_pieces, width, shared), _PIECES)
+    # The order also makes a task that is run again cut the same batches, and send the same rows.
+    in_order = texts.sortWithinPartitions("doc_id")
+    return map_batches(in_order, partial(_describe_pieces, width, shared), _PIECES)
 
 
 def _describe_pieces(width: int, crowded: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -110,8 +112,7 @@ def _describe_pieces(width: int, crowded: Broadcast, batches: Batches) -> Iterat
     for batch in filter(len, batches):
         parts = [_cut_pieces(part, width, crowded.value) for part in arrays.text_slices([batch])]
         anchor, digest, doc_id, start, windows = map(np.concatenate, zip(*parts))
-        earliest_first = np.argsort(doc_id, kind="stable")
-        order = earliest_first[np.argsort(digest[earliest_first], kind="stable")]
+        order = np.argsort(digest, kind="stable")
         is_copy = np.empty(len(order), bool)
         is_copy[order] = ~arrays.differs_from_previous(digest[order], anchor[order])
         yield pa.record_batch(
