@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def whole_text(column: str = "text") -> Column:
     """A column as valid Unicode, with null read as the empty text."""
-    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def word_count(text: Column) -> Column:

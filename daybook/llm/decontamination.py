@@ -90,7 +90,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     one run of words is never found. Repeated rows and null ids, in either table, are treated like
     any other; further columns are ignored.
     """
-    words = partial(map_values, function=_word_lists, result="array<long>")
+    words = partial(map_values, function=arrays.by_slices(_word_lists), result="array<long>")
     items = checkpoint(
         items.select(
             F.monotonically_increasing_id().alias("item"),
@@ -160,8 +160,8 @@ def _terms(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _word_lists(texts: pa.Array) -> pa.Array:
-    parts = (_words(texts[rows]) for rows in arrays.slices_of(texts))
-    return pa.concat_arrays([arrays.list_array(offsets, words) for words, offsets in parts])
+    words, offsets = _words(texts)
+    return arrays.list_array(offsets, words)
 
 
 def _term_lists(word_lists: pa.Array) -> pa.Array:

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybook.llm.arrays import offsets_of, slices_of
+from daybook.llm.arrays import by_slices, offsets_of
 from daybook.llm.corpus import whole_text
 from daybook.llm.decision_tree import Tree, fit_tree, predict
 from daybook.llm.html_blocks import Block, Mark, text_blocks
@@ -90,10 +90,9 @@ def extract_main_text(pages: DataFrame, classifier: Tree | None = None) -> DataF
     tree = train_block_classifier(labelled_blocks()) if classifier is None else classifier
 
     def extract(sources: pa.Array) -> pa.Array:
-        parts = (main_texts(sources[rows].to_pylist(), tree) for rows in slices_of(sources))
-        return pa.array([text for part in parts for text in part], pa.string())
+        return pa.array(main_texts(sources.to_pylist(), tree), pa.string())
 
-    text = map_values(whole_text("html"), extract, "string")
+    text = map_values(whole_text("html"), by_slices(extract), "string")
     return pages.select("page_id", "url", text.alias("text"))
 
 

@@ -1,6 +1,7 @@
 """Running this package's Python functions on executors that do not have it installed."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -13,12 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import daybook
-from daybook.storage import Folder, fresh_folder
+from daybook.storage import Folder, shared_folder
 
 type Batches = Iterable[pa.RecordBatch]
 
-_ARCHIVE = "daybook-workers.zip"
-
 
 def map_batches(
     rows: DataFrame,
@@ -54,6 +53,6 @@ def ship_package(context: SparkContext) -> None:
         for source in sorted(package.rglob("*.py")):
             archive.write(source, source.relative_to(package.parent))
     spark = SparkSession.active()
-    folder = Folder(spark, fresh_folder(spark, "code"))
-    folder.write(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    folder, name = shared_folder(spark), f"daybook-{uuid.uuid4().hex}.zip"
+    Folder(spark, folder).write(name, content.getvalue())
+    context.addPyFile(f"{folder}/{name}")
