@@ -2,11 +2,12 @@
 
 A similarity search ends with groups of candidates, and any one of them may be huge. Components
 need only a spanning forest, so a task searches a bounded tile of a group and emits at most one link
-per member. A group too large for one tile is handled exactly, in two passes:
+per member. A group too large for one tile is handled exactly, in three passes:
 
-1. It is dealt into blocks, and a few hubs join every block. In a mass of near copies nearly all
-   members reach the same hub, and never need to be compared with each other.
-2. The stragglers, which did not reach that hub, visit every block.
+1. It is dealt into blocks, which are searched on their own.
+2. The few members that matched most others become hubs, and join every block. In a mass of near
+   copies nearly all members reach the same hub, and never need to be compared with each other.
+3. The stragglers, which did not reach that hub, visit every block.
 
 So the work on a large group is its size times its stragglers, spread over as many tasks as needed.
 """
@@ -17,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import run_offsets, whole_groups
@@ -45,30 +46,36 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     `members` has one row per numeric `group` and `node`, with the `bytes` of the node's payload.
     `payloads` has one row per `node`; its other columns are passed to `matcher`.
     """
-    tile_bytes = int(members.sparkSession.conf.get(TILE_BYTES_SETTING, str(DEFAULT_TILE_BYTES)))
+    tile_bytes = _tile_bytes(members.sparkSession)
     # No member counts for more than half a tile, so a block is never meant for less than two.
     load = F.least(F.greatest("bytes", F.lit(_MIN_MEMBER_BYTES)) / tile_bytes, F.lit(0.5))
     members = checkpoint(members.select("group", "node", load.alias("load")))
     residents = checkpoint(
-        members.join(broadcast_if_small(_distinct_groups(members)), "group")
-        .withColumn("block", _deal("blocks", "block"))
-        .withColumn("is_hub", _deal("size", "hub") < F.col("hubs"))
+        members.join(broadcast_if_small(_distinct_groups(members)), "group").withColumns(
+            {"block": _deal("blocks", "block"), "visit": F.lit(0), "is_hub": F.lit(False)}
+        )
     )
     wanted = broadcast_if_small(residents.select("node").distinct())
     search = partial(_search, payloads=checkpoint(payloads.join(wanted, "node")), matcher=matcher)
 
-    blocks = F.when(F.col("is_hub"), _each_of("blocks")).otherwise(F.array("block"))
-    reached = search(residents.withColumn("block", F.explode(blocks)).withColumn("visit", F.lit(0)))
-    divided = residents.where("blocks > 1")
+    reached, divided = search(residents), residents.where("blocks > 1")
     if divided.count():
-        reached = reached.unionByName(search(_visits(divided, reached)))
+        around_hubs = search(divided.unionByName(_hubs(divided, reached)))
+        reached = reached.union(around_hubs).union(search(_visits(divided, around_hubs)))
     return reached.where("node != other").select("node", "other")
 
 
+def crowd_size(spark: SparkSession) -> int:
+    """The number of members beyond which a group is worth thinning out before it is searched."""
+    return 4 * _tile_bytes(spark) // _MIN_MEMBER_BYTES
+
+
+def _tile_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TILE_BYTES_SETTING, str(DEFAULT_TILE_BYTES)))
+
+
 def _distinct_groups(members: DataFrame) -> DataFrame:
     """The groups worth searching: those with a pair, and just one of any with equal members."""
-    blocks = F.ceil(F.max("load"))
-    hubs = F.when(blocks > 1, F.least(F.lit(_HUBS), F.floor(F.col("size") / blocks))).otherwise(0)
     return (
         members.groupBy("group")
         .agg(
@@ -79,14 +86,26 @@ def _distinct_groups(members: DataFrame) -> DataFrame:
         )
         .where("size > 1")
         .groupBy("size", "digest", "second_digest")
-        .agg(F.min("group").alias("group"), blocks.alias("blocks"), hubs.alias("hubs"))
-        .select("group", "size", "blocks", "hubs")
+        .agg(F.min("group").alias("group"), F.ceil(F.max("load")).alias("blocks"))
+        .select("group", "size", "blocks")
+    )
+
+
+def _hubs(residents: DataFrame, reached: DataFrame) -> DataFrame:
+    """Each group's best connected members, no more than a block has, once for every block."""
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("matches"), "node"))
+    return (
+        residents.join(reached.where("matches > 0"), ["group", "node"])
+        .withColumn("place", place)
+        .where(f"place <= {_HUBS} AND place <= size / blocks")
+        .withColumn("block", F.explode(_each_of("blocks")))
+        .withColumn("is_hub", F.lit(True))
+        .select(*residents.columns)
     )
 
 
 def _visits(residents: DataFrame, reached: DataFrame) -> DataFrame:
     """Tiles in which every straggler of a divided group meets every block of it."""
-    reached = reached.join(broadcast_if_small(residents.select("group").distinct()), "group")
     main_hubs = (
         reached.groupBy("group", "other")
         .count()
@@ -115,7 +134,7 @@ def _each_of(choices: str) -> Column:
 
 
 def _search(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """Per member of a tile: `group`, `node`, and as `other` the first member it is connected to."""
+    """Per member of a tile the first one it is connected to, `other`, and the `matches` it made."""
     columns = [name for name in payloads.columns if name != "node"]
     loaded = (
         tiles.select(*_TILE, "is_hub", "node")
@@ -127,25 +146,27 @@ def _search(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFram
     def search_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, _TILE):
             values = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
-            firsts = np.arange(len(batch))
+            firsts, matches = np.zeros((2, len(batch)), np.int64)
             for start, end in pairwise(run_offsets(*(batch[name].to_numpy() for name in _TILE))):
                 match = matcher(*(column[start:end] for column in values))
-                firsts[start:end] = start + _first_connected(end - start, match)
-            yield batch.select(["group", "node"]).append_column("other", batch["node"].take(firsts))
+                firsts[start:end], matches[start:end] = _first_connected(end - start, match)
+                firsts[start:end] += start
+            found = [batch["group"], batch["node"], batch["node"].take(firsts), matches]
+            yield pa.record_batch(found, schema.names)
 
-    schema = loaded.selectExpr("group", "node", "node AS other").schema.toNullable()
-    return checkpoint(map_batches(loaded, search_tiles, schema))
+    schema = loaded.selectExpr("group", "node", "node AS other", "0L AS matches").schema
+    return checkpoint(map_batches(loaded, search_tiles, schema.toNullable()))
 
 
-def _first_connected(size: int, match: Match) -> np.ndarray:
+def _first_connected(size: int, match: Match) -> tuple[np.ndarray, np.ndarray]:
     """A graph search that compares a member only with those that nothing has reached yet."""
-    firsts, unreached = np.arange(size), np.arange(size)
+    firsts, unreached, counts = np.arange(size), np.arange(size), np.zeros(size, np.int64)
     while len(unreached) > 1:
         first, unreached = unreached[0], unreached[1:]
         frontier = [first]
         while frontier and len(unreached):
-            matches = match(frontier.pop(), unreached)
-            firsts[unreached[matches]] = first
-            frontier += unreached[matches].tolist()
-            unreached = unreached[~matches]
-    return firsts
+            matches = match(member := frontier.pop(), unreached)
+            found, unreached = unreached[matches], unreached[~matches]
+            firsts[found], counts[member] = first, len(found)
+            frontier += found.tolist()
+    return firsts, counts

@@ -3,7 +3,8 @@
 1. One hash function maps shingles to 64 bits. A document's sketch is its k smallest values.
 2. Documents with equal sets are represented by the first of them.
 3. Inverted lists of the retained values bring overlapping sketches together. Similar sketches share
-   many values, so each is listed under its rarest ones only, which keeps boilerplate out.
+   many values, so each is listed under its rarest ones only, which keeps boilerplate out. Lists
+   that are crowded even so lose the documents that provably have no partner in them.
 4. The sketch of a pair's union estimates its similarity. Pairs that may pass form families.
 5. Within each family, the Jaccard similarity of the full sets decides.
 
@@ -21,13 +22,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
 from daybook.llm.corpus import columns_of, identified, whole_text
-from daybook.llm.linking import Match, spanning_links
-from daybook.llm.workers import Batches, map_batches
+from daybook.llm.linking import Match, crowd_size, spanning_links
+from daybook.llm.workers import Batches, map_batches, map_values
 from daybook.operators.graph import connected_components
 from daybook.operators.joins import broadcast_if_small
 from daybook.storage import checkpoint
@@ -59,7 +60,7 @@ class Similarity:
         chances = [math.comb(size, n) * miss**n * (1 - miss) ** (size - n) for n in range(size + 1)]
         return next(n for n in range(size + 1) if sum(chances[n + 1 :]) <= MISS_CHANCE)
 
-    def is_reached(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def is_reached[T: (np.ndarray, Column)](self, shared: T, union: T) -> T:
         """Whether `shared` of `union` elements are enough, in exact arithmetic."""
         return shared * self.threshold.denominator >= union * self.threshold.numerator
 
@@ -85,11 +86,10 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     sketches = sketches.withColumn("first", F.coalesce("first", "node"))
     firsts = sketches.where("node = first").select("node", "n_shingles", "sketch")
 
-    lists = _inverted_lists(firsts, similarity)
-    families = connected_components(spanning_links(lists, firsts, partial(_estimate, similarity)))
-    relatives = firsts.join(broadcast_if_small(families), "node").selectExpr(
-        "root AS group", "node", f"n_shingles * {_HASH_BYTES} AS bytes"
-    )
+    lists = _thin_out(checkpoint(_inverted_lists(firsts, similarity)), texts, similarity)
+    sketched = lists.withColumn("bytes", F.lit(similarity.sketch_size * _HASH_BYTES))
+    estimated = spanning_links(sketched, firsts, partial(_estimate, similarity))
+    relatives = _relatives(lists, connected_components(estimated))
     links = spanning_links(relatives, texts, partial(_verify, similarity))
 
     roots = broadcast_if_small(connected_components(links).withColumnRenamed("node", "first"))
@@ -146,7 +146,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     differing = F.expr(f"n_shingles * {odds.numerator} DIV {odds.denominator}")
     least_shared = F.size("sketch") - F.least(differing, F.lit(similarity.tolerated_misses))
     postings = sketches.withColumn("least_shared", least_shared).select(
-        "node", "least_shared", F.explode("sketch").alias("group")
+        "node", "n_shingles", "least_shared", F.explode("sketch").alias("group")
     )
     frequencies = broadcast_if_small(postings.groupBy("group").count().where("count > 1"))
     most_frequent_first = Window.partitionBy("node").orderBy(F.desc("count"), "group")
@@ -154,8 +154,63 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         postings.join(frequencies, "group")
         .withColumn("place", F.row_number().over(most_frequent_first))
         .where("place >= least_shared")
-        .withColumn("bytes", F.lit(similarity.sketch_size * _HASH_BYTES))
+        .select("group", "node", "n_shingles")
+    )
+
+
+def _thin_out(lists: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take from crowded lists the documents with too many shingles that no other in them has.
+
+    Pages that are mostly one template look alike in their sketches, and would all be compared.
+    """
+    sizes = lists.groupBy("group").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > crowd_size(lists.sparkSession)))
+    if not crowded.count():
+        return lists
+    crowd = broadcast_if_small(lists.join(crowded, "group").select("node").distinct())
+
+    def all_shingles(part: pa.Array) -> pa.Array:
+        return pa.array(list(shingle_sets(part, similarity.shingle_words)), pa.list_(pa.int64()))
+
+    shingles = map_values(F.col("text"), arrays.by_slices(all_shingles), "array<long>")
+    unshared = (
+        texts.join(crowd, "node")
+        .select("node", F.explode(shingles).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("unshared"))
+    )
+    size = F.col("n_shingles")
+    may_link = similarity.is_reached(size - F.coalesce("unshared", F.lit(0)), size)
+    return (
+        lists.join(crowded, "group", "left")
+        .join(broadcast_if_small(unshared), "node", "left")
+        .where(F.isnull("count") | may_link)
+        .select(*lists.columns)
+    )
+
+
+def _relatives(lists: DataFrame, families: DataFrame) -> DataFrame:
+    """The groups to verify. A family is one group, so that each of its texts travels once.
+
+    But a large, loose family, such as a long chain of revisions, has fewer pairs list by list.
+    """
+    listed = checkpoint(lists.join(broadcast_if_small(families), "node"))
+    squares = F.sum(F.pow("count", 2)).alias("listed_pairs")
+    sizes = families.groupBy("root").count().where(F.col("count") > crowd_size(lists.sparkSession))
+    loose = (
+        listed.groupBy("root", "group")
+        .count()
+        .groupBy("root")
+        .agg(squares)
+        .join(sizes, "root")
+        .where("listed_pairs < pow(count, 2)")
     )
+    group = "if(count IS NULL, root, xxhash64(root, group)) AS group"
+    members = listed.join(broadcast_if_small(loose), "root", "left")
+    return members.selectExpr(group, "node", f"n_shingles * {_HASH_BYTES} AS bytes").distinct()
 
 
 def _estimate(similarity: Similarity, sizes: np.ndarray, sketches: np.ndarray) -> Match:

@@ -32,7 +32,7 @@ def all_pairs_result(texts: dict[int, str | None], similarity: Similarity) -> li
 
 
 def mixed_texts() -> dict[int, str | None]:
-    """Odd texts, a chain, shared boilerplate, and families on both sides of the thresholds."""
+    """Odd texts, chains, shared boilerplate, and families on both sides of the thresholds."""
     dice = random.Random(0)
     texts = [None, None, "", " \n", "one", "ONE", "É", "é", "a b", "a\tb", "b a"]
     texts += ["x " * 9, "x " * 30]
@@ -41,6 +41,9 @@ def mixed_texts() -> dict[int, str | None]:
         chain.append(reworded(dice, chain[-1], 2))
     footer = prose(dice, 30)
     texts += chain + [f"{prose(dice, dice.randint(1, 20))} {footer}" for _ in range(40)]
+    template, story = prose(dice, 80), prose(dice, 1300).split()
+    texts += [f"{template} {prose(dice, dice.randint(3, 40))}" for _ in range(70)]
+    texts += [" ".join(story[at : at + 60]) for at in range(0, 1200, 2) if dice.random() < 0.7]
     for length, members in [(12, 10), (25, 20), (60, 20), (200, 150), (3000, 4)]:
         original = prose(dice, length)
         most_changes = max(length // 25, 1)
