@@ -4,12 +4,14 @@ Lines within the edit distance are linked, and of each class of linked lines the
 join is that of Li et al., "Pass-Join" (2011): cut a line into one more segment than there may be
 edits, and a similar line must contain one segment unchanged, at nearly the same place. So each
 distinct line is indexed under its segments and probes with a few of its substrings. Only these
-hashes are shuffled for the whole corpus; texts follow for the candidates alone.
+hashes are shuffled for the whole corpus; texts follow for the candidates alone. Lines that crowd
+under one segment, as those of a template do, are joined again by what remains of them.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +21,11 @@ from pyspark.sql import functions as F
 from daybook.llm import arrays
 from daybook.llm.corpus import attach, identified, let, unused_name, whole_text
 from daybook.llm.edit_distance import bounded_edit_distance
-from daybook.llm.linking import Match, spanning_links
+from daybook.llm.linking import Match, crowd_size, spanning_links
 from daybook.llm.workers import map_values
 from daybook.operators.graph import connected_components
 from daybook.operators.joins import broadcast_if_small
-from daybook.storage import checkpoint
+from daybook.storage import as_table, checkpoint
 
 _HISTOGRAM_BINS = 64
 
@@ -54,13 +56,12 @@ def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     none. Null and repeated ids are resolved by `identified`; further columns are ignored.
     """
     lines = _lines(identified(docs), matching)
-    keys = map_values(F.col("line"), partial(_keys, matching), "array<long>")
     hashed = checkpoint(
         lines.select(
             "node",
             F.octet_length("line").alias("bytes"),
             F.unhex(F.md5("line")).alias("digest"),
-            keys.alias("keys"),
+            _keys(matching, matching.min_fuzzy_length).alias("keys"),
         )
     )
     equal_lines = (
@@ -71,7 +72,7 @@ def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     hashed = hashed.join(broadcast_if_small(equal_lines.drop("copies")), "digest", "left")
     hashed = hashed.withColumn("first", F.coalesce("first", "node"))
 
-    candidates = _candidates(hashed.where("node = first"), matching)
+    candidates = _candidates(hashed.where("node = first"), lines, matching)
     classes = connected_components(spanning_links(candidates, lines, partial(_verify, matching)))
     return (
         hashed.join(broadcast_if_small(classes.withColumnRenamed("node", "first")), "first", "left")
@@ -107,6 +108,24 @@ def remove_repeated_lines(
     return (cleaned.withColumn(report_as, F.col(removed)) if report_as else cleaned).drop(removed)
 
 
+def segment_keys(lines: pa.Array, max_edits: int, min_length: int) -> pa.Array:
+    """Per line the keys of its own segments, and then of those that it probes for.
+
+    A key is a hash of the segment's text, its number and the length of its line, which is at least
+    `min_length`. Of two similar lines, the longer has among its keys a segment of the other.
+    """
+    shorter_by, segment, shift = np.array(list(_probes(max_edits))).T
+    symbols, offsets = arrays.code_points(lines)
+    segments, own_length = max_edits + 1, (np.diff(offsets) - 1)[:, None]
+    length = own_length - shorter_by
+    starts, ends = (shift + n * length // segments for n in (segment, segment + 1))
+    is_wanted = (length >= min_length) & (starts >= 0) & (ends <= own_length)
+    starts, ends = ((offsets[:-1, None] + places)[is_wanted] for places in (starts, ends))
+    hashes = arrays.RollingHash(symbols).of_ranges(starts, ends)
+    keys = arrays.scramble(hashes + (length * segments + segment)[is_wanted])
+    return arrays.list_array(arrays.offsets_of(is_wanted.sum(axis=1)), keys)
+
+
 def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines that can be repeats, each with its place as `node`."""
     split = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
@@ -117,16 +136,79 @@ def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
-    """For each segment that two lines index or probe, those lines as a group."""
-    keys = F.posexplode(F.array_distinct("keys")).alias("at", "group")
-    entries, is_segment = lines.select("node", "bytes", keys), F.col("at") <= matching.max_edits
-    hits = (
-        entries.groupBy("group")
-        .agg(F.count("*").alias("lines"), F.bool_or(is_segment).alias("indexed"))
-        .where("lines > 1 AND indexed")
+def _candidates(hashed: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+    """Groups of distinct lines, such that any two similar ones share a group."""
+    is_crowded = F.col("lines") > crowd_size(lines.sparkSession)
+    entries = hashed.select("node", "bytes", F.posexplode("keys").alias("probe", "group"))
+    members = checkpoint(entries.join(_hits(entries, matching), "group"))
+    settled, crowds = [members.where(~is_crowded)], members.where(is_crowded)
+    while crowds.count():
+        if "line" not in crowds.columns:
+            crowds = lines.join(broadcast_if_small(crowds), "node")
+        undivided, members = _subdivide(crowds, is_crowded, matching)
+        goes_on = is_crowded & (F.col("shortest") > 2 * (matching.max_edits + 1))
+        settled += [undivided, members.where(~goes_on)]
+        crowds = members.where(goes_on)
+    return reduce(DataFrame.union, (s.select("group", "node", "bytes") for s in settled)).distinct()
+
+
+def _hits(entries: DataFrame, matching: LineMatching, *more: Column) -> DataFrame:
+    """The segments that some line has and another has or probes, with the number of `lines`."""
+    is_indexed = F.bool_or(F.col("probe") <= matching.max_edits).alias("is_indexed")
+    counted = entries.groupBy("group").agg(F.count("*").alias("lines"), is_indexed, *more)
+    return broadcast_if_small(counted.where("lines > 1 AND is_indexed").drop("is_indexed"))
+
+
+def _subdivide(
+    crowds: DataFrame, is_crowded: Column, matching: LineMatching
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the groups that division would only give more pairs, and of all new groups."""
+    rests = _without_shared_text(crowds, matching)
+    entries = (
+        checkpoint(rests.withColumn("keys", _keys(matching, min_length=0)))
+        .select("*", F.posexplode("keys").alias("probe", "key"))
+        .withColumnsRenamed({"group": "parent", "lines": "parent_lines"})
+        .withColumn("group", F.xxhash64("parent", "key"))
+    )
+    origin = F.min(F.struct("parent", "parent_lines")).alias("origin")
+    hits = _hits(entries, matching, origin, F.min(F.length("line")).alias("shortest"))
+    futile = broadcast_if_small(
+        hits.where(is_crowded)
+        .groupBy("origin.parent")
+        .agg(F.sum(F.pow(F.col("lines") / F.col("origin.parent_lines"), 2)).alias("growth"))
+        .where("growth > 1")
+    )
+    members = entries.join(hits, "group").join(futile, "parent", "left_anti")
+    return (
+        rests.join(futile.withColumnRenamed("parent", "group"), "group"),
+        as_table(members.select("group", "node", "bytes", "probe", "line", "lines", "shortest")),
     )
-    return entries.join(broadcast_if_small(hits.select("group")), "group")
+
+
+def _without_shared_text(members: DataFrame, matching: LineMatching) -> DataFrame:
+    """Cut from each `line` its group's segment, and then what all in the group begin or end with.
+
+    Two lines that are similar around that segment stay as similar without it.
+    """
+    segments = matching.max_edits + 1
+    shorter_by, segment, shift = (
+        F.lit(list(values))[F.col("probe")] for values in zip(*_probes(matching.max_edits))
+    )
+    length = F.length("line") - shorter_by
+    start, end = (F.floor(n * length / segments) + shift for n in (segment, segment + 1))
+    rest = F.overlay("line", F.lit(""), (start + 1).cast("int"), (end - start).cast("int"))
+    rests = checkpoint(members.select("group", "node", "bytes", "lines", rest.alias("line")))
+
+    def shared_lengths(pairs: pa.Array) -> pa.Array:
+        return pa.array([len(commonprefix(pair)) for pair in pairs.to_pylist()], pa.int32())
+
+    # What the least and the greatest text begin with, all between them begin with too.
+    ends = {"head": F.col("line"), "tail": F.reverse("line")}
+    extremes = (F.array(F.min(text), F.max(text)).alias(name) for name, text in ends.items())
+    lengths = (map_values(F.col(name), shared_lengths, "int").alias(name) for name in ends)
+    shared = broadcast_if_small(rests.groupBy("group").agg(*extremes).select("group", *lengths))
+    middle = F.expr("substring(line, head + 1, greatest(length(line) - head - tail, 0))")
+    return rests.join(shared, "group").withColumn("line", middle).drop(*ends)
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -144,23 +226,9 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
                     yield shorter_by, segment, shift
 
 
-def _keys(matching: LineMatching, lines: pa.Array) -> pa.Array:
-    """Per line and probe, a hash of the substring, the segment's number and its line's length."""
-    shorter_by, segment, shift = np.array(list(_probes(matching.max_edits))).T
-    segments = matching.max_edits + 1
-
-    def keys_of(part: pa.Array) -> pa.Array:
-        symbols, offsets = arrays.code_points(part)
-        length = (np.diff(offsets) - 1)[:, None] - shorter_by
-        is_wanted = length >= matching.min_fuzzy_length
-        origin = offsets[:-1, None] + shift
-        starts = (origin + segment * length // segments)[is_wanted]
-        ends = (origin + (segment + 1) * length // segments)[is_wanted]
-        hashes = arrays.RollingHash(symbols).of_ranges(starts, ends)
-        keys = arrays.scramble(hashes + (length * segments + segment)[is_wanted])
-        return arrays.list_array(arrays.offsets_of(is_wanted.sum(axis=1)), keys)
-
-    return pa.concat_arrays([keys_of(lines[rows]) for rows in arrays.slices_of(lines)])
+def _keys(matching: LineMatching, min_length: int) -> Column:
+    keys = partial(segment_keys, max_edits=matching.max_edits, min_length=min_length)
+    return map_values(F.col("line"), arrays.by_slices(keys), "array<long>")
 
 
 def _verify(matching: LineMatching, lines: np.ndarray) -> Match:

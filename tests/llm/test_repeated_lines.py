@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -10,7 +11,12 @@ from hypothesis import strategies as st
 
 from daybook.llm.edit_distance import bounded_edit_distance
 from daybook.llm.linking import TILE_BYTES_SETTING
-from daybook.llm.repeated_lines import LineMatching, find_repeated_lines, remove_repeated_lines
+from daybook.llm.repeated_lines import (
+    LineMatching,
+    find_repeated_lines,
+    remove_repeated_lines,
+    segment_keys,
+)
 from tests.helpers import bag, settings, values
 from tests.llm.texts import documents, least_connected, prose
 
@@ -37,10 +43,19 @@ def test_the_banded_distance_equals_the_full_one_up_to_its_limit(left, right, li
     assert bounded_edit_distance(left, right, limit) == min(edit_distance(left, right), limit + 1)
 
 
+@hypothesis_settings(max_examples=2000, deadline=None)
+@given(st.text("abcdefé", max_size=14), st.randoms(), st.integers(0, 3))
+def test_a_line_probes_a_segment_of_every_similar_shorter_one(line, dice, edits):
+    pair = pa.array(sorted([line, edited(dice, line, edits)], key=len))
+    shorter, longer = segment_keys(pair, max_edits=edits, min_length=0).to_pylist()
+    assert set(shorter[: edits + 1]) & set(longer)
+
+
 @pytest.mark.parametrize(
     ("matching", "tile_bytes"),
     [
         (LineMatching(), 30_000),
+        (LineMatching(max_edits=1), 10_000),
         (LineMatching(max_edits=3, min_length=1, min_fuzzy_length=4), 1 << 21),
     ],
 )
@@ -52,6 +67,9 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, matching, tile_bytes):
         doc_id: [edited(dice, dice.choice(originals), dice.randint(0, 4)) for _ in range(5)]
         for doc_id in dice.sample(range(-(10**12), 10**12), 50)
     }
+    for doc_id in dice.sample(sorted(docs), 45):
+        name = "".join(dice.choices("xyz", k=8))
+        docs[doc_id] += [f"Posted by {name} in the forum", f"{name[:4]} has replied to {name[4:]}!"]
     lines = {
         (doc_id, line_no): line
         for doc_id, text in docs.items()
