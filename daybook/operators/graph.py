@@ -16,21 +16,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     adds edges, and none gathers the edges of a hub in one task. Edges from a node to itself are
     ignored.
     """
-    edges = edges.where("node != other").selectExpr(
-        "greatest(node, other) AS node", "least(node, other) AS other"
+    edges = (
+        edges.where("node != other")
+        .selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
+        .distinct()
     )
     while True:
-        edges = as_table(edges.distinct())
+        edges = as_table(edges)
         both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         inner_nodes = broadcast_if_small(
             both_ways.groupBy("node")
-            .agg(F.min("other").alias("lowest"), F.count("*").alias("degree"))
-            .where("lowest < node AND degree > 1")
-            .drop("degree")
+            .agg(F.min("other").alias("lowest"), F.max("other").alias("highest"))
+            .where("lowest < node AND lowest < highest")
+            .drop("highest")
         )
-        if inner_nodes.isEmpty():
-            roots = edges.selectExpr("other AS node", "other AS root").distinct()
-            return edges.selectExpr("node", "other AS root").unionByName(roots)
+        if not inner_nodes.count():
+            members = edges.selectExpr("explode(array(node, other)) AS node", "other AS root")
+            return members.distinct()
         edges = _small_star(_large_star(edges, inner_nodes))
 
 

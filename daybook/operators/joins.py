@@ -21,7 +21,9 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     Otherwise the join shuffles, and adaptive execution splits its skewed partitions.
     """
     rows = checkpoint(rows)
-    return rows.hint("broadcast" if rows.count() <= MAX_BROADCAST_ROWS else "merge")
+    # A few rows may lie in thousands of partitions. One wave of tasks is enough to read them.
+    packed = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    return packed.hint("broadcast") if packed.count() <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def join_null_safe(
