@@ -12,7 +12,7 @@ per member. A group too large for one tile is handled exactly, in three passes:
 So the work on a large group is its size times its stragglers, spread over as many tasks as needed.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -50,18 +50,20 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     # No member counts for more than half a tile, so a block is never meant for less than two.
     load = F.least(F.greatest("bytes", F.lit(_MIN_MEMBER_BYTES)) / tile_bytes, F.lit(0.5))
     members = checkpoint(members.select("group", "node", load.alias("load")))
-    residents = checkpoint(
-        members.join(broadcast_if_small(_distinct_groups(members)), "group").withColumns(
-            {"block": _deal("blocks", "block"), "visit": F.lit(0), "is_hub": F.lit(False)}
-        )
+    groups = broadcast_if_small(_distinct_groups(members))
+    placed = broadcast_if_small(members.join(groups, "group"))
+    residents = checkpoint(payloads.join(placed, "node")).withColumns(
+        {"block": _deal("blocks", "block"), "visit": F.lit(0), "is_hub": F.lit(False)}
     )
-    wanted = broadcast_if_small(residents.select("node").distinct())
-    search = partial(_search, payloads=checkpoint(payloads.join(wanted, "node")), matcher=matcher)
+    search = partial(_search, payload=payloads.drop("node").columns, matcher=matcher)
 
     reached, divided = search(residents), residents.where("blocks > 1")
-    if divided.count():
-        around_hubs = search(divided.unionByName(_hubs(divided, reached)))
-        reached = reached.union(around_hubs).union(search(_visits(divided, around_hubs)))
+    if placed.where("blocks > 1").count():
+        around_hubs = search(_with_hubs(divided, reached))
+        reached = reached.union(around_hubs)
+        stragglers = checkpoint(_stragglers(divided, around_hubs))
+        if stragglers.count():
+            reached = reached.union(search(_visits(divided, stragglers)))
     return reached.where("node != other").select("node", "other")
 
 
@@ -91,29 +93,33 @@ def _distinct_groups(members: DataFrame) -> DataFrame:
     )
 
 
-def _hubs(residents: DataFrame, reached: DataFrame) -> DataFrame:
-    """Each group's best connected members, no more than a block has, once for every block."""
+def _with_hubs(residents: DataFrame, reached: DataFrame) -> DataFrame:
+    """Tiles in which each group's best connected members, at most a block of them, join all."""
     place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("matches"), "node"))
+    ranked = reached.where("blocks > 1 AND matches > 0").withColumn("place", place)
+    hubs = broadcast_if_small(ranked.where(f"place <= {_HUBS}").select("group", "node", "place"))
+    blocks = F.when(F.col("is_hub"), _each_of("blocks")).otherwise(F.array("block"))
     return (
-        residents.join(reached.where("matches > 0"), ["group", "node"])
-        .withColumn("place", place)
-        .where(f"place <= {_HUBS} AND place <= size / blocks")
-        .withColumn("block", F.explode(_each_of("blocks")))
-        .withColumn("is_hub", F.lit(True))
-        .select(*residents.columns)
+        residents.join(hubs, ["group", "node"], "left")
+        .withColumn("is_hub", F.expr("(place <= size / blocks) IS TRUE"))
+        .withColumn("block", F.explode(blocks))
     )
 
 
-def _visits(residents: DataFrame, reached: DataFrame) -> DataFrame:
-    """Tiles in which every straggler of a divided group meets every block of it."""
+def _stragglers(residents: DataFrame, reached: DataFrame) -> DataFrame:
+    """The residents that are not connected to the member that most of their group reached."""
     main_hubs = (
         reached.groupBy("group", "other")
         .count()
         .groupBy("group")
         .agg(F.max_by("other", "count").alias("other"))
     )
-    settled = reached.join(broadcast_if_small(main_hubs), ["group", "other"])
-    stragglers = checkpoint(residents.join(settled, ["group", "node"], "left_anti"))
+    apart = reached.join(broadcast_if_small(main_hubs), ["group", "other"], "left_anti")
+    return residents.join(broadcast_if_small(apart), ["group", "node"], "left_semi")
+
+
+def _visits(residents: DataFrame, stragglers: DataFrame) -> DataFrame:
+    """Tiles in which every straggler of a divided group meets every block of it."""
     visits = F.ceil(F.sum("load")).alias("visits")
     parties = broadcast_if_small(stragglers.groupBy("group").agg(visits))
     visitors = (
@@ -133,28 +139,26 @@ def _each_of(choices: str) -> Column:
     return F.sequence(F.lit(0), F.col(choices) - 1)
 
 
-def _search(tiles: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+def _search(tiles: DataFrame, payload: Sequence[str], matcher: Matcher) -> DataFrame:
     """Per member of a tile the first one it is connected to, `other`, and the `matches` it made."""
-    columns = [name for name in payloads.columns if name != "node"]
     loaded = (
-        tiles.select(*_TILE, "is_hub", "node")
-        .join(payloads.hint("merge"), "node")
+        tiles.select(*_TILE, "blocks", "is_hub", "node", *payload)
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, F.desc("is_hub"), "node")
     )
 
     def search_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, _TILE):
-            values = [batch[name].to_numpy(zero_copy_only=False) for name in columns]
+            values = [batch[name].to_numpy(zero_copy_only=False) for name in payload]
             firsts, matches = np.zeros((2, len(batch)), np.int64)
             for start, end in pairwise(run_offsets(*(batch[name].to_numpy() for name in _TILE))):
                 match = matcher(*(column[start:end] for column in values))
                 firsts[start:end], matches[start:end] = _first_connected(end - start, match)
                 firsts[start:end] += start
-            found = [batch["group"], batch["node"], batch["node"].take(firsts), matches]
-            yield pa.record_batch(found, schema.names)
+            members = batch.select(["group", "blocks", "node"]).columns
+            yield pa.record_batch([*members, batch["node"].take(firsts), matches], schema.names)
 
-    schema = loaded.selectExpr("group", "node", "node AS other", "0L AS matches").schema
+    schema = loaded.selectExpr("group", "blocks", "node", "node AS other", "0L AS matches").schema
     return checkpoint(map_batches(loaded, search_tiles, schema.toNullable()))
 
 

@@ -136,7 +136,7 @@ def _sketch(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch
 
 
 def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of each list, named by its value.
+    """The members of each list, named by its value, with the `frequency` of that in sketches.
 
     If two sketches share at least n values, they still share one after each has left out its n - 1
     most frequent. Small sets have a higher n than the sampling bound gives, as they can differ from
@@ -154,7 +154,7 @@ def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
         postings.join(frequencies, "group")
         .withColumn("place", F.row_number().over(most_frequent_first))
         .where("place >= least_shared")
-        .select("group", "node", "n_shingles")
+        .selectExpr("group", "node", "n_shingles", "count AS frequency")
     )
 
 
@@ -163,11 +163,10 @@ def _thin_out(lists: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
 
     Pages that are mostly one template look alike in their sketches, and would all be compared.
     """
-    sizes = lists.groupBy("group").count()
-    crowded = broadcast_if_small(sizes.where(F.col("count") > crowd_size(lists.sparkSession)))
-    if not crowded.count():
+    is_crowded = F.col("frequency") > crowd_size(lists.sparkSession)
+    crowd = broadcast_if_small(lists.where(is_crowded).select("node").distinct())
+    if not crowd.count():
         return lists
-    crowd = broadcast_if_small(lists.join(crowded, "group").select("node").distinct())
 
     def all_shingles(part: pa.Array) -> pa.Array:
         return pa.array(list(shingle_sets(part, similarity.shingle_words)), pa.list_(pa.int64()))
@@ -184,12 +183,8 @@ def _thin_out(lists: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     )
     size = F.col("n_shingles")
     may_link = similarity.is_reached(size - F.coalesce("unshared", F.lit(0)), size)
-    return (
-        lists.join(crowded, "group", "left")
-        .join(broadcast_if_small(unshared), "node", "left")
-        .where(F.isnull("count") | may_link)
-        .select(*lists.columns)
-    )
+    counted = lists.join(broadcast_if_small(unshared), "node", "left")
+    return counted.where(may_link | ~is_crowded).drop("unshared")
 
 
 def _relatives(lists: DataFrame, families: DataFrame) -> DataFrame:
@@ -197,7 +192,7 @@ def _relatives(lists: DataFrame, families: DataFrame) -> DataFrame:
 
     But a large, loose family, such as a long chain of revisions, has fewer pairs list by list.
     """
-    listed = checkpoint(lists.join(broadcast_if_small(families), "node"))
+    listed = lists.join(broadcast_if_small(families), "node")
     squares = F.sum(F.pow("count", 2)).alias("listed_pairs")
     sizes = families.groupBy("root").count().where(F.col("count") > crowd_size(lists.sparkSession))
     loose = (
