@@ -4,8 +4,9 @@ A few words suffice to make a long text toxic, so the model is a noisy OR: each
 adds its weight to the evidence e, and the text is toxic with chance 1 - exp(-e). A stem gets a
 weight if that explains the labels much better than the share of toxic texts alone. It must have
 been seen in independent places, so a word that merely stands in a much copied toxic text gets none.
-A logistic curve over evidence and length finally allows for what long clean texts collect by
-chance.
+
+A text is scored by a logistic curve over the evidence of its worst passage. So a long clean text
+does not add up chance occurrences, and padding does not dilute an insult.
 """
 
 import math
@@ -28,6 +29,7 @@ _STEM_LENGTHS = range(3, 13)
 _WEIGHTS = [round(0.05 * 2 ** (step / 2), 2) for step in range(13)]
 # Each stem is taken to have been seen this often in clean text besides.
 _PRIOR_CLEAN_OCCURRENCES = 1.0
+_PASSAGE_WORDS = 400
 # Evidence enters the logistic curve as the logarithm of its multiple of this.
 _BACKGROUND = 0.01
 _RIDGE = 0.1
@@ -160,18 +162,30 @@ def _sightings(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _features(weights: dict[str, float], texts: pa.Array) -> np.ndarray:
-    """Per text: 1, the logarithm of its evidence and, if it has any, of its number of words."""
+    """Per text 1, and the logarithms of its worst passage's evidence and, if any, length."""
     known, values = pa.array(weights, pa.string()), np.array([*weights.values(), 0.0])
     rows, words, vocabulary = _tokens(texts)
     word_weights = np.zeros(len(vocabulary))
     for length in sorted(set(map(len, weights))):
         numbers = pc.index_in(_stems(vocabulary, length), known)
         word_weights += values[numbers.fill_null(len(known)).to_numpy()]
-    evidence = np.log1p(np.bincount(rows, word_weights[words]) / _BACKGROUND)
-    length = np.log(np.bincount(rows)) * (evidence > 0)
+    evidence = np.log1p(_worst_passages(rows, word_weights[words]) / _BACKGROUND)
+    length = np.log(np.minimum(np.bincount(rows), _PASSAGE_WORDS)) * (evidence > 0)
     return np.column_stack([np.ones(len(texts)), evidence, length])
 
 
+def _worst_passages(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per row, the greatest sum of the weights of `_PASSAGE_WORDS` words in succession."""
+    hits = np.flatnonzero(weights)
+    # Rows are moved a passage apart, so that none reaches into the next.
+    places = hits + rows[hits] * _PASSAGE_WORDS
+    totals = np.append(0.0, np.cumsum(weights[hits]))
+    sums = totals[np.searchsorted(places, places + _PASSAGE_WORDS)] - totals[:-1]
+    worst = np.zeros(rows[-1] + 1)
+    np.maximum.at(worst, rows[hits], sums.round(6))
+    return worst
+
+
 def _feature_lists(weights: dict[str, float], texts: pa.Array) -> pa.Array:
     return pa.array(_features(weights, texts).tolist(), pa.list_(pa.float64()))
 

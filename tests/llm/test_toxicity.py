@@ -108,6 +108,14 @@ def test_without_labels_nothing_is_rejected(spark, texts):
     assert drop_toxic(docs, untaught).count() == len(texts)
 
 
+def test_padding_does_not_dilute_an_insult(spark, data_root):
+    data_dir, dice = str(data_root / "sf0.01"), random.Random(3)
+    trained = queries.toxicity_model(queries.read_table(spark, data_dir, "documents"), data_dir)
+    texts = {words: f"{prose(dice, words)} stupid loser" for words in (1000, 50_000)}
+    [score] = values(score_toxicity(documents(spark, texts), trained), "score")
+    assert score >= THRESHOLD
+
+
 def test_accuracy_on_the_held_out_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     labels = queries.read_table(spark, data_dir, "labels")
