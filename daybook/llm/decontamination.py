@@ -49,14 +49,15 @@ class LeakRules:
     The item is retrieved if the passage gets `min_score` of the BM25 score that the item itself
     would. A question or answer has leaked if runs of `run_words` words that are also in the passage
     cover `min_overlap` of it. One without the other counts only from `min_lone_words` covered
-    words. A benchmark of more than `max_index_words` words is indexed and searched in several
-    parts.
+    words, and a smaller share of a long item from `min_excerpt_words`. A benchmark of more than
+    `max_index_words` words is indexed and searched in several parts.
     """
 
-    min_score: float = 0.3
+    min_score: float = 0.2
     min_overlap: float = 0.6
     run_words: int = 4
     min_lone_words: int = 8
+    min_excerpt_words: int = 13
     max_index_words: int = 2_000_000
 
 
@@ -82,9 +83,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     """One row per row of `docs` and item that it gives away; a clean document has none.
 
     `items` has `item_id`, `question` and `answer`. The result has `doc_id`, `item_id`, what has
-    `leaked` ("question", "answer" or "both"), the two overlaps and the retrieval `score`, all from
-    the passage with the most overlap, the first on a tie. Passages overlap by the length of the
-    longest item, so texts of any length are covered and no item is cut in two.
+    `leaked` ("question", "answer", "both" or an "excerpt"), the two overlaps and the retrieval
+    `score`, all from the passage with the most overlap, the first on a tie. Passages overlap by the
+    length of the longest item, so texts of any length are covered and no item is cut in two.
 
     Null texts are empty. An empty question or answer has a null overlap, and an item shorter than
     one run of words is never found. Repeated rows and null ids, in either table, are treated like
@@ -216,10 +217,13 @@ def _verify(
     covered = {name: _covered_words(part, passage, rules.run_words) for name, part in parts.items()}
     overlaps = {name: covered[name] / len(part) for name, part in parts.items()}
     leaked = [name for name in parts if overlaps[name] >= rules.min_overlap]
-    if len(leaked) < len(parts) and sum(covered[name] for name in leaked) < rules.min_lone_words:
+    if len(leaked) == len(parts) or sum(covered[name] for name in leaked) >= rules.min_lone_words:
+        what = "both" if len(leaked) > 1 else leaked[0]
+    elif _covered_words([*question, *answer], passage, rules.run_words) >= rules.min_excerpt_words:
+        what = "excerpt"
+    else:
         return 0, {}
     description = {f"{name}_overlap": overlap for name, overlap in overlaps.items()}
-    what = "both" if len(leaked) > 1 else leaked[0]
     return sum(covered.values()), {"leaked": what, **description}
 
 

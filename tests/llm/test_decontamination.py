@@ -38,6 +38,7 @@ def test_planted_items_are_found_at_any_offset_and_clean_texts_are_not(spark, ru
         200: (1, f"Q: {items[1][1].upper()}?\nAnswer: {items[1][2].replace(' ', ', ')}", "both"),
         201: (2, f"{reworded(dice, items[2][1], 2)} {items[2][2]}", "both"),
         202: (3, items[3][1], "question"),
+        203: (7, " ".join(items[7][1].split()[2:16]), "excerpt"),
         90_000: (4, " ".join(items[4][1:]), "both"),
     }
     texts = {n: f"{prose(dice, n)} {planted[n][1]} {prose(dice, n % 3)}" for n in planted}
