@@ -179,13 +179,11 @@ def whole_groups(
     """Rows sorted by a numeric key, in batches of about `min_bytes` that divide no group."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        last_group = run_offsets(*(batch[name].to_numpy() for name in key))[-2]
-        if last_group and sum(part.nbytes for part in [*held, batch]) >= min_bytes:
-            yield pa.concat_batches([*held, batch[:last_group]])
-            held, batch = [], batch[last_group:]
-        elif held and any(held[-1][name][-1] != batch[name][0] for name in key) and not last_group:
-            yield pa.concat_batches(held)
-            held = []
         held.append(batch)
+        if sum(part.nbytes for part in held) >= min_bytes:
+            rows = pa.concat_batches(held)
+            if last_group := run_offsets(*(rows[name].to_numpy() for name in key))[-2]:
+                yield rows[:last_group]
+            held = [rows[last_group:]]
     if held:
         yield pa.concat_batches(held)

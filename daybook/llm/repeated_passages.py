@@ -30,7 +30,7 @@ from daybook.storage import checkpoint
 SHARD_BYTES = 1 << 20
 
 _MAX_PIECE_WINDOWS = 128
-_SURVEYED_SHARE = 1 / 32
+_SAMPLED_SHARE = 1 / 32
 # An anchor is crowded if its distinct pieces would fill a shard, or this share of a partition.
 _CROWDED_PIECES = 16_384
 _CROWDED_PARTITION_SHARE = 1 / 8
@@ -88,13 +88,13 @@ def _crowded_anchors(texts: DataFrame, width: int) -> np.ndarray:
 
     A sample finds them. It only decides where windows meet, and never changes the result.
     """
-    sample = _pieces(texts.sample(_SURVEYED_SHARE, seed=0), width, np.empty(0, np.int64))
+    sample = _pieces(texts.sample(_SAMPLED_SHARE, seed=0), width, np.empty(0, np.int64))
     sightings = checkpoint(
         sample.where("NOT is_copy").groupBy("anchor").agg(F.count_distinct("digest").alias("count"))
     )
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per_partition = (sightings.select(F.sum("count")).first()[0] or 0) / partitions
-    limit = min(_CROWDED_PIECES * _SURVEYED_SHARE, _CROWDED_PARTITION_SHARE * per_partition)
+    limit = min(_CROWDED_PIECES * _SAMPLED_SHARE, _CROWDED_PARTITION_SHARE * per_partition)
     crowded = sightings.where(F.col("count") >= max(limit, _MIN_SIGHTINGS))
     most_crowded = crowded.orderBy(F.desc("count")).limit(MAX_BROADCAST_ROWS)
     return np.sort(most_crowded.toArrow()["anchor"].to_numpy())
