@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.corpus import columns_of, identified, unused_name, whole_text, word_count
-from daybook.llm.workers import ship_package
+from daybook.llm.workers import prepare_workers
 from daybook.operators.joins import broadcast_if_small, join_null_safe
 from daybook.storage import checkpoint
 
@@ -159,7 +159,7 @@ def _quotas(histogram: DataFrame, seed: int) -> DataFrame:
         lengths = lengths.append_column("epochs", pa.repeat(epochs, len(sizes)))
         return lengths.append_column("quota", quotas)
 
-    ship_package(histogram.sparkSession.sparkContext)
+    prepare_workers(histogram.sparkSession)
     fitted = f"{histogram.schema.toNullable().toDDL()}, epochs long, quota long"
     return histogram.groupBy("source").applyInArrow(fit_source, fitted)
 

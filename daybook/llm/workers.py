@@ -18,6 +18,9 @@ from daybook.storage import Folder, shared_folder
 
 type Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 7 << 20
+
 
 def map_batches(
     rows: DataFrame,
@@ -25,7 +28,7 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """Pass each partition through a function of Arrow batches."""
-    ship_package(rows.sparkSession.sparkContext)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -35,12 +38,23 @@ def map_values(values: Column, function: Callable[[pa.Array], pa.Array], result:
     def apply(array: pa.Array) -> pa.Array:
         return function(array)
 
-    ship_package(SparkSession.active().sparkContext)
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, result)(values)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and limit Arrow batches unless the session has a limit of its own.
+
+    A task holds several copies of its batch, all outside the JVM's heap. With Spark's default of
+    64 MiB, batches of long texts would take hundreds of megabytes per core.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_package(spark.sparkContext)
+
+
 @cache
-def ship_package(context: SparkContext) -> None:
+def _ship_package(context: SparkContext) -> None:
     """Give the package's source to all present and future executors, once per application.
 
     A package that is itself imported from an archive came with the job, and is there already.
