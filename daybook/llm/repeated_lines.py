@@ -8,6 +8,7 @@ hashes are shuffled for the whole corpus; texts follow for the candidates alone.
 under one segment, as those of a template do, are joined again by what remains of them.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -129,9 +130,10 @@ def segment_keys(lines: pa.Array, max_edits: int, min_length: int) -> pa.Array:
 def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """The lines that can be repeats, each with its place as `node`."""
     split = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
+    is_long_enough = F.length(F.substring("line", 1, matching.min_length)) == matching.min_length
     return (
         docs.select(F.col("doc_id").cast("long"), split)
-        .where((F.length("line") >= matching.min_length) & F.col("line").rlike(r"\S"))
+        .where(is_long_enough & (F.ltrim("line", F.lit(string.whitespace)) != ""))
         .select(F.struct("doc_id", "line_no").alias("node"), "line")
     )
 
