@@ -6,7 +6,7 @@ column is given a default that no real value equals, which lets the executors te
 """
 
 import operator
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
 
@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from daybook.schema import SchemaMismatchError
 from daybook.storage import Folder
@@ -44,7 +44,13 @@ def require_in_every_file(spark: SparkSession, path: str, declared: StructType)
     if Folder(spark, path).is_file():
         return
     rows = spark.read.schema(_with_defaults(declared)).parquet(path)
-    offenders = rows.where(_lacks_any(declared)).select(_complaint(declared).alias("complaint"))
+    # One NaN voids a column's statistics. Probed apart, such a column has no others read with it.
+    doubles = [field for field in declared if field.dataType == DoubleType()]
+    probes = (
+        rows.where(_lacks_any(fields)).select(_complaint(fields).alias("complaint"))
+        for fields in (doubles, [field for field in declared if field not in doubles])
+    )
+    offenders = reduce(DataFrame.union, probes)
     if complaint := offenders.select(F.min("complaint")).first()[0]:
         raise SchemaMismatchError(complaint)
 
@@ -86,10 +92,10 @@ def _is_absent(field: StructField) -> Column:
     return F.col(field.name) == F.expr(_default(field))
 
 
-def _lacks_any(declared: StructType) -> Column:
-    return reduce(operator.or_, map(_is_absent, declared))
+def _lacks_any(fields: Iterable[StructField]) -> Column:
+    return reduce(operator.or_, map(_is_absent, fields), F.lit(False))
 
 
-def _complaint(declared: StructType) -> Column:
-    absent = (F.when(_is_absent(field), field.name) for field in declared)
+def _complaint(fields: Iterable[StructField]) -> Column:
+    absent = (F.when(_is_absent(field), field.name) for field in fields)
     return F.concat_ws(" ", F.input_file_name(), F.lit(_LACKS), *absent)

@@ -51,6 +51,7 @@ def test_a_feed_with_other_columns_is_refused(spark, tmp_path, change):
 SPOILED = {
     "renamed": lambda feed: feed.withColumnRenamed("event_id", "eventId"),
     "missing": lambda feed: feed.drop("ingested_at"),
+    "missing double": lambda feed: feed.drop("amount"),
     "retyped": lambda feed: feed.withColumn("order_id", F.lit("1")),
 }
 
