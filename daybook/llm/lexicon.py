@@ -131,7 +131,7 @@ def _without_overlaps(ranked: list[tuple[str, float]]) -> dict[str, float]:
 
 
 def _count_stems(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.text_slices(batches, 8 * arrays.SLICE_BYTES):
+    for batch in arrays.text_slices(batches, 2 * arrays.SLICE_BYTES):
         _, words, vocabulary = _tokens(batch["text"])
         counts = np.bincount(words)
         for length in _STEM_LENGTHS:

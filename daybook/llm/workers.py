@@ -28,8 +28,14 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """Pass each partition through a function of Arrow batches."""
+
+    def apply(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        # Workers outlive their tasks, and would keep the memory of the greediest.
+        pa.default_memory_pool().release_unused()
+
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def map_values(values: Column, function: Callable[[pa.Array], pa.Array], result: str) -> Column:
