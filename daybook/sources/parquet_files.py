@@ -6,6 +6,7 @@ column is given a default that no real value equals, which lets the executors te
 """
 
 import operator
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -30,7 +31,9 @@ _ABSENT = {
     "timestamp_ntz": "TIMESTAMP_NTZ '+200000-01-01 00:00:00'",
 }
 _LACKS = "lacks the declared columns"
-_SYMPTOMS = (_LACKS, "PARQUET_COLUMN_DATA_TYPE_MISMATCH", "CANNOT_MERGE")
+_MISMATCH = re.compile(
+    rf"\[(USER_RAISED_EXCEPTION\].*{_LACKS}|\S*PARQUET_COLUMN_DATA_TYPE_MISMATCH|CANNOT_MERGE).*"
+)
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType:
@@ -69,7 +72,7 @@ def refusing_mismatches(path: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        causes = [line for line in str(error).splitlines() if any(s in line for s in _SYMPTOMS)]
+        causes = [match[0] for match in _MISMATCH.finditer(str(error))]
         if not causes:
             raise
         raise SchemaMismatchError(f"{path} does not match its schema: {causes[-1]}") from error
