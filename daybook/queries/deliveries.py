@@ -106,7 +106,7 @@ def evolving_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = dataset.as_deliveries(dataset.messages(spark, data_dir), "enqueued_at")
     for number, messages in enumerate(deliveries, start=1):
         table.load(messages, f"part-{number}")
-    return table.read()
+    return table.read().withColumn("extra", F.to_json("extra"))
 
 
 def batch_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
