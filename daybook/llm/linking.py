@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import run_offsets, whole_groups
+from daybook.llm.bloom import join_rare
 from daybook.llm.workers import Batches, map_batches
 from daybook.operators.joins import broadcast_if_small
 from daybook.storage import checkpoint
@@ -52,7 +53,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, matcher: Matcher) ->
     members = checkpoint(members.select("group", "node", load.alias("load")))
     groups = broadcast_if_small(_distinct_groups(members))
     placed = broadcast_if_small(members.join(groups, "group"))
-    residents = checkpoint(payloads.join(placed, "node")).withColumns(
+    residents = checkpoint(join_rare(payloads, placed, "node")).withColumns(
         {"block": _deal("blocks", "block"), "visit": F.lit(0), "is_hub": F.lit(False)}
     )
     search = partial(_search, payload=payloads.drop("node").columns, matcher=matcher)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm import arrays
+from daybook.llm.bloom import join_rare
 from daybook.llm.corpus import attach, identified, let, unused_name, whole_text
 from daybook.llm.edit_distance import bounded_edit_distance
 from daybook.llm.linking import Match, crowd_size, spanning_links
@@ -70,13 +71,13 @@ def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
         .agg(F.min("node").alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    hashed = hashed.join(broadcast_if_small(equal_lines.drop("copies")), "digest", "left")
-    hashed = hashed.withColumn("first", F.coalesce("first", "node"))
+    firsts = broadcast_if_small(equal_lines.drop("copies"))
 
-    candidates = _candidates(hashed.where("node = first"), lines, matching)
+    candidates = _candidates(hashed, firsts, lines, matching)
     classes = connected_components(spanning_links(candidates, lines, partial(_verify, matching)))
     return (
-        hashed.join(broadcast_if_small(classes.withColumnRenamed("node", "first")), "first", "left")
+        _with_first(hashed, firsts)
+        .join(broadcast_if_small(classes.withColumnRenamed("node", "first")), "first", "left")
         .withColumn("root", F.coalesce("root", "first"))
         .where("node != root")
         .selectExpr(
@@ -138,11 +139,20 @@ def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
 
 
-def _candidates(hashed: DataFrame, lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _with_first(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add the `first` line that equals each row's, which may be its own."""
+    return rows.join(firsts, "digest", "left").withColumn("first", F.coalesce("first", "node"))
+
+
+def _candidates(
+    hashed: DataFrame, firsts: DataFrame, lines: DataFrame, matching: LineMatching
+) -> DataFrame:
     """Groups of distinct lines, such that any two similar ones share a group."""
     is_crowded = F.col("lines") > crowd_size(lines.sparkSession)
-    entries = hashed.select("node", "bytes", F.posexplode("keys").alias("probe", "group"))
-    members = checkpoint(entries.join(_hits(entries, matching), "group"))
+    entry = ["node", "bytes", "digest", F.posexplode("keys").alias("probe", "group")]
+    hits = _hits(_with_first(hashed, firsts).where("node = first").select(*entry), matching)
+    found = join_rare(hashed.select(*entry), hits, "group")
+    members = checkpoint(_with_first(found, firsts).where("node = first").drop("digest", "first"))
     settled, crowds = [members.where(~is_crowded)], members.where(is_crowded)
     while crowds.count():
         if "line" not in crowds.columns:

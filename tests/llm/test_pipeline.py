@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from daybook.llm import corpus
+from daybook.llm import bloom, corpus
 from daybook.operators import joins
 from tests.helpers import settings, table_of, values
 from tests.llm.texts import by_id, prose, reworded, with_clashing_columns
@@ -49,8 +49,8 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path, monk
     if joins_by == "shuffle":
         changes["spark.sql.autoBroadcastJoinThreshold"] = "-1"
         changes["spark.sql.adaptive.enabled"] = "false"
-        for module in (joins, corpus):
-            monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 0)
+        for module in (joins, corpus, bloom):
+            monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 1)
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     columns, left = docs.dtypes, set(texts)
     with settings(spark, changes):

@@ -4,7 +4,8 @@ import random
 import re
 
 from daybook.llm import queries, sql
-from daybook.llm.urls import BlockedBloomFilter, judge_urls
+from daybook.llm.bloom import BlockedBloomFilter
+from daybook.llm.urls import judge_urls
 from tests.helpers import assert_matches_sql, bag, physical_plan, table_of, values
 from tests.llm.texts import with_clashing_columns
 
