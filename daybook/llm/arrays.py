@@ -1,9 +1,10 @@
 """NumPy helpers that let a task work on many texts at once, in bounded slices."""
 
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,11 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE_BASE = pow(_BASE, -1, 1 << 64)
 # Polynomial hashes of longer strings have collisions that do not depend on the base.
 _LONGEST_ROLLED_WORD = 256
+_TABLE_BITS = 20
+_TABLE_SIZE = 1 << _TABLE_BITS
+
+# A slice of text, and on to the end of a word that cannot be one letter of a spaced-out one.
+_PART = re.compile(rf".{{1,{SLICE_BYTES}}}+.*?(?:[^\W_]{{2}}[ \t-\r]|\Z)", re.DOTALL)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -95,41 +101,48 @@ class RollingHash:
     """64-bit hashes of any ranges of a sequence, each in constant time."""
 
     def __init__(self, symbols: np.ndarray) -> None:
-        size = len(symbols)
-        powers, self._inverse_powers = _powers(max(size, 2 * SLICE_BYTES - 1).bit_length())
-        self._sums = np.zeros(size + 1, np.int64)
-        terms = np.add(symbols, 1, out=self._sums[1:], dtype=np.int64)
-        terms *= powers[:size]
-        np.cumsum(terms, out=terms)
+        self._sums = np.zeros(len(symbols) + 1, np.int64)
+        np.add(symbols, 1, out=self._sums[1:], dtype=np.int64)
+        np.cumsum(_times_powers(self._sums, _BASE), out=self._sums)
 
     def of_ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The hash of each range."""
-        return scramble((self._sums[ends] - self._sums[starts]) * self._inverse_powers[starts])
+        hashes = self._sums[ends] - self._sums[starts]
+        hashes *= _powers(_INVERSE_BASE)[starts & (_TABLE_SIZE - 1)]
+        if len(self._sums) > _TABLE_SIZE:
+            hashes *= _powers(_INVERSE_BASE, _TABLE_SIZE)[starts >> _TABLE_BITS]
+        return scramble(hashes)
 
     def of_windows(self, width: int) -> np.ndarray:
         """A cheaper hash of every range of one width, which is random only in its high bits."""
-        differences = self._sums[width:] - self._sums[:-width]
-        differences *= self._inverse_powers[: len(differences)]
-        return differences
+        return _times_powers(self._sums[width:] - self._sums[:-width], _INVERSE_BASE)
 
 
-@lru_cache(maxsize=2)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The base to the powers 1, 2, 3, ... and to the powers 0, -1, -2, ..."""
-    rising = np.cumprod(np.full(1 << bits, _BASE, np.uint64))
-    falling = np.cumprod(np.full(1 << bits, _INVERSE_BASE, np.uint64)) * np.uint64(_BASE)
-    return rising.view(np.int64), falling.view(np.int64)
+@cache
+def _powers(base: int, step: int = 1) -> np.ndarray:
+    """A table of fixed size: the base to the powers 0, `step`, twice `step` and so on."""
+    factors = np.full(_TABLE_SIZE, pow(base, step, 1 << 64), np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors).view(np.int64)
 
 
-def hash_words(
-    symbols: np.ndarray, in_word: np.ndarray, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per word of texts laid end to end, and the offsets of the texts counted in words."""
+def _times_powers(values: np.ndarray, base: int) -> np.ndarray:
+    """Multiply each value, in place, by the base to the power of its position."""
+    for number, start in enumerate(range(0, len(values), _TABLE_SIZE)):
+        part = values[start : start + _TABLE_SIZE]
+        part *= _powers(base)[: len(part)]
+        if number:
+            part *= _powers(base, _TABLE_SIZE)[number]
+    return values
+
+
+def hash_words(symbols: np.ndarray, in_word: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each of the texts that are laid end to end, a hash per word."""
     starts, ends = true_runs(in_word)
     hashes = RollingHash(symbols).of_ranges(starts, ends)
     for word in np.flatnonzero(ends - starts > _LONGEST_ROLLED_WORD):
         hashes[word] = xxhash.xxh3_64_intdigest(symbols[starts[word] : ends[word]].tobytes()) >> 1
-    return hashes, np.searchsorted(starts, offsets)
+    return list_array(np.searchsorted(starts, offsets), hashes)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -167,6 +180,29 @@ def by_slices(function: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array],
     return lambda texts: pa.concat_arrays([function(texts[rows]) for rows in slices_of(texts)])
 
 
+def parts_of(texts: pa.Array) -> pa.ListArray:
+    """Each text as a list of parts: itself, or if it is longer than a slice, cut between words."""
+    if pc.binary_length(texts).to_numpy().max(initial=0) <= SLICE_BYTES:
+        return list_array(np.arange(len(texts) + 1), texts)
+    return pa.array(map(_PART.findall, texts.to_pylist()), pa.list_(pa.string()))
+
+
+def by_parts(function: Callable[[pa.Array], pa.Array], texts: pa.Array) -> pa.ListArray:
+    """Per text, a function's results for its parts, of which it gets a bounded slice at a time."""
+    parts = parts_of(texts)
+    results = by_slices(function)(parts.values) if len(texts) else function(texts)
+    return list_array(parts.offsets.to_numpy(), results)
+
+
+def words_by_parts(
+    word_lists: Callable[[pa.Array], pa.Array], texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """What a function lists for the words of the texts, end to end, and the texts' offsets."""
+    parts = by_parts(word_lists, texts)
+    offsets = parts.values.offsets.take(parts.offsets).cast(pa.int64())
+    return parts.values.values.to_numpy(), offsets.to_numpy()
+
+
 def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batches, cut so that each holds a bounded amount of `text`."""
     for batch in batches:

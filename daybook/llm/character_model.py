@@ -57,7 +57,8 @@ def _count(batches: Batches) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << _SLOT_BITS)
     folded = arrays.folded_alphanumerics()
     letters = _narrow(np.where(folded > ord("9"), folded, BREAK)).astype(np.int16)
-    for batch in arrays.text_slices(batches):
+    parts = (pa.record_batch({"text": arrays.parts_of(batch["text"]).values}) for batch in batches)
+    for batch in arrays.text_slices(parts):
         symbols = np.append(np.int16(BREAK), letters.take(arrays.code_points(batch["text"])[0]))
         grams = np.sort(_grams(symbols))
         runs = arrays.run_offsets(grams)

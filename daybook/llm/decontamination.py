@@ -147,7 +147,7 @@ def _collect_index(items: DataFrame, postings: DataFrame) -> _Index:
     return _Index(BlockMaxIndex(terms, numbers, impacts), table)
 
 
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _word_lists(texts: pa.Array) -> pa.Array:
     symbols, offsets = arrays.code_points(texts)
     folded = arrays.folded_alphanumerics().take(symbols)
     return arrays.hash_words(folded, folded != 0, offsets)
@@ -160,11 +160,6 @@ def _terms(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return arrays.scramble(words[starts]) + words[starts + 1], arrays.offsets_of(counts)
 
 
-def _word_lists(texts: pa.Array) -> pa.Array:
-    words, offsets = _words(texts)
-    return arrays.list_array(offsets, words)
-
-
 def _term_lists(word_lists: pa.Array) -> pa.Array:
     word_offsets = arrays.offsets_of(word_lists.value_lengths().to_numpy())
     terms, offsets = _terms(word_lists.flatten().to_numpy(), word_offsets)
@@ -193,7 +188,7 @@ def _retrieve(
     texts: pa.Array, index: BlockMaxIndex, stride: int, min_score: float
 ) -> Iterator[tuple[int, list[int], int, float]]:
     """Every (row, words of a passage, item, score). A passage of two strides starts at each one."""
-    words, word_offsets = _words(texts)
+    words, word_offsets = arrays.words_by_parts(_word_lists, texts)
     terms, term_offsets = _terms(words, word_offsets)
     passage_counts = -(-np.diff(term_offsets) // stride)
     passage_offsets, passage_rows = arrays.offsets_of(passage_counts), arrays.owners(passage_counts)

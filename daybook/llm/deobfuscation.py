@@ -6,7 +6,7 @@ the reading for which the channel's costs and those of a character model are lea
 distinct doubtful words of a batch are decoded together, one position per step.
 """
 
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +51,11 @@ _MAX_LATTICE_LENGTH = 64
 
 def restore(texts: pa.Array, model: CharacterModel) -> pa.Array:
     """The likeliest plain words of each text, in lower case and separated by single spaces."""
+    readings = arrays.by_parts(partial(_restore_parts, model=model), texts).to_pylist()
+    return pa.array([" ".join(filter(None, parts)) for parts in readings], pa.string())
+
+
+def _restore_parts(texts: pa.Array, model: CharacterModel) -> pa.Array:
     observed = _observe(texts)
     is_letter = _is_letter(observed)
     reading = np.where(is_letter, observed, BREAK)

@@ -110,9 +110,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Per text, the distinct hashes of its shingles in ascending order."""
     for rows in arrays.slices_of(texts):
-        data, offsets = arrays.utf8_bytes(pc.ascii_lower(texts[rows]))
-        in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
-        words, word_offsets = arrays.hash_words(data, in_word, offsets)
+        words, word_offsets = arrays.words_by_parts(_word_lists, texts[rows])
         word_counts = np.diff(word_offsets)
         widths = np.clip(word_counts, 1, shingle_words)
         counts = word_counts - widths + 1
@@ -121,6 +119,12 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
         yield from map(arrays.distinct, np.split(hashes, np.cumsum(counts)[:-1]))
 
 
+def _word_lists(texts: pa.Array) -> pa.Array:
+    data, offsets = arrays.utf8_bytes(pc.ascii_lower(texts))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    return arrays.hash_words(data, in_word, offsets)
+
+
 def _sketch(similarity: Similarity, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.text_slices(batches):
         sets = list(shingle_sets(batch["text"], similarity.shingle_words))

@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ _MIN_SIGHTINGS = 4
 
 _PIECES = "anchor long, digest long, doc_id long, start int, windows short, is_copy boolean"
 _SPANS = "doc_id long, start int, end int"
+_STRETCH = ["doc_id", "origin", "text"]
 
 
 def remove_repeated_passages(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
@@ -110,7 +112,7 @@ def _pieces(texts: DataFrame, width: int, crowded: np.ndarray) -> DataFrame:
 def _describe_pieces(width: int, crowded: Broadcast, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Copies within a batch are settled here, and scattered so that no anchor receives them all."""
     for batch in filter(len, batches):
-        parts = [_cut_pieces(part, width, crowded.value) for part in arrays.text_slices([batch])]
+        parts = [_cut_pieces(part, width, crowded.value) for part in _stretches(batch, width)]
         anchor, digest, doc_id, start, windows = map(np.concatenate, zip(*parts))
         order = np.argsort(digest, kind="stable")
         is_copy = np.empty(len(order), bool)
@@ -127,6 +129,21 @@ def _describe_pieces(width: int, crowded: Broadcast, batches: Batches) -> Iterat
         )
 
 
+def _stretches(batch: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
+    """Bounded slices of the texts, with the `origin` of each `text` in its document.
+
+    A long text is cut into stretches that overlap so that each window lies in exactly one.
+    """
+    for texts in arrays.text_slices([batch]):
+        # Only the last text of a slice can be longer than a slice.
+        content, extent = texts["text"][-1].as_buffer(), arrays.SLICE_BYTES + width - 1
+        heads = pc.binary_slice(texts["text"].cast(pa.binary()), 0, extent)
+        yield pa.record_batch([texts["doc_id"], pa.repeat(0, len(texts)), heads], _STRETCH)
+        for origin in range(arrays.SLICE_BYTES, len(content) - width + 1, arrays.SLICE_BYTES):
+            stretch = content[origin : origin + extent].to_pybytes()
+            yield pa.record_batch([texts["doc_id"][-1:], [origin], [stretch]], _STRETCH)
+
+
 def _cut_pieces(batch: pa.RecordBatch, width: int, crowded: np.ndarray) -> tuple[np.ndarray, ...]:
     """The anchor, digest, document, start and number of windows of each piece."""
     data, offsets = arrays.utf8_bytes(batch["text"])
@@ -146,8 +163,8 @@ def _cut_pieces(batch: pa.RecordBatch, width: int, crowded: np.ndarray) -> tuple
     anchors = least[starts] ^ np.where(np.repeat(is_crowded, parts), digests, 0)
 
     document = np.searchsorted(offsets, starts, "right") - 1
-    doc_ids = batch["doc_id"].to_numpy()[document]
-    return anchors, digests, doc_ids, starts - offsets[document], windows
+    doc_ids, origins = (batch[name].to_numpy()[document] for name in ("doc_id", "origin"))
+    return anchors, digests, doc_ids, origins + starts - offsets[document], windows
 
 
 def _piece_ranges(
@@ -255,9 +272,10 @@ def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:
         follows_gap = starts > np.append(-1, ends[:-1])
         starts, ends = starts[follows_gap], ends[np.roll(follows_gap, -1)]
 
-        is_kept = np.ones(len(data), bool)
+        is_edge = np.zeros(len(data), bool)
+        is_edge[starts] = is_edge[ends] = True
+        is_kept = ~np.logical_xor.accumulate(is_edge)
         is_kept[offsets[1:] - 1] = False
-        is_kept[arrays.spread(starts, ends - starts)] = False
         span_offsets = np.searchsorted(starts, offsets)
         dropped_before = arrays.offsets_of(ends - starts)[span_offsets] + np.arange(len(offsets))
         kept = np.split(data[is_kept], (offsets - dropped_before)[1:-1])

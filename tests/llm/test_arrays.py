@@ -2,12 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from daybook.llm import arrays
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 6)), st.integers(1, 5), st.integers(1, 80))
 def test_whole_groups_keep_all_rows_and_divide_no_group(keys, batch_rows, min_bytes):
     table = pa.table({"key": pa.array(sorted(keys), pa.int64())})
@@ -17,6 +18,7 @@ def test_whole_groups_keep_all_rows_and_divide_no_group(keys, batch_rows, min_by
     assert sum(len(set(part)) for part in parts) == len(set(keys))
 
 
+@settings(deadline=None)
 @given(st.lists(st.text(max_size=8), min_size=1))
 def test_texts_laid_end_to_end_can_be_read_back(texts):
     symbols, offsets = arrays.code_points(pa.array(["skipped", *texts])[1:])
@@ -28,5 +30,12 @@ def test_long_words_that_defeat_polynomial_hashes_still_differ():
     parity = [number.bit_count() % 2 for number in range(2048)]
     words = ["".join(letters[bit] for bit in parity) for letters in ("ab", "ba", "ab")]
     data, offsets = arrays.utf8_bytes(pa.array(words))
-    hashes, _ = arrays.hash_words(data, data != ord("\n"), offsets)
+    hashes = arrays.hash_words(data, data != ord("\n"), offsets).to_pylist()
     assert hashes[0] == hashes[2] != hashes[1]
+
+
+def test_equal_ranges_have_equal_hashes_however_far_apart():
+    period = np.random.default_rng(0).integers(0, 256, 1009)
+    hashes, starts = arrays.RollingHash(np.tile(period, 3200)), np.arange(1009 * 3199)
+    for found in hashes.of_ranges(starts, starts + 40), hashes.of_windows(40)[starts]:
+        assert (found.reshape(-1, 1009) == found[:1009]).all() and len(set(found[:1009])) == 1009

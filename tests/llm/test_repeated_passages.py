@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
-from daybook.llm import queries, repeated_passages
+from daybook.llm import arrays, queries, repeated_passages
 from daybook.llm.repeated_passages import remove_repeated_passages
 from daybook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tests.helpers import bag, settings, values
@@ -80,6 +80,15 @@ def test_odd_rows_and_a_very_long_text(spark):
     assert remove_repeated_passages(documents(spark, {})).isEmpty()
 
 
+def test_repeats_are_found_across_the_cuts_of_a_text_longer_than_a_slice(spark):
+    dice, cut = random.Random(3), arrays.SLICE_BYTES
+    noise = dice.randbytes(cut + 50).hex()
+    texts = {0: noise[cut - 1 : cut + 99], 1: "short", 2: noise}
+    texts |= {3 + n: noise[at : at + 100] for n, at in enumerate([cut - 99, cut, 2 * cut])}
+    texts[9] = f"{dice.randbytes(cut // 2 - 60).hex()}{'ab' * 120}"
+    assert removals(spark, texts, 100) == window_by_window(texts, 100)
+
+
 def test_the_query_on_sample_data(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     texts = sample_texts(spark, data_dir)
