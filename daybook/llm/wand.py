@@ -2,33 +2,23 @@
 
 Items are numbered, and a block is a range of numbers, as in Dimopoulos, Nepomnyachiy and Suel,
 "Optimizing Top-k Document Retrieval Strategies for Block-Max Indexes" (2013). The blocks in which a
-query could reach the threshold are then found for thousands of queries at once. Only within these
-live blocks do cursors move, from pivot to pivot.
+query could reach the threshold are then found for many queries at once. Only within these live
+blocks do cursors move, from pivot to pivot, and those of all live blocks move in step.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 
 from daybook.llm import arrays
 
 BLOCK_ITEMS = 16
+# Queries are searched together until they touch this many sections and blocks.
+WORK_PER_PASS = 1 << 18
 
-
-@dataclass(slots=True)
-class _Cursor:
-    """A term's postings in one block, from the current one on."""
-
-    items: list[int]
-    impacts: list[float]
-    bound: float
-
-    def skip_to(self, item: int) -> None:
-        passed = bisect_left(self.items, item)
-        del self.items[:passed], self.impacts[:passed]
+# A bound is summed in another order than the score, and must not fall below it by rounding.
+_BOUND_MARGIN = 1 + 1e-9
 
 
 class BlockMaxIndex:
@@ -36,15 +26,16 @@ class BlockMaxIndex:
 
     def __init__(self, terms: np.ndarray, items: np.ndarray, impacts: np.ndarray) -> None:
         order = np.lexsort((items, terms))
-        terms, self._items, self._impacts = terms[order], items[order], impacts[order]
-        # A section is the part of one term's postings that lies in one block.
-        self._sections = arrays.run_offsets(terms, self._items // BLOCK_ITEMS)
-        firsts = self._sections[:-1]
-        self._section_blocks = self._items[firsts] // BLOCK_ITEMS
-        self._section_bounds = np.maximum.reduceat(self._impacts, firsts)
+        terms, self._impacts = terms[order], impacts[order]
+        blocks, places = np.divmod(items[order], BLOCK_ITEMS)
+        # A section is the part of one term's postings that lies in one block, with a bit per item.
+        firsts = self._section_starts = arrays.run_offsets(terms, blocks)[:-1]
+        self._section_blocks = blocks[firsts]
+        self._section_items = np.bitwise_or.reduceat(1 << places, firsts)
+        self._section_bounds = np.maximum.reduceat(self._impacts, firsts) * _BOUND_MARGIN
         self._term_sections = arrays.run_offsets(terms[firsts])
         self._terms = terms[firsts][self._term_sections[:-1]]
-        self._blocks = items.max(initial=0) // BLOCK_ITEMS + 1
+        self._blocks = blocks.max(initial=0) + 1
 
     def term_numbers(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the terms are in the index, by position, and their numbers in it."""
@@ -60,35 +51,42 @@ class BlockMaxIndex:
         term_count = max(len(self._terms), 1)
         queries, terms = np.divmod(arrays.distinct(queries * term_count + terms), term_count)
         counts = self._term_sections[terms + 1] - self._term_sections[terms]
-        sections = arrays.spread(self._term_sections[terms], counts)
-        cells = np.repeat(queries, counts) * self._blocks + self._section_blocks[sections]
-        is_live = np.bincount(cells, self._section_bounds[sections]) >= threshold
-
-        live = np.flatnonzero(is_live[cells])
-        live = live[np.argsort(cells[live], kind="stable")]
-        cells, sections = cells[live], sections[live].tolist()
-        for start, end in pairwise(arrays.run_offsets(cells)):
-            cursors = [self._cursor(section) for section in sections[start:end]]
-            query = int(cells[start] // self._blocks)
-            yield from ((query, item, score) for item, score in _wand(cursors, threshold))
-
-    def _cursor(self, section: int) -> _Cursor:
-        postings = slice(self._sections[section], self._sections[section + 1])
-        impacts = self._impacts[postings].tolist()
-        return _Cursor(self._items[postings].tolist(), impacts, max(impacts))
-
-
-def _wand(cursors: list[_Cursor], threshold: float) -> Iterator[tuple[int, float]]:
-    """The pivot is the first item for which the bounds of the cursors up to it suffice."""
-    while cursors := sorted((each for each in cursors if each.items), key=lambda c: c.items[0]):
-        bounds = accumulate(cursor.bound for cursor in cursors)
-        pivot = next((c.items[0] for c, bound in zip(cursors, bounds) if bound >= threshold), None)
-        if pivot is None:
-            return
-        if cursors[0].items[0] == pivot:
-            score = sum(cursor.impacts[0] for cursor in cursors if cursor.items[0] == pivot)
-            if score >= threshold:
-                yield pivot, score
-            pivot += 1
-        for cursor in cursors:
-            cursor.skip_to(pivot)
+        borders = arrays.run_offsets(queries)
+        work_before = arrays.offsets_of(counts)[borders[:-1]] + queries[borders[:-1]] * self._blocks
+        for start, end in pairwise(borders[arrays.run_offsets(work_before // WORK_PER_PASS)]):
+            sections = arrays.spread(self._term_sections[terms[start:end]], counts[start:end])
+            # A cell is one block under one query.
+            first_cells = (queries[start:end] - queries[start]) * self._blocks
+            cells = np.repeat(first_cells, counts[start:end]) + self._section_blocks[sections]
+            is_live = (np.bincount(cells, self._section_bounds[sections]) >= threshold)[cells]
+            hits = self._wand(cells[is_live], sections[is_live], threshold)
+            for cell, place, score in sorted(hits):
+                query, block = divmod(cell, int(self._blocks))
+                yield int(queries[start]) + query, block * BLOCK_ITEMS + place, score
+
+    def _wand(
+        self, cells: np.ndarray, sections: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, int, float]]:
+        """Every (cell, place in its block, score) that reaches the threshold.
+
+        Each section has a cursor: the bits of the items still ahead of it. A cell's pivot is the
+        first item for which the bounds of the cursors up to it suffice. All before it are skipped.
+        """
+        live, cells = np.unique(cells, return_inverse=True)
+        ahead = self._section_items[sections]
+        while len(ahead):
+            current = cells * BLOCK_ITEMS + np.bitwise_count((ahead & -ahead) - 1)
+            bounds = np.bincount(current, self._section_bounds[sections], len(live) * BLOCK_ITEMS)
+            # A cell without a pivot gets the place after its block, which ends all its cursors.
+            pivots = (bounds.reshape(-1, BLOCK_ITEMS).cumsum(axis=1) < threshold).sum(axis=1)
+            pivot_bits = 1 << pivots[cells]
+
+            there = np.flatnonzero(ahead & pivot_bits)
+            passed = self._section_items[sections[there]] & (pivot_bits[there] - 1)
+            postings = self._section_starts[sections[there]] + np.bitwise_count(passed)
+            scores = np.bincount(cells[there], self._impacts[postings], len(live))
+            yield from zip(*(each[scores >= threshold].tolist() for each in (live, pivots, scores)))
+
+            ahead = ahead & -(pivot_bits << 1)
+            going_on = np.flatnonzero(ahead)
+            cells, sections, ahead = cells[going_on], sections[going_on], ahead[going_on]

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from daybook.llm import queries
+from daybook.llm import queries, wand
 from daybook.llm.decontamination import LeakRules, drop_contaminated, find_leaks, split_items
 from daybook.llm.wand import BlockMaxIndex
 from tests.helpers import bag, table_of, values
@@ -15,7 +15,9 @@ ITEMS = "item_id long, question string, answer string"
 
 
 @pytest.mark.parametrize("threshold", [0.1, 0.9, 1.8])
-def test_retrieval_equals_scoring_every_item(threshold):
+@pytest.mark.parametrize("work_per_pass", [1, 500, wand.WORK_PER_PASS])
+def test_retrieval_equals_scoring_every_item(monkeypatch, threshold, work_per_pass):
+    monkeypatch.setattr(wand, "WORK_PER_PASS", work_per_pass)
     dice = np.random.default_rng(0)
     impacts = dice.random((150, 100)) * (dice.random((150, 100)) < 1 / np.arange(2, 152)[:, None])
     asks = dice.random((60, 150)) < 0.2
