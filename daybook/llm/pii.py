@@ -26,6 +26,27 @@ _SPANS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 )
 
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+
 
 class Span(NamedTuple):
     """A piece of personal data. Positions count code points, and `end` is exclusive."""
@@ -64,6 +85,16 @@ def _is_phone(text: str) -> bool:
     return 9 <= len(_digits(text)) <= 15
 
 
+def _iban_pattern() -> regex.Pattern:
+    """A number ends at its country's length, if known, and so takes in no code or sum after it."""
+    of_known_length = "|".join(
+        f"(?<=(?:{countries.replace(' ', '|')})..)(?: ?[A-Z0-9]){{{length - 4}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    )
+    of_any_length = "(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return regex.compile(rf"\b[A-Z]{{2}}[0-9]{{2}}(?:{of_known_length}|{of_any_length})\b")
+
+
 def _is_iban(text: str) -> bool:
     return 15 <= len(account := text.replace(" ", "")) <= 34 and passes_mod97(account)
 
@@ -146,7 +177,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+        _iban_pattern(),
         _is_iban,
         score=0.9,
         support="iban account bank transfer konto compte cuenta",

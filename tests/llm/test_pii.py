@@ -55,6 +55,8 @@ def test_base_spans_are_those_of_the_plain_patterns_whatever_the_context(text):
     ("text", "masked"),
     [
         ("pay DE89 3704 0044 0532 0130 00 now", "pay [IBAN] now"),
+        ("ES91 2100 0418 4502 0005 1332 BIC", "[IBAN] BIC"),
+        ("BE68 5390 0754 7034 NL91ABNA0417164300 250 EUR", "[IBAN] [IBAN] 250 EUR"),
         ("pay DE88 3704 0044 0532 0130 00 now", None),
         ("4111-1111-1111-1111 or 4111-1111-1111-1112", "[CARD] or 4111-1111-1111-1112"),
         ("her SSN is 219-09-9999", "her SSN is [SSN]"),
