@@ -15,8 +15,12 @@ WITH rules(host, path, verdict) AS (
     UNION ALL
     SELECT page_id, FALSE,
            regexp_replace(regexp_replace(host, '(?s)^.*@', ''), '\.?(:[0-9]*)?$', ''),
-           regexp_replace(path, '^/*', '/')
-    FROM parts
+           list_reduce(string_split(path, '/'), lambda way, name: CASE
+               WHEN name = '..' THEN regexp_replace(way, '/[^/]*$', '')
+               WHEN name IN ('', '.') THEN way
+               ELSE way || '/' || name
+           END) || if(regexp_matches(path, '(^|/)\.{0,2}$'), '/', '')
+    FROM (SELECT page_id, host, coalesce(try(url_decode(path)), path) AS path FROM parts)
 ), fits AS (
     SELECT page_id, as_written, r.host || r.path AS rule, verdict
     FROM forms f JOIN rules r

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.bloom import BlockedBloomFilter
+from daybook.llm.corpus import let
 from daybook.operators.joins import MAX_BROADCAST_ROWS
 from daybook.storage import checkpoint
 
@@ -25,10 +26,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     ignored, and repeated ones count once.
 
     A URL that fits no rule as written has a null `rule`, and is tried in its canonical form:
-    without user, port or final dot, and with "/" for an empty path. So these cannot get it past the
-    list. Failing that, its verdict is `default`. A null URL, or one without "://", has an empty
-    host and path. Repeated rows and null ids are judged like any other; further columns are
-    ignored.
+    without user, port or final dot, with escapes decoded, "." and ".." resolved, slashes single and
+    "/" for an empty path. Failing that, its verdict is `default`. A rule with escapes is listed
+    decoded too. A null URL, or one without "://", has an empty host and path. Repeated rows and
+    null ids are judged like any other; further columns are ignored.
     """
     listed = _listed_keys(rules)
     count, depths, path_lengths = listed.select(
@@ -41,7 +42,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     )
     written = _keys(F.col("host"), F.col("path"), depths, path_lengths)
     canonical = _keys(F.col("plain_host"), F.col("plain_path"), depths, path_lengths)
-    keyed = urls.withColumns(_canonical_parts()).withColumn("written", written)
+    plain = _canonical_parts(segments=max(path_lengths, default=0))
+    keyed = urls.withColumns(plain).withColumn("written", written)
     # Each row also gets one null key, which carries it through whether or not anything fits.
     keys = F.array_union(F.concat(F.array(F.lit(None).cast("string")), "written"), canonical)
     probes = keyed.select(
@@ -72,13 +74,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def _listed_keys(rules: DataFrame) -> DataFrame:
     """One row per canonical `key`, with its `verdict` and the size of its host and its path."""
     host = _ascii_lower(F.col("host"))
-    path = F.regexp_replace(F.coalesce("path", F.lit("")), "^/?", "/")
+    written = F.regexp_replace(F.coalesce("path", F.lit("")), "^/?", "/")
     return checkpoint(
         rules.where("host != '' AND verdict IN ('allow', 'block')")
+        .select("host", "verdict", F.explode(F.array(written, _unescape(written))).alias("path"))
         .groupBy(
-            F.concat(host, path).alias("key"),
+            F.concat(host, "path").alias("key"),
             F.size(F.split(host, r"\.")).alias("depth"),
-            F.length(path).alias("path_length"),
+            F.length("path").alias("path_length"),
         )
         .agg(F.max("verdict").alias("verdict"))
     )
@@ -95,13 +98,38 @@ def _keys(host: Column, path: Column, depths: list[int], path_lengths: list[int]
     return F.array_distinct(F.flatten(F.transform(F.lit(depths).cast("array<int>"), with_paths)))
 
 
-def _canonical_parts() -> dict[str, Column]:
+def _canonical_parts(segments: int) -> dict[str, Column]:
+    """The canonical host, and the first `segments` of the canonical path; no rule has more."""
+    is_plain = ~F.col("path").rlike(r"\A\z|%|/[./]")
+    resolved = let(_unescape(F.col("path")), lambda path: _resolve(path, segments))
     return {
         "plain_host": F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", ""),
-        "plain_path": F.regexp_replace("path", "^/*", "/"),
+        "plain_path": F.when(is_plain, F.col("path")).otherwise(resolved),
     }
 
 
+def _unescape(path: Column) -> Column:
+    """Decode the escapes. Unlike in a form, a plus or a stray percent sign stands for itself."""
+    guarded = F.regexp_replace(path, "%(?![0-9A-Fa-f]{2})", "%25")
+    return F.url_decode(F.replace(guarded, F.lit("+"), F.lit("%2B")))
+
+
+def _resolve(path: Column, segments: int) -> Column:
+    """Walk a path. Holding only the first `segments` of the way keeps that linear in its length."""
+
+    def step(way: Column, name: Column) -> Column:
+        change = F.when(name == "..", -1).when(name.isin("", "."), 0).otherwise(1)
+        depth = F.greatest(way["depth"] + change, F.lit(0))
+        names = F.concat(way["names"], F.array(F.concat(F.lit("/"), name)))
+        return F.struct(
+            depth.alias("depth"), F.slice(names, 1, F.least(depth, F.lit(segments))).alias("names")
+        )
+
+    root = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("names"))
+    final_slash = F.when(path.rlike(r"(\A|/)\.{0,2}\z"), "/")
+    return F.concat_ws("", F.aggregate(F.split(path, "/"), root, step)["names"], final_slash)
+
+
 def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group)
 

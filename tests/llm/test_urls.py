@@ -34,6 +34,17 @@ def test_hand_made_cases(spark):
     assert values(judged) == bag(*((n, url, *cases[url]) for n, url in rows))
 
 
+def test_other_spellings_of_a_listed_path_share_its_verdict(spark):
+    blocked = ["/%64e/", "/d%65/%zz%ff", "//de//x", "/./de/.", "/a/b/../../../de/", "/a/%2E%2e/de/"]
+    blocked += ["/de/x/..", "/café", "/caf%c3%a9", "/c%2b+", f"{'/a' * 20_000}{'/..' * 20_000}/de/"]
+    allowed = ["/%2564e/", "/.de/", "/.../de/", "//de", "/a/./de/", "/c%20%20", "/%"]
+    paths = dict(enumerate(blocked + allowed))
+    pages = table_of(spark, PAGES, ((n, f"http://x.com{path}") for n, path in paths.items()))
+    rules = table_of(spark, RULES, [("com", p, "block") for p in ("/de/", "/caf%C3%A9", "/c++")])
+    expected = bag(*((n, "block" if path in blocked else "allow") for n, path in paths.items()))
+    assert values(judge_urls(pages, rules), "page_id", "verdict") == expected
+
+
 def test_a_long_list_equals_a_comparison_with_every_rule(spark):
     dice = random.Random(0)
 
