@@ -7,9 +7,9 @@ of its language. Case and punctuation are ignored. The documents are scanned and
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -47,17 +47,24 @@ class LeakRules:
     """When a passage gives an item away.
 
     The item is retrieved if the passage gets `min_score` of the BM25 score that the item itself
-    would. A question or answer has leaked if runs of `run_words` words that are also in the passage
-    cover `min_overlap` of it. One without the other counts only from `min_lone_words` covered
-    words, and a smaller share of a long item from `min_excerpt_words`. A benchmark of more than
-    `max_index_words` words is indexed and searched in several parts.
+    would, or that `yardstick_words` average words of it would if it has more. So a short answer or
+    excerpt finds its item however long that is.
+
+    A question or answer has leaked if runs of `run_words` words that are also in the passage cover
+    `min_overlap` of it. One without the other counts only from `min_lone_words` covered words, and
+    a smaller share of a long item from `min_excerpt_words`. In both cases the covered words must
+    score `min_quote_score` by themselves, which a preamble that many items share does not.
+
+    A benchmark of more than `max_index_words` words is indexed and searched in several parts.
     """
 
     min_score: float = 0.2
+    yardstick_words: int = 40
     min_overlap: float = 0.6
     run_words: int = 4
     min_lone_words: int = 8
     min_excerpt_words: int = 13
+    min_quote_score: float = 0.1
     max_index_words: int = 2_000_000
 
 
@@ -101,7 +108,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     ).where(F.col("length") >= rules.run_words)
     sizes = items.selectExpr("count(*)", "sum(length)", "max(length)").first()
     count, total, longest = (size or 0 for size in sizes)
-    postings = checkpoint(_bm25_postings(items, count, mean_length=total / count if count else 1))
+    mean_length = total / count if count else 1
+    postings = checkpoint(_bm25_postings(items, count, mean_length, rules.yardstick_words))
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     parts = max(math.ceil(total / rules.max_index_words), 1)
@@ -124,8 +132,8 @@ def drop_contaminated(
     return join_null_safe(docs, leaky, ["doc_id"], "left_anti").select(*columns_of(docs))
 
 
-def _bm25_postings(items: DataFrame, count: int, mean_length: float) -> DataFrame:
-    """`term`, `item` and `impact`: the term's BM25 weight as a share of all the item's."""
+def _bm25_postings(items: DataFrame, count: int, mean_length: float, yardstick: int) -> DataFrame:
+    """`term`, `item` and `impact`: the term's BM25 weight as a share of the item's yardstick."""
     terms = map_values(F.concat("question", "answer"), _term_lists, "array<long>")
     counts = checkpoint(
         items.select("item", "length", F.explode(terms).alias("term"))
@@ -136,7 +144,8 @@ def _bm25_postings(items: DataFrame, count: int, mean_length: float) -> DataFram
     rarities = counts.groupBy("term").agg(idf.alias("idf"))
     damping = _K1 * (1 - _B + _B * F.col("length") / mean_length)
     weight = F.col("idf") * F.col("count") * (_K1 + 1) / (F.col("count") + damping)
-    impact = weight / F.sum(weight).over(Window.partitionBy("item"))
+    share = weight / F.sum(weight).over(Window.partitionBy("item"))
+    impact = share * F.greatest(F.col("length") / yardstick, F.lit(1.0))
     return counts.join(rarities, "term").select("term", "item", impact.alias("impact"))
 
 
@@ -175,7 +184,8 @@ def _scan(
         retrieved = _retrieve(batch["text"], postings, stride, rules.min_score)
         for row, passage, item, score in retrieved:
             question, answer = (items[part][item].as_py() for part in ("question", "answer"))
-            covered, leak = _verify(passage, question, answer, rules)
+            weigh = partial(_quote_score, postings, item)
+            covered, leak = _verify(passage, question, answer, weigh, rules)
             if covered > best.get((row, item), (0, None))[0]:
                 doc_id, item_id = batch["doc_id"][row].as_py(), items["item_id"][item].as_py()
                 leak.update(doc_id=doc_id, item_id=item_id, score=round(score, 6))
@@ -205,30 +215,45 @@ def _retrieve(
 
 
 def _verify(
-    passage: Sequence[int], question: Sequence[int], answer: Sequence[int], rules: LeakRules
+    passage: Sequence[int],
+    question: Sequence[int],
+    answer: Sequence[int],
+    weigh: Callable[[Sequence[int], set[int]], float],
+    rules: LeakRules,
 ) -> tuple[int, dict[str, object]]:
     """The item's words that the passage covers, or 0 if it is no leak, and a description of it."""
+    passage_runs = cache(lambda width: set(_runs(passage, width)))
+
+    def covered_places(words: Sequence[int]) -> set[int]:
+        """Which of the words lie in a run that the passage has too. A short part is one run."""
+        width = min(rules.run_words, len(words))
+        present = passage_runs(width)
+        starts = (start for start, run in enumerate(_runs(words, width)) if run in present)
+        return {start + shift for start in starts for shift in range(width)}
+
     parts = {name: part for name, part in (("question", question), ("answer", answer)) if part}
-    covered = {name: _covered_words(part, passage, rules.run_words) for name, part in parts.items()}
+    covered = {name: len(covered_places(part)) for name, part in parts.items()}
     overlaps = {name: covered[name] / len(part) for name, part in parts.items()}
     leaked = [name for name in parts if overlaps[name] >= rules.min_overlap]
-    if len(leaked) == len(parts) or sum(covered[name] for name in leaked) >= rules.min_lone_words:
+    if len(leaked) == len(parts):
         what = "both" if len(leaked) > 1 else leaked[0]
-    elif _covered_words([*question, *answer], passage, rules.run_words) >= rules.min_excerpt_words:
-        what = "excerpt"
     else:
-        return 0, {}
+        quoted = covered_places(whole := [*question, *answer])
+        is_lone = sum(covered[name] for name in leaked) >= rules.min_lone_words
+        is_enough = is_lone or len(quoted) >= rules.min_excerpt_words
+        if not is_enough or weigh(whole, quoted) < rules.min_quote_score:
+            return 0, {}
+        what = leaked[0] if is_lone else "excerpt"
     description = {f"{name}_overlap": overlap for name, overlap in overlaps.items()}
     return sum(covered.values()), {"leaked": what, **description}
 
 
-def _covered_words(part: Sequence[int], passage: Sequence[int], run_words: int) -> int:
-    """How many words of `part` lie in a run that the passage has too. A short part is one run."""
-    width = min(run_words, len(part))
+def _runs(words: Sequence[int], width: int) -> Iterator[tuple[int, ...]]:
+    return zip(*(words[shift:] for shift in range(width)))
 
-    def runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
-        return zip(*(words[shift:] for shift in range(width)))
 
-    present = set(runs(passage))
-    starts = (start for start, run in enumerate(runs(part)) if run in present)
-    return len({start + shift for start in starts for shift in range(width)})
+def _quote_score(index: BlockMaxIndex, item: int, words: Sequence[int], quoted: set[int]) -> float:
+    """What an item scores for its own words at the quoted places."""
+    terms, _ = _terms(np.array(words), np.array([0, len(words)]))
+    _, numbers = index.term_numbers(terms[[at for at in quoted if at + 1 in quoted]])
+    return index.score(numbers, item)

@@ -36,11 +36,21 @@ class BlockMaxIndex:
         self._term_sections = arrays.run_offsets(terms[firsts])
         self._terms = terms[firsts][self._term_sections[:-1]]
         self._blocks = blocks.max(initial=0) + 1
+        section_terms = arrays.owners(np.diff(self._term_sections))
+        self._section_keys = section_terms * self._blocks + self._section_blocks
 
     def term_numbers(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the terms are in the index, by position, and their numbers in it."""
         return arrays.positions_in(terms, self._terms)
 
+    def score(self, terms: np.ndarray, item: int) -> float:
+        """What one item scores for the term numbers of one query."""
+        block, place = divmod(item, BLOCK_ITEMS)
+        keys = arrays.distinct(terms) * self._blocks + block
+        _, sections = arrays.positions_in(keys, self._section_keys)
+        has_item = self._section_items[sections] & (1 << place) != 0
+        return float(self._impacts_at(sections[has_item], 1 << place).sum())
+
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> Iterator[tuple[int, int, float]]:
@@ -82,11 +92,14 @@ class BlockMaxIndex:
             pivot_bits = 1 << pivots[cells]
 
             there = np.flatnonzero(ahead & pivot_bits)
-            passed = self._section_items[sections[there]] & (pivot_bits[there] - 1)
-            postings = self._section_starts[sections[there]] + np.bitwise_count(passed)
-            scores = np.bincount(cells[there], self._impacts[postings], len(live))
+            impacts = self._impacts_at(sections[there], pivot_bits[there])
+            scores = np.bincount(cells[there], impacts, len(live))
             yield from zip(*(each[scores >= threshold].tolist() for each in (live, pivots, scores)))
 
             ahead = ahead & -(pivot_bits << 1)
             going_on = np.flatnonzero(ahead)
             cells, sections, ahead = cells[going_on], sections[going_on], ahead[going_on]
+
+    def _impacts_at(self, sections: np.ndarray, item_bits: np.ndarray | int) -> np.ndarray:
+        earlier = np.bitwise_count(self._section_items[sections] & (item_bits - 1))
+        return self._impacts[self._section_starts[sections] + earlier]

@@ -29,6 +29,8 @@ def test_retrieval_equals_scoring_every_item(monkeypatch, threshold, work_per_pa
     scores = asks @ impacts
     expected = {at: scores[at] for at in zip(*(scores >= threshold).nonzero())}
     assert found and found == pytest.approx(expected)
+    first_query = numbers[asking[known] == 0]
+    assert [index.score(first_query, item) for item in range(100)] == pytest.approx(scores[0])
 
 
 @pytest.mark.parametrize("rules", [LeakRules(), LeakRules(max_index_words=600)])
@@ -53,6 +55,16 @@ def test_planted_items_are_found_at_any_offset_and_clean_texts_are_not(spark, ru
     assert values(leaks, "doc_id", "item_id", "leaked") == expected
 
 
+def test_a_little_of_a_long_item_is_found_but_a_shared_preamble_is_no_leak(spark):
+    dice = random.Random(1)
+    preamble = prose(dice, 30)
+    items = [(n, f"{preamble} {prose(dice, 400)}", prose(dice, 12)) for n in range(30)]
+    quotes = {1: items[1][2], 2: " ".join(items[2][1].split()[200:213]), 3: preamble}
+    texts = {n: f"{prose(dice, 500)} {quote} {prose(dice, 500)}" for n, quote in quotes.items()}
+    leaks = find_leaks(documents(spark, texts), table_of(spark, ITEMS, items))
+    assert values(leaks, "doc_id", "item_id", "leaked") == bag((1, 1, "answer"), (2, 2, "excerpt"))
+
+
 def test_odd_items_and_odd_rows(spark):
     question = "which river flows through the old town"
     rows = [(1, question, "the Elbe"), (None, "name the five great lakes", None)]
