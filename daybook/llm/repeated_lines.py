@@ -36,12 +36,11 @@ _HISTOGRAM_BINS = 64
 class LineMatching:
     """Which lines count as repeats. Lengths and edits are in code points.
 
-    Lines that are blank or shorter than `min_length` always stay. Lines shorter than
-    `min_fuzzy_length` match only exactly, because a few edits can change all they say.
+    Blank lines always stay. Lines shorter than `min_fuzzy_length` match only exactly, because a few
+    edits can change all they say.
     """
 
     max_edits: int = 2
-    min_length: int = 10
     min_fuzzy_length: int = 24
 
     def __post_init__(self) -> None:
@@ -57,7 +56,7 @@ def find_repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()
     id, then smallest number. Lines of any length are compared whole, and a null or empty text has
     none. Null and repeated ids are resolved by `identified`; further columns are ignored.
     """
-    lines = _lines(identified(docs), matching)
+    lines = _lines(identified(docs))
     hashed = checkpoint(
         lines.select(
             "node",
@@ -128,13 +127,12 @@ def segment_keys(lines: pa.Array, max_edits: int, min_length: int) -> pa.Array:
     return arrays.list_array(arrays.offsets_of(is_wanted.sum(axis=1)), keys)
 
 
-def _lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
-    """The lines that can be repeats, each with its place as `node`."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """The lines that are not blank, each with its place as `node`."""
     split = F.posexplode(F.split(whole_text(), "\n")).alias("line_no", "line")
-    is_long_enough = F.length(F.substring("line", 1, matching.min_length)) == matching.min_length
     return (
         docs.select(F.col("doc_id").cast("long"), split)
-        .where(is_long_enough & (F.ltrim("line", F.lit(string.whitespace)) != ""))
+        .where(F.ltrim("line", F.lit(string.whitespace)) != "")
         .select(F.struct("doc_id", "line_no").alias("node"), "line")
     )
 

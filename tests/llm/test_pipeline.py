@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from daybook.llm import bloom, corpus
 from daybook.operators import joins
-from tests.helpers import settings, table_of, values
+from tests.helpers import bag, settings, table_of, values
 from tests.llm.texts import by_id, prose, reworded, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -67,6 +67,14 @@ def test_each_stage_removes_its_own_fault_and_nothing_else(spark, tmp_path, monk
     assert mixed == pytest.approx(1.5 * words, rel=0.01)
 
 
+def test_an_exact_copy_with_a_short_line_is_gone_after_the_dedup_stages(spark, tmp_path):
+    text = f"{prose(random.Random(0), 60)}\nThanks."
+    docs = table_of(spark, DOCUMENTS, [(n, text, None, "site", len(text)) for n in (1, 2)])
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, str(tmp_path))
+    assert values(docs, "doc_id", "text") == bag((1, text))
+
+
 @pytest.mark.parametrize("texts", [[], [(1, "a b c"), (1, "a b c"), (None, "d"), (2, None)]])
 def test_a_run_on_no_documents_or_odd_ones(spark, tmp_path, texts):
     write_tables(spark, tmp_path, texts, toxic=(), items=[])

@@ -56,7 +56,7 @@ def test_a_line_probes_a_segment_of_every_similar_shorter_one(line, dice, edits)
     [
         (LineMatching(), 30_000),
         (LineMatching(max_edits=1), 10_000),
-        (LineMatching(max_edits=3, min_length=1, min_fuzzy_length=4), 1 << 21),
+        (LineMatching(max_edits=3, min_fuzzy_length=4), 1 << 21),
     ],
 )
 def test_classes_equal_a_comparison_of_all_pairs(spark, matching, tile_bytes):
@@ -74,7 +74,7 @@ def test_classes_equal_a_comparison_of_all_pairs(spark, matching, tile_bytes):
         (doc_id, line_no): line
         for doc_id, text in docs.items()
         for line_no, line in enumerate(text)
-        if len(line) >= matching.min_length and line.strip()
+        if line.strip()
     }
 
     def are_linked(one: str, other: str) -> bool:
@@ -97,7 +97,7 @@ def test_texts_lose_only_their_repeated_lines(spark):
     long_line = prose(random.Random(0), 30_000)
     before_and_after = [
         (1, "Posted on page 17 of the forum\n\nYes.", "Posted on page 17 of the forum\n\nYes."),
-        (2, "My opinion\nPosted on page 28 of the forum\n\nYes.\nMy opinion", "My opinion\n\nYes."),
+        (2, "My opinion\nPosted on page 28 of the forum\n\nYes.\nMy opinion", "My opinion\n"),
         (3, "Posted on page 17 of the forum", ""),
         (4, None, None),
         (5, "", ""),
@@ -111,5 +111,11 @@ def test_texts_lose_only_their_repeated_lines(spark):
     assert values(cleaned, "doc_id", "text") == bag(*(row[::2] for row in before_and_after))
 
 
+def test_short_lines_repeat_only_exactly_and_blank_ones_never(spark):
+    docs = documents(spark, {1: "Yes.\n \né\nYes.", 2: "Yes!\n \né\nYes."})
+    expected = bag((1, 3, 1, 0, True), (2, 2, 1, 2, True), (2, 3, 1, 0, True))
+    assert values(find_repeated_lines(docs)) == expected
+
+
 def test_no_documents(spark):
     assert remove_repeated_lines(documents(spark, {}), report_as="removed").isEmpty()
