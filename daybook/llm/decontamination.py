@@ -7,6 +7,7 @@ of its language. Case and punctuation are ignored. The documents are scanned and
 """
 
 import math
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial, reduce
@@ -29,6 +30,8 @@ from daybook.storage import checkpoint
 # The usual BM25 parameters: how fast repeats of a term saturate, and how much length matters.
 _K1, _B = 1.2, 0.75
 _MIN_STRIDE_WORDS = 32
+# A passage's score is summed in another order than its quote's, and may round to just below it.
+_ROUNDING_MARGIN = 1e-9
 
 _LEAKS = pa.schema(
     {
@@ -46,9 +49,9 @@ _LEAKS = pa.schema(
 class LeakRules:
     """When a passage gives an item away.
 
-    The item is retrieved if the passage gets `min_score` of the BM25 score that the item itself
-    would, or that `yardstick_words` average words of it would if it has more. So a short answer or
-    excerpt finds its item however long that is.
+    A score is a share of the BM25 score that the item itself would get, or that `yardstick_words`
+    average words of it would if it has more. So a short answer or excerpt finds its item however
+    long that is. The item is retrieved if the whole passage scores `min_quote_score`.
 
     A question or answer has leaked if runs of `run_words` words that are also in the passage cover
     `min_overlap` of it. One without the other counts only from `min_lone_words` covered words, and
@@ -58,7 +61,6 @@ class LeakRules:
     A benchmark of more than `max_index_words` words is indexed and searched in several parts.
     """
 
-    min_score: float = 0.2
     yardstick_words: int = 40
     min_overlap: float = 0.6
     run_words: int = 4
@@ -67,6 +69,11 @@ class LeakRules:
     min_quote_score: float = 0.1
     max_index_words: int = 2_000_000
 
+    @property
+    def min_score(self) -> float:
+        """The threshold of retrieval: positive, and reached by the weakest quote that counts."""
+        return max(self.min_quote_score - _ROUNDING_MARGIN, sys.float_info.min)
+
 
 class _Index(NamedTuple):
     """One part of the benchmark: its postings, and its items in the order of their numbers."""

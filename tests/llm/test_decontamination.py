@@ -65,6 +65,17 @@ def test_a_little_of_a_long_item_is_found_but_a_shared_preamble_is_no_leak(spark
     assert values(leaks, "doc_id", "item_id", "leaked") == bag((1, 1, "answer"), (2, 2, "excerpt"))
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_lone_words=4, min_quote_score=0)])
+def test_the_shortest_answer_that_counts_is_found_in_a_long_item(spark, rules):
+    dice = random.Random(2)
+    items = [(n, prose(dice, 60), prose(dice, rules.min_lone_words)) for n in range(20)]
+    texts = {n: f"{prose(dice, 100)} Answer: {answer}" for n, _, answer in items}
+    texts |= {100 + n: text.rpartition(" ")[0] for n, text in texts.items()}
+    leaks = find_leaks(documents(spark, texts), table_of(spark, ITEMS, items), rules)
+    expected = bag(*((n, n, "answer") for n, *_ in items))
+    assert values(leaks, "doc_id", "item_id", "leaked") == expected
+
+
 def test_odd_items_and_odd_rows(spark):
     question = "which river flows through the old town"
     rows = [(1, question, "the Elbe"), (None, "name the five great lakes", None)]
