@@ -4,6 +4,7 @@ import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
+from heapq import heappop, heappush
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -20,6 +21,7 @@ from daybook.schema import SchemaMismatchError
 
 _LOCK_WAIT_SECONDS = 6 * 3600
 _ROWS_PER_FETCH = 10_000
+_SLICES_PER_TASK = 256
 
 # SQLite's storage classes, with their types in Spark and Arrow.
 _SPARK_TYPES = {"integer": "bigint", "real": "double", "text": "string"}
@@ -107,15 +109,12 @@ class SqliteDatabase(Database):
     def _read_slices(
         self, table: str, schema: StructType, condition: str, parameters: dict[str, str]
     ) -> DataFrame:
-        """Read ranges of row ids, cut so that each has an equal share of the matching rows."""
+        """Read many small ranges of row ids, dealt in turn so that tasks share a run of matches."""
         tasks = self._spark.sparkContext.defaultParallelism
-        cuts = f"""SELECT min(id), max(id) FROM (
-            SELECT rowid AS id, ntile({tasks}) OVER (ORDER BY rowid) AS slice
-            FROM {table} WHERE {condition}) GROUP BY slice"""
         with closing(self._reader()) as connection:
             if missing := set(schema.names) - _column_names(connection, table):
                 raise SchemaMismatchError(f"table {table} lacks the columns {sorted(missing)}")
-            slices = connection.execute(cuts, parameters).fetchall()
+            slices = _row_id_ranges(connection, table, tasks * _SLICES_PER_TASK)
 
         connect = self._reader
         stored = {field.name: _storage_class(field) for field in schema}
@@ -124,7 +123,8 @@ class SqliteDatabase(Database):
             FROM {table} WHERE rowid BETWEEN :start AND :end AND ({condition})"""
 
         def read_slice(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own = [slices[number] for batch in batches for number in batch["id"].to_pylist()]
+            turns = [number for batch in batches for number in batch["id"].to_pylist()]
+            own = [ends for turn in turns for ends in slices[turn::tasks]]
             with closing(connect()) as connection:
                 for start, end in own:
                     cursor = connection.execute(query, {**parameters, "start": start, "end": end})
@@ -132,11 +132,34 @@ class SqliteDatabase(Database):
                         yield pa.record_batch(list(zip(*fetched)), schema=arrow_schema)
 
         spark_schema = ", ".join(f"{name} {_SPARK_TYPES[kind]}" for name, kind in stored.items())
-        numbers = self._spark.range(len(slices), numPartitions=tasks)
+        numbers = self._spark.range(tasks, numPartitions=tasks)
         rows = numbers.mapInArrow(read_slice, spark_schema)
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
 
 
+def _row_id_ranges(connection: sqlite3.Connection, table: str, count: int) -> list[tuple[int, int]]:
+    """Up to `count` ordered ranges that cover all rows. Only their ends are looked up.
+
+    The widest range is halved, and each half shrunk to the ids it has, so gaps use up no ranges.
+    """
+    ends = f"""SELECT (SELECT min(rowid) FROM {table} WHERE rowid BETWEEN :start AND :end),
+        (SELECT max(rowid) FROM {table} WHERE rowid BETWEEN :start AND :end)"""
+    widest_first: list[tuple[int, int, int]] = []
+
+    def add(start: int, end: int) -> None:
+        first, last = connection.execute(ends, {"start": start, "end": end}).fetchone()
+        if first is not None:
+            heappush(widest_first, (first - last, first, last))
+
+    add(-(2**63), 2**63 - 1)
+    while 0 < len(widest_first) < count and widest_first[0][0]:
+        _, first, last = heappop(widest_first)
+        middle = (first + last) // 2
+        add(first, middle)
+        add(middle + 1, last)
+    return sorted((first, last) for _, first, last in widest_first)
+
+
 def _storage_class(field: StructField) -> str:
     return {LongType(): "integer", DoubleType(): "real"}.get(field.dataType, "text")
 

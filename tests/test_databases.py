@@ -104,6 +104,37 @@ def test_sqlite_values_of_the_wrong_type_do_not_fail_the_read(spark, tmp_path):
     assert values(rows) == bag((1, None, None, "7", 8.0, None, None, ""))
 
 
+def numbered_file(path, row_ids):
+    with closing(sqlite3.connect(path)) as connection, connection:
+        connection.execute("CREATE TABLE numbers (id INTEGER PRIMARY KEY)")
+        connection.executemany("INSERT INTO numbers VALUES (?)", ([n] for n in row_ids))
+    return str(path)
+
+
+def test_sqlite_plans_a_read_without_scanning_the_table(spark, tmp_path, monkeypatch):
+    count, steps, connect = 200_000, [], sqlite3.connect
+    path = numbered_file(tmp_path / "source.db", range(count))
+
+    def counting_connect(*args, **options):
+        connection = connect(*args, **options)
+        connection.set_progress_handler(lambda: steps.append(1), 1)
+        return connection
+
+    monkeypatch.setattr(sqlite3, "connect", counting_connect)
+    rows = SqliteDatabase(spark, path).read("numbers", spark.range(0).schema)
+    assert 0 < sum(steps) < count
+    assert rows.selectExpr("count(*)", "count(DISTINCT id)").first() == (count, count)
+
+
+@pytest.mark.parametrize("row_ids", [[], [7], [-(2**63), *range(-5000, 5000, 2), 2**63 - 1]])
+def test_sqlite_reads_each_row_once_and_evenly_despite_gaps_in_the_ids(spark, tmp_path, row_ids):
+    path = numbered_file(tmp_path / "source.db", row_ids)
+    rows = SqliteDatabase(spark, path).read("numbers", spark.range(0).schema)
+    assert sorted(row.id for row in rows.collect()) == row_ids
+    share = len(row_ids) / spark.sparkContext.defaultParallelism
+    assert all(n <= 1.2 * share + 1 for n in values(rows.select(F.spark_partition_id())).values())
+
+
 def test_sqlite_refuses_a_file_that_is_absent_or_not_mounted(spark, tmp_path):
     with pytest.raises(sqlite3.OperationalError):
         read_window(SqliteDatabase(spark, f"{tmp_path}/absent.db"), WINDOW)
