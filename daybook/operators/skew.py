@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import MAX_BROADCAST_ROWS, join_null_safe
+from daybook.operators.sizing import spread
 from daybook.storage import checkpoint
 
 MIN_SLICE_ROWS_SETTING = "spark.daybook.minSliceRows"
@@ -82,6 +83,7 @@ class Groups:
         group = Window.partitionBy(*self._key)
         windowed = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
         if self._cuts is None:
+            rows = spread(rows, self._key, self.population_rows)
             return rows.withColumns(windowed).drop(_WHOLE_TABLE)
 
         rows = self._with_slice_count(rows)
@@ -90,7 +92,8 @@ class Groups:
             *(aggregate.alias(name) for name, aggregate in aggregates.items())
         )
         return (
-            light.withColumns(windowed)
+            spread(light, self._key, self.population_rows)
+            .withColumns(windowed)
             .unionByName(join_null_safe(heavy, F.broadcast(totals), self._key))
             .drop("_slices", _WHOLE_TABLE)
         )
