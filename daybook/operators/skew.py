@@ -6,7 +6,7 @@ slices that different tasks work on. The sample only decides where the cuts go:
 for any cuts, and without heavy keys the plan is the plain window or join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -98,6 +98,14 @@ class Groups:
             .drop("_slices", _WHOLE_TABLE)
         )
 
+    def thinned(self, rows: DataFrame, thin: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows of light keys as they are, and what `thin` leaves of those of heavy keys."""
+        if self._cuts is None:
+            return rows
+        rows = self._with_slice_count(rows)
+        light, heavy = (rows.where(f"_slices {test} 1").drop("_slices") for test in "=>")
+        return light.unionByName(thin(heavy))
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key; null matches null.
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange
 from daybook.operators import constraints
-from daybook.operators.consolidate import latest_orders
-from daybook.operators.extract import extract_runs
+from daybook.operators.runs import RunExtracts
+from daybook.operators.sizing import spread
 from daybook.operators.summary import summarize
+from daybook.schema import SUMMARY_KEY
 from daybook.sinks.targets import SummaryTable
 from daybook.storage import checkpoint
 
@@ -17,11 +18,17 @@ def run_summaries(
 ) -> DataFrame:
     """For each `run_date`, the summary that this run's window alone yields.
 
-    The run date is part of every key, so all runs share one scan and one set of shuffles.
+    All runs share one set of shuffles, and a row is copied for its runs only after the last.
     """
-    per_run = ["run_date"]
-    orders = latest_orders(extract_runs(feed, run_dates, lookback_days), within=per_run)
-    return constraints.accepted(summarize(orders, within=per_run))
+    runs = run_dates.calendar(feed.sparkSession, "run_date").withColumns(
+        {
+            "window_start": F.date_sub("run_date", lookback_days),
+            "started_at": F.lit(None).cast("timestamp_ntz"),
+        }
+    )
+    extracts = RunExtracts(feed, runs, "run_date", run_dates.reaching_back(lookback_days))
+    orders = spread(extracts.latest_orders(), ["customer_id", *SUMMARY_KEY], extracts.feed_rows)
+    return constraints.accepted(summarize(extracts.per_run(orders), within=["run_date"]))
 
 
 def load_by_week(groups: DataFrame, table: SummaryTable) -> DataFrame:

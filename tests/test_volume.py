@@ -1,13 +1,17 @@
 """How many rows the jobs shuffle, and among how many tasks. All feeds are made up for the test."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from daybook.dates import DateRange
 from daybook.operators.sizing import TASK_ROWS_SETTING
+from daybook.plans import backfill
 from daybook.reports.quality import file_scorecard
-from tests.helpers import bag, event, feed_of, on, physical_plan, settings, values
+from tests.helpers import april, bag, event, feed_of, on, physical_plan, settings, values
 
 ROWS = 4000
 HISTORY = [event(number, customer_id=number, **on(1 + number % 10)) for number in range(ROWS)]
@@ -26,9 +30,35 @@ def small_tasks(spark) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def shuffling_at_most(spark: SparkSession, rows: float) -> Iterator[None]:
+    """Fail if the jobs that a block starts write more rows than this to their shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    # Spark forgets skipped stages first, and they have shuffled nothing.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    assert stages
+    assert sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages) <= rows
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_the_scorecard_takes_more_tasks_for_more_rows(feed):
     for rows, tasks in ((feed, 11), (feed.union(feed), 21)):
         scorecard = file_scorecard(rows)
         assert f", {tasks}), REPARTITION_BY_NUM" in physical_plan(scorecard)
         assert values(scorecard, "event_count", "resent_rows") == bag((ROWS, 0))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_backfill_does_not_shuffle_a_row_once_per_run(spark, feed):
+    with shuffling_at_most(spark, 8 * ROWS):
+        summaries = backfill.run_summaries(feed, DateRange(april(1), april(20)), lookback_days=6)
+        found = values(summaries, "orders_count", "customers_count", "total_amount")
+    assert found == {(400, 400, 4000.0): 10 * 7}
