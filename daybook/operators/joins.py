@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.dates import DateRange
+from daybook.operators.sizing import estimated_bytes
 from daybook.storage import checkpoint
 
 MAX_BROADCAST_ROWS = 1 << 20
 
-_NARROWEST_BLOCK_BITS = 4
+_FILTER_BITS = 1 << 28
+_PAGE_WORDS = 16
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -38,23 +40,38 @@ def join_null_safe(
 def prefilter(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
     """Every row whose id, null included, occurs in `wanted`, and possibly others.
 
-    Like a Bloom filter this thins `rows` out before they are shuffled. The wanted ids can be too
-    many to broadcast, so they are reduced to blocks of neighbouring ids, wider for larger inputs,
-    and the blocks are folded into `MAX_BROADCAST_ROWS` slots. Ids rise with time, so the ids of a
-    few days hit few slots.
+    Like a Bloom filter this thins `rows` out before they are shuffled: see `split_by_ids`. An input
+    large enough to fill that filter is first thinned by blocks of neighbouring ids, folded into
+    `MAX_BROADCAST_ROWS` slots. Ids rise with time, so the ids of a few days hit few slots.
     """
-    bytes_per_slot = _estimated_bytes(rows) // MAX_BROADCAST_ROWS
-    block_bits = max(bytes_per_slot.bit_length(), _NARROWEST_BLOCK_BITS)
-    block = F.shiftright(F.coalesce(id_column, F.lit(0)), block_bits)
-    slot = F.pmod(block, MAX_BROADCAST_ROWS)
-    slots = wanted.select(slot.alias("_slot")).distinct()
-    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+    if (size := estimated_bytes(rows)) > _FILTER_BITS:
+        block_bits = (size // MAX_BROADCAST_ROWS).bit_length()
+        slot = F.pmod(F.shiftright(F.coalesce(id_column, F.lit(0)), block_bits), MAX_BROADCAST_ROWS)
+        slots = wanted.select(slot.alias("_slot")).distinct()
+        rows = rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+    return split_by_ids(rows, wanted, id_column)[0]
+
+
+def split_by_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id, null included, may occur in `wanted`, and all others, without a shuffle.
+
+    The wanted ids can be too many to broadcast, so each sets one bit in a filter of at most 32 MiB.
+    Only ids a multiple of its length apart share a bit, so scattered ids admit no neighbours.
+    """
+    position = f"pmod(coalesce(`{id_column}`, 0), {_FILTER_BITS})"
+    page = F.expr(f"{position} DIV {64 * _PAGE_WORDS}")
+    word = F.expr(f"int({position} DIV 64 % {_PAGE_WORDS})")
+    bit = F.expr(f"shiftleft(1L, int({position} % 64))")
+    words = (F.expr(f"bit_or(if(_word = {number}, _bit, 0))") for number in range(_PAGE_WORDS))
+    pages = F.broadcast(
+        wanted.select(page.alias("_page"), word.alias("_word"), bit.alias("_bit"))
+        .groupBy("_page")
+        .agg(F.array(*words).alias("_words"))
+    )
+    is_set = (page == F.col("_page")) & (F.get("_words", word).bitwiseAND(bit) != 0)
+    return rows.join(pages, is_set, "left_semi"), rows.join(pages, is_set, "left_anti")
 
 
 def on_every_day(daily: DataFrame, column: str, period: DateRange) -> DataFrame:
     """Exactly one row per date of the period, with zeros where `daily` has no figures."""
     return period.calendar(daily.sparkSession, column).join(daily, column, "left").fillna(0)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

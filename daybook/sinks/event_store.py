@@ -7,7 +7,7 @@ from pyspark.sql.types import DateType, StringType
 from daybook.dates import Dates
 from daybook.functions.columns import is_one_of
 from daybook.operators.consolidate import VERSION_ORDER, latest_events, newest_version, order_states
-from daybook.operators.joins import prefilter
+from daybook.operators.joins import prefilter, split_by_ids
 from daybook.operators.normalize import typed
 from daybook.schema import FEED, FEED_COLUMNS, declare
 from daybook.sinks.ledger import Ledger
@@ -18,6 +18,7 @@ from daybook.storage import checkpoint
 # Each row records a change: the delivery that made it, whether that inserted or updated the event,
 # and the business date the event had before, which for a new event is its own.
 _SCHEMA = declare(FEED, delivery=StringType(), merge_action=StringType(), former_date=DateType())
+_IS_UPDATE = "merge_action = 'updated'"
 
 
 class EventStore:
@@ -60,17 +61,16 @@ class EventStore:
     def events(self, dates: Dates | None = None) -> DataFrame:
         """All stored events, or those booked on some dates, read from the buckets that have any."""
         if dates is None:
-            return self._table.read().select(*FEED_COLUMNS)
+            return _current(self._table.stored()).select(*FEED_COLUMNS)
         is_wanted = is_one_of("business_date", dates)
         # Only an update can have taken an event off one of the dates.
-        is_update = F.col("merge_action") == "updated"
-        versions = self._table.stored_around(dates).where(is_wanted | is_update)
-        return latest_events(versions.select(*FEED_COLUMNS)).where(is_wanted)
+        versions = self._table.stored_around(dates).where(is_wanted | F.expr(_IS_UPDATE))
+        return _current(versions).where(is_wanted).select(*FEED_COLUMNS)
 
     def outcome(self, delivery: str) -> DataFrame:
         """The stored events, with what the latest delivery did to each as `merge_action`."""
         action = F.when(F.col("delivery") == delivery, F.col("merge_action")).otherwise("unchanged")
-        return self._table.read().select(*FEED_COLUMNS, action.alias("merge_action"))
+        return _current(self._table.stored()).select(*FEED_COLUMNS, action.alias("merge_action"))
 
     def _changes(self, offered: DataFrame) -> DataFrame:
         """The offered rows that are new or beat the stored version of their event."""
@@ -105,3 +105,9 @@ class EventStore:
         if changed_dates:
             self._targets.replace(order_states(self.events(changed_dates)), changed_dates)
         self._published.record(delivery)
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """The newest stored version of each event. One that was never updated needs no shuffle."""
+    contested, single = split_by_ids(versions, versions.where(_IS_UPDATE), "event_id")
+    return single.unionByName(latest_events(contested))

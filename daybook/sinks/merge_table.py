@@ -105,6 +105,10 @@ class MergeTable:
         layered = self._read_buckets(lambda _, bucket: len(bucket.parts) > 1)
         return settled.unionByName(self._combine(layered))
 
+    def stored(self) -> DataFrame:
+        """All parts, not yet combined."""
+        return self._read_buckets(lambda *_: True)
+
     def stored_beside(self, rows: DataFrame) -> DataFrame:
         """All parts, not yet combined, of the buckets that `rows` fall into."""
         wanted = {row[0] for row in rows.select(self._bucket).distinct().collect()}

@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.dates import DateRange
+from daybook.operators import joins
 from daybook.operators.sizing import TASK_ROWS_SETTING
 from daybook.plans import backfill
 from daybook.reports.quality import file_scorecard
+from daybook.sinks.event_store import EventStore
 from tests.helpers import april, bag, event, feed_of, on, physical_plan, settings, values
 
 ROWS = 4000
@@ -62,3 +64,27 @@ def test_a_backfill_does_not_shuffle_a_row_once_per_run(spark, feed):
         summaries = backfill.run_summaries(feed, DateRange(april(1), april(20)), lookback_days=6)
         found = values(summaries, "orders_count", "customers_count", "total_amount")
     assert found == {(400, 400, 4000.0): 10 * 7}
+
+
+def test_scattered_ids_admit_none_of_their_neighbours(spark):
+    rows = spark.range(-5000, 5000)
+    wanted = rows.where("id % 13 = 0")
+    assert values(joins.prefilter(rows, wanted, "id")) == values(wanted)
+
+
+def test_ids_that_share_a_bit_of_the_filter_are_never_lost(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_BITS", 4096)
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id, 99) AS id")
+    wanted = rows.where("id % 13 = 1 OR id IS NULL")
+    near, others = map(values, joins.split_by_ids(rows, wanted, "id"))
+    assert values(wanted) < near and near + others == values(rows)
+    assert values(wanted) <= values(joins.prefilter(rows, wanted, "id")) <= near
+
+
+def test_reading_the_store_shuffles_only_updated_events(spark, tmp_path, feed):
+    store = EventStore(spark, str(tmp_path))
+    store.merge(feed, "history")
+    store.merge(feed_of(spark, *(row | on(11) for row in HISTORY[::40])), "corrections")
+    with shuffling_at_most(spark, ROWS / 10):
+        days = values(store.events(), "business_date")
+    assert (days.total(), days[april(1)], days[april(11)]) == (ROWS, 300, 100)
