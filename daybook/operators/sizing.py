@@ -33,6 +33,13 @@ def spread(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
+def spread_in_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about `row_count` rows into tasks of bounded size, each with one range of `key`."""
+    spark = rows.sparkSession
+    tasks = max(tasks_for(spark, row_count), spark.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, *key)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' size, found without reading any."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -6,7 +6,8 @@ from pyspark.sql.types import DateType, StringType
 
 from daybook.dates import Dates
 from daybook.functions.columns import is_one_of
-from daybook.operators.consolidate import VERSION_ORDER, latest_events, newest_version, order_states
+from daybook.operators.consolidate import VERSION_ORDER, latest_events, newest_version
+from daybook.operators.extract import booked_on
 from daybook.operators.joins import prefilter, split_by_ids
 from daybook.operators.normalize import typed
 from daybook.schema import FEED, FEED_COLUMNS, declare
@@ -103,7 +104,8 @@ class EventStore:
             return
         self._targets.create()
         if changed_dates:
-            self._targets.replace(order_states(self.events(changed_dates)), changed_dates)
+            booked = booked_on(self._table.stored_around(changed_dates), changed_dates)
+            self._targets.replace_from_events(self.events(changed_dates), booked, changed_dates)
         self._published.record(delivery)
 
 

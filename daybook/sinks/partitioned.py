@@ -30,6 +30,11 @@ def one_file_each(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
 
 
+def as_arranged(rows: DataFrame, _column: str) -> DataFrame:
+    """Layout for rows of which each task already holds only a few dates."""
+    return rows
+
+
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write the partitions that `rows` has. They are swapped in only after every task is done."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -88,20 +93,22 @@ class PartitionedTable:
         writer = rows.select(*self.schema.names).write.partitionBy(self.partition_column)
         writer.mode("append").parquet(self.path)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the dates that `rows` has."""
+    def overwrite(self, rows: DataFrame, layout: Layout | None = None) -> None:
+        """Replace the dates that `rows` has, in the table's own layout unless another is given."""
         self.create()
-        rows = self._layout(rows.select(*self.schema.names), self.partition_column)
+        rows = (layout or self._layout)(rows.select(*self.schema.names), self.partition_column)
         overwrite_partitions(rows, self.path, [self.partition_column])
 
-    def replace(self, rows: DataFrame, dates: Dates | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, dates: Dates | None = None, layout: Layout | None = None
+    ) -> None:
         """Make the given dates, or the whole table, hold just what `rows` has for them.
 
         Replacing twice equals replacing once, so an interrupted call is repaired by repeating it.
         """
         if dates is not None:
             rows = rows.where(is_one_of(self.partition_column, dates))
-        self._overwrite_or_clear(rows, dates)
+        self._overwrite_or_clear(rows, dates, layout)
 
     def upsert(self, rows: DataFrame, replacing: Dates) -> None:
         """Replace some dates in full, and on other dates only the keys that `rows` has.
@@ -114,9 +121,11 @@ class PartitionedTable:
             rows = rows.select(*self.schema.names).unionByName(kept)
         self._overwrite_or_clear(rows, replacing)
 
-    def _overwrite_or_clear(self, rows: DataFrame, dates: Dates | None) -> None:
+    def _overwrite_or_clear(
+        self, rows: DataFrame, dates: Dates | None, layout: Layout | None = None
+    ) -> None:
         old_files = {day: self._any_file(day) for day in self._stored(dates)}
-        self.overwrite(rows)
+        self.overwrite(rows, layout)
         # Spark overwrites only partitions that get rows. One that kept its files got none.
         for day, old_file in old_files.items():
             if old_file and self._folder.has(old_file):

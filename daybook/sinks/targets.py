@@ -14,10 +14,14 @@ from daybook.dates import Dates
 from daybook.functions import money
 from daybook.functions.columns import is_one_of
 from daybook.operators import constraints
+from daybook.operators.consolidate import order_states
+from daybook.operators.normalize import typed
+from daybook.operators.sizing import estimated_rows, spread_in_order, tasks_for
+from daybook.operators.skew import Groups
 from daybook.operators.summary import summarize
 from daybook.schema import DETAIL_KEY, FEED, SUMMARY, SUMMARY_KEY, declare
 from daybook.sinks.database import DatabaseSummaryTable
-from daybook.sinks.partitioned import PartitionedTable, one_file_each
+from daybook.sinks.partitioned import Layout, PartitionedTable, as_arranged, one_file_each
 from daybook.storage import checkpoint
 
 log = logging.getLogger(__name__)
@@ -137,18 +141,36 @@ class Targets:
         for table in filter(None, (self.detail, self.summary)):
             table.create()
 
-    def replace(self, orders: DataFrame, dates: Dates | None = None) -> Load:
+    def replace(
+        self, orders: DataFrame, dates: Dates | None = None, layout: Layout | None = None
+    ) -> Load:
         """Replace the given dates, or everything, with these latest orders and their summary.
 
         The summary is computed from the detail as stored. So the orders are consolidated only
         once, and the summary describes exactly what readers of the detail see.
         """
         if self.detail:
-            self.detail.replace(orders, dates)
+            self.detail.replace(orders, dates, layout)
             if self.summary:
                 orders = self.detail.read(dates)
         return self.summary.replace(summarize(orders), dates) if self.summary else Load()
 
+    def replace_from_events(
+        self, events: DataFrame, source: DataFrame, dates: Dates | None = None
+    ) -> Load:
+        """Like `replace`, with the order states of events that were deduplicated from `source`.
+
+        For a large detail, one shuffle by ranges of date and order both brings an order's events
+        together and arranges the files. `source` is counted and sampled to plan that shuffle.
+        """
+        spark = events.sparkSession
+        if not self.detail or tasks_for(spark, estimated_rows(source)) == 1:
+            return self.replace(order_states(events), dates)
+        orders = Groups(typed(source), DETAIL_KEY)
+        contenders = orders.thinned(events, order_states)
+        by_date = spread_in_order(contenders, ["business_date", "order_id"], orders.population_rows)
+        return self.replace(order_states(by_date), dates, as_arranged)
+
     def upsert(self, orders: DataFrame, replacing: Dates) -> Load:
         """Replace some dates in full, and on other dates only the keys that `orders` yields."""
         if self.detail:

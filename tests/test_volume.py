@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.dates import DateRange
 from daybook.operators import joins
+from daybook.operators.consolidate import latest_orders
 from daybook.operators.sizing import TASK_ROWS_SETTING
 from daybook.plans import backfill
 from daybook.reports.quality import file_scorecard
 from daybook.sinks.event_store import EventStore
-from tests.helpers import april, bag, event, feed_of, on, physical_plan, settings, values
+from daybook.sinks.targets import DetailTable, Targets
+from tests.helpers import april, bag, data_files, event, feed_of, on, physical_plan, settings, values
 
 ROWS = 4000
 HISTORY = [event(number, customer_id=number, **on(1 + number % 10)) for number in range(ROWS)]
@@ -88,3 +90,22 @@ def test_reading_the_store_shuffles_only_updated_events(spark, tmp_path, feed):
     with shuffling_at_most(spark, ROWS / 10):
         days = values(store.events(), "business_date")
     assert (days.total(), days[april(1)], days[april(11)]) == (ROWS, 300, 100)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_loading_the_detail_takes_one_shuffle_per_stage(spark, tmp_path, feed):
+    detail = DetailTable(spark, f"{tmp_path}/detail")
+    with shuffling_at_most(spark, 2.1 * ROWS):
+        EventStore(spark, f"{tmp_path}/events", Targets(detail=detail)).merge(feed, "history")
+    assert values(detail.read()) == values(latest_orders(feed))
+    assert len(data_files(tmp_path / "detail")) <= 20
+
+
+@pytest.mark.usefixtures("small_tasks", "tiny_slices")
+def test_a_stuck_order_and_missing_keys_survive_the_arranged_load(spark, tmp_path):
+    stuck = [row | {"order_id": 7} | on(1) for row in HISTORY[:2000]]
+    odd = [event(None), event(-1, order_id=None), event(-2, business_date=None)]
+    rows = feed_of(spark, *stuck, *HISTORY[2000:], *odd)
+    detail = DetailTable(spark, f"{tmp_path}/detail")
+    EventStore(spark, f"{tmp_path}/events", Targets(detail=detail)).merge(rows, "history")
+    assert values(detail.read()) == values(latest_orders(rows))
