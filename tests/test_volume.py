@@ -109,3 +109,15 @@ def test_a_stuck_order_and_missing_keys_survive_the_arranged_load(spark, tmp_pat
     detail = DetailTable(spark, f"{tmp_path}/detail")
     EventStore(spark, f"{tmp_path}/events", Targets(detail=detail)).merge(rows, "history")
     assert values(detail.read()) == values(latest_orders(rows))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_scattered_corrections_to_both_tables_leave_other_dates_unshuffled(spark, tmp_path, feed):
+    targets = Targets.under(spark, str(tmp_path))
+    store = EventStore(spark, f"{tmp_path}/events", targets)
+    store.merge(feed, "history")
+    # Both versions of an event meet in the merge and in the read; the winner goes to both tables.
+    with shuffling_at_most(spark, 6.2 * len(HISTORY[::10])):
+        store.merge(feed_of(spark, *(row | on(11) for row in HISTORY[::10])), "corrections")
+    expected = bag(*((april(day), 400) for day in range(2, 12)))
+    assert values(targets.summary.read(), "business_date", "orders_count") == expected
