@@ -7,6 +7,7 @@ from daybook.dates import DateRange
 from daybook.functions import money
 from daybook.functions.periods import enclosing_periods
 from daybook.operators.joins import on_every_day
+from daybook.operators.sizing import estimated_rows, spread
 from daybook.schema import MAIN_STATUSES, SUMMARY_KEY
 
 
@@ -69,19 +70,19 @@ def _sightings(detail: DataFrame) -> DataFrame:
 
     An id counts in a period on the one sighting whose predecessor lies before that period. So
     distinct counts become plain sums, and ids are not shuffled again for every kind of period.
-    The amounts travel along as one `subtotal` per date and status.
+    The amounts travel along as the `subtotal` of their orders.
     """
-    kinds = """stack(3,
-        'order', order_id, NULL,
-        'customer', customer_id, NULL,
-        'amount', NULL, amount) AS (kind, id, amount)"""
-    in_time = Window.partitionBy("id", "kind").orderBy("business_date")
-    return (
-        detail.selectExpr(*SUMMARY_KEY, kinds)
-        .groupBy("id", "kind", *SUMMARY_KEY)
+    kinds = """stack(2,
+        'order', order_id, amount,
+        'customer', customer_id, NULL) AS (kind, id, amount)"""
+    key, row_count = ["id", "kind"], 2 * estimated_rows(detail)
+    daily = (
+        spread(detail.selectExpr(*SUMMARY_KEY, kinds), [*key, *SUMMARY_KEY], row_count)
+        .groupBy(*key, *SUMMARY_KEY)
         .agg(money.subtotal().alias("subtotal"))
-        .withColumn("last_seen", F.lag("business_date").over(in_time))
     )
+    last_seen = F.lag("business_date").over(Window.partitionBy(*key).orderBy("business_date"))
+    return spread(daily, key, row_count).withColumn("last_seen", last_seen)
 
 
 def _tally(sightings: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """How many rows the jobs shuffle, and among how many tasks. All feeds are made up for the test."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from daybook.operators.consolidate import latest_orders
 from daybook.operators.sizing import TASK_ROWS_SETTING
 from daybook.plans import backfill
 from daybook.reports.quality import file_scorecard
+from daybook.reports.sales import period_rollup
 from daybook.sinks.event_store import EventStore
 from daybook.sinks.targets import DetailTable, Targets
 from tests.helpers import april, bag, data_files, event, feed_of, on, physical_plan, settings, values
@@ -121,3 +123,15 @@ def test_scattered_corrections_to_both_tables_leave_other_dates_unshuffled(spark
         store.merge(feed_of(spark, *(row | on(11) for row in HISTORY[::10])), "corrections")
     expected = bag(*((april(day), 400) for day in range(2, 12)))
     assert values(targets.summary.read(), "business_date", "orders_count") == expected
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_rollup_takes_more_tasks_for_more_rows(feed):
+    tasks = []
+    for rows in (feed, feed.union(feed)):
+        rollup = period_rollup(latest_orders(rows))
+        grouping, ordering = re.findall(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(rollup))
+        tasks.append(min(int(grouping), int(ordering)))
+        overall = rollup.where("grain = 'all' AND status IS NULL")
+        assert values(overall) == bag(("all", None, None, ROWS, ROWS, 10.0 * ROWS))
+    assert tasks[1] >= 2 * tasks[0] - 1
