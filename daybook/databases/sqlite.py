@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from daybook.databases.base import Database, Execute
 from daybook.dates import DateRange
 from daybook.operators.constraints import ConstraintError
+from daybook.operators.sizing import estimated_rows, tasks_for
 from daybook.schema import SchemaMismatchError
 
 _LOCK_WAIT_SECONDS = 6 * 3600
@@ -87,7 +88,10 @@ class SqliteDatabase(Database):
             yield from ()
 
         casts = (F.col(name).cast(_SPARK_TYPES[kind]) for name, kind in stored.items())
-        parts = rows.select(*casts).hint("rebalance")
+        parts = rows.select(*casts)
+        # Spark has already cut a large input into parts of bounded size.
+        if tasks_for(self._spark, estimated_rows(rows)) == 1:
+            parts = parts.hint("rebalance")
         parts.mapInArrow(insert_partition, "unused int").write.format("noop").mode("append").save()
         with self.transaction() as execute:
             execute(f"DROP TABLE {table}_parts")

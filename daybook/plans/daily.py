@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from daybook.dates import DEFAULT_LOOKBACK_DAYS, DateRange, Dates
 from daybook.operators.closure import dates_to_repair, detail_of_dates
-from daybook.operators.consolidate import latest_orders
+from daybook.operators.consolidate import latest_events, latest_orders
 from daybook.operators.extract import extract_window
 from daybook.sinks.targets import Load, Targets
 from daybook.storage import checkpoint
@@ -26,7 +26,7 @@ class RunResult:
 
 def rebuild(feed: DataFrame, targets: Targets) -> Load:
     """Replace everything in the targets with the result of the whole feed."""
-    load = targets.replace(latest_orders(feed))
+    load = targets.replace_from_events(latest_events(feed), feed)
     log.info("rebuilt the targets: %s", load)
     return load
 

@@ -8,11 +8,12 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.databases.sqlite import SqliteDatabase
 from daybook.dates import DateRange
 from daybook.operators import joins
 from daybook.operators.consolidate import latest_orders
 from daybook.operators.sizing import TASK_ROWS_SETTING
-from daybook.plans import backfill
+from daybook.plans import backfill, daily
 from daybook.reports.quality import file_scorecard
 from daybook.reports.sales import period_rollup
 from daybook.sinks.event_store import EventStore
@@ -135,3 +136,19 @@ def test_the_rollup_takes_more_tasks_for_more_rows(feed):
         overall = rollup.where("grain = 'all' AND status IS NULL")
         assert values(overall) == bag(("all", None, None, ROWS, ROWS, 10.0 * ROWS))
     assert tasks[1] >= 2 * tasks[0] - 1
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_feed_reaches_the_database_unshuffled(spark, tmp_path, feed):
+    database = SqliteDatabase(spark, f"{tmp_path}/source.db")
+    with shuffling_at_most(spark, 0):
+        database.create_from(feed, "feed")
+    assert values(database.read("feed", feed.schema)) == values(feed)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_rebuild_takes_one_shuffle_per_stage(spark, tmp_path, feed):
+    detail = DetailTable(spark, str(tmp_path))
+    with shuffling_at_most(spark, 2.1 * ROWS):
+        daily.rebuild(feed, Targets(detail=detail))
+    assert values(detail.read()) == values(latest_orders(feed))
