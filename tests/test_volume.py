@@ -17,7 +17,7 @@ from daybook.plans import backfill, daily
 from daybook.reports.quality import file_scorecard
 from daybook.reports.sales import period_rollup
 from daybook.sinks.event_store import EventStore
-from daybook.sinks.targets import DetailTable, Targets
+from daybook.sinks.targets import DetailTable, SummaryTable, Targets
 from tests.helpers import april, bag, data_files, event, feed_of, on, physical_plan, settings, values
 
 ROWS = 4000
@@ -152,3 +152,10 @@ def test_a_rebuild_takes_one_shuffle_per_stage(spark, tmp_path, feed):
     with shuffling_at_most(spark, 2.1 * ROWS):
         daily.rebuild(feed, Targets(detail=detail))
     assert values(detail.read()) == values(latest_orders(feed))
+
+
+def test_stored_events_are_not_deduplicated_again_for_the_summary(spark, tmp_path, feed):
+    summary = SummaryTable(spark, f"{tmp_path}/summary")
+    with shuffling_at_most(spark, 3.1 * ROWS):
+        EventStore(spark, f"{tmp_path}/events", Targets(summary=summary)).merge(feed, "history")
+    assert values(summary.read(), "orders_count", "customers_count") == {(400, 400): 10}
