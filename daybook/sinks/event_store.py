@@ -1,5 +1,6 @@
 """The stored newest version of every event, and the incremental upkeep of tables built on it."""
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
@@ -14,7 +15,6 @@ from daybook.schema import FEED, FEED_COLUMNS, declare
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.merge_table import MergeTable, by_id_block
 from daybook.sinks.targets import Targets
-from daybook.storage import checkpoint
 
 # Each row records a change: the delivery that made it, whether that inserted or updated the event,
 # and the business date the event had before, which for a new event is its own.
@@ -55,8 +55,7 @@ class EventStore:
         is_new = not self._table.has(delivery)
         self._publish_last_merge()
         if is_new:
-            changes = self._changes(typed(feed).select(*FEED_COLUMNS))
-            self._table.merge(changes.withColumn("delivery", F.lit(delivery)), delivery)
+            self._store(typed(feed).select(*FEED_COLUMNS), delivery)
             self._publish_last_merge()
 
     def events(self, dates: Dates | None = None) -> DataFrame:
@@ -73,11 +72,21 @@ class EventStore:
         action = F.when(F.col("delivery") == delivery, F.col("merge_action")).otherwise("unchanged")
         return _current(self._table.stored()).select(*FEED_COLUMNS, action.alias("merge_action"))
 
-    def _changes(self, offered: DataFrame) -> DataFrame:
-        """The offered rows that are new or beat the stored version of their event."""
+    def _store(self, offered: DataFrame, delivery: str) -> None:
+        """Add to the table what the offered rows change in it."""
+        named = {"delivery": F.lit(delivery)}
         if self._table.last_merge()[0] is None:
             as_new = {"merge_action": F.lit("inserted"), "former_date": F.col("business_date")}
-            return offered.withColumns(as_new)
+            self._table.merge(offered.withColumns(as_new | named), delivery)
+            return
+        changes = self._changes(offered).persist(StorageLevel.DISK_ONLY)
+        try:
+            self._table.merge(changes.withColumns(named), delivery, is_combined=True)
+        finally:
+            changes.unpersist()
+
+    def _changes(self, offered: DataFrame) -> DataFrame:
+        """The offered rows that are new or beat the stored version of their event."""
         rivals = prefilter(self._table.stored_beside(offered), offered, "event_id")
         # A stored row wins a tie, so a replay changes nothing.
         contests = (
@@ -89,13 +98,11 @@ class EventStore:
                 F.max(F.when(F.col("is_stored"), F.struct(*VERSION_ORDER))).alias("stored"),
             )
         )
-        return checkpoint(
-            contests.where("NOT winner.is_stored").selectExpr(
-                "event_id",
-                *(f"winner.{column}" for column in VERSION_ORDER),
-                "if(stored IS NULL, 'inserted', 'updated') AS merge_action",
-                "if(stored IS NULL, winner.business_date, stored.business_date) AS former_date",
-            )
+        return contests.where("NOT winner.is_stored").selectExpr(
+            "event_id",
+            *(f"winner.{column}" for column in VERSION_ORDER),
+            "if(stored IS NULL, 'inserted', 'updated') AS merge_action",
+            "if(stored IS NULL, winner.business_date, stored.business_date) AS former_date",
         )
 
     def _publish_last_merge(self) -> None:

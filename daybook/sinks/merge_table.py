@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from daybook.dates import Dates
 from daybook.functions.columns import is_one_of
+from daybook.operators.sizing import tasks_for
 from daybook.sinks.ledger import Journal, Ledger
 from daybook.sinks.partitioned import balanced, overwrite_partitions
 from daybook.storage import no_rows
@@ -119,8 +120,11 @@ class MergeTable:
         wanted = {str(day or "") for day in dates}
         return self._read_buckets(lambda _, bucket: not wanted.isdisjoint(bucket.dates))
 
-    def merge(self, rows: DataFrame, delivery: str) -> None:
-        """Fold in the rows, which are read twice, unless a delivery of that name is in."""
+    def merge(self, rows: DataFrame, delivery: str, *, is_combined: bool = False) -> None:
+        """Fold in the rows, which are read twice, unless a delivery of that name is in.
+
+        `is_combined` promises that `combine` would leave the rows as they are.
+        """
         if self.has(delivery):
             return
         days = (f"collect_set(coalesce(string({name}), ''))" for name in self._date_columns)
@@ -131,7 +135,11 @@ class MergeTable:
         for number, count, dates in arrivals:
             absorbed[number] = buckets.setdefault(number, _Bucket()).add_part(count, dates)
         new_parts = {number: buckets[number].parts[-1] for number in absorbed}
-        self._write(self._combine(self._read(absorbed).unionByName(rows)), new_parts)
+        if is_combined and not any(absorbed.values()):
+            rows = rows.coalesce(tasks_for(self._spark, sum(count for _, count, _ in arrivals)))
+        else:
+            rows = self._combine(self._read(absorbed).unionByName(rows))
+        self._write(rows, new_parts)
 
         if previous := self.last_merge()[0]:
             self._earlier_deliveries.record(previous)

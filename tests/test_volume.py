@@ -159,3 +159,13 @@ def test_stored_events_are_not_deduplicated_again_for_the_summary(spark, tmp_pat
     with shuffling_at_most(spark, 3.1 * ROWS):
         EventStore(spark, f"{tmp_path}/events", Targets(summary=summary)).merge(feed, "history")
     assert values(summary.read(), "orders_count", "customers_count") == {(400, 400): 10}
+
+
+def test_a_later_delivery_is_shuffled_once_and_leaves_nothing_cached(spark, tmp_path, feed):
+    store = EventStore(spark, str(tmp_path))
+    store.merge(feed_of(spark, event(-1)), "first")
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with shuffling_at_most(spark, 1.1 * ROWS):
+        store.merge(feed, "second")
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+    assert values(store.events(), "event_id") == bag(*range(-1, ROWS))
