@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from daybook.dates import DEFAULT_LOOKBACK_DAYS
 from daybook.functions.arrival import channel, ingestion_date, seconds_between, slot_start
 from daybook.functions.columns import date_literal
-from daybook.operators.consolidate import newest_version
 from daybook.operators.joins import broadcast_if_small
 from daybook.operators.normalize import typed
+from daybook.operators.runs import RunExtracts, days_of, under_either_date
 
 _BASELINE_DAYS = 7
 
@@ -18,33 +18,31 @@ _BASELINE_DAYS = 7
 def run_funnel(feed: DataFrame, run_log: DataFrame) -> DataFrame:
     """For each successful attempt the rows it extracted, and those left after each stage."""
     runs = _successful_runs(run_log)
-    events = (
+    is_late = F.col("business_date") < F.col("window_start")
+    extracted = (
         _extracts(feed, runs)
-        .groupBy("event_id", "attempt_id")
-        .agg(
-            newest_version().alias("winner"),
-            F.count("*").alias("extracted_rows"),
-            F.count_if(F.col("business_date") < F.col("window_start")).alias("late_rows"),
-        )
+        .groupBy("attempt_id")
+        .agg(F.count("*").alias("extracted_rows"), F.count_if(is_late).alias("late_rows"))
     )
-    carried = [F.sum(name).alias(name) for name in ("extracted_rows", "late_rows")]
-    funnel = (
-        events.groupBy("winner.order_id", "winner.business_date", "attempt_id")
-        .agg(*carried, F.count("*").alias("event_rows"))
+    extracts = RunExtracts(feed, runs, "attempt_id")
+    left = (
+        extracts.per_run(extracts.events().groupBy("block", "runs", "won").count())
         .groupBy("attempt_id")
-        .agg(*carried, F.sum("event_rows").alias("event_rows"), F.count("*").alias("latest_rows"))
+        .agg(
+            F.sum("count").alias("event_rows"),
+            F.sum(F.expr("if((won & bit) != 0, count, 0)")).alias("latest_rows"),
+        )
     )
+    funnel = extracted.join(left, "attempt_id")
     return runs.select("attempt_id", "run_date").join(funnel, "attempt_id", "left").fillna(0)
 
 
 def _extracts(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Each typed row once for every run that extracted it."""
     # A row is offered under each of its two dates; the business date claims it if it can.
-    either_date = F.explode(F.array("business_date", F.nullif(ingestion_date(), "business_date")))
     return (
-        typed(feed)
-        .withColumn("day", either_date)
-        .join(broadcast_if_small(_days_of(runs)), "day")
+        under_either_date(feed)
+        .join(broadcast_if_small(days_of(runs)), "day")
         .withColumn("booked", F.expr("business_date BETWEEN window_start AND run_date"))
         .where("day = business_date OR booked IS NOT TRUE")
         .where("(ingested_at > started_at) IS NOT TRUE")
@@ -60,7 +58,7 @@ def pickup_delay(feed: DataFrame, run_log: DataFrame) -> DataFrame:
     by_start = Window.partitionBy("day").orderBy("started_at", "ended_at")
     from_here_on = by_start.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     spans = broadcast_if_small(
-        _days_of(_successful_runs(run_log).where("ended_at IS NOT NULL")).select(
+        days_of(_successful_runs(run_log).where("ended_at IS NOT NULL")).select(
             "day",
             F.lag("started_at").over(by_start).alias("after"),
             F.col("started_at").alias("until"),
@@ -99,12 +97,6 @@ def _successful_runs(run_log: DataFrame) -> DataFrame:
     )
 
 
-def _days_of(runs: DataFrame) -> DataFrame:
-    """One row per run and `day` of its window, which turns a range join into an equi-join."""
-    each_day = F.explode(F.sequence("window_start", "run_date"))
-    return runs.where("window_start <= run_date").withColumn("day", each_day)
-
-
 def outages(feed: DataFrame, tolerated_minutes: int = 120) -> DataFrame:
     """The periods longer than `tolerated_minutes` in which a channel delivered nothing.
 

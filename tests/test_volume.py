@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,24 @@ from daybook.operators import joins
 from daybook.operators.consolidate import latest_orders
 from daybook.operators.sizing import TASK_ROWS_SETTING
 from daybook.plans import backfill, daily
+from daybook.reports.monitoring import run_funnel
 from daybook.reports.quality import file_scorecard
 from daybook.reports.sales import period_rollup
+from daybook.schema import RUN_LOG
 from daybook.sinks.event_store import EventStore
 from daybook.sinks.targets import DetailTable, SummaryTable, Targets
-from tests.helpers import april, bag, data_files, event, feed_of, on, physical_plan, settings, values
+from tests.helpers import (
+    april,
+    bag,
+    data_files,
+    event,
+    feed_of,
+    on,
+    physical_plan,
+    settings,
+    table_of,
+    values,
+)
 
 ROWS = 4000
 HISTORY = [event(number, customer_id=number, **on(1 + number % 10)) for number in range(ROWS)]
@@ -169,3 +183,14 @@ def test_a_later_delivery_is_shuffled_once_and_leaves_nothing_cached(spark, tmp_
         store.merge(feed, "second")
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
     assert values(store.events(), "event_id") == bag(*range(-1, ROWS))
+
+
+def test_the_funnel_does_not_shuffle_a_row_once_per_attempt(spark, feed):
+    resent, update = HISTORY[9] | on(10, arriving=12), event(-1, order_id=19, **on(10, arriving=12))
+    starts = [datetime(2026, 4, 11 + number % 2, 12) for number in range(70)]
+    attempts = [(n, april(10), 9, "manual", 1, at, at, "success") for n, at in enumerate(starts)]
+    rows, run_log = feed.union(feed_of(spark, resent, update)), table_of(spark, RUN_LOG, attempts)
+    with shuffling_at_most(spark, 5 * ROWS):
+        found = values(run_funnel(rows, run_log))
+    counts = [(ROWS, 0, ROWS, ROWS), (ROWS + 2, 0, ROWS + 1, ROWS)]
+    assert found == bag(*((number, april(10), *counts[number % 2]) for number in range(70)))
