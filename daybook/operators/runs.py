@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DateRange
 from daybook.functions.arrival import ingestion_date
-from daybook.operators.consolidate import EVENT_ORDER, VERSION_ORDER, keep_greatest
+from daybook.operators.consolidate import EVENT_ORDER, VERSION_ORDER
 from daybook.operators.extract import extract_window
 from daybook.operators.joins import broadcast_if_small
 from daybook.operators.normalize import typed
@@ -58,6 +58,7 @@ class RunExtracts:
         """The rows that some `runs` keep after the first stage, and some of those the second.
 
         The latter are `won`. A row can come more than once, but never twice for the same run.
+        It stands for `alike` events: itself, and any of the same runs that it has already beaten.
         """
         extracted = (
             under_either_date(self._feed.select(*FEED_COLUMNS))
@@ -83,13 +84,25 @@ class RunExtracts:
         """Add the runs that each row has `won`: those in which it is the greatest of its key."""
         key = [*key, "block"]
         # Of rows with the same runs only the greatest can win, so the calendar bounds a heavy key.
-        rows = groups.thinned(rows, lambda heavy: keep_greatest(heavy, [*key, "runs"], order))
+        rows = groups.thinned(
+            rows.withColumn("alike", F.lit(1)), lambda heavy: _fold(heavy, [*key, "runs"], order)
+        )
         greatest_first = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, order))
         taken = F.bit_or("runs").over(greatest_first.rowsBetween(Window.unboundedPreceding, -1))
         won = F.col("runs").bitwiseAND(F.bitwise_not(F.coalesce(taken, F.lit(0))))
         return spread(rows, key, self.feed_rows).withColumn("won", won)
 
 
+def _fold(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Per key the row that is greatest by `order`, and the number of its rows as `alike`."""
+    others = (column for column in rows.columns if column not in (*key, *order, "alike"))
+    return (
+        rows.groupBy(*key)
+        .agg(F.max(F.struct(*order, *others)).alias("greatest"), F.count("*").alias("alike"))
+        .select(*key, "greatest.*", "alike")
+    )
+
+
 def _places(runs: DataFrame, name: str) -> DataFrame:
     """The `block` of each run, and its `bit` there."""
     period = F.floor(F.unix_date(F.min("run_date")) / _BLOCK_DAYS)

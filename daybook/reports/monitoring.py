@@ -25,12 +25,17 @@ def run_funnel(feed: DataFrame, run_log: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("extracted_rows"), F.count_if(is_late).alias("late_rows"))
     )
     extracts = RunExtracts(feed, runs, "attempt_id")
+    outcomes = (
+        extracts.events()
+        .groupBy("block", "runs", "won")
+        .agg(F.sum("alike").alias("events"), F.count("*").alias("contenders"))
+    )
     left = (
-        extracts.per_run(extracts.events().groupBy("block", "runs", "won").count())
+        extracts.per_run(outcomes)
         .groupBy("attempt_id")
         .agg(
-            F.sum("count").alias("event_rows"),
-            F.sum(F.expr("if((won & bit) != 0, count, 0)")).alias("latest_rows"),
+            F.sum("events").alias("event_rows"),
+            F.sum(F.expr("if((won & bit) != 0, contenders, 0)")).alias("latest_rows"),
         )
     )
     funnel = extracted.join(left, "attempt_id")

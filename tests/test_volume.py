@@ -194,3 +194,10 @@ def test_the_funnel_does_not_shuffle_a_row_once_per_attempt(spark, feed):
         found = values(run_funnel(rows, run_log))
     counts = [(ROWS, 0, ROWS, ROWS), (ROWS + 2, 0, ROWS + 1, ROWS)]
     assert found == bag(*((number, april(10), *counts[number % 2]) for number in range(70)))
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_the_funnel_counts_every_event_of_a_stuck_order(spark):
+    rows, at = feed_of(spark, *(event(n, order_id=7) for n in range(200))), datetime(2026, 4, 11)
+    run_log = table_of(spark, RUN_LOG, [(1, april(10), 2, "manual", 1, at, at, "success")])
+    assert values(run_funnel(rows, run_log)) == bag((1, april(10), 200, 0, 200, 1))
