@@ -11,6 +11,8 @@ from daybook.operators.consolidate import VERSION_ORDER, latest_events, newest_v
 from daybook.operators.extract import booked_on
 from daybook.operators.joins import prefilter, split_by_ids
 from daybook.operators.normalize import typed
+from daybook.operators.sizing import estimated_rows, spread_in_order, tasks_for
+from daybook.operators.skew import Groups
 from daybook.schema import FEED, FEED_COLUMNS, declare
 from daybook.sinks.ledger import Ledger
 from daybook.sinks.merge_table import MergeTable, by_id_block
@@ -40,9 +42,9 @@ class EventStore:
         targets: Targets | None = None,
         bucket: Column | None = None,
     ) -> None:
-        bucket = by_id_block("event_id") if bucket is None else bucket
+        self._bucket = by_id_block("event_id") if bucket is None else bucket
         dates = ["business_date", "former_date"]
-        self._table = MergeTable(spark, path, _SCHEMA, bucket, latest_events, dates)
+        self._table = MergeTable(spark, path, _SCHEMA, self._bucket, latest_events, dates)
         self._targets = targets
         self._published = Ledger(spark, f"{path}/_published")
 
@@ -77,7 +79,7 @@ class EventStore:
         named = {"delivery": F.lit(delivery)}
         if self._table.last_merge()[0] is None:
             as_new = {"merge_action": F.lit("inserted"), "former_date": F.col("business_date")}
-            self._table.merge(offered.withColumns(as_new | named), delivery)
+            self._store_first(offered, delivery, as_new | named)
             return
         changes = self._changes(offered).persist(StorageLevel.DISK_ONLY)
         try:
@@ -85,6 +87,23 @@ class EventStore:
         finally:
             changes.unpersist()
 
+    def _store_first(self, offered: DataFrame, delivery: str, labels: dict[str, Column]) -> None:
+        """Fill the empty table with the newest version of each offered event, and its `labels`.
+
+        A large delivery is shuffled once, by ranges of bucket and id, into tasks small enough to
+        sort in memory. Neighbouring events thus stay together, and compress well wherever they go.
+        """
+
+        def latest_in_order(rows: DataFrame) -> DataFrame:
+            events = Groups(rows, ["event_id"])
+            contenders = events.thinned(rows, latest_events).withColumn("bucket", self._bucket)
+            by_id = spread_in_order(contenders, ["bucket", "event_id"], events.population_rows)
+            return latest_events(by_id, ["bucket"]).select(*FEED_COLUMNS).withColumns(labels)
+
+        is_large = tasks_for(offered.sparkSession, estimated_rows(offered)) > 1
+        combine = latest_in_order if is_large else None
+        self._table.merge(offered.withColumns(labels), delivery, combine_by_bucket=combine)
+
     def _changes(self, offered: DataFrame) -> DataFrame:
         """The offered rows that are new or beat the stored version of their event."""
         rivals = prefilter(self._table.stored_beside(offered), offered, "event_id")

@@ -120,10 +120,19 @@ class MergeTable:
         wanted = {str(day or "") for day in dates}
         return self._read_buckets(lambda _, bucket: not wanted.isdisjoint(bucket.dates))
 
-    def merge(self, rows: DataFrame, delivery: str, *, is_combined: bool = False) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        delivery: str,
+        *,
+        is_combined: bool = False,
+        combine_by_bucket: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         """Fold in the rows, which are read twice, unless a delivery of that name is in.
 
-        `is_combined` promises that `combine` would leave the rows as they are.
+        `is_combined` promises that `combine` would leave the rows as they are. `combine_by_bucket`
+        stands in for `combine`, and promises to keep each bucket in as few tasks as its size
+        allows, so that writing needs no shuffle of its own.
         """
         if self.has(delivery):
             return
@@ -135,11 +144,11 @@ class MergeTable:
         for number, count, dates in arrivals:
             absorbed[number] = buckets.setdefault(number, _Bucket()).add_part(count, dates)
         new_parts = {number: buckets[number].parts[-1] for number in absorbed}
-        if is_combined and not any(absorbed.values()):
+        if is_combined and not combine_by_bucket and not any(absorbed.values()):
             rows = rows.coalesce(tasks_for(self._spark, sum(count for _, count, _ in arrivals)))
         else:
-            rows = self._combine(self._read(absorbed).unionByName(rows))
-        self._write(rows, new_parts)
+            rows = (combine_by_bucket or self._combine)(self._read(absorbed).unionByName(rows))
+        self._write(rows, new_parts, is_arranged=combine_by_bucket is not None)
 
         if previous := self.last_merge()[0]:
             self._earlier_deliveries.record(previous)
@@ -165,9 +174,9 @@ class MergeTable:
             return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, parts: Mapping[int, int]) -> None:
+    def _write(self, rows: DataFrame, parts: Mapping[int, int], *, is_arranged: bool) -> None:
         rows = rows.withColumn("bucket", self._bucket)
-        if len(parts) > _MAX_FILES_PER_TASK:
+        if len(parts) > _MAX_FILES_PER_TASK and not is_arranged:
             rows = balanced(rows, "bucket")
         choices = (
             F.when(is_one_of("bucket", [n for n in parts if parts[n] == part]), part)

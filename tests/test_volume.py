@@ -6,13 +6,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.databases.sqlite import SqliteDatabase
 from daybook.dates import DateRange
 from daybook.operators import joins
-from daybook.operators.consolidate import latest_orders
+from daybook.operators.consolidate import latest_events, latest_orders
 from daybook.operators.sizing import TASK_ROWS_SETTING
 from daybook.plans import backfill, daily
 from daybook.reports.monitoring import run_funnel
@@ -109,6 +110,33 @@ def test_reading_the_store_shuffles_only_updated_events(spark, tmp_path, feed):
     assert (days.total(), days[april(1)], days[april(11)]) == (ROWS, 300, 100)
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_history_is_stored_in_bounded_runs_of_neighbouring_events(spark, tmp_path, feed):
+    EventStore(spark, str(tmp_path)).merge(feed, "history")
+    runs = sorted(pq.read_table(file)["event_id"].to_pylist() for file in data_files(tmp_path))
+    assert max(map(len, runs)) <= 600
+    assert [number for run in runs for number in run] == list(range(ROWS))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_history_of_many_buckets_is_shuffled_once(spark, tmp_path, feed):
+    rows = feed.withColumn("event_id", feed.event_id * 10**5)
+    store = EventStore(spark, str(tmp_path))
+    with shuffling_at_most(spark, 1.1 * ROWS):
+        store.merge(rows, "history")
+    assert len(list(tmp_path.glob("bucket=*"))) == 12
+    assert values(store.events()) == values(latest_events(rows))
+
+
+@pytest.mark.usefixtures("small_tasks", "tiny_slices")
+def test_a_large_history_keeps_the_newest_of_very_many_versions(spark, tmp_path):
+    resent = [row | {"event_id": number} for number in (7, None) for row in HISTORY[:1000]]
+    rows, store = feed_of(spark, *resent, *HISTORY, *HISTORY[::9]), EventStore(spark, str(tmp_path))
+    store.merge(rows, "history")
+    assert values(store.events()) == values(latest_events(rows))
+    assert values(store.outcome("history"), "merge_action") == {"inserted": ROWS + 1}
+
+
 @pytest.mark.usefixtures("small_tasks")
 def test_loading_the_detail_takes_one_shuffle_per_stage(spark, tmp_path, feed):
     detail = DetailTable(spark, f"{tmp_path}/detail")
