@@ -160,11 +160,12 @@ class Targets:
     ) -> Load:
         """Like `replace`, with the order states of events that were deduplicated from `source`.
 
-        For a large detail, one shuffle by ranges of date and order both brings an order's events
-        together and arranges the files. `source` is counted and sampled to plan that shuffle.
+        For a large source, one shuffle by ranges of date and order brings an order's events
+        together, in tasks small enough to sort in memory, and arranges the detail's files.
+        `source` is counted and sampled to plan that shuffle.
         """
         spark = events.sparkSession
-        if not self.detail or tasks_for(spark, estimated_rows(source)) == 1:
+        if tasks_for(spark, estimated_rows(source)) == 1:
             return self.replace(order_states(events), dates)
         orders = Groups(typed(source), DETAIL_KEY)
         contenders = orders.thinned(events, order_states)

@@ -203,6 +203,23 @@ def test_stored_events_are_not_deduplicated_again_for_the_summary(spark, tmp_pat
     assert values(summary.read(), "orders_count", "customers_count") == {(400, 400): 10}
 
 
+@pytest.mark.usefixtures("small_tasks")
+def test_a_summary_without_a_detail_is_built_in_bounded_tasks(spark, tmp_path, monkeypatch, feed):
+    summary, plans = SummaryTable(spark, f"{tmp_path}/summary"), []
+
+    def replace(groups, dates):
+        plans.append(physical_plan(groups))
+        return SummaryTable.replace(summary, groups, dates)
+
+    monkeypatch.setattr(summary, "replace", replace)
+    store = EventStore(spark, f"{tmp_path}/events", Targets(summary=summary))
+    store.merge(feed, "history")
+    assert re.search(r"rangepartitioning\(business_date.*order_id.*, 11\)", plans[0])
+    store.merge(feed_of(spark, *(row | on(11) for row in HISTORY[::10])), "corrections")
+    expected = bag(*((april(day), "paid", 400, 400, 4000.0) for day in range(2, 12)))
+    assert values(summary.read()) == expected
+
+
 def test_a_later_delivery_is_shuffled_once_and_leaves_nothing_cached(spark, tmp_path, feed):
     store = EventStore(spark, str(tmp_path))
     store.merge(feed_of(spark, event(-1)), "first")
