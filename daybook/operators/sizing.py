@@ -7,14 +7,21 @@ such a task can get millions of them, and need over a gigabyte to sort and group
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from daybook.operators.key_sample import KEYS_PER_MARK, Mark, as_numbers
 
 TASK_ROWS_SETTING = "spark.daybook.taskRows"
 DEFAULT_TASK_ROWS = 500_000
+# The column that `spread_in_order` adds.
+RANGE = "_range"
 
 # What a feed row takes in a Parquet file.
 _STORED_ROW_BYTES = 16
 # Spark's estimate for a join is a product, and for a source of unknown size the greatest integer.
 _MAX_CREDIBLE_BYTES = 1 << 37
+# How many keys Spark draws to choose a range. With fewer, tasks would be less even than Spark's.
+_MIN_KEYS_PER_RANGE = 300
 
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
@@ -33,11 +40,22 @@ def spread(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *key)
 
 
-def spread_in_order(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
-    """Shuffle about `row_count` rows into tasks of bounded size, each with one range of `key`."""
+def spread_in_order(
+    rows: DataFrame, key: Sequence[str], row_count: int, marks: Sequence[Mark] = ()
+) -> DataFrame:
+    """Shuffle about `row_count` rows into tasks of bounded size, each with one range of `key`.
+
+    To choose the ranges, Spark computes all rows an extra time. Enough `marks` of a `KeySample`
+    save that. Windows whose keys include `key` and the added column `RANGE` need no shuffle of
+    their own.
+    """
     spark = rows.sparkSession
     tasks = max(tasks_for(spark, row_count), spark.sparkContext.defaultParallelism)
-    return rows.repartitionByRange(tasks, *key)
+    if len(marks) * KEYS_PER_MARK < tasks * _MIN_KEYS_PER_RANGE:
+        return rows.repartitionByRange(tasks, *key).withColumn(RANGE, F.lit(0))
+
+    starts = sorted({marks[task * len(marks) // tasks] for task in range(tasks)})
+    return _with_range(rows, key, starts).repartitionById(len(starts), RANGE)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -49,3 +67,17 @@ def estimated_rows(feed: DataFrame) -> int:
     """Roughly the number of rows of a feed or its detail, or 0 if Spark cannot tell."""
     size = estimated_bytes(feed)
     return size // _STORED_ROW_BYTES if size <= _MAX_CREDIBLE_BYTES else 0
+
+
+def _with_range(rows: DataFrame, key: Sequence[str], starts: Sequence[Mark]) -> DataFrame:
+    """Add `RANGE`: the index of the last start that the row's key has reached, or else 0."""
+    columns = [F.expr(f"array({', '.join(map(str, part))})") for part in zip(*starts, strict=True)]
+    numbers, rows = as_numbers(rows, key), rows.withColumn(RANGE, F.lit(0))
+    # A binary search, unrolled so that it stays inside generated code.
+    for bit in reversed(range((len(starts) - 1).bit_length())):
+        further, is_reached = F.col(RANGE) + (1 << bit), F.lit(True)
+        for number, column in zip(reversed(numbers), reversed(columns), strict=True):
+            start = F.get(column, further)
+            is_reached = (number > start) | ((number == start) & is_reached)
+        rows = rows.withColumn(RANGE, F.when(is_reached, further).otherwise(F.col(RANGE)))
+    return rows

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.operators.joins import MAX_BROADCAST_ROWS, join_null_safe
+from daybook.operators.key_sample import KeySample, Mark, as_numbers
 from daybook.operators.sizing import spread
 from daybook.storage import checkpoint
 
@@ -23,6 +24,8 @@ _SLICES_PER_PARTITION = 4
 # Together these bound the sample (819,200 rows) and everything broadcast (one entry per slice).
 _MAX_SLICES = 32_768
 _SAMPLES_PER_SLICE = 25
+# A kept sample has so many keys from the smallest slice, which makes a heavy key several marks.
+_KEPT_PER_SLICE = 80
 
 _WHOLE_TABLE = "_whole_table"
 
@@ -35,15 +38,24 @@ class Groups:
     from. Null keys form a group and sort first; an empty `key` makes all rows one group.
 
     If there are heavy keys, the methods read their rows twice, and store only those of such keys.
+
+    `keep_sample` is for a key and order of ids and dates. One scan then yields the count, the heavy
+    keys and `light_marks`.
     """
 
     def __init__(
-        self, population: DataFrame, key: Sequence[str], order: Sequence[str] = ()
+        self,
+        population: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str] = (),
+        *,
+        keep_sample: bool = False,
     ) -> None:
         self._key = list(key) or [_WHOLE_TABLE]
         self._constants = {} if key else {_WHOLE_TABLE: F.lit(0)}
         self._order = list(order)
-        self.population_rows = population.count()
+        self._sample = self._draw_sample(population) if keep_sample else None
+        self.population_rows = self._sample.row_count if self._sample else population.count()
         self._cuts, self._most_cuts = self._find_cuts(population.withColumns(self._constants))
 
     def in_sequence(self, rows: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
@@ -106,6 +118,13 @@ class Groups:
         light, heavy = (rows.where(f"_slices {test} 1").drop("_slices") for test in "=>")
         return light.unionByName(thin(heavy))
 
+    def light_marks(self) -> list[Mark]:
+        """The kept sample's marks without those of heavy keys, to spread `thinned` rows by."""
+        if self._cuts is None:
+            return self._sample.marks
+        heavy = set(map(tuple, self._cuts.select(as_numbers(self._cuts, self._key)).collect()))
+        return [mark for mark in self._sample.marks if mark[: len(self._key)] not in heavy]
+
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows` to a `lookup` with few rows per key; null matches null.
 
@@ -120,6 +139,11 @@ class Groups:
         replicated = self._with_slice_count(lookup).withColumn("_salt", every_salt).drop("_slices")
         return join_null_safe(salted, replicated, [*self._key, "_salt"], how).drop("_salt")
 
+    def _draw_sample(self, population: DataFrame) -> KeySample:
+        keys = population.withColumns(self._constants).select(*self._key, *self._order)
+        smallest_slice = _slice_rows(population.sparkSession, population_rows=0)
+        return KeySample(keys, min(_KEPT_PER_SLICE / smallest_slice, 1.0))
+
     def _find_cuts(self, population: DataFrame) -> tuple[DataFrame | None, int]:
         """Per heavy key the sorted array `_cuts`, and the length of the longest such array."""
         slice_rows = _slice_rows(population.sparkSession, self.population_rows)
@@ -127,9 +151,14 @@ class Groups:
             return None, 0
 
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        share = stride / slice_rows
+        if self._sample:
+            if not self._sample.has_frequent_key():
+                return None, 0
+            population, share = self._sample.keys, share / self._sample.share
         last_of_each_slice = F.filter("_sample", lambda _, index: index % stride == stride - 1)
         cuts = checkpoint(
-            population.sample(stride / slice_rows, seed=1)
+            population.sample(share, seed=1)
             .withColumn("_tie", F.rand(seed=2))
             .groupBy(*self._key)
             .agg(F.sort_array(F.collect_list(F.struct(*self._order, "_tie"))).alias("_sample"))

@@ -16,7 +16,7 @@ from daybook.functions.columns import is_one_of
 from daybook.operators import constraints
 from daybook.operators.consolidate import order_states
 from daybook.operators.normalize import typed
-from daybook.operators.sizing import estimated_rows, spread_in_order, tasks_for
+from daybook.operators.sizing import RANGE, estimated_rows, spread_in_order, tasks_for
 from daybook.operators.skew import Groups
 from daybook.operators.summary import summarize
 from daybook.schema import DETAIL_KEY, FEED, SUMMARY, SUMMARY_KEY, declare
@@ -162,15 +162,16 @@ class Targets:
 
         For a large source, one shuffle by ranges of date and order brings an order's events
         together, in tasks small enough to sort in memory, and arranges the detail's files.
-        `source` is counted and sampled to plan that shuffle.
+        One scan of the keys of `source` plans that shuffle.
         """
         spark = events.sparkSession
         if tasks_for(spark, estimated_rows(source)) == 1:
             return self.replace(order_states(events), dates)
-        orders = Groups(typed(source), DETAIL_KEY)
+        key = ["business_date", "order_id"]
+        orders = Groups(typed(source), key, keep_sample=True)
         contenders = orders.thinned(events, order_states)
-        by_date = spread_in_order(contenders, ["business_date", "order_id"], orders.population_rows)
-        return self.replace(order_states(by_date), dates, as_arranged)
+        by_date = spread_in_order(contenders, key, orders.population_rows, orders.light_marks())
+        return self.replace(order_states(by_date, [RANGE]).drop(RANGE), dates, as_arranged)
 
     def upsert(self, orders: DataFrame, replacing: Dates) -> Load:
         """Replace some dates in full, and on other dates only the keys that `orders` yields."""
