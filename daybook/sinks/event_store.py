@@ -11,7 +11,7 @@ from daybook.operators.consolidate import VERSION_ORDER, latest_events, newest_v
 from daybook.operators.extract import booked_on
 from daybook.operators.joins import prefilter, split_by_ids
 from daybook.operators.normalize import typed
-from daybook.operators.sizing import estimated_rows, spread_in_order, tasks_for
+from daybook.operators.sizing import RANGE, estimated_rows, spread_in_order, tasks_for
 from daybook.operators.skew import Groups
 from daybook.schema import FEED, FEED_COLUMNS, declare
 from daybook.sinks.ledger import Ledger
@@ -92,13 +92,15 @@ class EventStore:
 
         A large delivery is shuffled once, by ranges of bucket and id, into tasks small enough to
         sort in memory. Neighbouring events thus stay together, and compress well wherever they go.
+        One scan of the ids plans that shuffle.
         """
 
         def latest_in_order(rows: DataFrame) -> DataFrame:
-            events = Groups(rows, ["event_id"])
-            contenders = events.thinned(rows, latest_events).withColumn("bucket", self._bucket)
-            by_id = spread_in_order(contenders, ["bucket", "event_id"], events.population_rows)
-            return latest_events(by_id, ["bucket"]).select(*FEED_COLUMNS).withColumns(labels)
+            key, rows = ["bucket", "event_id"], rows.withColumn("bucket", self._bucket)
+            events = Groups(rows, key, keep_sample=True)
+            contenders = events.thinned(rows, latest_events)
+            by_id = spread_in_order(contenders, key, events.population_rows, events.light_marks())
+            return latest_events(by_id, ["bucket", RANGE]).select(*FEED_COLUMNS).withColumns(labels)
 
         is_large = tasks_for(offered.sparkSession, estimated_rows(offered)) > 1
         combine = latest_in_order if is_large else None

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from daybook.operators.skew import MIN_SLICE_ROWS_SETTING, Groups
 from daybook.operators.summary import summarize
 from daybook.sinks.event_store import EventStore
 from daybook.sinks.targets import SummaryTable, Targets
-from tests.helpers import event, feed_of, on, physical_plan, settings, values
+from tests.helpers import data_files, event, feed_of, on, physical_plan, settings, values
 
 ROWS = 12_000
 HISTORY = [event(number, customer_id=number, **on(1 + number % 10)) for number in range(ROWS)]
@@ -85,6 +86,29 @@ def test_a_large_summary_takes_one_scan_to_plan_and_one_to_load(spark, tmp_path)
     assert values(summary.read(), "orders_count", "total_amount") == {(20_000, 200_000.0): 9}
 
 
+@pytest.mark.usefixtures("sparse_sample")
+def test_a_large_history_is_scanned_three_times_and_stored_in_bounded_runs(spark, tmp_path):
+    feed = stored(long_feed(spark, 180_000), tmp_path / "feed")
+    with counting_rows(spark) as rows:
+        EventStore(spark, f"{tmp_path}/events").merge(feed, "history")
+    assert 3 <= rows["read"] / 180_000 < 3.2
+    assert rows["shuffled"] / 180_000 < 1.1
+    files = data_files(tmp_path / "events")
+    runs = sorted(pq.read_table(file)["event_id"].to_pylist() for file in files)
+    assert max(map(len, runs)) <= 35_000
+    assert [number for run in runs for number in run] == list(range(180_000))
+
+
+def test_a_history_of_scattered_repeated_and_null_ids_keeps_each_newest_version(spark, tmp_path):
+    history = [row | {"event_id": (row["event_id"] - ROWS // 2) * 10**5} for row in HISTORY]
+    history += [row | on(11) for row in history[::5]]
+    for number, copies in ((None, ROWS), (-(2**63), 3), (2**63 - 1, 3)):
+        history += [row | {"event_id": number} for row in HISTORY[:copies]]
+    feed, store = feed_of(spark, *history, *history[::9]), EventStore(spark, str(tmp_path))
+    store.merge(feed, "history")
+    assert values(store.events()) == values(latest_events(feed))
+
+
 @pytest.mark.parametrize("row_count", [0, 1, 5000])
 def test_sampling_counts_every_row_even_if_all_are_null(spark, row_count):
     rows = spark.range(row_count).select(F.lit(None).cast("long").alias("id"))
