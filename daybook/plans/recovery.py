daily_run_restart: take a stopped run up after its stored detail

Symptom: Loading the earlier state and retrying one run read 51.3 million rows and shuffled 651 MB for a feed of 4.2 million rows.
Evidence: The retry found the affected dates and built their detail again, with four scans of the feed and 167 MB of shuffles, although the first attempt had stored that detail in full.
Fix: The new restartable_run notes the dates in a journal once the detail is written, and clears the note after the summary. A retry that finds the note summarizes the stored detail; any other run is made in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1534 -> 1177 s, shuffle 7.47 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.96 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 6962 -> 5095 s, shuffle 48.39 -> 34.30 GB, spill 0.00 -> 0.00 GB, read 28.47 -> 17.77 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 630 -> 630 MB; with hot keys, at 1 GB of input CPU 1586 -> 1309 s, shuffle 7.32 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 4.74 -> 2.96 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -12,8 +12,8 @@ from daybook.dates import DEFAULT_LOOKBACK_DAYS, ONE_DAY, DateRange
 from daybook.operators.closure import dates_to_repair, feed_for_dates
 from daybook.operators.extract import ingested_before
 from daybook.operators.normalize import typed
-from daybook.plans.daily import recompute, run_with_repair
-from daybook.sinks.ledger import Ledger
+from daybook.plans.daily import RunResult, recompute, run_with_repair
+from daybook.sinks.ledger import Journal, Ledger
 from daybook.sinks.targets import Targets
 from daybook.storage import checkpoint
 
@@ -43,6 +43,33 @@ def with_retries[T](
     return job()
 
 
+def restartable_run(
+    feed: DataFrame,
+    targets: Targets,
+    run_date: date,
+    progress: Journal,
+    lookback_days: int = DEFAULT_LOOKBACK_DAYS,
+) -> RunResult:
+    """`run_with_repair` on both targets, which a retry takes up after the detail if that is stored.
+
+    Between the two writes, `progress` names the dates that the summary still lacks. A retry then
+    summarizes the stored detail without reading the feed, so rows that have arrived since wait for
+    the next run. A run that finished, or stopped any earlier, is repeated in full.
+    """
+    window, unfinished = str(DateRange.lookback(run_date, lookback_days)), progress.last()
+    dates = {date.fromisoformat(text) if text else None for text in unfinished.get("dates", ())}
+    if unfinished.get("window") != window:
+        detail_only = Targets(detail=targets.detail)
+        dates |= run_with_repair(feed, detail_only, run_date, lookback_days).dates
+        if not dates:
+            return RunResult()
+        progress.append({"window": window, "dates": sorted(str(day or "") for day in dates)})
+    load = Targets(summary=targets.summary).replace(targets.detail.read(dates), dates)
+    progress.append({})
+    log.info("summarized %d business dates of the stored detail: %s", len(dates), load)
+    return RunResult(frozenset(dates), load)
+
+
 def catch_up(
     feed: DataFrame,
     targets: Targets,

@@ -12,7 +12,7 @@ from daybook.plans import daily, recovery
 from daybook.queries import dataset, sql
 from daybook.queries.dataset import RUN_DATE, WINDOW
 from daybook.reports.validation import reconciliation, stored_by_date
-from daybook.sinks.ledger import Ledger
+from daybook.sinks.ledger import Journal, Ledger
 from daybook.sinks.targets import Load, SummaryTable, Targets
 from daybook.storage import checkpoint, fresh_folder
 
@@ -55,12 +55,16 @@ class _SummaryWithOneOutage(SummaryTable):
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run between its two writes, retry it, and tell what both tables hold per date."""
     feed = dataset.feed(spark, data_dir)
-    targets = Targets.under(spark, fresh_folder(spark, "restart"))
+    root = fresh_folder(spark, "restart")
+    targets = Targets.under(spark, root)
     daily.rebuild(ingested_before(feed, RUN_DATE), targets)
 
     tonight = ingested_before(feed, RUN_DATE + ONE_DAY)
     shaky = replace(targets, summary=_SummaryWithOneOutage(spark, targets.summary.path))
-    recovery.with_retries(lambda: daily.run_with_repair(tonight, shaky, RUN_DATE), pause_seconds=0)
+    progress = Journal(spark, f"{root}/progress")
+    recovery.with_retries(
+        lambda: recovery.restartable_run(tonight, shaky, RUN_DATE, progress), pause_seconds=0
+    )
     return stored_by_date(targets.detail.read(), targets.summary.read())
 
 

@@ -1,6 +1,7 @@
 """The daily job, and recovery from runs that were missed, failed or stopped half-way."""
 
 from datetime import datetime
+from unittest.mock import Mock
 
 import pytest
 
@@ -11,9 +12,10 @@ from daybook.operators.extract import ingested_before
 from daybook.operators.summary import summarize
 from daybook.plans import backfill, daily, recovery
 from daybook.queries.extraction import analytics_closure
+from daybook.queries.recovery import daily_run_restart
 from daybook.schema import RUN_LOG, SUMMARY
-from daybook.sinks.ledger import Ledger
-from daybook.sinks.targets import Load, SummaryTable, Tally, Targets
+from daybook.sinks.ledger import Journal, Ledger
+from daybook.sinks.targets import DetailTable, Load, SummaryTable, Tally, Targets
 from tests.helpers import (
     Outage,
     april,
@@ -138,6 +140,67 @@ def test_a_run_that_stopped_between_its_writes_is_repaired_by_a_retry(spark, mon
     assert_reflect(targets, feed)
 
 
+def test_the_restart_drill_computes_the_detail_of_its_run_once(spark, tmp_path, monkeypatch):
+    feed_of(spark, *HISTORY, event(4, **on(1, arriving=11))).write.parquet(
+        f"{tmp_path}/orders_raw.parquet"
+    )
+    computations = Mock(wraps=daily.detail_of_dates)
+    monkeypatch.setattr(daily, "detail_of_dates", computations)
+    stored = values(daily_run_restart(spark, str(tmp_path)))
+    assert stored == bag((april(1), 3, 2, 3, 30.0), (april(2), 1, 1, 1, 10.0))
+    assert computations.call_count == 1
+
+
+class TestRestartableRun:
+    """A night with a doubled late row, null keys, and a correction that empties 2 April."""
+
+    @pytest.fixture
+    def feed(self, spark, targets):
+        daily.rebuild(feed_of(spark, *HISTORY), targets)
+        odd = [event(None), event(5, order_id=None), event(6, business_date=None)]
+        return feed_of(spark, *HISTORY, LATE_ROW, LATE_ROW, event(3), *odd)
+
+    @pytest.fixture
+    def run(self, spark, tmp_path, targets):
+        def attempt(feed, day=11):
+            progress = Journal(spark, f"{tmp_path}/progress")
+            return recovery.restartable_run(feed, targets, april(day), progress)
+
+        return attempt
+
+    def test_a_retry_between_the_writes_needs_no_feed(self, monkeypatch, targets, feed, run):
+        fail_once(monkeypatch, SummaryTable, "replace")
+        with pytest.raises(Outage):
+            run(feed)
+        result = run(feed.where("raise_error('the feed was read') IS NULL"))
+        assert_reflect(targets, feed)
+        assert result == daily.run_with_repair(feed, targets, april(11))
+
+    @pytest.mark.parametrize("step", [(DetailTable, "replace"), (Journal, "append")])
+    def test_an_earlier_stop_is_repeated_in_full(self, monkeypatch, targets, feed, run, step):
+        fail_once(monkeypatch, *step)
+        recovery.with_retries(lambda: run(feed), pause_seconds=0)
+        assert_reflect(targets, feed)
+
+    def test_repeating_a_finished_run_takes_in_new_rows(self, spark, targets, feed, run):
+        run(feed_of(spark, *HISTORY, LATE_ROW))
+        run(feed)
+        assert_reflect(targets, feed)
+
+    def test_a_run_that_was_given_up_is_completed_by_another(self, monkeypatch, targets, feed, run):
+        fail_once(monkeypatch, SummaryTable, "replace")
+        with pytest.raises(Outage):
+            run(feed)
+        feed = feed.union(feed_of(feed.sparkSession, event(7, **on(20))))
+        run(feed, day=20)
+        assert_reflect(targets, feed)
+
+    def test_an_empty_window_changes_nothing(self, tmp_path, feed, run):
+        files = data_files(tmp_path)
+        assert run(feed.limit(0)) == daily.RunResult()
+        assert data_files(tmp_path) == files
+
+
 @pytest.mark.parametrize(("error", "expected_attempts"), [(Outage, 3), (ValueError, 1)])
 def test_a_job_is_retried_twice_unless_its_input_is_wrong(error, expected_attempts):
     attempts = []
